@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.reshape import empty_frame
-from starmart.plans.star import Star, build_star, no_trips, number_trips
+from starmart.plans.star import FACT_TABLE, Star, build_star, no_trips, prepare_star
 from starmart.schema import PERIOD, ZONE_SCHEMA
 from starmart.sinks.lease import sole_writer
 from starmart.sinks.ledger import MonthLedger
 from starmart.sinks.partitioned import PartitionedTable, partition_values
 from starmart.sources.landing import list_months, read_months
-from starmart.sources.lookup import require_unique_ids
-from starmart.storage import scratch_folder, store
+from starmart.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +45,10 @@ class StarArchive:
     def add_months(self, records: DataFrame, zones: DataFrame) -> None:
         """Store the unfinished months of ``records``, over whatever a stopped run left of them."""
         with scratch_folder(self.spark) as scratch:
-            trips = store(number_trips(records), scratch)
-            for name, rows in build_star(trips, zones).items():
+            star = prepare_star(records, zones, scratch)
+            for name, rows in star.items():
                 self._tables[name].replace_partitions(rows)
-            for period, trip_count in sorted(trips.groupBy(PERIOD).count().collect()):
+            for period, trip_count in sorted(star[FACT_TABLE].groupBy(PERIOD).count().collect()):
                 self._ledger.record(period, trip_count)
                 log.info("Finished %s: %d trips", period, trip_count)
 
@@ -76,7 +75,6 @@ def backfill(
     ``months_per_step`` at a time, oldest first, so a stop costs at most one step's work.
     """
     offered, read = _open_source(target.spark, source)
-    require_unique_ids(zones)
     with sole_writer(target.spark, target.folder):
         lacking = sorted(set(offered) - set(target.finished_months()))
         pending = [month for month in lacking if (first or month) <= month <= (last or month)]

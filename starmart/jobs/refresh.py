@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from starmart.errors import NoMonthError, StarmartError
 from starmart.files import read_text, write_text
-from starmart.plans.star import build_star, number_trips, without_period
+from starmart.plans.star import prepare_star, without_period
 from starmart.schema import PERIOD
 from starmart.sinks.lease import sole_writer
 from starmart.sinks.partitioned import partition_values
 from starmart.sinks.warehouse import LoadedTable, LoadListener, Warehouse
 from starmart.sources.landing import latest_month, list_months, read_month
-from starmart.sources.lookup import read_zone_lookup, require_unique_ids
+from starmart.sources.lookup import read_zone_lookup
 from starmart.storage import pin, scratch_folder, store
 
 log = logging.getLogger(__name__)
@@ -90,20 +90,18 @@ def publish_month(
 ) -> Publication:
     """Replace the six tables of ``target`` with the star schema of one month.
 
-    The lookup and the numbered trips are stored before the first table is replaced. The two wide
-    shuffles thus run once, and each table reads only the columns that it needs.
+    The lookup and the trips are read, checked and stored before the first table is replaced.
     """
-    zones = require_unique_ids(pin(zones))
     with scratch_folder(target.spark) as scratch:
-        trips = store(number_trips(month.records), scratch)
+        star = without_period(prepare_star(month.records, pin(zones), scratch))
         write_text(target.spark, _published_marker(target), "")
-        tables = target.publish(without_period(build_star(trips, zones)), on_loaded)
+        tables = target.publish(star, on_loaded)
         write_text(target.spark, _published_marker(target), month.period)
     return Publication(month.period, tables)
 
 
 def published_month(target: Warehouse) -> str | None:
-    """The month that all six tables hold; None before the first load and during or after a broken one."""
+    """The month that all six tables hold; None while a load is under way or has broken off."""
     return read_text(target.spark, _published_marker(target)) or None
 
 

@@ -13,8 +13,14 @@ def keep_first(rows: DataFrame, position: str, copies: str | None = None) -> Dat
     This is an aggregation, so each task sends at most one copy of a record to the shuffle,
     however often a stuck meter repeats it.
     """
-    record = [quoted(name) for name in rows.columns if name != position]
-    summary = [F.min(position).alias(position)]
+    # One struct key is copied and compared as a run of bytes, which is faster than twenty keys.
+    record = F.struct(*(quoted(name) for name in rows.columns if name != position))
+    summary = {position: F.min(position)}
     if copies:
-        summary.append(F.count("*").alias(copies))
-    return nan_to_null(rows).groupBy(*record).agg(*summary)
+        summary[copies] = F.count("*")
+    return (
+        nan_to_null(rows)
+        .groupBy(record.alias("_record"))
+        .agg(*(figure.alias(name) for name, figure in summary.items()))
+        .select("_record.*", *summary)
+    )

@@ -39,7 +39,7 @@ def running(
         starts = running(totals, within, [block], value, aggregate, block_bits[1:], False)
         # A starting row has a null key, so it sorts first in its block.
         rows = rows.unionByName(starts, allowMissingColumns=True)
-        within = [*within, block]
+        within = [block, *within]
     so_far = (
         Window.partitionBy(*within)
         .orderBy(*order_by)

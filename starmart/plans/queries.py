@@ -7,7 +7,7 @@ from starmart.plans import star
 from starmart.schema import PERIOD
 from starmart.sources.lookup import require_unique_ids
 from starmart.sources.tables import read_records, read_zones
-from starmart.storage import new_folder, store
+from starmart.storage import new_folder
 
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +44,8 @@ def dropoff_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row for each trip: its fact joined to all five dimensions."""
-    return star.join_dimensions(star_of_folder(spark, data_dir))
-
-
-def star_of_folder(spark: SparkSession, data_dir: str) -> star.Star:
-    """All six tables of every month, over trips that are deduplicated and numbered only once."""
-    zones = require_unique_ids(read_zones(spark, data_dir))
-    trips = store(star.number_trips(read_records(spark, data_dir)), new_folder(spark, "trips"))
-    return star.build_star(trips, zones)
+    records, zones = read_records(spark, data_dir), read_zones(spark, data_dir)
+    return star.join_dimensions(star.prepare_star(records, zones, new_folder(spark, "trips")))
 
 
 def _sorted_members(

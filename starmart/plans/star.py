@@ -25,8 +25,8 @@ from starmart.schema import (
     RATE_CODE_NAMES,
     RAW_SCHEMA,
 )
-from starmart.sources.lookup import with_zone_texts
-from starmart.storage import pin
+from starmart.sources.lookup import require_unique_ids, with_zone_texts
+from starmart.storage import pin, store
 
 Star = dict[str, DataFrame]
 
@@ -152,7 +152,7 @@ def member_rows() -> Column:
 
 
 def build_star(trips: DataFrame, zones: DataFrame) -> Star:
-    """All six tables in publishing order. Each reads ``trips``, so pass a stored frame."""
+    """All six tables of numbered trips, in publishing order."""
     return {
         DATETIME_DIM: build_datetimes(trips),
         **{dimension.table: dimension.build(trips, zones) for dimension in DIMENSIONS},
@@ -160,6 +160,16 @@ def build_star(trips: DataFrame, zones: DataFrame) -> Star:
     }
 
 
+def prepare_star(records: DataFrame, zones: DataFrame, folder: str) -> Star:
+    """All six tables of raw records, over numbered trips that are stored in ``folder``.
+
+    The two wide shuffles thus run once, and each table reads only the columns that it needs.
+    A lookup with a repeated id is rejected first.
+    """
+    require_unique_ids(zones)
+    return build_star(store(number_trips(records), folder), zones)
+
+
 def without_period(star: Star) -> Star:
     """The published form of one month's star: no month column, and small dimensions sorted."""
     tables = {name: table.drop(PERIOD) for name, table in star.items()}

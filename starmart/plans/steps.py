@@ -12,7 +12,6 @@ from starmart.functions.wallclock import CALENDAR_PARTS
 from starmart.operators.joins import lookup_join
 from starmart.operators.running import number_nulls_last
 from starmart.plans import star
-from starmart.plans.queries import star_of_folder
 from starmart.schema import DROPOFF, PERIOD, PICKUP, POSITION
 from starmart.sinks.warehouse import FolderWarehouse
 from starmart.sources.conform import convert_records
@@ -130,7 +129,7 @@ def join_lookup_left(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's total with the timestamps that its ``datetime_id`` leads to."""
-    tables = star_of_folder(spark, data_dir)
+    tables = _whole_star(spark, data_dir)
     timed = tables[star.FACT_TABLE].join(tables[star.DATETIME_DIM], [PERIOD, "datetime_id"], "left")
     return timed.select(PERIOD, "trip_id", "total_amount", PICKUP, DROPOFF)
 
@@ -145,7 +144,7 @@ def join_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and key range of each month's six tables, before anything is published."""
-    return star.describe_months(star_of_folder(spark, data_dir))
+    return star.describe_months(_whole_star(spark, data_dir))
 
 
 def sink_replace_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -159,10 +158,15 @@ def sink_replace_table(spark: SparkSession, data_dir: str, target: str | None =
 def sink_table_set(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the six tables of a folder with the star of all months, and size them as stored."""
     warehouse = FolderWarehouse(spark, target or new_folder(spark, "star"))
-    loaded = warehouse.publish(star_of_folder(spark, data_dir))
+    loaded = warehouse.publish(_whole_star(spark, data_dir))
     return star.describe_months({table.name: warehouse.read(table.name) for table in loaded})
 
 
+def _whole_star(spark: SparkSession, data_dir: str) -> star.Star:
+    records, zones = read_records(spark, data_dir), read_zones(spark, data_dir)
+    return star.prepare_star(records, zones, new_folder(spark, "trips"))
+
+
 def _calendar_part(records: DataFrame, part: str) -> DataFrame:
     ends = (CALENDAR_PARTS[part](time).alias(f"{role}_{part}") for role, time in star.TIME_ROLES.items())
     return records.select(PERIOD, POSITION, *ends)

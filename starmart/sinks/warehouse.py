@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import StarmartError
 from starmart.functions.values import quoted
 from starmart.storage import shared_root
 
@@ -116,6 +117,8 @@ class ConnectorWarehouse(Warehouse):
         options: Mapping[str, str],
         table_option: str = "dbtable",
     ):
+        if "{}" not in table_template:
+            raise StarmartError(f"{table_template!r} has no {{}} for the name of the table")
         super().__init__(spark, _work_folder_of(spark, f"{connector}-{table_template}"))
         self.connector = connector
         self.table_template = table_template

@@ -5,7 +5,10 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.catalog import Query
+from starmart.equivalent_sql import equivalent_sql
 
 TABLES = (
     "trips",
@@ -18,6 +21,13 @@ TABLES = (
 )
 
 
+def assert_matches_sql(spark: SparkSession, query: Query, data_dir: str) -> None:
+    """Require a query to return the rows of the statement beside it, and some rows at that."""
+    expected = run_sql(data_dir, equivalent_sql(query))
+    assert expected.num_rows > 0
+    assert_same_rows(query(spark, data_dir), expected)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
