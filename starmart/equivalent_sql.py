@@ -6,12 +6,12 @@ from pathlib import Path
 
 
 def equivalent_sql(query: Callable) -> str | None:
-    """The statement in ``<query name>.sql`` beside a query's code, or None if it has none.
-
-    It reads the tables of a data folder by their names, through the views in ``shared_views.sql``.
-    """
+    """The statement in ``<query name>.sql`` beside a query's code, or None if it has none."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not path.exists():
-        return None
+    return with_shared_views(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_shared_views(statement: str) -> str:
+    """Let a statement use ``shared_views.sql``, which reads a data folder's tables by name."""
     views = Path(__file__).with_name("shared_views.sql").read_text(encoding="utf-8")
-    return f"{views}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return f"{views}SELECT * FROM (\n{statement})"

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import Query
-from starmart.equivalent_sql import equivalent_sql
+from starmart.equivalent_sql import equivalent_sql, with_shared_views
 
 TABLES = (
     "trips",
@@ -38,6 +38,12 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared views."""
+    table = run_sql(data_dir, with_shared_views(statement))
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     """Require equal names, types and rows in any order; doubles may differ in their last digits."""
     actual = result.toArrow()

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starmart.schema import (
     DROPOFF,
@@ -83,6 +84,12 @@ def table_of(rows, schema):
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
+def frame_of(spark, rows, columns):
+    """A frame from tuples and a column list such as ``"a long, b string"``."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(table_of(rows, to_arrow_schema(schema)), schema)
+
+
 def zones_frame(spark, zones=ZONES):
     return blank_null_tokens(spark.createDataFrame(table_of(zones, ZONE_FILE)))
 
