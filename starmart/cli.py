@@ -1,6 +1,7 @@
 """The command line. Every command does its work and ends, so any scheduler can call it."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -11,11 +12,16 @@ from pyspark.sql import SparkSession
 from starmart.catalog import QUERIES
 from starmart.errors import NoMonthError, StarmartError
 from starmart.functions.periods import period_of_date
-from starmart.jobs.backfill import StarArchive, backfill
+from starmart.jobs.backfill import MONTHS_PER_STEP, StarArchive, backfill
 from starmart.jobs.daily import daily_run
+from starmart.quality.reconciliation import reconcile, require_balanced
+from starmart.reports.bundle import refresh_reports
 from starmart.session import get_session
 from starmart.sinks.warehouse import ConnectorWarehouse, Warehouse, open_warehouse
-from starmart.sources.lookup import audit_zone_lookup, read_zone_lookup
+from starmart.sources.landing import read_landing
+from starmart.sources.lookup import audit_zone_lookup, read_zone_lookup, require_unique_ids
+from starmart.sources.tables import write_data_folder
+from starmart.storage import temporary_outputs
 from starmart.streaming.arrivals import read_arrivals
 from starmart.streaming.dedup import UniqueRecords
 from starmart.streaming.refresh import refresh_from_arrivals
@@ -31,6 +37,14 @@ _LIVE_TABLES = {
     "busy-spells": BusySpells,
 }
 
+_PLACES = {
+    "source": "landing folder of monthly trip files",
+    "inbox": "folder in which trip files arrive",
+    "lookup": "zone lookup, a CSV file",
+    "target": "where the tables are kept",
+    "data": "folder of <table>.parquet files",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return 0 on success and 1 if the job refused its input or target."""
@@ -47,14 +61,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(arguments: argparse.Namespace) -> None:
     """Replace the six tables with the star schema of the newest month."""
-    target = _warehouse(get_session(), arguments)
-    if not daily_run(arguments.source, arguments.lookup, target, arguments.as_of):
-        raise NoMonthError(f"Nothing was published for {arguments.as_of}")
+    source, as_of = arguments.source, arguments.as_of
+    target = _warehouse(get_session(source), arguments)
+    if not daily_run(source, arguments.lookup, target, as_of, arguments.skip_unchanged):
+        raise NoMonthError(f"Nothing was published for {as_of}")
 
 
 def _watch(arguments: argparse.Namespace) -> None:
     """Take in the waiting files, and publish the newest month if it has changed."""
-    spark = get_session()
+    spark = get_session(arguments.inbox)
     zones = read_zone_lookup(spark, arguments.lookup)
     target = _warehouse(spark, arguments)
     refresh_from_arrivals(read_arrivals(spark, arguments.inbox), zones, target)
@@ -62,10 +77,30 @@ def _watch(arguments: argparse.Namespace) -> None:
 
 def _backfill(arguments: argparse.Namespace) -> None:
     """Add the star schema of every missing month to an archive folder."""
-    spark = get_session()
+    spark = get_session(arguments.source)
+    backfill(
+        arguments.source,
+        read_zone_lookup(spark, arguments.lookup),
+        StarArchive(spark, arguments.target),
+        arguments.first,
+        arguments.last,
+        arguments.months_per_step,
+    )
+
+
+def _reconcile(arguments: argparse.Namespace) -> None:
+    """Fail unless an archive folder accounts for every record and cent of the landing folder."""
+    spark = get_session(arguments.source)
+    star = StarArchive(spark, arguments.target).read()
+    figures = require_balanced(reconcile(read_landing(spark, arguments.source), star))
+    log.info("All %d months balance", figures.count())
+
+
+def _reports(arguments: argparse.Namespace) -> None:
+    """Replace the report tables with those of all months in the landing folder."""
+    spark = get_session(arguments.source)
     zones = read_zone_lookup(spark, arguments.lookup)
-    archive = StarArchive(spark, arguments.target)
-    backfill(arguments.source, zones, archive, arguments.first, arguments.last)
+    refresh_reports(read_landing(spark, arguments.source), zones, _warehouse(spark, arguments))
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -74,7 +109,8 @@ def _stream(arguments: argparse.Namespace) -> None:
     if kind is not BoroughRevenue:
         table = kind(spark, arguments.target)
     elif arguments.lookup:
-        table = kind(spark, arguments.target, read_zone_lookup(spark, arguments.lookup))
+        zones = require_unique_ids(read_zone_lookup(spark, arguments.lookup))
+        table = kind(spark, arguments.target, zones)
     else:
         raise StarmartError(f"{arguments.table} needs --lookup")
     table.take_in(read_arrivals(spark, arguments.inbox))
@@ -88,13 +124,26 @@ def _check_lookup(arguments: argparse.Namespace) -> None:
         raise StarmartError(f"{count} line(s) of {arguments.lookup} cannot be loaded")
 
 
+def _import(arguments: argparse.Namespace) -> None:
+    """Turn a landing folder and a lookup into a data folder that queries can run on."""
+    spark = get_session(arguments.source)
+    zones = read_zone_lookup(spark, arguments.lookup, null_tokens=())
+    write_data_folder(read_landing(spark, arguments.source), zones, arguments.data)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
-    result = QUERIES[arguments.name](get_session(), arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    query = QUERIES[arguments.name]
+    options = {"target": arguments.target} if arguments.target else {}
+    if options and "target" not in inspect.signature(query).parameters:
+        raise StarmartError(f"{arguments.name} keeps no tables, so it takes no --target")
+    spark = get_session(arguments.data)
+    with temporary_outputs(spark):
+        result = query(spark, arguments.data, **options)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show()
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -131,37 +180,40 @@ def _secret(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    places = {
-        "source": "landing folder of monthly trip files",
-        "inbox": "folder in which trip files arrive",
-        "lookup": "zone lookup, a CSV file",
-        "target": "where the tables are kept",
-        "data": "folder of <table>.parquet files",
-    }
 
     def command(name: str, run: Callable, *required: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for place in required:
-            sub.add_argument(f"--{place}", required=True, help=places[place])
+            sub.add_argument(f"--{place}", required=True, help=_PLACES[place])
         return sub
 
     refresh = command("refresh", _refresh, "source", "lookup", "target")
-    refresh.add_argument("--as-of", type=date.fromisoformat, default=date.today())
+    refresh.add_argument(
+        "--as-of", type=date.fromisoformat, default=date.today(), help="ignore later months"
+    )
+    refresh.add_argument(
+        "--skip-unchanged", action="store_true", help="load nothing if the input is as last time"
+    )
     _add_connector_arguments(refresh)
     _add_connector_arguments(command("watch", _watch, "inbox", "lookup", "target"))
 
     archive = command("backfill", _backfill, "source", "lookup", "target")
     archive.add_argument("--first", type=_month, metavar="YYYY-MM")
     archive.add_argument("--last", type=_month, metavar="YYYY-MM")
+    archive.add_argument("--months-per-step", type=int, default=MONTHS_PER_STEP, metavar="N")
+    command("reconcile", _reconcile, "source", "target")
+    _add_connector_arguments(command("reports", _reports, "source", "lookup", "target"))
 
     stream = command("stream", _stream, "inbox", "target")
     stream.add_argument("table", choices=_LIVE_TABLES)
-    stream.add_argument("--lookup", help=places["lookup"])
+    stream.add_argument("--lookup", help=_PLACES["lookup"])
 
     command("check-lookup", _check_lookup, "lookup")
+    command("import", _import, "source", "lookup", "data")
     query = command("query", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("--target", help="folder in which a query that stores tables keeps them")
     query.add_argument("--output", help="new Parquet folder; without it the first rows are shown")
     command("list", _list)
     return parser

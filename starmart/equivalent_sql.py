@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of what the queries return, as a readable definition and a cross-check."""
+"""DuckDB statements of what the queries return, as a readable definition and a cross-check."""
 
 import inspect
 from collections.abc import Callable

@@ -1,11 +1,12 @@
 """Folder listings and marker files on any file system that Spark can read."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Entry(NamedTuple):
@@ -17,6 +18,7 @@ class Entry(NamedTuple):
 
 
 def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects, for which PySpark has no wrappers of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
@@ -40,6 +42,22 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(entries)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if there is neither."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
+def listing_digest(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes when a data file at ``paths`` is added, removed or rewritten.
+
+    It is made from names, sizes and modification times; no file is opened.
+    """
+    files = spark.read.format("binaryFile").load(list(paths))
+    mixed = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.select(F.concat_ws("-", F.count("*"), F.hex(mixed))).first()[0]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or rewrite a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -37,7 +37,7 @@ def nan_to_null(frame: DataFrame) -> DataFrame:
 
 
 def fingerprint(*names: str) -> Column:
-    """A 64-bit hash of columns. Spark's own skips nulls, so it confuses (null, 1) with (1, null)."""
+    """A 64-bit hash of columns that, unlike a bare xxhash64, tells (null, 1) from (1, null)."""
     return F.xxhash64(*(part for name in names for part in (F.isnull(name), name)))
 
 
@@ -69,4 +69,4 @@ def parse_wall_time(text: Column) -> Column:
 
 def whole_number(number: Column) -> Column:
     """A number as BIGINT if it is whole and fits, else null. A plain cast would truncate."""
-    return F.when((number % 1 == 0) & (number < 2.0**63), number.try_cast("long"))
+    return F.when((number < 2.0**63) & (F.floor(number) == number), number.try_cast("long"))

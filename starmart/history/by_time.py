@@ -61,7 +61,8 @@ class TripsByDay:
     """Trips in a folder divided by pickup date, and within a date by the month of their file.
 
     Each file thus owns its own part of a day. Late records join a day without any stored row being
-    read or rewritten, and loading a month again replaces exactly what it wrote before.
+    read or rewritten, and loading a file again replaces what it wrote before. A reissue may have
+    lost whole days, which this table would keep; reissues belong in an ``IssueHistory``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -31,6 +31,8 @@ _MEMBER_SCHEMA = (
     .add("revision", _REVISION_TYPE)
     .add("shard", "long")
 )
+
+# Spark can replace a table with rows computed from that same table only if it has partitions.
 _SHARDS = 2
 
 

@@ -1,4 +1,4 @@
-"""The histories built from a data folder. Each writes to ``target``, by default a new shared folder."""
+"""The histories built from a data folder. ``target`` defaults to a new shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +48,12 @@ def merge_reissued_months(
 
 def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the old trip ids of each reissued month to the new ones."""
-    return compare_issues(read_records(spark, data_dir), read_table(spark, data_dir, "reissued_trips"))
+    reissues = read_table(spark, data_dir, "reissued_trips")
+    return compare_issues(read_records(spark, data_dir), reissues)
 
 
 def location_dim_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """One shared location dimension, with corrections merged in and placeholders for unknown ids."""
+    """One shared location dimension, with corrections applied and placeholders for unknown ids."""
     dimension = LocationDimension(spark, target or new_folder(spark, "locations"))
     dimension.add_listed(read_zones(spark, data_dir))
     for batch in _in_order_of_entry(read_zone_revisions(spark, data_dir)):
@@ -73,9 +74,8 @@ def location_dim_history(
 
 def trips_zone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with the borough and zone name that were in force at its pickup."""
-    return pickup_zones_in_force(
-        read_trips(spark, data_dir), read_zones(spark, data_dir), read_zone_revisions(spark, data_dir)
-    )
+    zones, revisions = read_zones(spark, data_dir), read_zone_revisions(spark, data_dir)
+    return pickup_zones_in_force(read_trips(spark, data_dir), zones, revisions)
 
 
 def shared_hour_dim(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

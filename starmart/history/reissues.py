@@ -11,7 +11,7 @@ from starmart.plans.star import fact_columns, no_trips, number_trips
 from starmart.schema import PERIOD, POSITION, TRIP_COLUMNS
 from starmart.sinks.lease import sole_writer
 from starmart.sinks.partitioned import PartitionedTable, partition_values
-from starmart.storage import pin
+from starmart.storage import pin, store
 
 ISSUE = "issue_no"
 
@@ -69,11 +69,11 @@ def compare_issues(first_issues: DataFrame, reissues: DataFrame) -> DataFrame:
         new.withColumnRenamed(POSITION, "new"), allowMissingColumns=True
     )
     sides = ("old", "new")
-    matched = pin(
+    matched = store(
         nan_to_null(both)
-        .groupBy(PERIOD, *TRIP_COLUMNS)
+        .groupBy(F.struct(PERIOD, *TRIP_COLUMNS).alias("record"))
         .agg(*(F.min(side).alias(side) for side in sides))
-        .select(PERIOD, *sides, "total_amount")
+        .select(f"record.{PERIOD}", *sides, "record.total_amount")
     )
     places = matched.select(
         "*", one_row_each(*({"side": F.lit(side), POSITION: F.col(side)} for side in sides))

@@ -8,9 +8,8 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.reshape import empty_frame
-from starmart.plans.star import FACT_TABLE, Star, build_star, no_trips, prepare_star
-from starmart.schema import PERIOD, ZONE_SCHEMA
+from starmart.plans.star import FACT_TABLE, Star, empty_star, prepare_star
+from starmart.schema import PERIOD
 from starmart.sinks.lease import sole_writer
 from starmart.sinks.ledger import MonthLedger
 from starmart.sinks.partitioned import PartitionedTable, partition_values
@@ -42,22 +41,22 @@ class StarArchive:
         finished = F.col(PERIOD).isin(self.finished_months())
         return {name: table.read().where(finished) for name, table in self._tables.items()}
 
-    def add_months(self, records: DataFrame, zones: DataFrame) -> None:
-        """Store the unfinished months of ``records``, over whatever a stopped run left of them."""
+    def add_months(self, months: Sequence[str], records: DataFrame, zones: DataFrame) -> None:
+        """Store unfinished months from their records, over whatever a stopped run left of them."""
         with scratch_folder(self.spark) as scratch:
             star = prepare_star(records, zones, scratch)
             for name, rows in star.items():
                 self._tables[name].replace_partitions(rows)
-            for period, trip_count in sorted(star[FACT_TABLE].groupBy(PERIOD).count().collect()):
-                self._ledger.record(period, trip_count)
-                log.info("Finished %s: %d trips", period, trip_count)
+            trip_counts = dict(star[FACT_TABLE].groupBy(PERIOD).count().collect())
+        for period in months:
+            self._ledger.record(period, trip_counts.get(period, 0))
+            log.info("Finished %s: %d trips", period, trip_counts.get(period, 0))
 
     @cached_property
     def _tables(self) -> dict[str, PartitionedTable]:
-        empty_star = build_star(no_trips(self.spark), empty_frame(self.spark, ZONE_SCHEMA))
         return {
             name: PartitionedTable(self.spark, f"{self.folder}/{name}", table.schema, [PERIOD])
-            for name, table in empty_star.items()
+            for name, table in empty_star(self.spark).items()
         }
 
 
@@ -79,7 +78,7 @@ def backfill(
         lacking = sorted(set(offered) - set(target.finished_months()))
         pending = [month for month in lacking if (first or month) <= month <= (last or month)]
         for months in batched(pending, months_per_step):
-            target.add_months(read(months), zones)
+            target.add_months(months, read(months), zones)
     return pending
 
 
@@ -88,6 +87,7 @@ def _open_source(
 ) -> tuple[Iterable[str], Callable[[Sequence[str]], DataFrame]]:
     """The months that a source offers, and a function that reads some of them."""
     if isinstance(source, DataFrame):
-        return partition_values(source, PERIOD), lambda some: source.where(F.col(PERIOD).isin(*some))
-    paths = list_months(spark, source)
-    return paths, lambda some: read_months(spark, {month: paths[month] for month in some})
+        offered = partition_values(source, PERIOD)
+        return offered, lambda months: source.where(F.col(PERIOD).isin(*months))
+    files = list_months(spark, source)
+    return files, lambda months: read_months(spark, (files[month] for month in months))

@@ -27,14 +27,16 @@ _RUN_LOG_SCHEMA = (
 )
 
 
-def daily_run(source: str, lookup: str, target: Warehouse, as_of: date) -> bool:
+def daily_run(
+    source: str, lookup: str, target: Warehouse, as_of: date, skip_unchanged: bool = False
+) -> bool:
     """Refresh for one day, log each table as it reads back, and tell whether the run succeeded.
 
     Missed days are not caught up. A day without any month to load leaves the tables as they are,
     and is logged as failed with no month and no rows.
     """
     try:
-        period = refresh(source, lookup, target, as_of).period
+        period = refresh(source, lookup, target, as_of, skip_unchanged=skip_unchanged).period
         tables = describe_tables({name: target.read(name) for name in TABLE_KEYS})
     except NoMonthError as error:
         log.warning("The run for %s failed: %s", as_of, error)

@@ -9,17 +9,28 @@ from pyspark.sql import functions as F
 from starmart.jobs.backfill import StarArchive, backfill
 from starmart.schema import PERIOD
 from starmart.sinks.partitioned import partition_values
-from starmart.sources.conform import BAD_COLUMNS, convert_records, find_bad_months, flag_bad_values
+from starmart.sources.conform import (
+    BAD_COLUMNS,
+    ORIGINAL,
+    convert_and_flag,
+    convert_records,
+    find_bad_months,
+)
 from starmart.storage import store
 
 log = logging.getLogger(__name__)
 
 
 class SplitRecords(NamedTuple):
-    """Converted records, and the unconverted ones that were set aside with their ``bad_columns``."""
+    """The stored outcome of a conversion.
+
+    ``good`` has the records that converted fully, and ``quarantined`` the others as they came, with
+    their ``bad_columns``. ``converted`` shows all records with null for each bad value.
+    """
 
     good: DataFrame
     quarantined: DataFrame
+    converted: DataFrame
 
 
 def load_convertible_months(records: DataFrame, zones: DataFrame, target: StarArchive) -> DataFrame:
@@ -38,10 +49,15 @@ def load_convertible_months(records: DataFrame, zones: DataFrame, target: StarAr
 
 
 def split_convertible_records(records: DataFrame, folder: str) -> SplitRecords:
-    """Write each record to either ``<folder>/good`` or ``<folder>/quarantine``, replacing both."""
-    flagged = flag_bad_values(records)
-    is_good = F.col(BAD_COLUMNS).isNull()
+    """Replace ``<folder>/status=good`` and ``<folder>/status=quarantined``.
+
+    One pass writes both, so each value is parsed once and each record lands on exactly one side.
+    """
+    status = F.when(F.col(BAD_COLUMNS).isNull(), "good").otherwise("quarantined")
+    stored = store(convert_and_flag(records).withColumn("status", status), folder, "status")
+    is_good = F.col("status") == "good"
     return SplitRecords(
-        good=store(convert_records(flagged.where(is_good).drop(BAD_COLUMNS)), f"{folder}/good"),
-        quarantined=store(flagged.where(~is_good), f"{folder}/quarantine"),
+        good=stored.where(is_good).drop("status", ORIGINAL, BAD_COLUMNS),
+        quarantined=stored.where(~is_good).select(f"{ORIGINAL}.*", BAD_COLUMNS),
+        converted=stored.drop("status", ORIGINAL),
     )

@@ -1,4 +1,4 @@
-"""The loading jobs run on a data folder. Each writes to ``target``, by default a new shared folder."""
+"""The loading jobs run on a data folder. ``target`` defaults to a new shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from starmart.jobs.refresh import newest_month, publish_month
 from starmart.plans.star import FACT_TABLE, describe_months, describe_tables
 from starmart.schema import DROPOFF, PERIOD, PICKUP, POSITION
 from starmart.sinks.warehouse import ConnectorWarehouse
-from starmart.sources.conform import BAD_COLUMNS, convert_records
+from starmart.sources.conform import BAD_COLUMNS
 from starmart.sources.tables import read_records, read_table, read_zones
 from starmart.storage import new_folder
 
@@ -58,8 +58,8 @@ def conform_drifted_trips(
 ) -> DataFrame:
     """Convert older-layout records, set the bad ones aside, and show what became of each."""
     records = read_table(spark, data_dir, "drifted_trips")
-    good, quarantined = split_convertible_records(records, target or new_folder(spark, "conformed"))
-    return good.unionByName(convert_records(quarantined), allowMissingColumns=True).select(
+    split = split_convertible_records(records, target or new_folder(spark, "conformed"))
+    return split.converted.select(
         PERIOD,
         POSITION,
         PICKUP,

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import NoMonthError, StarmartError
-from starmart.files import read_text, write_text
+from starmart.files import listing_digest
 from starmart.plans.star import prepare_star, without_period
 from starmart.schema import PERIOD
 from starmart.sinks.lease import sole_writer
+from starmart.sinks.manifest import Manifest, read_manifest, replacing_with
 from starmart.sinks.partitioned import partition_values
 from starmart.sinks.warehouse import LoadedTable, LoadListener, Warehouse
-from starmart.sources.landing import latest_month, list_months, read_month
+from starmart.sources.landing import MonthFiles, find_latest_month, read_month
 from starmart.sources.lookup import read_zone_lookup
-from starmart.storage import pin, scratch_folder, store
+from starmart.storage import scratch_folder, store
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ class Month(NamedTuple):
 
 
 class Publication(NamedTuple):
-    """The month that a run published, and the tables that it loaded."""
+    """The month that a run left published, and the tables that it loaded to get there."""
 
     period: str
     tables: list[LoadedTable]
@@ -40,20 +41,30 @@ def refresh(
     lookup: str,
     target: Warehouse,
     as_of: date,
+    *,
     retries: int = 1,
+    skip_unchanged: bool = False,
     on_loaded: LoadListener | None = None,
 ) -> Publication:
     """Publish the newest month of the landing folder ``source`` that is not after ``as_of``.
 
     The month is staged anew on every run, so a file rewritten under its old name is picked up.
+    With ``skip_unchanged``, a run loads nothing if the tables were built from files and a lookup
+    of the same names, sizes and modification times, which is so on most days of a monthly feed.
+
     Bad input raises before any table is touched. Any other failure restarts the whole job up to
     ``retries`` times, which also repairs a half-replaced set of tables; the last one is raised.
     """
     spark = target.spark
 
     def attempt() -> Publication:
-        month = stage_latest_month(spark, source, f"{target.work_folder}/staged", as_of)
-        return publish_month(month, read_zone_lookup(spark, lookup), target, on_loaded)
+        files = find_latest_month(spark, source, as_of)
+        version = listing_digest(spark, [*files.paths, lookup]) if skip_unchanged else ""
+        if skip_unchanged and read_manifest(target) == Manifest(files.period, version):
+            log.info("The tables already hold these files of %s", files.period)
+            return Publication(files.period, [])
+        month = stage_month(spark, files, f"{target.work_folder}/staged")
+        return publish_month(month, read_zone_lookup(spark, lookup), target, version, on_loaded)
 
     with sole_writer(spark, target.work_folder):
         for _ in range(retries):
@@ -74,36 +85,28 @@ def newest_month(records: DataFrame) -> Month:
     return Month(period, records.where(F.col(PERIOD) == period))
 
 
-def stage_latest_month(spark: SparkSession, source: str, staged: str, as_of: date) -> Month:
-    """Replace the raw table in ``staged`` with the newest month of a landing folder.
+def stage_month(spark: SparkSession, files: MonthFiles, staged: str) -> Month:
+    """Replace the raw table in ``staged`` with a month of the landing folder.
 
-    The source is checked in full first, so the earlier copy survives one that cannot be read.
+    The files are checked in full first, so the earlier copy survives ones that cannot be read.
     """
-    months = list_months(spark, source)
-    period = latest_month(months, as_of)
-    log.info("Staging %s from %s", period, source)
-    return Month(period, store(read_month(spark, period, months[period]), staged))
+    log.info("Staging %s", files.period)
+    return Month(files.period, store(read_month(spark, files), staged))
 
 
 def publish_month(
-    month: Month, zones: DataFrame, target: Warehouse, on_loaded: LoadListener | None = None
+    month: Month,
+    zones: DataFrame,
+    target: Warehouse,
+    version: str = "",
+    on_loaded: LoadListener | None = None,
 ) -> Publication:
     """Replace the six tables of ``target`` with the star schema of one month.
 
     The lookup and the trips are read, checked and stored before the first table is replaced.
+    The month and its ``version`` enter the target's manifest after the last one.
     """
     with scratch_folder(target.spark) as scratch:
-        star = without_period(prepare_star(month.records, pin(zones), scratch))
-        write_text(target.spark, _published_marker(target), "")
-        tables = target.publish(star, on_loaded)
-        write_text(target.spark, _published_marker(target), month.period)
-    return Publication(month.period, tables)
-
-
-def published_month(target: Warehouse) -> str | None:
-    """The month that all six tables hold; None while a load is under way or has broken off."""
-    return read_text(target.spark, _published_marker(target)) or None
-
-
-def _published_marker(target: Warehouse) -> str:
-    return f"{target.work_folder}/published_month"
+        star = without_period(prepare_star(month.records, zones, scratch))
+        with replacing_with(target, Manifest(month.period, version)):
+            return Publication(month.period, target.publish(star, on_loaded))

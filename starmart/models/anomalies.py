@@ -12,7 +12,7 @@ from starmart.operators.joins import lookup_join
 from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.reshape import one_row_each
 from starmart.schema import DROPOFF, PERIOD, PICKUP, POSITION, ROUTE
-from starmart.storage import pin
+from starmart.storage import pin, store
 
 _BOROUGHS = ("pickup_borough", "dropoff_borough")
 
@@ -42,7 +42,7 @@ def score_anomalies(trips: DataFrame, zones: DataFrame, least_peers: int = 20) -
         for measure, choices in PEER_GROUPS.items()
         for level, columns in enumerate(choices)
     }
-    measured = pin(
+    measured = store(
         with_end_zones(trips, zones)
         .withColumns(_measures())
         .withColumn("distance_band", F.floor(F.col("distance") / _BAND_WIDTH))

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.periods import period_of
-from starmart.functions.wallclock import day_start, hour_of_week, hour_start
+from starmart.functions.wallclock import day_start, hour_start
 from starmart.schema import PERIOD, PICKUP
 from starmart.storage import pin
 
@@ -15,19 +15,21 @@ _WEEK_HOURS = 168
 # Towards a zone's level, each week counts this much as the week after it.
 _WEEKLY_DECAY = 0.5
 
-# Imagined pickups that pull a quiet zone's daily rhythm towards the city's.
-_PRIOR_PICKUPS = 10
+# Imagined pickups that hold a quiet zone to the city's daily and weekly rhythm.
+_DAY_PRIOR = 10
+_WEEK_PRIOR = 100
 
 
 def forecast_week(trips: DataFrame, zones: DataFrame, start: date) -> DataFrame:
     """Forecast each listed zone's 168 hours from ``start``, next to the pickups that happened.
 
-    The forecast is the zone's recent weekly level, times the city's share of that hour of the
-    week, times the zone's own leaning towards that hour of the day. It learns only from pickups
-    before ``start`` that lie in the month of their file. Stray dates are thus ignored, and the days
-    of an unpublished month count as unknown rather than as empty.
+    A zone's recent level is spread over the week by the city's rhythm. That rhythm is bent towards
+    the zone's own hours of the day and then of the week, as far as its pickups bear this out.
+
+    Only pickups before ``start`` that lie in the month of their file are learned from. Stray dates
+    are thus ignored, and the days of an unpublished month count as unknown rather than as empty.
     """
-    hour, pickups = F.col("hour_start"), F.col("pickups")
+    hour = F.col("hour_start")
     hourly = pin(
         trips.groupBy(
             F.col("PULocationID").alias("LocationID"),
@@ -35,45 +37,58 @@ def forecast_week(trips: DataFrame, zones: DataFrame, start: date) -> DataFrame:
             PERIOD,
         ).agg(F.count("*").alias("pickups"))
     )
-    first_hour = day_start(F.lit(start))
-    clock = {"day_hour": F.hour(hour), "week_hour": hour_of_week(hour)}
-    recency = F.pow(_WEEKLY_DECAY, F.floor((F.datediff(F.lit(start), "day") - 1) / 7))
-    past = (
-        hourly.where((hour < first_hour) & (period_of(hour) == F.col(PERIOD)))
-        .withColumns({**clock, "day": hour.cast("date")})
-        .withColumn("recency", recency)
-    )
-    weighted_days, city_pickups = (
-        past.groupBy("day", "recency")
-        .agg(F.sum(pickups).alias("pickups"))
-        .agg(F.sum("recency"), F.sum(pickups))
-        .first()
+    is_past = hour < day_start(F.lit(start))
+    past = _with_clock(hourly.where(is_past & (period_of(hour) == F.col(PERIOD))))
+    actual = hourly.where(~is_past).groupBy("LocationID", hour).agg(F.sum("pickups").alias("seen"))
+    return (
+        _forecast(_with_clock(_week_of(zones, start)), past, start)
+        .join(actual, ["LocationID", "hour_start"], "left")
+        .select(
+            "LocationID",
+            hour,
+            F.coalesce("seen", F.lit(0)).alias("actual_pickups"),
+            F.coalesce("forecast", F.lit(0.0)).alias("forecast_pickups"),
+        )
     )
-    city_share = F.sum(pickups) / (city_pickups or 1)
-    weekly_level = 7 * F.sum(pickups * F.col("recency")) / (weighted_days or 1)
+
+
+def _week_of(zones: DataFrame, start: date) -> DataFrame:
+    numbers = F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))
+    hours = F.transform(numbers, lambda n: day_start(F.lit(start)) + F.make_dt_interval(hours=n))
+    return zones.select("LocationID", F.explode(hours).alias("hour_start"))
+
+
+def _with_clock(hours: DataFrame) -> DataFrame:
+    start = F.col("hour_start")
+    clock = {"day": start.cast("date"), "weekday": F.weekday(start), "hour": F.hour(start)}
+    return hours.withColumns(clock)
+
+
+def _forecast(week: DataFrame, past: DataFrame, start: date) -> DataFrame:
+    """Add ``forecast`` to each zone and hour of the week; it is null where nothing is known."""
+    pickups = F.sum("pickups")
+    recency = F.pow(_WEEKLY_DECAY, F.floor((F.datediff(F.lit(start), "day") - 1) / 7))
+    days = past.groupBy("day", "weekday").agg(pickups.alias("pickups"))
+    day_count, weighted_days, city_pickups = days.agg(F.count("*"), F.sum(recency), pickups).first()
+
+    daily_level = F.try_divide(F.sum(F.col("pickups") * recency), F.lit(weighted_days))
     learned = {
-        ("LocationID",): [weekly_level.alias("level"), F.sum(pickups).alias("zone_pickups")],
-        ("LocationID", "day_hour"): [F.sum(pickups).alias("zone_hour_pickups")],
-        ("week_hour",): [city_share.alias("week_share")],
-        ("day_hour",): [city_share.alias("day_share")],
+        ("LocationID",): [daily_level.alias("daily_level"), pickups.alias("in_zone")],
+        ("LocationID", "hour"): [pickups.alias("in_zone_hour")],
+        ("LocationID", "weekday", "hour"): [pickups.alias("in_zone_week_hour")],
+        ("hour",): [(pickups / F.lit(city_pickups)).alias("hour_share")],
+        ("weekday", "hour"): [(pickups / F.lit(city_pickups)).alias("week_hour_share")],
     }
-
-    grid = (
-        zones.select("LocationID", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))).alias("n"))
-        .withColumn("hour_start", first_hour + F.make_dt_interval(hours=F.col("n")))
-        .withColumns(clock)
-    )
     for keys, figures in learned.items():
-        grid = grid.join(past.groupBy(*keys).agg(*figures), list(keys), "left")
-    leaning = (F.coalesce("zone_hour_pickups", F.lit(0)) + _PRIOR_PICKUPS) / (
-        F.col("zone_pickups") * F.col("day_share") + _PRIOR_PICKUPS
-    )
-    actual = hourly.where(hour >= first_hour).groupBy("LocationID", hour).agg(F.sum(pickups).alias("actual"))
-    return grid.join(actual, ["LocationID", "hour_start"], "left").select(
-        "LocationID",
-        hour,
-        F.coalesce("actual", F.lit(0)).alias("actual_pickups"),
-        F.coalesce(F.col("level") * F.col("week_share") * leaning, F.lit(0.0)).alias(
-            "forecast_pickups"
-        ),
-    )
+        week = week.join(past.groupBy(*keys).agg(*figures), list(keys), "left")
+    week = week.join(days.groupBy("weekday").agg(F.count("*").alias("days")), "weekday", "left")
+
+    share = F.col("week_hour_share") * _leaning("in_zone_hour", F.col("hour_share"), _DAY_PRIOR)
+    share = share * _leaning("in_zone_week_hour", share, _WEEK_PRIOR)
+    # The share was gathered over all past days, of which this weekday need not be a seventh.
+    return week.withColumn("forecast", F.col("daily_level") * share * day_count / F.col("days"))
+
+
+def _leaning(observed: str, expected_share: Column, prior: int) -> Column:
+    """Observed over expected pickups of a zone, drawn towards 1 while both are few."""
+    return (F.coalesce(observed, F.lit(0)) + prior) / (F.col("in_zone") * expected_share + prior)

@@ -1,4 +1,4 @@
-"""The models fitted to a data folder. A model is stored in ``target``, by default a new shared folder."""
+"""The models fitted to a data folder. ``target`` defaults to a new shared folder."""
 
 from collections.abc import Callable
 from datetime import date

@@ -53,9 +53,11 @@ def refine_communities(edges: DataFrame, start: DataFrame, tolerance: float = 1e
 
 
 def _best_moves(members: DataFrame, links: DataFrame, total: int) -> DataFrame:
-    """Each member with its best ``target`` community, the ``gain`` of moving there, and its own
-    part of the present ``modularity``."""
-    neighbours = members.select(F.col("node").alias("neighbour"), F.col("community").alias("target"))
+    """Each member with its best ``target`` community and the ``gain`` of moving there.
+
+    ``modularity`` is the member's own part of the present modularity.
+    """
+    neighbours = members.select("node", "community").toDF("neighbour", "target")
     ties = (
         links.join(neighbours, "neighbour")
         .select("node", "target", "weight")

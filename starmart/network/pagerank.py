@@ -7,35 +7,29 @@ from starmart.errors import StarmartError
 from starmart.operators.reshape import one_row_each
 from starmart.storage import pin, scratch_folder, store
 
-_STEPS_PER_PASS = 16
-_MOST_PASSES = 100
+# Fewer steps mean more writes; more steps make Spark spend longer on planning than on computing.
+_STEPS_PER_PASS = 8
+_MOST_PASSES = 200
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """Give every ``node`` of ``(src, dst, weight)`` its ``score``, ``weight_out`` and ``weight_in``.
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """Give every ``node`` of ``(src, dst, weight)`` its ``score``, ``weight_out``, ``weight_in``.
 
     Scores sum to 1, and a node without edges of its own spreads its score over all nodes. That
     spread only scales the solution, so it is brought up to date once for each pass of several
     steps, and a step is a single join and sum. The iteration ends with the first pass that moves
     the scores by less than ``tolerance`` in total.
     """
-    weight, zero = F.col("weight"), F.lit(0).cast("long")
-    ends = one_row_each(
-        {"node": F.col("src"), "weight_out": weight, "weight_in": zero},
-        {"node": F.col("dst"), "weight_out": zero, "weight_in": weight},
-    )
+    score, is_dead_end = F.col("score"), F.col("weight_out") == 0
     with scratch_folder(edges.sparkSession) as scratch:
         edges = store(edges, f"{scratch}/edges")
-        totals = (F.sum(name).alias(name) for name in ("weight_out", "weight_in"))
-        nodes = store(edges.select(ends).groupBy("node").agg(*totals), f"{scratch}/nodes")
-        shares = edges.join(nodes, F.col("src") == F.col("node")).select(
-            "node", "dst", (damping * weight / F.col("weight_out")).alias("share")
-        )
-        shares = store(shares, f"{scratch}/shares")
-
-        is_dead_end = F.col("weight_out") == 0
-        size, dead_ends = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(is_dead_end)).first()
-        ranked = nodes.withColumn("score", F.lit(1 / size))
+        nodes = store(_nodes(edges), f"{scratch}/nodes")
+        shares = store(_shares(edges, nodes, damping), f"{scratch}/shares")
+        size, dead_ends = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
+        ranked = nodes.withColumn("score", F.try_divide(F.lit(1), F.lit(size)))
+        if size == 0:
+            return pin(ranked)
+
         stranded = dead_ends / size
         for number in range(_MOST_PASSES):
             for_all = nodes.select("node", F.lit((1 - damping + damping * stranded) / size))
@@ -45,16 +39,33 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
                 f"{scratch}/pass-{number}",
             )
             total, moved, stranded = compared.agg(
-                F.coalesce(F.sum("score"), F.lit(1.0)),
-                F.coalesce(F.sum(F.abs(F.col("score") - F.col("before"))), F.lit(0.0)),
-                F.sum(F.when(is_dead_end, F.col("score")).otherwise(0)) / F.sum("score"),
+                F.sum(score),
+                F.sum(F.abs(score - F.col("before"))),
+                F.sum(F.when(is_dead_end, score).otherwise(0)) / F.sum(score),
             ).first()
-            ranked = compared.withColumn("score", F.col("score") / total).drop("before")
+            ranked = compared.withColumn("score", score / total).drop("before")
             if moved < tolerance:
                 return pin(ranked)
     raise StarmartError(f"PageRank did not converge in {_MOST_PASSES * _STEPS_PER_PASS} steps")
 
 
+def _nodes(edges: DataFrame) -> DataFrame:
+    weight, zero = F.col("weight"), F.lit(0).cast("long")
+    ends = one_row_each(
+        {"node": F.col("src"), "weight_out": weight, "weight_in": zero},
+        {"node": F.col("dst"), "weight_out": zero, "weight_in": weight},
+    )
+    totals = (F.sum(name).alias(name) for name in ("weight_out", "weight_in"))
+    return edges.select(ends).groupBy("node").agg(*totals)
+
+
+def _shares(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``node`` passes to each ``dst`` in one step."""
+    share = damping * F.col("weight") / F.col("weight_out")
+    outgoing = edges.join(nodes, F.col("src") == F.col("node"))
+    return outgoing.select("node", "dst", share.alias("share"))
+
+
 def _advance(scores: DataFrame, shares: DataFrame, for_all: DataFrame) -> DataFrame:
     passed_on = [F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("score")]
     for _ in range(_STEPS_PER_PASS):

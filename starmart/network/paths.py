@@ -29,8 +29,9 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
             best = store(_extend(best, onward), f"{scratch}/pass-{number}")
             if best.where("improved").isEmpty():
                 break
+        direct = edges.withColumnRenamed("cost", "direct_cost")
         return pin(
-            best.join(edges.withColumnRenamed("cost", "direct_cost"), ["src", "dst"], "left").select(
+            best.join(direct, ["src", "dst"], "left").select(
                 "src",
                 "dst",
                 F.call_function("div", F.col("length"), F.lit(scale)).alias("cost"),

@@ -24,7 +24,7 @@ def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Service regions whose zones mostly exchange trips with each other, grown from the boroughs."""
+    """Service regions whose zones mostly exchange trips with each other, grown from boroughs."""
     boroughs = read_listed_zones(spark, data_dir).select("LocationID", "Borough")
     regions = refine_communities(
         traffic_edges(read_trips(spark, data_dir)), boroughs.toDF("node", "group")

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.running import number_nulls_last
-from starmart.plans import star
+from starmart.plans import dimensions, star
 from starmart.schema import PERIOD
 from starmart.sources.lookup import require_unique_ids
 from starmart.sources.tables import read_records, read_zones
-from starmart.storage import new_folder
 
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,34 +21,35 @@ def datetime_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_code_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate codes observed in each month, with their labels."""
-    return _sorted_members(star.RATE_CODE, read_records(spark, data_dir))
+    return _sorted_members(spark, data_dir, dimensions.RATE_CODE)
 
 
 def payment_type_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment codes observed in each month, with their labels."""
-    return _sorted_members(star.PAYMENT_TYPE, read_records(spark, data_dir))
+    return _sorted_members(spark, data_dir, dimensions.PAYMENT_TYPE)
 
 
 def pickup_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup locations observed in each month, with borough and zone."""
-    zones = require_unique_ids(read_zones(spark, data_dir))
-    return _sorted_members(star.PICKUP_LOCATION, read_records(spark, data_dir), zones)
+    return _sorted_members(spark, data_dir, dimensions.PICKUP_LOCATION)
 
 
 def dropoff_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dropoff locations observed in each month, with borough and zone."""
-    zones = require_unique_ids(read_zones(spark, data_dir))
-    return _sorted_members(star.DROPOFF_LOCATION, read_records(spark, data_dir), zones)
+    return _sorted_members(spark, data_dir, dimensions.DROPOFF_LOCATION)
 
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row for each trip: its fact joined to all five dimensions."""
-    records, zones = read_records(spark, data_dir), read_zones(spark, data_dir)
-    return star.join_dimensions(star.prepare_star(records, zones, new_folder(spark, "trips")))
+    tables = star.prepare_star(read_records(spark, data_dir), read_zones(spark, data_dir))
+    return star.join_dimensions(tables)
 
 
 def _sorted_members(
-    dimension: star.Dimension, records: DataFrame, zones: DataFrame | None = None
+    spark: SparkSession, data_dir: str, dimension: dimensions.Dimension
 ) -> DataFrame:
-    members = dimension.build(records, zones)
-    return number_nulls_last(members, [PERIOD], dimension.key, "sort_position")
+    members = dimensions.observe_members(read_records(spark, data_dir), [dimension])
+    if not dimension.labels:
+        zones = require_unique_ids(read_zones(spark, data_dir))
+        members = dimensions.locate_members(members, zones)
+    return number_nulls_last(dimension.build(members), [PERIOD], dimension.key, "sort_position")

@@ -4,28 +4,25 @@ Every table here starts with ``source_period`` and is keyed within it. ``without
 the published form of a single month.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.values import label_of
 from starmart.functions.wallclock import CALENDAR_PARTS
 from starmart.operators.dedup import keep_first
 from starmart.operators.joins import lookup_join
-from starmart.operators.reshape import empty_frame, one_row_each, stack_frames
+from starmart.operators.reshape import empty_frame, stack_frames
 from starmart.operators.running import number_rows
-from starmart.schema import (
-    DROPOFF,
-    PAYMENT_TYPE_NAMES,
-    PERIOD,
-    PICKUP,
-    POSITION,
-    RATE_CODE_NAMES,
-    RAW_SCHEMA,
+from starmart.plans.dimensions import (
+    DIMENSIONS,
+    DROPOFF_LOCATION,
+    PAYMENT_TYPE,
+    PICKUP_LOCATION,
+    RATE_CODE,
+    locate_members,
+    observe_members,
 )
-from starmart.sources.lookup import require_unique_ids, with_zone_texts
+from starmart.schema import DROPOFF, PERIOD, PICKUP, POSITION, RAW_SCHEMA, ZONE_SCHEMA
+from starmart.sources.lookup import require_unique_ids
 from starmart.storage import pin, store
 
 Star = dict[str, DataFrame]
@@ -49,46 +46,6 @@ MEASURES = (
     "Airport_fee",
 )
 
-
-@dataclass(frozen=True)
-class Dimension:
-    """A small dimension: the values observed in one trip column, null included.
-
-    Members are named by ``labels`` or, without labels, by the zone lookup. Unknown values stay
-    members with null names, so every fact finds its member.
-    """
-
-    role: str
-    source: str
-    labels: Mapping[int, str] | None = None
-
-    @property
-    def table(self) -> str:
-        return f"{self.role}_dim"
-
-    @property
-    def key(self) -> str:
-        return f"{self.role}_id"
-
-    def foreign_key(self) -> Column:
-        """The trip column under the name that it has in the star."""
-        return F.col(self.source).alias(self.key)
-
-    def build(self, trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
-        """Each month's members. Repeats change nothing, so raw records do as well as trips."""
-        members = trips.select(PERIOD, self.foreign_key()).distinct()
-        if self.labels:
-            return members.withColumn(f"{self.role}_name", label_of(F.col(self.key), self.labels))
-        texts = {f"{self.role}_borough": "Borough", f"{self.role}_zone": "Zone"}
-        return with_zone_texts(members, zones, self.key, **texts)
-
-
-RATE_CODE = Dimension("rate_code", "RatecodeID", RATE_CODE_NAMES)
-PICKUP_LOCATION = Dimension("pickup_location", "PULocationID")
-DROPOFF_LOCATION = Dimension("dropoff_location", "DOLocationID")
-PAYMENT_TYPE = Dimension("payment_type", "payment_type", PAYMENT_TYPE_NAMES)
-DIMENSIONS = (RATE_CODE, PICKUP_LOCATION, DROPOFF_LOCATION, PAYMENT_TYPE)
-
 # The key of each table, in publishing order: the facts come after everything they point to.
 TABLE_KEYS = {
     DATETIME_DIM: "datetime_id",
@@ -144,50 +101,44 @@ def build_datetimes(trips: DataFrame) -> DataFrame:
     return trips.select(PERIOD, F.col("trip_id").alias("datetime_id"), *datetime_columns())
 
 
-def member_rows() -> Column:
-    """In a ``select`` on trips, one row ``(table_name, member_id)`` for each small dimension."""
-    return one_row_each(
-        *({"table_name": F.lit(each.table), "member_id": F.col(each.source)} for each in DIMENSIONS)
-    )
+def prepare_star(records: DataFrame, zones: DataFrame, folder: str | None = None) -> Star:
+    """All six tables of raw records, in publishing order.
 
+    The numbered trips are stored first, in ``folder`` or a new shared one. The two wide shuffles
+    thus run once, and each table reads only the columns that it needs. The small dimensions are
+    found together, and come sorted by key with null last. A repeated lookup id is rejected.
+    """
+    require_unique_ids(zones)
+    trips = store(number_trips(records), folder)
+    members = locate_members(observe_members(trips), zones)
+    return _star_of(trips, pin(members.orderBy(F.asc_nulls_last("member_id"))))
 
-def build_star(trips: DataFrame, zones: DataFrame) -> Star:
-    """All six tables of numbered trips, in publishing order."""
-    return {
-        DATETIME_DIM: build_datetimes(trips),
-        **{dimension.table: dimension.build(trips, zones) for dimension in DIMENSIONS},
-        FACT_TABLE: build_facts(trips),
-    }
 
+def empty_star(spark: SparkSession) -> Star:
+    """The six tables without rows, from which their schemas can be taken."""
+    trips = no_trips(spark)
+    return _star_of(trips, locate_members(observe_members(trips), empty_frame(spark, ZONE_SCHEMA)))
 
-def prepare_star(records: DataFrame, zones: DataFrame, folder: str) -> Star:
-    """All six tables of raw records, over numbered trips that are stored in ``folder``.
 
-    The two wide shuffles thus run once, and each table reads only the columns that it needs.
-    A lookup with a repeated id is rejected first.
-    """
-    require_unique_ids(zones)
-    return build_star(store(number_trips(records), folder), zones)
+def without_period(star: Star) -> Star:
+    """The published form of one month's star."""
+    return {name: table.drop(PERIOD) for name, table in star.items()}
 
 
-def without_period(star: Star) -> Star:
-    """The published form of one month's star: no month column, and small dimensions sorted."""
-    tables = {name: table.drop(PERIOD) for name, table in star.items()}
-    for dimension in DIMENSIONS:
-        tables[dimension.table] = tables[dimension.table].orderBy(F.asc_nulls_last(dimension.key))
-    return tables
+def join_datetimes(facts: DataFrame, datetimes: DataFrame) -> DataFrame:
+    """Join facts one to one to a table keyed by ``datetime_id``, which is as large as they are."""
+    # With the id ahead of the month, Spark can sort both sides on the id's bytes alone.
+    return facts.join(datetimes, ["datetime_id", *_month_of(facts)], "left")
 
 
 def join_dimensions(star: Star) -> DataFrame:
     """One wide row for each fact, with every attribute next to the key that it belongs to.
 
-    The star may hold many months or be a published one. ``dimensions_matched`` counts the
-    dimensions in which the fact found its member; a null key finds the null member. The datetime
-    dimension is as large as the facts and is joined on its unique key. The small dimensions are
+    The star may be prepared, archived or published. ``dimensions_matched`` counts the dimensions
+    in which the fact found its member; a null key finds the null member. The small dimensions are
     joined without moving the facts.
     """
     facts = star[FACT_TABLE]
-    month = [PERIOD] if PERIOD in facts.columns else []
     attributes = {
         key: star[name].drop(PERIOD, key).columns
         for name, key in TABLE_KEYS.items()
@@ -197,9 +148,9 @@ def join_dimensions(star: Star) -> DataFrame:
     def marked(table: str) -> DataFrame:
         return star[table].withColumn(f"_found_{TABLE_KEYS[table]}", F.lit(1))
 
-    wide = facts.join(marked(DATETIME_DIM), [*month, "datetime_id"], "left")
+    wide = join_datetimes(facts, marked(DATETIME_DIM))
     for dimension in DIMENSIONS:
-        wide = lookup_join(wide, pin(marked(dimension.table)), [*month, dimension.key])
+        wide = lookup_join(wide, marked(dimension.table), [dimension.key, *_month_of(facts)])
 
     columns = [column for name in facts.columns for column in (name, *attributes.get(name, ()))]
     matched = sum(F.coalesce(f"_found_{key}", F.lit(0)) for key in attributes)
@@ -228,6 +179,19 @@ def describe_months(star: Star) -> DataFrame:
     return keys.groupBy(PERIOD, "table_name").agg(*_key_figures(F.col("key")))
 
 
+def _star_of(trips: DataFrame, members: DataFrame) -> Star:
+    return {
+        DATETIME_DIM: build_datetimes(trips),
+        **{dimension.table: dimension.build(members) for dimension in DIMENSIONS},
+        FACT_TABLE: build_facts(trips),
+    }
+
+
+def _month_of(table: DataFrame) -> list[str]:
+    """The month column, which a published table lacks."""
+    return [PERIOD] if PERIOD in table.columns else []
+
+
 def _key_figures(key: Column) -> list[Column]:
     return [
         F.count("*").alias("row_count"),

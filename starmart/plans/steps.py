@@ -12,7 +12,8 @@ from starmart.functions.wallclock import CALENDAR_PARTS
 from starmart.operators.joins import lookup_join
 from starmart.operators.running import number_nulls_last
 from starmart.plans import star
-from starmart.schema import DROPOFF, PERIOD, PICKUP, POSITION
+from starmart.plans.dimensions import DIMENSIONS, PAYMENT_TYPE, RATE_CODE, observe_members
+from starmart.schema import DROPOFF, PERIOD, PICKUP, POSITION, ROUTE
 from starmart.sinks.warehouse import FolderWarehouse
 from starmart.sources.conform import convert_records
 from starmart.sources.lookup import with_zone_texts
@@ -48,7 +49,7 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's codes and location ids under their names as foreign keys."""
-    keys = (dimension.foreign_key() for dimension in star.DIMENSIONS)
+    keys = (dimension.foreign_key() for dimension in DIMENSIONS)
     return read_records(spark, data_dir).select(PERIOD, POSITION, *keys)
 
 
@@ -86,7 +87,7 @@ def decode_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of each record's rate and payment code."""
     labels = (
         label_of(F.col(dimension.source), dimension.labels).alias(f"{dimension.role}_name")
-        for dimension in (star.RATE_CODE, star.PAYMENT_TYPE)
+        for dimension in (RATE_CODE, PAYMENT_TYPE)
     )
     return read_records(spark, data_dir).select(PERIOD, POSITION, *labels)
 
@@ -110,7 +111,7 @@ def period_previous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that each month gives each of the four small dimensions, null included."""
-    return read_records(spark, data_dir).select(PERIOD, star.member_rows()).distinct()
+    return observe_members(read_records(spark, data_dir))
 
 
 def sort_nulls_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def sort_nulls_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_lookup_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location id that trips use, with what the lookup says about it, if anything."""
-    ends = F.explode(F.array(star.PICKUP_LOCATION.source, star.DROPOFF_LOCATION.source))
+    ends = F.explode(F.array(*ROUTE))
     ids = read_records(spark, data_dir).select(ends.alias("location_id")).distinct()
     zones = read_zones(spark, data_dir)
     return with_zone_texts(ids, zones, "location_id", borough="Borough", zone="Zone")
@@ -130,16 +131,16 @@ def join_lookup_left(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's total with the timestamps that its ``datetime_id`` leads to."""
     tables = _whole_star(spark, data_dir)
-    timed = tables[star.FACT_TABLE].join(tables[star.DATETIME_DIM], [PERIOD, "datetime_id"], "left")
+    timed = star.join_datetimes(tables[star.FACT_TABLE], tables[star.DATETIME_DIM])
     return timed.select(PERIOD, "trip_id", "total_amount", PICKUP, DROPOFF)
 
 
 def join_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with the rate code member that it finds; a null code finds the null member."""
-    records, dimension = read_records(spark, data_dir), star.RATE_CODE
-    members = pin(dimension.build(records).withColumn("matched", F.lit(True)))
-    keys = records.select(PERIOD, POSITION, dimension.foreign_key())
-    return lookup_join(keys, members, [PERIOD, dimension.key])
+    records = read_records(spark, data_dir)
+    members = pin(RATE_CODE.build(observe_members(records, [RATE_CODE])))
+    keys = records.select(PERIOD, POSITION, RATE_CODE.foreign_key())
+    return lookup_join(keys, members.withColumn("matched", F.lit(True)), [PERIOD, RATE_CODE.key])
 
 
 def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,12 +164,12 @@ def sink_table_set(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def _whole_star(spark: SparkSession, data_dir: str) -> star.Star:
-    records, zones = read_records(spark, data_dir), read_zones(spark, data_dir)
-    return star.prepare_star(records, zones, new_folder(spark, "trips"))
+    return star.prepare_star(read_records(spark, data_dir), read_zones(spark, data_dir))
 
 
 def _calendar_part(records: DataFrame, part: str) -> DataFrame:
-    ends = (CALENDAR_PARTS[part](time).alias(f"{role}_{part}") for role, time in star.TIME_ROLES.items())
+    extract = CALENDAR_PARTS[part]
+    ends = (extract(time).alias(f"{role}_{part}") for role, time in star.TIME_ROLES.items())
     return records.select(PERIOD, POSITION, *ends)
 
 

@@ -18,10 +18,9 @@ from starmart.storage import pin
 def find_total_mismatches(records: DataFrame) -> DataFrame:
     """Count trips by month, vendor and the cents by which their total exceeds their charges."""
     gap = cents("total_amount") - sum(cents(charge) for charge in CHARGES)
-    mismatched = records.withColumn("gap_cents", gap).where(F.col("gap_cents") != 0)
     return (
-        keep_first(mismatched, POSITION)
-        .groupBy(PERIOD, "VendorID", "gap_cents")
+        keep_first(records.where(gap != 0), POSITION)
+        .groupBy(PERIOD, "VendorID", gap.alias("gap_cents"))
         .agg(F.count("*").alias("trip_count"), F.min(POSITION).alias("first_pos"))
     )
 

@@ -8,7 +8,7 @@ from starmart.operators.dedup import keep_first
 from starmart.operators.joins import lookup_join
 from starmart.operators.running import number_rows
 from starmart.schema import PERIOD, POSITION
-from starmart.storage import pin
+from starmart.storage import store
 
 
 def trace_records(records: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def trace_records(records: DataFrame) -> DataFrame:
         "copies",
         F.when(F.col("copies") > 1, content).alias("content"),
     )
-    trips = pin(number_rows(pin(firsts), [PERIOD], ["first_pos"], "trip_id"))
+    trips = store(number_rows(store(firsts), [PERIOD], ["first_pos"], "trip_id"))
     candidates = nan_to_null(records).select(PERIOD, POSITION, content.alias("content"))
     is_later = F.col(POSITION) != F.col("first_pos")
     repeated = trips.where(F.col("copies") > 1)

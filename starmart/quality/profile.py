@@ -1,13 +1,14 @@
-"""What each month's columns hold, and how its keys compare with the lookups and the month before."""
+"""What each month's columns hold, which of its keys are unknown, and how their mix has moved."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, TimestampNTZType
 
 from starmart.functions.values import nan_to_null
-from starmart.operators.reshape import one_row_each
-from starmart.plans.star import DIMENSIONS
+from starmart.operators.reshape import one_row_each, stack_frames
+from starmart.plans.dimensions import DIMENSIONS
 from starmart.schema import PERIOD, ROUTE, TRIP_SCHEMA
 from starmart.storage import pin
 
@@ -17,46 +18,39 @@ DRIFT_COLUMNS = ("VendorID", "RatecodeID", "payment_type", *ROUTE)
 def profile_columns(records: DataFrame) -> DataFrame:
     """For each month and trip column: rows, missing values, exact distinct values and extremes.
 
-    All columns are counted in one scan. A value travels in the slot of its own type, so large
-    integers are not merged by a cast, and each task sends a value to the shuffle only once.
+    The columns of one type are counted together, so no cast can merge two large integers. Each
+    column is read once, and each task sends a value to the shuffle only once.
     """
-    slots = {field.dataType.simpleString(): field.dataType for field in TRIP_SCHEMA}
-    blank = {slot: F.lit(None).cast(kind) for slot, kind in slots.items()}
-    cells = one_row_each(
-        *(
-            {
-                "column_name": F.lit(field.name),
-                "missing": F.col(field.name).isNull(),
-                **blank,
-                field.dataType.simpleString(): F.col(field.name),
-            }
-            for field in TRIP_SCHEMA
-        )
-    )
-    number = F.coalesce("double", F.col("bigint").cast("double"))
+    types = dict.fromkeys(field.dataType for field in TRIP_SCHEMA)
+    return stack_frames(_profile_type(nan_to_null(records), kind) for kind in types)
+
+
+def _profile_type(records: DataFrame, kind: DataType) -> DataFrame:
+    names = [field.name for field in TRIP_SCHEMA if field.dataType == kind]
+    value, nothing = F.col("value"), F.lit(None)
+    number = (value if isinstance(kind, NumericType) else nothing).cast("double")
+    time = (value if isinstance(kind, TimestampNTZType) else nothing).cast("timestamp_ntz")
     return (
-        nan_to_null(records)
-        .select(PERIOD, cells)
-        .groupBy(PERIOD, "column_name", "missing", *slots)
+        records.unpivot(PERIOD, names, "column_name", "value")
+        .groupBy(PERIOD, "column_name", value)
         .count()
         .groupBy(PERIOD, "column_name")
         .agg(
             F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("missing"), F.col("count")).otherwise(0)).alias("missing_count"),
-            F.count_if(~F.col("missing")).alias("distinct_count"),
+            F.sum(F.when(value.isNull(), F.col("count")).otherwise(0)).alias("missing_count"),
+            F.count(value).alias("distinct_count"),
             F.min(number).alias("min_number"),
             F.max(number).alias("max_number"),
-            F.min("timestamp_ntz").alias("min_time"),
-            F.max("timestamp_ntz").alias("max_time"),
+            F.min(time).alias("min_time"),
+            F.max(time).alias("max_time"),
         )
     )
 
 
 def count_keys(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count each month's trips by the value of each of the integer columns, null included."""
-    keys = one_row_each(*({"column_name": F.lit(name), "key_value": F.col(name)} for name in columns))
     return (
-        trips.select(PERIOD, keys)
+        trips.unpivot(PERIOD, list(columns), "column_name", "key_value")
         .groupBy(PERIOD, "column_name", "key_value")
         .agg(F.count("*").alias("trip_count"))
     )

@@ -9,6 +9,7 @@ from starmart.functions.periods import period_of
 from starmart.functions.values import names_where, present
 from starmart.operators.joins import lookup_join
 from starmart.schema import DROPOFF, PERIOD, PICKUP, ROUTE
+from starmart.storage import store
 
 
 class ScreenedTrips(NamedTuple):
@@ -38,9 +39,7 @@ def give_reasons(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def screen_trips(trips: DataFrame, zones: DataFrame, folder: str) -> ScreenedTrips:
     """Replace ``<folder>/status=clean`` and ``<folder>/status=quarantined`` in one pass."""
     status = F.when(F.col("reasons").isNull(), "clean").otherwise("quarantined")
-    screened = give_reasons(trips, zones).withColumn("status", status)
-    screened.write.parquet(folder, mode="overwrite", partitionBy="status")
-    stored = trips.sparkSession.read.schema(screened.schema).parquet(folder)
+    stored = store(give_reasons(trips, zones).withColumn("status", status), folder, "status")
     return ScreenedTrips(
         clean=stored.where(F.col("status") == "clean").drop("status", "reasons"),
         quarantined=stored.where(F.col("status") == "quarantined").drop("status"),

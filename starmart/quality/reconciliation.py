@@ -9,7 +9,8 @@ from starmart.functions.values import present
 from starmart.operators.dedup import keep_first
 from starmart.operators.joins import null_safe_join
 from starmart.operators.reshape import stack_frames
-from starmart.plans.star import DATETIME_DIM, DIMENSIONS, FACT_TABLE, TABLE_KEYS, Star
+from starmart.plans.dimensions import DIMENSIONS
+from starmart.plans.star import DATETIME_DIM, FACT_TABLE, TABLE_KEYS, Star, join_datetimes
 from starmart.schema import PERIOD, POSITION
 from starmart.storage import pin
 
@@ -42,7 +43,7 @@ def reconcile(records: DataFrame, star: Star) -> DataFrame:
         .agg(F.sum(surplus).alias("dropped_rows"), F.sum(surplus * total).alias("dropped_cents"))
     )
     members = {
-        name: star[name].groupBy(PERIOD, key).agg(F.count("*").alias(name))
+        name: star[name].groupBy(key, PERIOD).agg(F.count("*").alias(name))
         for name, key in TABLE_KEYS.items()
         if name != FACT_TABLE
     }
@@ -81,7 +82,7 @@ def _fact_figures(facts: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
     Facts are summed by their small keys before those are looked up, so no common key skews a join.
     """
     combinations = (
-        facts.join(members[DATETIME_DIM], [PERIOD, TABLE_KEYS[DATETIME_DIM]], "left")
+        join_datetimes(facts, members[DATETIME_DIM])
         .groupBy(PERIOD, DATETIME_DIM, *(dimension.key for dimension in DIMENSIONS))
         .agg(F.count("*").alias("fact_rows"), F.sum(cents("total_amount")).alias("fact_cents"))
     )

@@ -32,7 +32,9 @@ _SKETCH_SCHEMA = (
 
 
 def estimate_quantiles(
-    records: DataFrame, columns: Sequence[str] = QUANTILE_COLUMNS, percents: Sequence[int] = PERCENTS
+    records: DataFrame,
+    columns: Sequence[str] = QUANTILE_COLUMNS,
+    percents: Sequence[int] = PERCENTS,
 ) -> DataFrame:
     """Percentiles of the finite values of each column, by month and, under a null month, overall.
 
@@ -91,7 +93,7 @@ class DistinctSketches:
         )
 
     def estimates(self) -> DataFrame:
-        """Distinct records and routes of each month and up to each month, from the sketches alone."""
+        """Distinct records and routes of and up to each month, from its one stored row alone."""
         so_far = Window.orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, 0)
         kinds = ("records", "routes")
         return self._table.read().select(

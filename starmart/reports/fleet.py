@@ -75,13 +75,14 @@ def measure_waits(trips: DataFrame, patience_seconds: int = 3_600) -> DataFrame:
     )
     at, is_pickup, dropoffs = F.col("at"), F.col("is_pickup"), F.col("dropoffs")
     own_stretch = slot_of(at, patience)
+    shown_to = F.sequence(own_stretch - is_pickup.cast("int"), own_stretch)
     instants = (
         trips.select(ends)
         .where(present("zone", "time"))
         .groupBy("zone", "time")
         .agg(F.count_if(~is_pickup).alias("dropoffs"), F.bool_or(is_pickup).alias("is_pickup"))
         .withColumn("at", epoch_micros(F.col("time")))
-        .withColumn("stretch", F.explode(F.sequence(own_stretch - is_pickup.cast("int"), own_stretch)))
+        .withColumn("stretch", F.explode(shown_to))
     )
     later = (
         Window.partitionBy("zone", "stretch")

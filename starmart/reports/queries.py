@@ -1,8 +1,12 @@
 """The reports run on a data folder. ``target`` defaults to a new shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.operators.reshape import stack_frames
 from starmart.reports import demand, estimates, fleet, revenue, routes
+from starmart.reports.bundle import refresh_reports
+from starmart.sinks.warehouse import FolderWarehouse
 from starmart.sources.tables import read_records, read_trips, read_zones
 from starmart.storage import new_folder, store
 
@@ -83,6 +87,18 @@ def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.count_shareable(read_trips(spark, data_dir))
 
 
+def publish_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish every exact report from one deduplication, and count the rows of each as stored."""
+    warehouse = FolderWarehouse(spark, target or new_folder(spark, "reports"))
+    loaded = refresh_reports(read_records(spark, data_dir), read_zones(spark, data_dir), warehouse)
+    return stack_frames(
+        warehouse.read(table.name).select(
+            F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")
+        )
+        for table in loaded
+    )
+
+
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of fares, tips, totals and distances, by month and overall."""
     return estimates.estimate_quantiles(read_records(spark, data_dir))

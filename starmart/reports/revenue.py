@@ -131,7 +131,7 @@ def count_airport_trips(records: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def compare_fares_per_mile(trips: DataFrame) -> DataFrame:
-    """Mean fare and fare per mile for each tariff and distance band, over positive fares and miles."""
+    """Mean fare and fare per mile by tariff and distance band, over positive fares and miles."""
     distance = F.col("trip_distance")
     band = F.coalesce(*(F.when(distance >= start, start) for start in reversed(DISTANCE_BANDS)))
     return (

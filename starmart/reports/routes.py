@@ -14,7 +14,7 @@ from starmart.sources.lookup import with_zone_texts
 
 
 def count_borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips and revenue for each ordered pair of boroughs, with the trips in the other direction."""
+    """Trips and revenue for each ordered pair of boroughs, with the trips that go back."""
     routes = trips.groupBy(*ROUTE).agg(
         F.count("*").alias("trips"), F.sum(cents("total_amount")).alias("cents")
     )
@@ -23,7 +23,8 @@ def count_borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     origin, destination = F.col("pickup_borough"), F.col("dropoff_borough")
     trip_count = F.col("trip_count")
     from_origin = F.sum(trip_count).over(Window.partitionBy(origin))
-    both_ways = F.sum(trip_count).over(Window.partitionBy(F.sort_array(F.array(origin, destination))))
+    unordered_pair = F.sort_array(F.array(origin, destination))
+    both_ways = F.sum(trip_count).over(Window.partitionBy(unordered_pair))
     returning = F.when(origin.eqNullSafe(destination), trip_count).otherwise(both_ways - trip_count)
     return (
         routes.groupBy(origin, destination)
@@ -63,7 +64,7 @@ def timed_trips(trips: DataFrame) -> DataFrame:
 
 
 def measure_travel_times(trips: DataFrame) -> DataFrame:
-    """The exact median and 90th percentile of the duration, by route and six-hour part of the day."""
+    """The exact median and 90th percentile of the duration, by route and quarter of the day."""
     return exact_quantiles(
         timed_trips(trips).withColumn("day_quarter", (F.hour(PICKUP) / 6).cast("int")),
         [*ROUTE, "day_quarter"],

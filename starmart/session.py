@@ -1,17 +1,42 @@
 """The Spark session that the command line uses. Library functions accept any session."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+from starmart.files import total_bytes
+
+_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
     # Iterative jobs checkpoint on every pass; Spark drops the files once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Deduplication holds a task's records in a hash table, at about ten times their size in Parquet.
+INPUT_BYTES_PER_TASK = 32 * 1024 * 1024
+
+# A shuffle has a block for each pair of tasks. Beyond this many tasks, spilling is the lesser cost.
+MOST_TASKS = 50_000
+
+
+def get_session(input_folder: str | None = None) -> SparkSession:
+    """Start or join a session, with its tasks sized for the files below ``input_folder``.
+
+    Master and memory come from spark-submit, and any partition setting given there is kept.
+    """
+    spark = SparkSession.builder.appName("starmart").config(map=_SETTINGS).getOrCreate()
+    if input_folder:
+        cores = spark.sparkContext.defaultParallelism
+        for name, value in partition_settings(total_bytes(spark, input_folder), cores).items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+    return spark
+
 
-def get_session(name: str = "starmart", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and partition counts come from spark-submit."""
-    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+def partition_settings(input_bytes: int, cores: int) -> dict[str, int]:
+    """Scan and shuffle sizes for that much Parquet. Spark merges the tasks of smaller shuffles."""
+    tasks = min(max(cores, input_bytes // INPUT_BYTES_PER_TASK), MOST_TASKS)
+    return {
+        "spark.sql.files.maxPartitionBytes": INPUT_BYTES_PER_TASK,
+        "spark.sql.files.maxPartitionNum": MOST_TASKS,
+        "spark.sql.shuffle.partitions": tasks,
+    }

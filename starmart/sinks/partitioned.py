@@ -42,9 +42,8 @@ class PartitionedTable:
 
     def partitions(self) -> list[str]:
         """The stored values of the first partition column, as text, from a folder listing."""
-        prefix = f"{self.partition_by[0]}="
-        names = (entry.name for entry in list_folder(self.spark, self.path))
-        return sorted(unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        names = (entry.name.partition("=") for entry in list_folder(self.spark, self.path))
+        return sorted(unquote(value) for name, _, value in names if name == self.partition_by[0])
 
     def replace_partitions(self, frame: DataFrame) -> None:
         """Replace the partitions that ``frame`` has rows for, and leave the others alone.

@@ -81,10 +81,11 @@ def month_coverage(current: DataFrame, drifted: DataFrame) -> DataFrame:
         .where(F.col("served_period").rlike(rf"\A(?!0){PERIOD_PATTERN}\z"))
         .withColumn("start", period_start(F.col("served_period")))
     )
+    # This window sees one row for each month, so the calendar bounds it.
     next_start = F.lead("start").over(Window.orderBy("start"))
-    served = received.withColumn("end", F.coalesce(F.add_months(next_start, -1), "start")).select(
-        "*", F.explode(F.sequence(F.lit(0), months_apart(F.col("start"), F.col("end")))).alias("age")
-    )
+    spans = received.withColumn("end", F.coalesce(F.add_months(next_start, -1), "start"))
+    ages = F.sequence(F.lit(0), months_apart(F.col("start"), F.col("end")))
+    served = spans.withColumn("age", F.explode(ages))
     period = period_of(F.add_months("start", "age"))
 
     def own(count: str):

@@ -4,53 +4,74 @@ Older files hold timestamps as text and codes as floating-point numbers, and spe
 another case. Columns beyond the nineteen trip columns pass through untouched.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    FractionalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from starmart.errors import BadSourceError
 from starmart.functions.values import names_where, nan_to_null, parse_wall_time, whole_number
 from starmart.schema import PERIOD, POSITION, TRIP_COLUMNS, TRIP_SCHEMA
 
 BAD_COLUMNS = "bad_columns"
+ORIGINAL = "original"
 
 
 class _Conversion(NamedTuple):
+    """A stored column, its converted value, and whether there was anything to convert."""
+
+    source: Column
     value: Column
-    failed: Column
+    given: Column
 
 
-def match_trip_columns(names: Sequence[str]) -> dict[str, str]:
-    """Map a file's spelling of each trip column to the usual one; raise if one is missing."""
-    usual = {name.lower(): name for name in TRIP_COLUMNS}
-    matched = {name: usual[name.lower()] for name in names if name.lower() in usual}
-    missing = [name for name in TRIP_COLUMNS if name not in matched.values()]
+def stored_trip_fields(schema: StructType) -> dict[str, StructField]:
+    """Each trip column's field in a schema, in whatever case; raises if one is missing."""
+    fields = {field.name.lower(): field for field in schema}
+    missing = [name for name in TRIP_COLUMNS if name.lower() not in fields]
     if missing:
         raise BadSourceError(f"Missing trip columns: {', '.join(missing)}")
-    return matched
+    return {name: fields[name.lower()] for name in TRIP_COLUMNS}
 
 
 def convert_records(records: DataFrame) -> DataFrame:
     """Give records the current names and types. NaN and inconvertible values become null."""
-    converted = {name: each.value for name, each in _conversions(records).items()}
-    named = records.withColumns(converted).withColumnsRenamed(match_trip_columns(records.columns))
-    return nan_to_null(named)
+    fields = stored_trip_fields(records.schema)
+    converted = {fields[name].name: each.value for name, each in _conversions(records).items()}
+    usual_names = {field.name: name for name, field in fields.items()}
+    return nan_to_null(records.withColumns(converted).withColumnsRenamed(usual_names))
+
 
+def convert_and_flag(records: DataFrame) -> DataFrame:
+    """Convert records, and say what was lost from those that had inconvertible values.
 
-def flag_bad_values(records: DataFrame) -> DataFrame:
-    """Add ``bad_columns``: the names of a record's inconvertible columns, or null for none."""
-    usual = match_trip_columns(records.columns)
-    failures = {usual[name]: each.failed for name, each in _conversions(records).items()}
-    return records.withColumn(BAD_COLUMNS, names_where(failures))
+    Such a record names them in ``bad_columns``, and keeps all of its values as they came in the
+    struct ``original``. Both are null for the other records.
+    """
+    given = {name: each.given.alias(name) for name, each in _conversions(records).items()}
+    before = records.withColumns({ORIGINAL: F.struct("*"), "_given": F.struct(*given.values())})
+    lost = {name: F.col("_given")[name] & F.col(name).isNull() for name in given}
+    return (
+        convert_records(before)
+        .withColumn(BAD_COLUMNS, names_where(lost))
+        .withColumn(ORIGINAL, F.when(F.col(BAD_COLUMNS).isNotNull(), F.col(ORIGINAL)))
+        .drop("_given")
+    )
 
 
 def find_bad_months(records: DataFrame) -> DataFrame:
     """One row for each month with inconvertible values: how many records, and the first offence."""
     offences = [
-        F.when(each.failed, F.array(F.lit(name), F.col(name).cast("string")))
+        F.when(each.given & each.value.isNull(), F.array(F.lit(name), each.source.cast("string")))
         for name, each in _conversions(records).items()
     ]
     offence = F.coalesce(*offences, F.lit(None).cast("array<string>"))
@@ -80,25 +101,23 @@ def require_convertible(records: DataFrame) -> DataFrame:
 
 
 def _conversions(records: DataFrame) -> dict[str, _Conversion]:
-    """How to convert each trip column that has another type, by its name in ``records``."""
-    spelling = {usual: name for name, usual in match_trip_columns(records.columns).items()}
-    conversions = {}
-    for wanted in TRIP_SCHEMA:
-        stored = records.schema[spelling[wanted.name]]
-        if stored.dataType != wanted.dataType:
-            conversions[stored.name] = _convert(F.col(stored.name), stored.dataType, wanted.dataType)
-    return conversions
-
-
-def _convert(source: Column, stored: DataType, wanted: DataType) -> _Conversion:
-    value = source.try_cast(wanted)
-    given = source.isNotNull()
-    if isinstance(stored, StringType):
+    """How to convert each trip column that is stored with another type, by its usual name."""
+    return {
+        name: _convert(field, TRIP_SCHEMA[name].dataType)
+        for name, field in stored_trip_fields(records.schema).items()
+        if field.dataType != TRIP_SCHEMA[name].dataType
+    }
+
+
+def _convert(stored: StructField, wanted: DataType) -> _Conversion:
+    source = F.col(stored.name)
+    value, given = source.try_cast(wanted), source.isNotNull()
+    if isinstance(stored.dataType, StringType):
         given &= F.trim(source) != ""
         if isinstance(wanted, TimestampNTZType):
             value = parse_wall_time(source)
-    elif isinstance(stored, FractionalType):
+    elif isinstance(stored.dataType, FractionalType):
         given &= ~F.isnan(source)
         if isinstance(wanted, LongType):
             value = whole_number(source)
-    return _Conversion(value, given & value.isNull())
+    return _Conversion(source, value, given)

@@ -7,10 +7,11 @@ A month is one file ``yellow_tripdata_YYYY-MM.parquet``, several files with a su
 import re
 from collections.abc import Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from starmart.errors import BadSourceError, NoMonthError
 from starmart.files import list_folder
@@ -18,8 +19,8 @@ from starmart.functions.periods import FILE_PREFIX, FILE_SUFFIX, PERIOD_PATTERN,
 from starmart.functions.values import names_where, quoted
 from starmart.operators.joins import lookup_join
 from starmart.operators.reshape import stack_frames
-from starmart.schema import PERIOD, POSITION
-from starmart.sources.conform import match_trip_columns, require_convertible
+from starmart.schema import PERIOD, POSITION, TRIP_SCHEMA
+from starmart.sources.conform import require_convertible, stored_trip_fields
 from starmart.storage import pin
 
 _MONTH_ENTRY = re.compile(
@@ -31,12 +32,19 @@ _ABSENCE_MARKS = {"string": "'(column absent)'", "timestamp_ntz": "'1001-01-01 0
 _NUMERIC_ABSENCE_MARK = "-123"
 
 
-def list_months(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Map each month in a landing folder to its paths. Entries of other names are ignored."""
-    months: dict[str, list[str]] = {}
+class MonthFiles(NamedTuple):
+    """A month and the files or folders that hold it."""
+
+    period: str
+    paths: list[str]
+
+
+def list_months(spark: SparkSession, folder: str) -> dict[str, MonthFiles]:
+    """The months in a landing folder, by name. Entries of other names are ignored."""
+    months: dict[str, MonthFiles] = {}
     for entry in list_folder(spark, folder):
         if named := _MONTH_ENTRY.fullmatch(entry.name):
-            months.setdefault(named[1], []).append(entry.path)
+            months.setdefault(named[1], MonthFiles(named[1], [])).paths.append(entry.path)
     return months
 
 
@@ -48,71 +56,82 @@ def latest_month(months: Iterable[str], as_of: date) -> str:
     return newest
 
 
-def read_month(spark: SparkSession, period: str, paths: Sequence[str]) -> DataFrame:
+def find_latest_month(spark: SparkSession, folder: str, as_of: date) -> MonthFiles:
+    """The files of a landing folder's newest month that is not after the month of ``as_of``."""
+    months = list_months(spark, folder)
+    return months[latest_month(months, as_of)]
+
+
+def read_month(spark: SparkSession, month: MonthFiles) -> DataFrame:
     """Read one month's files as raw records, numbered from 0 by file name and place in the file.
 
     Every file is read through before this returns, so a damaged file, a missing column or an
     inconvertible value raises here, before the caller has replaced anything. Numbering shuffles
     no records: a record's position is its row index plus the rows of the files before it.
     """
-    layout = _declared_layout(spark.read.parquet(*paths, mergeSchema=True).schema)
-    files = _inspect_files(spark, paths, layout)
+    schema = _read_schema(spark.read.parquet(*month.paths, mergeSchema=True).schema)
+    files = _inspect_files(spark, month.paths, schema)
     incomplete = files.where(F.col("absent").isNotNull()).first()
     if incomplete:
         raise BadSourceError(f"Missing trip columns in {incomplete['_file']}: {incomplete.absent}")
 
     rows = (
-        spark.read.schema(layout)
-        .parquet(*paths)
+        spark.read.schema(schema)
+        .parquet(*month.paths)
         .withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
     )
     records = lookup_join(rows, files.select("_file", "_rows_before"), ["_file"]).select(
-        F.lit(period).alias(PERIOD),
+        F.lit(month.period).alias(PERIOD),
         (F.col("_rows_before") + F.col("_row")).alias(POSITION),
-        *map(quoted, layout.names),
+        *map(quoted, schema.names),
     )
     return require_convertible(records)
 
 
-def read_months(spark: SparkSession, months: dict[str, list[str]]) -> DataFrame:
-    """Read several months of ``list_months`` as raw records; their layouts may differ."""
-    if not months:
+def read_months(spark: SparkSession, months: Iterable[MonthFiles]) -> DataFrame:
+    """Read several months as raw records; their layouts may differ."""
+    records = [read_month(spark, month) for month in months]
+    if not records:
         raise NoMonthError("There is no trip file to read")
-    return stack_frames(read_month(spark, period, paths) for period, paths in months.items())
+    return stack_frames(records)
 
 
-def _declared_layout(stored: StructType) -> StructType:
-    """The schema to read a month with: all trip columns, and any others, which count as content.
+def read_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every month of a landing folder as raw records."""
+    return read_months(spark, list_months(spark, folder).values())
 
-    Timestamps are declared without a zone, so that the session zone never shifts them.
-    """
-    match_trip_columns(stored.names)
-    return StructType(
-        [
-            StructField(f.name, TimestampNTZType() if f.dataType == TimestampType() else f.dataType)
-            for f in stored
-            if f.name not in (PERIOD, POSITION)
-        ]
-    )
 
+def _read_schema(stored: StructType) -> StructType:
+    """``TRIP_SCHEMA``, amended where a month's files depart from it.
 
-def _inspect_files(spark: SparkSession, paths: Sequence[str], layout: StructType) -> DataFrame:
+    A column of another type is read as it is stored, to be converted under check afterwards. Only
+    a zoned timestamp is read as the declared wall-clock time right away, so that the session zone
+    never shifts it. Added columns follow, because they help to tell records apart.
+    """
+    trip_fields = stored_trip_fields(stored)
+    schema = StructType()
+    for declared in TRIP_SCHEMA:
+        field = trip_fields[declared.name]
+        is_readable = field.dataType in (declared.dataType, TimestampType())
+        schema.add(field.name, declared.dataType if is_readable else field.dataType)
+    for field in stored:
+        if field.name not in (*schema.names, PERIOD, POSITION):
+            schema.add(field.name, field.dataType)
+    return schema
+
+
+def _inspect_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """One row for each file, with the rows of all files before it and the trip columns it lacks.
 
     Spark reads a column that one file lacks as its default value, normally null. Declaring a
     telltale default makes the gap visible in the same distributed pass that counts the rows.
     """
-    marks = {}
-    for name in match_trip_columns(layout.names):
-        kind = layout[name].dataType.simpleString()
-        marks[name] = f"CAST({_ABSENCE_MARKS.get(kind, _NUMERIC_ABSENCE_MARK)} AS {kind})"
-    marked = StructType(
-        [
-            StructField(name, layout[name].dataType, metadata={"EXISTS_DEFAULT": mark})
-            for name, mark in marks.items()
-        ]
-    )
-    absent = {name: F.expr(f"bool_and({quoted(name)} <=> {mark})") for name, mark in marks.items()}
+    marked, absent = StructType(), {}
+    for field in stored_trip_fields(schema).values():
+        kind = field.dataType.simpleString()
+        mark = f"CAST({_ABSENCE_MARKS.get(kind, _NUMERIC_ABSENCE_MARK)} AS {kind})"
+        marked.add(StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": mark}))
+        absent[field.name] = F.expr(f"bool_and({quoted(field.name)} <=> {mark})")
     earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     return pin(
         spark.read.schema(marked)

@@ -23,4 +23,5 @@ def latest_period(
 
 def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar month of both file layouts, with the month that stands in for a gap."""
-    return month_coverage(read_records(spark, data_dir), read_table(spark, data_dir, "drifted_trips"))
+    drifted = read_table(spark, data_dir, "drifted_trips")
+    return month_coverage(read_records(spark, data_dir), drifted)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.dedup import keep_first
-from starmart.schema import POSITION, RAW_SCHEMA, ZONE_SCHEMA
-from starmart.sources.lookup import blank_null_tokens
+from starmart.schema import PERIOD, POSITION, RAW_SCHEMA, ZONE_SCHEMA
+from starmart.sources.lookup import blank_null_tokens, require_unique_ids
+from starmart.storage import store
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,7 +15,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of every month's first issue, repeats included."""
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir}/trips.parquet")
+    stored = spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir}/trips.parquet")
+    return stored.select(*RAW_SCHEMA.names)
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +37,12 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_zone_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections to the zone lookup, with null in place of the null tokens."""
     return blank_null_tokens(read_table(spark, data_dir, "zone_revisions"))
+
+
+def write_data_folder(records: DataFrame, zones: DataFrame, data_dir: str) -> None:
+    """Replace the ``trips`` and ``zones`` of a data folder, which are all that most queries read.
+
+    Trips are divided by month, so a query on some months opens no file of the others.
+    """
+    store(require_unique_ids(zones), f"{data_dir}/zones.parquet")
+    store(records.select(*RAW_SCHEMA.names), f"{data_dir}/trips.parquet", partition_by=PERIOD)

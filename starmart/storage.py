@@ -1,7 +1,9 @@
 """Intermediate results that outlive an executor, kept in the cluster's shared folder."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.errors import StarmartError
 from starmart.files import temporary_child
 
+_run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, named by ``spark.checkpoint.dir``.
@@ -26,8 +30,12 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Name an unused shared folder, for output that the caller gave no place for."""
-    return f"{shared_root(spark)}/starmart/{purpose}-{uuid4().hex}"
+    """Name an unused shared folder, for output that the caller gave no place for.
+
+    It has to last as long as a frame reads from it, so only ``temporary_outputs`` removes it.
+    """
+    parent = _run_folder.get() or f"{shared_root(spark)}/starmart"
+    return f"{parent}/{purpose}-{uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
@@ -35,18 +43,32 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return temporary_child(spark, f"{shared_root(spark)}/starmart")
 
 
+@contextmanager
+def temporary_outputs(spark: SparkSession) -> Iterator[None]:
+    """Let every ``new_folder`` of a ``with`` block go away when the block ends."""
+    with scratch_folder(spark) as folder:
+        outer = _run_folder.set(folder)
+        try:
+            yield
+        finally:
+            _run_folder.reset(outer)
+
+
 def pin(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage with a reliable checkpoint."""
+    """Compute a summary or a lookup once, and cut its lineage with a reliable checkpoint."""
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(frame.sparkSession))
     return frame.checkpoint()
 
 
-def store(frame: DataFrame, folder: str) -> DataFrame:
-    """Replace the Parquet table in ``folder`` with a frame, and return the table.
+def store(
+    frame: DataFrame, folder: str | None = None, partition_by: str | None = None
+) -> DataFrame:
+    """Replace the Parquet table in ``folder``, by default a new one, and return the table.
 
     For trip-sized data this beats ``pin``: it is smaller, and readers skip unused columns.
     """
-    frame.write.mode("overwrite").parquet(folder)
+    folder = folder or new_folder(frame.sparkSession, "stored")
+    frame.write.parquet(folder, mode="overwrite", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.periods import FILE_PREFIX, FILE_SUFFIX, PERIOD_PATTERN
 from starmart.functions.values import present
 from starmart.schema import PERIOD, POSITION, RAW_SCHEMA
+from starmart.sinks.lease import sole_writer
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -45,10 +46,6 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler, mode: str = "app
 
     After a stop the last batch may be passed again, with the same rows and id.
     """
-    (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start(checkpointLocation=f"{folder}/_stream/checkpoint")
-        .awaitTermination()
-    )
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
+    with sole_writer(stream.sparkSession, folder):
+        writer.start(checkpointLocation=f"{folder}/_stream/checkpoint").awaitTermination()

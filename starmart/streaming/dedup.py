@@ -18,8 +18,8 @@ _BATCH = "batch_id"
 class UniqueRecords:
     """A table of distinct records, divided by month and by the batch that first brought them.
 
-    The table is its own memory of what has been seen. Spark's ``dropDuplicates`` would hold a second
-    copy of every record in the state store for ever; here old months cost a batch nothing.
+    The table is its own memory of what has been seen. Spark's ``dropDuplicates`` would hold a
+    second copy of every record in the state store for ever; here old months cost a batch nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

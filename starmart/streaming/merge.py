@@ -13,7 +13,9 @@ from starmart.storage import pin
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def merge_batch(table: PartitionedTable, combine: Combine, changes: DataFrame, batch_id: int) -> None:
+def merge_batch(
+    table: PartitionedTable, combine: Combine, changes: DataFrame, batch_id: int
+) -> None:
     """Replace the partitions that ``changes`` touches by ``combine(stored rows, changes)``.
 
     The combined rows go to a journal first and are copied into the table from there. If a batch
@@ -37,4 +39,8 @@ def merge_batch(table: PartitionedTable, combine: Combine, changes: DataFrame, b
 
 def upsert_on(keys: Sequence[str]) -> Combine:
     """Combine by letting each change replace the stored row with the same keys, null or not."""
-    return lambda stored, changes: null_safe_join(stored, changes, keys, "anti").unionByName(changes)
+
+    def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return null_safe_join(stored, changes, keys, "anti").unionByName(changes)
+
+    return upsert

@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.files import read_text, write_text
-from starmart.jobs.refresh import Month, Publication, publish_month, published_month
+from starmart.jobs.refresh import Month, Publication, publish_month
 from starmart.schema import PERIOD, RAW_SCHEMA
 from starmart.sinks.lease import sole_writer
+from starmart.sinks.manifest import Manifest, read_manifest
 from starmart.sinks.partitioned import PartitionedTable
 from starmart.sinks.warehouse import LoadListener, Warehouse
 
@@ -38,10 +38,8 @@ def refresh_from_arrivals(
             return None
         records = raw.read().where(F.col(PERIOD) == period)
         # The raw table only grows, so a month's size identifies its content.
-        content, marker = f"{period}: {records.count()} records", f"{work}/published_arrivals"
-        if published_month(target) == period and read_text(spark, marker) == content:
-            log.info("The tables already hold %s", content)
+        version = f"{records.count()} arrived records"
+        if read_manifest(target) == Manifest(period, version):
+            log.info("The tables already hold the %s of %s", version, period)
             return None
-        publication = publish_month(Month(period, records), zones, target, on_loaded)
-        write_text(spark, marker, content)
-        return publication
+        return publish_month(Month(period, records), zones, target, version, on_loaded)

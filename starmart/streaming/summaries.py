@@ -11,7 +11,7 @@ from starmart.functions.money import cents
 from starmart.functions.periods import period_of
 from starmart.functions.values import present
 from starmart.functions.wallclock import epoch_micros, hour_start, slot_of
-from starmart.plans.star import member_rows
+from starmart.plans.dimensions import member_sightings
 from starmart.schema import PERIOD, PICKUP
 from starmart.sinks.partitioned import PartitionedTable
 from starmart.sources.lookup import with_zone_texts
@@ -23,7 +23,7 @@ from starmart.streaming.merge import merge_batch, upsert_on
 class LiveSummary(ABC):
     """A summary table in a folder, which also keeps the progress of the stream that feeds it.
 
-    The table is divided by a hidden text column ``part``. A batch rewrites only the parts it touches.
+    The table is divided by a hidden column ``part``. A batch rewrites only the parts it touches.
     """
 
     columns: str
@@ -52,7 +52,9 @@ class LiveSummary(ABC):
 class HourlyDemand(LiveSummary):
     """Raw pickups and their riders for each hour and zone; late records correct their hours."""
 
-    columns = "hour_start TIMESTAMP_NTZ, PULocationID BIGINT, record_count BIGINT, passengers BIGINT"
+    columns = (
+        "hour_start TIMESTAMP_NTZ, PULocationID BIGINT, record_count BIGINT, passengers BIGINT"
+    )
 
     def take_in(self, arrivals: DataFrame) -> None:
         totals = (
@@ -82,7 +84,7 @@ class DimensionMembers(LiveSummary):
         """Insert the batch's new members and update the known ones; a replay changes nothing."""
         # Grouping by month keeps this a hash aggregate; the minimum of a text would need a sort.
         sightings = (
-            records.select(PERIOD, member_rows())
+            member_sightings(records)
             .groupBy("table_name", "member_id", PERIOD)
             .agg(F.count("*").alias("record_count"))
             .withColumns({"first_period": F.col(PERIOD), "part": F.col("table_name")})
@@ -121,7 +123,10 @@ class BoroughRevenue(LiveSummary):
         by_zone = (
             self._seen.add_batch(records, batch_id)
             .groupBy(F.col(PICKUP).cast("date").alias("pickup_date"), "PULocationID")
-            .agg(F.count("*").alias("trip_count"), F.sum(cents("total_amount")).alias("total_cents"))
+            .agg(
+                F.count("*").alias("trip_count"),
+                F.sum(cents("total_amount")).alias("total_cents"),
+            )
             .withColumn("part", F.coalesce(F.year("pickup_date").cast("string"), F.lit("undated")))
         )
         additions = with_zone_texts(by_zone, self._zones, "PULocationID", pickup_borough="Borough")

@@ -10,6 +10,17 @@ from starmart.operators.joins import BROADCAST_SETTING, SALT_SETTING
 from tests.awkward_data import write_awkward_tables
 from tests.rows import settings
 
+# On inputs this small, planning and compiling take longer than the work itself.
+LEAN_SESSION = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +32,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "1")
+        .config(map=LEAN_SESSION)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

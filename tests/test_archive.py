@@ -86,7 +86,8 @@ def test_a_month_with_one_bad_value_is_rejected_and_reported(spark, drifted, tmp
 
 
 def test_a_bad_record_is_set_aside_as_it_came(drifted, tmp_path):
-    good, quarantined = split_convertible_records(drifted, str(tmp_path))
+    good, quarantined, converted = split_convertible_records(drifted, str(tmp_path))
+    assert rows_of(converted, "passenger_count") == [(2,), (2,), (None,)]
     assert good.drop("meter_note").schema.simpleString() == RAW_SCHEMA.simpleString()
     assert rows_of(good, "passenger_count", "meter_note") == [(2, "fine")] * 2
     assert rows_of(quarantined, POSITION, PICKUP, "passenger_count", "bad_columns") == [

@@ -5,7 +5,8 @@ import pytest
 from starmart.catalog import QUERIES
 from starmart.cli import main
 from starmart.jobs.backfill import StarArchive
-from tests.rows import ZONES, priced, rows_of, write_lookup, write_month
+from starmart.session import INPUT_BYTES_PER_TASK, MOST_TASKS, get_session, partition_settings
+from tests.rows import ZONES, priced, rows_of, settings, write_lookup, write_month
 
 
 @pytest.fixture
@@ -21,7 +22,8 @@ def test_refresh_fails_without_a_month_and_publishes_with_one(spark, tmp_path, r
     line = "refresh --source @/files --lookup @/zones.csv --target @/star --as-of"
     assert run(f"{line} 2023-12-31") == 1
     assert run(f"{line} 2024-01-31") == 0
-    assert rows_of(spark.read.parquet(f"{tmp_path}/star/fact_table"), "total_amount") == [(1,), (2,)]
+    facts = spark.read.parquet(f"{tmp_path}/star/fact_table")
+    assert rows_of(facts, "total_amount") == [(1,), (2,)]
 
 
 def test_watch_publishes_through_a_connector(spark, tmp_path, run, monkeypatch):
@@ -38,6 +40,13 @@ def test_backfill_takes_a_range_of_months(spark, tmp_path, run):
     assert StarArchive(spark, f"{tmp_path}/archive").finished_months() == ["2024-02"]
 
 
+def test_reconcile_fails_until_the_archive_is_complete(run):
+    places = "--source @/files --target @/archive"
+    assert run(f"reconcile {places}") == 1
+    assert run(f"backfill {places} --lookup @/zones.csv") == 0
+    assert run(f"reconcile {places}") == 0
+
+
 def test_a_live_table_is_plain_parquet(spark, tmp_path, run):
     line = "stream borough-revenue --inbox @/files --target @/revenue"
     assert run(line) == 1
@@ -56,3 +65,23 @@ def test_queries_can_be_listed_and_saved(spark, small_data, tmp_path, run, capsy
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     assert run(f"query period_coverage --data {small_data} --output @/coverage") == 0
     assert not spark.read.parquet(f"{tmp_path}/coverage").isEmpty()
+
+
+def test_queries_run_on_an_imported_landing_folder(spark, tmp_path, run):
+    assert run("import --source @/files --lookup @/zones.csv --data @/data") == 0
+    assert run("query fact_table --data @/data --target @/nowhere") == 1
+    assert run("query daily_zone_summary --data @/data --target @/kept") == 0
+    summary = spark.read.parquet(f"{tmp_path}/kept/daily_zone_summary")
+    assert rows_of(summary, "pickup_location_zone", "total_cents") == [("Market", 1_000)]
+
+
+@pytest.mark.parametrize(
+    ("input_bytes", "tasks"), [(0, 16), (900 * INPUT_BYTES_PER_TASK, 900), (10**14, MOST_TASKS)]
+)
+def test_shuffles_grow_with_the_input(input_bytes, tasks):
+    assert partition_settings(input_bytes, cores=16)["spark.sql.shuffle.partitions"] == tasks
+
+
+def test_a_partition_count_that_the_submitter_chose_is_kept(spark, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        assert get_session(str(tmp_path)).conf.get("spark.sql.shuffle.partitions") == "3"

@@ -61,7 +61,7 @@ def test_distinct_counts_are_within_five_percent(spark, data):
         return len(set(records)), sum(None not in route for route in routes)
 
     found = rows_of(queries.approx_distinct_records(spark, data))
-    assert [row[:2] for row in found] == sorted((period, len(rows)) for period, rows in months.items())
+    assert [row[:2] for row in found] == [(name, len(months[name])) for name in sorted(months)]
     so_far = []
     for period, _, *estimates in found:
         so_far += months[period]
@@ -71,7 +71,11 @@ def test_distinct_counts_are_within_five_percent(spark, data):
 
 def test_figures_to_date_need_only_the_stored_sketches(spark, tmp_path):
     sketches = DistinctSketches(spark, str(tmp_path))
-    months = {"2024-02": priced(2, 3), "2024-01": priced(1, 2), "2023-12": priced(1, PULocationID=None)}
+    months = {
+        "2024-02": priced(2, 3),
+        "2024-01": priced(1, 2),
+        "2023-12": priced(1, PULocationID=None),
+    }
     for period, trips in months.items():
         sketches.update(records_frame(spark, in_month(period, trips)))
     assert rows_of(sketches.estimates()) == [

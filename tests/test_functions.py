@@ -40,7 +40,6 @@ def test_wall_clock_arithmetic_ignores_the_session_zone(spark, zone):
     expected = [
         (wallclock.hour_start(time), lambda t: t.replace(minute=0, second=0, microsecond=0)),
         (wallclock.hour_id(time), lambda t: int(f"{t.year}{t:%m%d%H}")),
-        (wallclock.hour_of_week(time), lambda t: t.weekday() * 24 + t.hour),
         (wallclock.epoch_micros(time), lambda t: (t - at("1970-01-01")) // timedelta.resolution),
         (wallclock.at_micros(time.cast("date"), wallclock.micros_of_day(time)), lambda t: t),
         (periods.period_of(time), lambda t: t.isoformat()[:7]),

@@ -74,7 +74,8 @@ def test_an_older_or_replayed_revision_never_wins(spark, tmp_path):
     dimension = LocationDimension(spark, str(tmp_path))
     dimension.add_observed(month(spark, "2024-01", 1))
     dimension.add_listed(zones_frame(spark, MARKET))
-    assert rows_of(dimension.read(), "LocationID", "outcome") == [(20, "unchanged"), (21, "inferred")]
+    outcomes = rows_of(dimension.read(), "LocationID", "outcome")
+    assert outcomes == [(20, "unchanged"), (21, "inferred")]
 
     newer = renaming(spark, 1, "Newer", "2024-02-01")
     backdated = renaming(spark, 2, "Older", "2024-01-01")
@@ -103,11 +104,17 @@ def test_late_records_join_a_day_and_a_reload_doubles_nothing(spark, tmp_path, o
     days = TripsByDay(spark, str(tmp_path))
     for period in (*order, order[0]):
         days.load(records_frame(spark, in_month(period, trips)))
-    assert rows_of(days.summary()) == [(date(2024, 1, 31), 2, 2, 1, 0, 2000), (None, 2, 2, 0, 0, 2000)]
+    assert rows_of(days.summary()) == [
+        (date(2024, 1, 31), 2, 2, 1, 0, 2000),
+        (None, 2, 2, 0, 0, 2000),
+    ]
 
 
 def test_hourly_facts_point_into_the_hour_dimension(spark, tmp_path):
-    trips = [trip(at("2024-03-10 02:30"), at("2024-03-10 03:05")), trip(None, at("2024-03-10 02:00"))]
+    trips = [
+        trip(at("2024-03-10 02:30"), at("2024-03-10 03:05")),
+        trip(None, at("2024-03-10 02:00")),
+    ]
     hours = write_hourly_star(records_frame(spark, in_month("2024-03", trips)), str(tmp_path))
     facts = spark.read.parquet(str(tmp_path / "fact_table"))
     two, three = 2024031002, 2024031003

@@ -93,10 +93,12 @@ def test_awkward_trips_get_finite_predictions(spark, awkward_data, query):
 )
 def test_predictions_do_not_look_at_the_answers(spark, small_data, tmp_path, predict, answers):
     trips, zones = read_trips(spark, small_data), read_zones(spark, small_data)
-    changed = {name: F.expr(f"if({PERIOD} = '{NEWEST}', {new}, {name})") for name, new in answers.items()}
+    is_new = f"{PERIOD} = '{NEWEST}'"
+    changed = {name: F.expr(f"if({is_new}, {new}, {name})") for name, new in answers.items()}
 
     def predictions(source):
-        return {row[1]: row[3] for row in rows_of(predict(source, zones, NEWEST, f"{tmp_path}/model"))}
+        scored = predict(source, zones, NEWEST, f"{tmp_path}/model")
+        return {row[1]: row[3] for row in rows_of(scored)}
 
     before, after = predictions(trips), predictions(trips.withColumns(changed))
     assert {position: after[position] for position in before} == pytest.approx(before)
@@ -142,7 +144,7 @@ def test_rhythm_clusters_are_tight_and_settled(spark, data):
     assert [row[:2] for row in found] == sorted(item for item in totals.items() if item[1] >= 20)
     labels = np.array([row[2] for row in found])
     assert list(dict.fromkeys(labels)) == [0, 1, 2, 3]
-    shares = np.array([[counts[zone, hour] / total for hour in range(24)] for zone, total, _ in found])
+    shares = np.array([[counts[zone, hour] / n for hour in range(24)] for zone, n, _ in found])
     means = np.array([shares[labels == n].mean(axis=0) for n in range(4)])
     distances = np.linalg.norm(shares[:, None] - means, axis=2)
     own = distances[np.arange(len(labels)), labels]

@@ -39,6 +39,16 @@ def test_rows_are_numbered_densely_whatever_the_gaps_and_partitioning(spark, par
     assert rows_of(numbered) == expected
 
 
+def test_one_huge_group_is_numbered_by_all_tasks(spark):
+    rows = spark.range(2_000_000).withColumn("grp", F.lit("only"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        numbered = number_rows(rows, ["grp"], ["id"], "n")
+        by_task = numbered.withColumn("task", F.spark_partition_id()).groupBy("task")
+        tasks = rows_of(by_task.agg(F.count_if(F.col("n") == F.col("id"))))
+    assert sum(count for _, count in tasks) == 2_000_000
+    assert max(count for _, count in tasks) < 2_000_000 / 3
+
+
 @pytest.mark.parametrize(("aggregate", "combine"), [(F.sum, int.__add__), (F.max, max)])
 def test_running_aggregates_carry_across_blocks(spark, aggregate, combine):
     chance = random.Random(1)
@@ -69,7 +79,8 @@ def test_quantiles_are_values_at_exact_ranks(spark):
 
 def test_a_lookup_is_measured_by_the_length_of_its_texts(spark):
     def lookup(length):
-        return spark.range(3).select(F.struct(F.repeat(F.lit("x"), length).alias("text")).alias("s"))
+        text = F.repeat(F.lit("x"), length).alias("text")
+        return spark.range(3).select(F.struct(text).alias("nested"))
 
     with settings(spark, {BROADCAST_SETTING: 1_000}):
         assert fits_broadcast(lookup(10))
@@ -82,7 +93,8 @@ def test_a_hot_null_key_is_spread_over_all_tasks_and_loses_no_row(spark):
     lookup = frame_of(spark, [(None, "hot"), (2_500, "cold")], "key long, label string")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup_join(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id())
-        assert rows_of(joined.groupBy("label").count()) == [("cold", 1), ("hot", 2_000), (None, 999)]
+        labels = rows_of(joined.groupBy("label").count())
+        assert labels == [("cold", 1), ("hot", 2_000), (None, 999)]
         assert max(count for _, count in rows_of(joined.groupBy("task").count())) < 600
 
 

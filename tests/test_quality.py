@@ -19,7 +19,7 @@ def brute_force_clusters(points):
         if abs(ax - bx) <= 30 and abs(ay - by) <= 30:
             merged = cluster_of[a] | cluster_of[b]
             cluster_of.update(dict.fromkeys(merged, merged))
-    return [(n, min(cluster), len(cluster)) for n, cluster in cluster_of.items() if len(cluster) > 1]
+    return [(n, min(group), len(group)) for n, group in cluster_of.items() if len(group) > 1]
 
 
 @pytest.mark.parametrize(("origin", "step"), [("1970-01-01 00:00", 0.25), ("2024-03-10 02:30", 10)])
@@ -39,7 +39,7 @@ def test_a_meter_that_keeps_sending_forms_one_cluster(spark):
 
 def test_alike_reversals_take_their_charges_in_turn(spark):
     totals = (-5, 5, -5, -5, 5, 6)
-    trips = [trip(total_amount=total, tip_amount=n, VendorID=None) for n, total in enumerate(totals)]
+    trips = [trip(total_amount=paid, tip_amount=n, VendorID=None) for n, paid in enumerate(totals)]
     pairs = pair_reversals(records_frame(spark, in_month("2024-03", trips + trips)))
     assert rows_of(pairs, "reversal_pos", "charge_pos") == [(0, 1), (2, 4), (3, None)]
 

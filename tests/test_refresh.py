@@ -9,9 +9,10 @@ import pytest
 
 from starmart.errors import BadSourceError, TargetBusyError
 from starmart.jobs.daily import daily_run, read_run_log
-from starmart.jobs.refresh import published_month, refresh
+from starmart.jobs.refresh import refresh
 from starmart.plans.star import TABLE_KEYS, join_dimensions
 from starmart.schema import DROPOFF, PERIOD, PICKUP
+from starmart.sinks.manifest import read_manifest
 from starmart.sinks.warehouse import CatalogWarehouse, FolderWarehouse
 from tests.rows import (
     TRIP_FILE,
@@ -92,7 +93,7 @@ def failing_after_third_table(times):
 
 def test_facts_are_first_copies_in_file_order(worked):
     keys = ("rate_code_id", "pickup_location_id", "dropoff_location_id", "payment_type_id")
-    facts = rows_of(worked.target.read("fact_table"), "trip_id", "datetime_id", *keys, "fare_amount")
+    facts = rows_of(worked.tables()["fact_table"], "trip_id", "datetime_id", *keys, "fare_amount")
     assert facts == [(n, n, *WORKED_ROWS[row][2:]) for n, row in enumerate((0, 1, 3, 5, 6, 7, 8))]
 
 
@@ -131,10 +132,10 @@ def test_joining_the_dimensions_gives_back_exactly_the_facts(worked):
 
 
 def test_text_times_float_codes_and_appended_copies_change_nothing(site, worked):
-    older = [
-        {**row, **{name: row[name] and row[name].isoformat(" T"[n % 2]) for name in (PICKUP, DROPOFF)}}
-        for n, row in enumerate(WORKED_TRIPS * 2)
-    ]
+    older = [dict(row) for row in WORKED_TRIPS * 2]
+    for n, row in enumerate(older):
+        for name in (PICKUP, DROPOFF):
+            row[name] = row[name] and row[name].isoformat(" T"[n % 2])
     older[4]["RatecodeID"] = math.nan
     write_month(site.source, "2023-03", older, retyped(TEXT_TIMES, RatecodeID=pa.float64()))
     site.refresh()
@@ -142,8 +143,9 @@ def test_text_times_float_codes_and_appended_copies_change_nothing(site, worked)
 
 
 def test_an_extra_column_tells_copies_apart(site):
-    noted = [{**row, "meter.note": "reset" if n == 2 else None} for n, row in enumerate(WORKED_TRIPS)]
-    write_month(site.source, "2023-03", noted, TRIP_FILE.append(pa.field("meter.note", pa.string())))
+    note = pa.field("meter.note", pa.string())
+    noted = [{**row, note.name: "reset" if n == 2 else None} for n, row in enumerate(WORKED_TRIPS)]
+    write_month(site.source, "2023-03", noted, TRIP_FILE.append(note))
     assert site.refresh().tables[-1] == (6, "fact_table", 8)
 
 
@@ -171,7 +173,7 @@ def test_bad_input_fails_before_any_table_is_touched(site, worked, fault):
     with pytest.raises(BadSourceError):
         site.refresh()
     assert data_files(site.target.folder) == before
-    assert published_month(site.target) == "2023-03"
+    assert read_manifest(site.target).period == "2023-03"
 
 
 def test_one_failure_is_retried_and_a_second_reaches_the_caller(site, worked):
@@ -180,12 +182,33 @@ def test_one_failure_is_retried_and_a_second_reaches_the_caller(site, worked):
     write_month(site.source, "2023-03", WORKED_TRIPS)
     with pytest.raises(ConnectionError):
         site.refresh(on_loaded=failing_after_third_table(times=2))
-    assert published_month(site.target) is None
+    assert read_manifest(site.target) is None
     site.refresh(on_loaded=failing_after_third_table(times=1))
-    assert published_month(site.target) == "2023-03"
+    assert read_manifest(site.target).period == "2023-03"
     assert site.contents() == worked.contents()
 
 
+def test_unchanged_input_is_skipped_but_a_new_file_lookup_or_broken_load_is_not(site):
+    def loaded(**options):
+        return len(site.refresh(skip_unchanged=True, **options).tables)
+
+    write_month(site.source, "2023-03", priced(1))
+    assert loaded() == 6
+    published = data_files(site.target.folder)
+    write_month(site.source, "2023-02", priced(9))
+    assert loaded() == 0
+    assert data_files(site.target.folder) == published
+
+    write_lookup(site.lookup, [(20, "South", "Renamed", "Outer")])
+    assert loaded() == 6
+    write_month(site.source, "2023-03", priced(2))
+    with pytest.raises(ConnectionError):
+        loaded(retries=0, on_loaded=failing_after_third_table(times=1))
+    assert loaded() == 6
+    wide = join_dimensions(site.tables())
+    assert rows_of(wide, "pickup_location_zone", "total_amount") == [("Renamed", 2)]
+
+
 def test_a_second_run_is_refused_while_one_is_publishing(site):
     write_month(site.source, "2023-03", [trip()])
     refused = []

@@ -13,7 +13,7 @@ from starmart.errors import StarmartError, TargetBusyError
 from starmart.files import exists, write_text
 from starmart.sinks.lease import sole_writer
 from starmart.sinks.warehouse import ConnectorWarehouse
-from starmart.storage import scratch_folder, shared_root
+from starmart.storage import new_folder, scratch_folder, shared_root, temporary_outputs
 
 
 def recording_connector():
@@ -86,6 +86,19 @@ def test_a_scratch_folder_takes_only_itself_away(spark):
         assert not exists(spark, inner)
 
 
+def test_only_the_outputs_named_inside_the_block_are_temporary(spark):
+    def new_note():
+        path = f"{new_folder(spark, 'notes')}/note"
+        write_text(spark, path, "")
+        return path
+
+    before = new_note()
+    with temporary_outputs(spark):
+        inside = new_note()
+    after = new_note()
+    assert [exists(spark, path) for path in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StarmartError, match="spark.checkpoint.dir"):

@@ -4,13 +4,13 @@ from datetime import UTC, date
 
 import pyarrow as pa
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from starmart.errors import BadSourceError, NoMonthError
-from starmart.jobs.refresh import stage_latest_month
+from starmart.jobs.refresh import stage_month
 from starmart.schema import DROPOFF, PERIOD, PICKUP, POSITION, RAW_SCHEMA
-from starmart.sources.landing import latest_month, list_months, read_months
+from starmart.sources.landing import find_latest_month, latest_month, list_months, read_landing
 from starmart.sources.lookup import audit_zone_lookup, read_zone_lookup
 from tests.rows import (
     TRIP_FILE,
@@ -28,10 +28,6 @@ from tests.rows import (
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
 
-def read_landing(spark, folder):
-    return read_months(spark, list_months(spark, str(folder)))
-
-
 @pytest.mark.parametrize(
     ("as_of", "expected"),
     [
@@ -57,7 +53,7 @@ def test_entries_of_other_names_are_ignored(spark, tmp_path):
         (tmp_path / f"yellow_tripdata_{name}").touch()
     (tmp_path / "shuttle_tripdata_2024-06.parquet").touch()
     months = list_months(spark, str(tmp_path))
-    assert {month: len(paths) for month, paths in months.items()} == {"2024-01": 1, "2024-02": 2}
+    assert {month: len(paths) for month, paths in months.values()} == {"2024-01": 1, "2024-02": 2}
     assert list_months(spark, str(tmp_path / "absent")) == {}
 
 
@@ -66,7 +62,7 @@ def test_positions_follow_file_names_and_survive_split_files(spark, tmp_path):
     write_month(tmp_path, "2024-03_a", priced(*range(300)), row_group_size=50)
     write_month(tmp_path, "2024-03_ab", [])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 8_000}):
-        found = rows_of(read_landing(spark, tmp_path), POSITION, "total_amount")
+        found = rows_of(read_landing(spark, str(tmp_path)), POSITION, "total_amount")
     assert found == [(n, float(n)) for n in range(900)]
 
 
@@ -77,7 +73,7 @@ def test_months_of_different_layouts_are_read_with_the_usual_names_and_types(spa
     write_month(tmp_path, "2024-01", [trip(pickup=gap.replace(tzinfo=UTC))], narrow)
     shouting = pa.schema([field.with_name(field.name.upper()) for field in TRIP_FILE])
     write_month(tmp_path, "2024-02", [{k.upper(): v for k, v in trip(gap).items()}], shouting)
-    records = read_landing(spark, tmp_path)
+    records = read_landing(spark, str(tmp_path))
     assert records.schema.simpleString() == RAW_SCHEMA.simpleString()
     january, february = rows_of(records.drop(PERIOD))
     assert january == february
@@ -87,17 +83,17 @@ def test_months_of_different_layouts_are_read_with_the_usual_names_and_types(spa
 @pytest.mark.parametrize("column", ["tip_amount", DROPOFF, "store_and_fwd_flag", "VendorID"])
 def test_a_column_missing_from_one_file_of_many_is_noticed(spark, tmp_path, column):
     write_month(tmp_path, "2024-03_a", [trip(**{column: None})])
-    assert read_landing(spark, tmp_path).count() == 1
+    assert read_landing(spark, str(tmp_path)).count() == 1
     write_month(tmp_path, "2024-03_b", [trip()], TRIP_FILE.remove(TRIP_FILE.names.index(column)))
     with pytest.raises(BadSourceError, match=f"2024-03_b.parquet: {column}"):
-        read_landing(spark, tmp_path)
+        read_landing(spark, str(tmp_path))
 
 
 def test_staging_replaces_the_copy_but_keeps_it_if_the_source_is_damaged(spark, tmp_path):
     source, staged = tmp_path / "source", str(tmp_path / "staged")
 
     def stage(as_of):
-        stage_latest_month(spark, str(source), staged, as_of)
+        stage_month(spark, find_latest_month(spark, str(source), as_of), staged)
 
     write_month(source, "2024-01", priced(1, 2, 3))
     write_file(source / "yellow_tripdata_2024-02" / "part-0.parquet", priced(4, 4))
@@ -117,11 +113,16 @@ def test_the_lookup_keeps_odd_texts_and_blanks_only_the_tokens(spark, tmp_path):
     zones = [(1, ' a, "b" ', "back\\", "two\nlines"), (2, "NA", "N/A", ""), (3, "Na", "NV", None)]
     path = write_lookup(tmp_path / "zones.csv", zones)
     assert rows_of(read_zone_lookup(spark, path)) == [zones[0], (2, None, None, None), zones[2]]
-    assert rows_of(read_zone_lookup(spark, path, ["NV"]), "Zone") == [("N/A",), ("back\\",), (None,)]
+    other_token = read_zone_lookup(spark, path, ["NV"])
+    assert rows_of(other_token, "Zone") == [("N/A",), ("back\\",), (None,)]
 
 
 @pytest.mark.parametrize(
-    "text", ["LocationID,Zone,Borough,service_zone\n1,a,b,c", "LocationID,Borough,Zone,service_zone\nx,a,b,c"]
+    "text",
+    [
+        "LocationID,Zone,Borough,service_zone\n1,a,b,c",
+        "LocationID,Borough,Zone,service_zone\nx,a,b,c",
+    ],
 )
 def test_a_wrong_header_or_id_fails_the_read(spark, tmp_path, text):
     (tmp_path / "zones.csv").write_text(text)

@@ -7,8 +7,8 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart.jobs.refresh import published_month
 from starmart.schema import PERIOD
+from starmart.sinks.manifest import read_manifest
 from starmart.sinks.partitioned import PartitionedTable
 from starmart.sinks.warehouse import FolderWarehouse
 from starmart.streaming.arrivals import read_arrivals
@@ -54,14 +54,18 @@ TABLES = {
     "revenue": (
         lambda spark, folder: BoroughRevenue(spark, folder, zones_frame(spark)),
         lambda rows: rows,
-        [(date(2024, 3, 10), "South", 3, 3000), (STRAY.date(), "South", 1, 1000), (None, None, 1, 1000)],
+        [
+            (date(2024, 3, 10), "South", 3, 3000),
+            (STRAY.date(), "South", 1, 1000),
+            (None, None, 1, 1000),
+        ],
     ),
     "spells": (BusySpells, lambda rows: rows, [(20, TWO, HALF_PAST, 4), (20, STRAY, STRAY, 1)]),
 }
 
 
 @pytest.mark.parametrize("kind", TABLES)
-def test_a_batch_that_broke_off_after_writing_is_not_counted_twice(spark, tmp_path, monkeypatch, kind):
+def test_a_batch_that_broke_off_after_writing_counts_once(spark, tmp_path, monkeypatch, kind):
     make, view, expected = TABLES[kind]
     inbox = tmp_path / "inbox"
     write = PartitionedTable.replace_partitions
@@ -135,7 +139,7 @@ def test_the_published_star_follows_the_newest_month(spark, tmp_path):
     with pytest.raises(ConnectionError):
         run(on_loaded=stop)
     run()
-    assert (published_month(target), totals()) == ("2024-02", [4, 6, 5])
+    assert (read_manifest(target).period, totals()) == ("2024-02", [4, 6, 5])
 
 
 def test_a_file_of_unknown_month_stops_the_stream(spark, tmp_path):
