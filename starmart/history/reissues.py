@@ -1,17 +1,18 @@
 """Months that the publisher replaced with a later issue."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.values import nan_to_null
-from starmart.operators.joins import lookup_join
 from starmart.operators.reshape import one_row_each
 from starmart.operators.running import number_rows
 from starmart.plans.star import fact_columns, no_trips, number_trips
 from starmart.schema import PERIOD, POSITION, TRIP_COLUMNS
 from starmart.sinks.lease import sole_writer
-from starmart.sinks.partitioned import PartitionedTable, partition_values
-from starmart.storage import pin, store
+from starmart.sinks.partitioned import PartitionedTable, partition_figures
+from starmart.storage import store
 
 ISSUE = "issue_no"
 
@@ -21,9 +22,18 @@ def as_first_issue(records: DataFrame) -> DataFrame:
     return records.withColumn(ISSUE, F.lit(1))
 
 
-def highest_issues_only(issues: DataFrame) -> DataFrame:
-    """The records of each month's highest issue."""
-    return lookup_join(issues, pin(_highest_issues(issues)), [PERIOD, ISSUE], "semi")
+def highest_issues(issues: DataFrame) -> dict[str, int]:
+    """The highest issue number of each month."""
+    return partition_figures(issues, PERIOD, F.max(ISSUE))
+
+
+def select_issues(issues: DataFrame, wanted: Mapping[str, int]) -> DataFrame:
+    """The records of each month's wanted issue, by a filter that lets the scan skip the others."""
+    is_wanted = F.lit(False)
+    for number in set(wanted.values()):
+        months = [month for month in wanted if wanted[month] == number]
+        is_wanted |= (F.col(ISSUE) == number) & F.col(PERIOD).isin(months)
+    return issues.where(is_wanted)
 
 
 class IssueHistory:
@@ -43,17 +53,17 @@ class IssueHistory:
         Stale, replayed and superseded issues are dropped before any record is shuffled.
         """
         with sole_writer(self._table.spark, self._table.path):
-            offered = pin(_highest_issues(issues))
-            concerned = F.col(PERIOD).isin(partition_values(offered, PERIOD))
-            stored = _highest_issues(self._table.read().where(concerned)).toDF(PERIOD, "stored")
-            is_newer = F.col("stored").isNull() | (F.col(ISSUE) > F.col("stored"))
-            winners = pin(offered.join(stored, PERIOD, "left").where(is_newer).drop("stored"))
-            months = partition_values(winners, PERIOD)
-            if months:
-                candidates = issues.where(F.col(PERIOD).isin(months))
-                records = lookup_join(candidates, winners, [PERIOD, ISSUE], "semi")
-                self._table.replace_partitions(_issue_facts(number_trips(records)))
-        return months
+            offered = highest_issues(issues)
+            stored = highest_issues(self.read().where(F.col(PERIOD).isin(list(offered))))
+            newer = {
+                month: number
+                for month, number in offered.items()
+                if month not in stored or number > stored[month]
+            }
+            if newer:
+                trips = number_trips(select_issues(issues, newer))
+                self._table.replace_partitions(_issue_facts(trips))
+        return list(newer)
 
 
 def compare_issues(first_issues: DataFrame, reissues: DataFrame) -> DataFrame:
@@ -63,8 +73,9 @@ def compare_issues(first_issues: DataFrame, reissues: DataFrame) -> DataFrame:
     as one removed and one added. Both issues are deduplicated and matched in a single shuffle of
     whole records, and only positions and totals travel on to be numbered.
     """
-    old = first_issues.where(F.col(PERIOD).isin(partition_values(reissues, PERIOD)))
-    new = highest_issues_only(reissues)
+    newest = highest_issues(reissues)
+    old = first_issues.where(F.col(PERIOD).isin(list(newest)))
+    new = select_issues(reissues, newest)
     both = old.withColumnRenamed(POSITION, "old").unionByName(
         new.withColumnRenamed(POSITION, "new"), allowMissingColumns=True
     )
@@ -98,9 +109,5 @@ def compare_issues(first_issues: DataFrame, reissues: DataFrame) -> DataFrame:
     return ids.select(PERIOD, old_id, new_id, change_kind.alias("change_kind"), "total_amount")
 
 
-def _highest_issues(issues: DataFrame) -> DataFrame:
-    return issues.groupBy(PERIOD).agg(F.max(ISSUE).alias(ISSUE))
-
-
 def _issue_facts(trips: DataFrame) -> DataFrame:
     return trips.select(PERIOD, ISSUE, *fact_columns())

@@ -12,7 +12,7 @@ from starmart.plans.star import FACT_TABLE, Star, empty_star, prepare_star
 from starmart.schema import PERIOD
 from starmart.sinks.lease import sole_writer
 from starmart.sinks.ledger import MonthLedger
-from starmart.sinks.partitioned import PartitionedTable, partition_values
+from starmart.sinks.partitioned import PartitionedTable, partition_figures, partition_values
 from starmart.sources.landing import list_months, read_months
 from starmart.storage import scratch_folder
 
@@ -47,7 +47,7 @@ class StarArchive:
             star = prepare_star(records, zones, scratch)
             for name, rows in star.items():
                 self._tables[name].replace_partitions(rows)
-            trip_counts = dict(star[FACT_TABLE].groupBy(PERIOD).count().collect())
+            trip_counts = partition_figures(star[FACT_TABLE], PERIOD, F.count("*"))
         for period in months:
             self._ledger.record(period, trip_counts.get(period, 0))
             log.info("Finished %s: %d trips", period, trip_counts.get(period, 0))

@@ -1,12 +1,13 @@
 """Joins on keys that may be null or may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from starmart.functions.values import all_of, quoted
+from starmart.storage import pin
 
 BROADCAST_SETTING = "spark.starmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -14,9 +15,8 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 SALT_SETTING = "spark.starmart.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 50_000
 
-# A key outside the thousand commonest holds at most a thousandth of the rows.
-_HOT_KEYS = 1_000
-_MOST_SALTS = 16_384
+# Keys are counted in this many hash buckets, which bounds the table of salts whatever the data.
+_BUCKETS = 32_768
 
 
 def null_safe_join(
@@ -51,7 +51,9 @@ def lookup_join(
     if fits_broadcast(lookup):
         return null_safe_join(rows, F.broadcast(lookup), on, how, condition)
     rows, lookup = _salt_hot_keys(rows, lookup, on)
-    return null_safe_join(rows, lookup, [*on, "_salt"], how, condition).drop("_salt")
+    # With the bucket as first key, a sort-merge join rarely has to compare the real keys.
+    joined = null_safe_join(rows, lookup, ["_bucket", "_salt", *on], how, condition)
+    return joined.drop("_bucket", "_salt")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -72,19 +74,35 @@ def _bytes(value: Column, kind: DataType) -> Column:
 def _salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each row of a common key one of several salts, and its lookup rows all of them."""
-    per_salt = int(rows.sparkSession.conf.get(SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    hot_keys = F.broadcast(
-        rows.groupBy(*on)
-        .agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *on)
-        .limit(_HOT_KEYS)
-    )
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(_MOST_SALTS))
-    own_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return (
-        null_safe_join(rows, hot_keys, on).withColumn("_salt", own_salt).drop("_salts"),
-        null_safe_join(lookup, hot_keys, on).withColumn("_salt", every_salt).drop("_salts"),
+    """Add ``_bucket`` and ``_salt``: one salt to each row, and all of them to each lookup row.
+
+    Rows are counted by hash bucket and not by key, so the count shuffles next to nothing. A bucket
+    with k times the average load gets k salts. The salts of all buckets thus add up to at most
+    twice their number, and the lookup grows by no more than about that factor.
+    """
+    key_types = {name: rows.schema[name].dataType for name in on}
+    rows, lookup = _with_bucket(rows, key_types), _with_bucket(lookup, key_types)
+    loads = pin(rows.groupBy("_bucket").count())
+    least_load = int(rows.sparkSession.conf.get(SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    fair_load = loads.select(F.greatest(F.sum("count") / _BUCKETS, F.lit(least_load))).first()[0]
+    salts = loads.select("_bucket", F.floor(F.col("count") / fair_load).alias("_salts"))
+    hot_buckets = F.broadcast(salts.where(F.col("_salts") > 1))
+
+    salt_count = F.coalesce("_salts", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), salt_count)
+    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        joined = null_safe_join(frame, hot_buckets, ["_bucket"])
+        return joined.withColumn("_salt", salt).drop("_salts")
+
+    return salted(rows, own_salt), salted(lookup, every_salt)
+
+
+def _with_bucket(frame: DataFrame, key_types: Mapping[str, DataType]) -> DataFrame:
+    """Add ``_bucket``. Numbers are hashed as the given types, so that equal keys hash alike."""
+    keys = (
+        F.col(name).try_cast(kind) if isinstance(kind, NumericType) else F.col(name)
+        for name, kind in key_types.items()
     )
+    return frame.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)))

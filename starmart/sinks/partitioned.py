@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.errors import BadSourceError
@@ -16,12 +17,17 @@ from starmart.operators.reshape import empty_frame
 _MOST_PARTITIONS = 120_000
 
 
-def partition_values(frame: DataFrame, column: str) -> list:
-    """The distinct values of a non-null column such as the month, in ascending order."""
-    found = frame.select(column).distinct().orderBy(column).take(_MOST_PARTITIONS + 1)
+def partition_figures(frame: DataFrame, column: str, figure: Column) -> dict:
+    """One aggregate for each value of a non-null column such as the month, in ascending order."""
+    found = frame.groupBy(column).agg(figure).orderBy(column).take(_MOST_PARTITIONS + 1)
     if len(found) > _MOST_PARTITIONS:
         raise BadSourceError(f"{column} has more than {_MOST_PARTITIONS} values")
-    return [row[column] for row in found]
+    return dict(found)
+
+
+def partition_values(frame: DataFrame, column: str) -> list:
+    """The distinct values of a non-null column such as the month, in ascending order."""
+    return list(partition_figures(frame, column, F.count("*")))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,13 @@
-"""The tables of a data folder, each stored as ``<name>.parquet``."""
+"""The tables of a data folder, each stored as ``<name>.parquet``.
+
+- ``trips``: the first issue of every month, as raw records. ``source_period`` is the month in the
+  file's name and ``source_pos`` the record's place in that file; together they identify it.
+- ``reissued_trips``: whole months that the publisher issued again, with ``issue_no`` from 2 up.
+- ``drifted_trips``: raw records of months in an older layout.
+- ``zones``: the zone lookup, with its texts as written.
+- ``zone_revisions``: replacement rows for ``zones``, with ``revision_id`` and ``effective_at``.
+- ``source_checks``: the publisher's replies, as ``url``, ``checked_at`` and ``status_code``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

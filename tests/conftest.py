@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starmart.operators.joins import BROADCAST_SETTING, SALT_SETTING
 from tests.awkward_data import write_awkward_tables
-from tests.rows import settings
+from tests.rows import NO_BROADCASTS, settings
 
 # On inputs this small, planning and compiling take longer than the work itself.
 LEAN_SESSION = {
@@ -56,7 +55,5 @@ def awkward_data(tmp_path_factory):
 
 @pytest.fixture
 def without_broadcasts(spark):
-    """Make every lookup count as too large to broadcast, and every common key as hot."""
-    forced = {BROADCAST_SETTING: -1, SALT_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, forced):
+    with settings(spark, NO_BROADCASTS):
         yield

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starmart.operators.joins import BROADCAST_SETTING, SALT_SETTING
 from starmart.schema import (
     DROPOFF,
     PERIOD,
@@ -28,6 +29,9 @@ REVISION_FILE = pa.schema(
     [("revision_id", pa.int64()), *ZONE_FILE, ("effective_at", pa.timestamp("us"))]
 )
 
+# Settings under which every lookup is too large to broadcast, and every common key is hot.
+NO_BROADCASTS = {BROADCAST_SETTING: -1, SALT_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 ZONES = [
     (10, "North", "Airfield", "Airfield"),
     (20, "South", "Market", "Outer"),

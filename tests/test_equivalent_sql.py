@@ -4,7 +4,9 @@ import pytest
 
 from starmart.catalog import QUERIES
 from starmart.equivalent_sql import equivalent_sql
+from tests.ahead import run_ahead
 from tests.compare import assert_matches_sql
+from tests.rows import NO_BROADCASTS, settings
 
 STATED = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
@@ -21,17 +23,28 @@ JOINING_TRIPS_TO_LOOKUPS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_ordinary_data(spark, small_data, name):
-    assert_matches_sql(spark, QUERIES[name], small_data)
+@pytest.fixture(scope="module", params=["small_data", "awkward_data"])
+def comparisons(request, spark):
+    data = request.getfixturevalue(request.param)
+    yield from run_ahead(request, lambda name: assert_matches_sql(spark, QUERIES[name], data))
+
+
+@pytest.fixture(scope="module")
+def shuffled_comparisons(request, spark, awkward_data):
+    own_session = spark.newSession()
+
+    def compare(name):
+        assert_matches_sql(own_session, QUERIES[name], awkward_data)
+
+    with settings(own_session, NO_BROADCASTS):
+        yield from run_ahead(request, compare)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, awkward_data, name):
-    assert_matches_sql(spark, QUERIES[name], awkward_data)
+def test_query_returns_the_rows_of_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("name", JOINING_TRIPS_TO_LOOKUPS)
-def test_when_lookups_are_too_large_to_broadcast(spark, awkward_data, name):
-    assert_matches_sql(spark, QUERIES[name], awkward_data)
+def test_when_lookups_are_too_large_to_broadcast(shuffled_comparisons, name):
+    shuffled_comparisons[name].result()

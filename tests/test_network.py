@@ -10,6 +10,7 @@ from starmart.network import queries
 from starmart.network.communities import refine_communities
 from starmart.network.pagerank import pagerank
 from starmart.network.paths import cheapest_paths
+from tests.ahead import run_ahead
 from tests.compare import sql_rows
 from tests.rows import frame_of, rows_of
 
@@ -78,26 +79,39 @@ def assert_good_communities(found, edges, start):
     assert (2 * (pull.max(axis=1) - pull[membership])).max() <= 1e-4
 
 
-@pytest.fixture(params=["small_data", "medium_data", "awkward_data"])
-def data(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_zone_pagerank(spark, data):
+def check_zone_pagerank(spark, data):
     assert_pagerank(rows_of(queries.zone_pagerank(spark, data)), sql_rows(data, TRAFFIC))
 
 
-def test_zone_fastest_paths(spark, data):
+def check_zone_fastest_paths(spark, data):
     expected = floyd_warshall(sql_rows(data, TRAVEL_TIMES))
     assert rows_of(queries.zone_fastest_paths(spark, data)) == expected
 
 
-def test_zone_communities(spark, data):
+def check_zone_communities(spark, data):
     boroughs = dict(sql_rows(data, "SELECT LocationID, Borough FROM zones"))
     found = rows_of(queries.zone_communities(spark, data))
     assert_good_communities(found, sql_rows(data, TRAFFIC), boroughs)
 
 
+CHECKS = {
+    "zone_pagerank": check_zone_pagerank,
+    "zone_fastest_paths": check_zone_fastest_paths,
+    "zone_communities": check_zone_communities,
+}
+
+
+@pytest.fixture(scope="module", params=["small_data", "medium_data", "awkward_data"])
+def graph_checks(request, spark):
+    data = request.getfixturevalue(request.param)
+    yield from run_ahead(request, lambda name: CHECKS[name](spark, data))
+
+
+@pytest.mark.parametrize("name", CHECKS)
+def test_query_agrees_with_dense_matrices(graph_checks, name):
+    graph_checks[name].result()
+
+
 def test_pagerank_with_dead_ends_a_trap_and_a_periodic_island(spark):
     edges = [(1, 2, 5), (1, 3, 1), (1, 4, 1), (4, 5, 1), (5, 4, 9), (6, 7, 1), (7, 8, 1), (8, 6, 1)]
     ranked = pagerank(frame_of(spark, edges, WEIGHTED))

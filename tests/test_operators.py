@@ -88,9 +88,10 @@ def test_a_lookup_is_measured_by_the_length_of_its_texts(spark):
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_a_hot_null_key_is_spread_over_all_tasks_and_loses_no_row(spark):
+@pytest.mark.parametrize("key_type", ["long", "int"])
+def test_a_hot_null_key_is_spread_over_all_tasks_and_loses_no_row(spark, key_type):
     rows = spark.range(3_000).withColumn("key", F.when(F.col("id") >= 2_000, F.col("id")))
-    lookup = frame_of(spark, [(None, "hot"), (2_500, "cold")], "key long, label string")
+    lookup = frame_of(spark, [(None, "hot"), (2_500, "cold")], f"key {key_type}, label string")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup_join(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id())
         labels = rows_of(joined.groupBy("label").count())
