@@ -12,8 +12,8 @@ from starmart.functions.values import present
 from starmart.operators.asof import as_of_join
 from starmart.operators.joins import lookup_join
 from starmart.schema import PERIOD, PICKUP, POSITION, ROUTE, ZONE_SCHEMA, ZONE_TEXTS
+from starmart.sinks.alternating import AlternatingTable
 from starmart.sinks.lease import sole_writer
-from starmart.sinks.partitioned import PartitionedTable
 from starmart.storage import store
 
 _TEXTS_TYPE = StructType([ZONE_SCHEMA[name] for name in ZONE_TEXTS])
@@ -29,12 +29,8 @@ _MEMBER_SCHEMA = (
     .add("outcome", "string")
     .add("listed", _TEXTS_TYPE)
     .add("revision", _REVISION_TYPE)
-    .add("shard", "long")
 )
 
-# Spark can replace a table with rows computed from that same table only if it has partitions.
-_SHARDS = 2
-
 
 class LocationDimension:
     """One stored row for each location id, with its newest texts.
@@ -44,7 +40,7 @@ class LocationDimension:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = PartitionedTable(spark, folder, _MEMBER_SCHEMA, ["shard"])
+        self._table = AlternatingTable(spark, folder, _MEMBER_SCHEMA)
 
     def read(self) -> DataFrame:
         """The members; ``outcome`` is ``unchanged``, ``updated``, ``inserted`` or ``inferred``."""
@@ -87,9 +83,8 @@ class LocationDimension:
                 **{name: texts[name] for name in ZONE_TEXTS},
                 "revision_id": revision["revision_id"],
                 "outcome": outcome,
-                "shard": F.pmod("LocationID", F.lit(_SHARDS)),
             }
-            self._table.replace_partitions(members.withColumns(derived))
+            self._table.replace(members.withColumns(derived))
 
 
 def update_versions(zones: DataFrame, revisions: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import Classifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.errors import BadSourceError
 from starmart.operators.joins import lookup_join
 from starmart.schema import PERIOD, ROUTE
-from starmart.storage import scratch_folder, store
+from starmart.storage import pin
 
 _CATEGORY_SLOTS = 512
 
@@ -20,8 +21,9 @@ _CATEGORY_SLOTS = 512
 class ModelRecipe:
     """What to predict, from which inputs, and with which MLlib estimator.
 
-    ``numbers`` must be finite. ``categories`` are hashed into a fixed number of slots, so they need
-    no dictionary, and null or unseen values are harmless.
+    ``numbers`` must be finite, and should be no finer than the model needs. ``categories`` are
+    hashed into a fixed number of slots, so they need no dictionary, and null or unseen values are
+    harmless.
     """
 
     estimator: Estimator
@@ -36,15 +38,13 @@ class ModelRecipe:
             hasher = FeatureHasher(numFeatures=_CATEGORY_SLOTS, outputCol="categories")
             stages.append(hasher.setInputCols(list(self.categories)))
             vector_parts.append("categories")
-        stages += [VectorAssembler(inputCols=vector_parts, outputCol="features"), self.estimator]
+        stages.append(VectorAssembler(inputCols=vector_parts, outputCol="features"))
+        stages.append(self.estimator.copy().setWeightCol("weight"))
 
-        columns = {**self._inputs(), "label": self.label.cast("double")}
-        with scratch_folder(trips.sparkSession) as scratch:
-            # MLlib reads its input several times; stored, the deduplication runs only once.
-            examples = store(trips.withColumns(columns).select(*columns), scratch)
-            if examples.isEmpty():
-                raise BadSourceError("There are no trips to learn from")
-            Pipeline(stages=stages).fit(examples).write().overwrite().save(path)
+        examples = pin(self._weighted_examples(trips))
+        if examples.isEmpty():
+            raise BadSourceError("There are no trips to learn from")
+        Pipeline(stages=stages).fit(examples).write().overwrite().save(path)
 
     def score(self, trips: DataFrame, path: str) -> DataFrame:
         """Add the output columns of the model stored at ``path`` to the trips."""
@@ -59,6 +59,19 @@ class ModelRecipe:
         texts = {name: value.cast("string") for name, value in self.categories.items()}
         return {**self.numbers, **texts}
 
+    def _weighted_examples(self, trips: DataFrame) -> DataFrame:
+        """One example for all trips with equal inputs, weighted by their number.
+
+        Every trip counts, yet MLlib's many passes run over a table that stops growing with the
+        trips. A classifier keeps the labels apart; least squares needs only their mean.
+        """
+        inputs = self._inputs()
+        labelled = trips.withColumns({**inputs, "label": self.label.cast("double")})
+        weight = F.count("*").alias("weight")
+        if isinstance(self.estimator, Classifier):
+            return labelled.groupBy(*inputs, "label").agg(weight)
+        return labelled.groupBy(*inputs).agg(F.avg("label").alias("label"), weight)
+
 
 def with_end_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``pickup_borough``, ``pickup_service``, ``dropoff_borough`` and ``dropoff_service``."""
@@ -71,3 +84,8 @@ def with_end_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def clamped(value: Column, low: float, high: float) -> Column:
     """A value forced into a range; null becomes the lower end."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high)).cast("double")
+
+
+def magnitude(value: Column, step: float) -> Column:
+    """A signed, roughly logarithmic size of a value, to the nearest ``step``."""
+    return F.rint(F.asinh(value) / step) * step

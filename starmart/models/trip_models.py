@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.values import positive_up_to
 from starmart.functions.wallclock import elapsed_seconds
-from starmart.models.training import ModelRecipe, clamped, with_end_zones
+from starmart.models.training import ModelRecipe, clamped, magnitude, with_end_zones
 from starmart.schema import (
     AIRPORT_SERVICE_ZONE,
     CARD_PAYMENT,
@@ -52,7 +52,7 @@ def predict_fares(trips: DataFrame, zones: DataFrame, period: str, path: str) ->
         **{f"tariff_{code}": tariff == code for code in TARIFF_CODES[1:]},
         **{f"{role}_airport": untariffed & _at_airport(role) for role in ("pickup", "dropoff")},
     }
-    meter = {"miles": F.col("trip_distance"), "minutes": _seconds() / 60}
+    meter = {"miles": F.col("trip_distance"), "minutes": F.rint(_seconds() / 15) / 4}
     corrections = {
         f"{group}_{name}": F.when(applies, value).otherwise(0.0)
         for group, applies in groups.items()
@@ -78,10 +78,11 @@ def predict_durations(trips: DataFrame, zones: DataFrame, period: str, path: str
         positive_up_to("duration_seconds", LONGEST_SECONDS)
         & positive_up_to("trip_distance", LONGEST_MILES)
     )
+    log_miles = magnitude(F.col("trip_distance"), step=0.05)
     recipe = ModelRecipe(
         LinearRegression(solver="normal", regParam=0.001),
         label=F.log("duration_seconds"),
-        numbers={"log_miles": F.log1p("trip_distance"), "root_miles": F.sqrt("trip_distance")},
+        numbers={"log_miles": log_miles, "root_log_miles": F.sqrt(log_miles)},
         categories={
             "hour": F.hour(PICKUP),
             "weekday": F.weekday(PICKUP),
@@ -107,8 +108,8 @@ def predict_card_tips(trips: DataFrame, zones: DataFrame, period: str, path: str
         LogisticRegression(family="binomial", regParam=0.02, maxIter=25, tol=1e-4),
         label=F.col("tipped"),
         numbers={
-            "log_fare": F.log1p(clamped(F.col("fare_amount"), 0, HIGHEST_FARE)),
-            "log_miles": F.log1p(clamped(F.col("trip_distance"), 0, LONGEST_MILES)),
+            "log_fare": magnitude(clamped(F.col("fare_amount"), 0, HIGHEST_FARE), step=0.2),
+            "log_miles": magnitude(clamped(F.col("trip_distance"), 0, LONGEST_MILES), step=0.2),
         },
         categories={
             "vendor": F.col("VendorID"),
@@ -129,18 +130,23 @@ def predict_rate_codes(trips: DataFrame, zones: DataFrame, period: str, path: st
 
     Tariffs are rules about places and charges, which a decision tree can read back off the trips.
     """
-    amounts = ("fare_amount", "extra", "mta_tax", "tolls_amount", "Airport_fee")
-    inputs = {
-        **{f"input_{name}": F.col(name) for name in (*amounts, "trip_distance", *ROUTE)},
-        "seconds": _seconds(),
+    amounts = ("fare_amount", "extra", "mta_tax", "tolls_amount", "Airport_fee", "trip_distance")
+    sizes = {
+        **{f"size_of_{name}": F.col(name) for name in amounts},
         "fare_per_mile": F.try_divide("fare_amount", "trip_distance"),
-        "from_airport": _at_airport("pickup").cast("int"),
-        "to_airport": _at_airport("dropoff").cast("int"),
+    }
+    airports = {
+        f"{role}_airport": clamped(F.when(_at_airport(role), F.col(key)), -1, 1e6)
+        for role, key in zip(("pickup", "dropoff"), ROUTE)
     }
     recipe = ModelRecipe(
-        DecisionTreeClassifier(maxDepth=7, maxBins=128, minInstancesPerNode=2, seed=1),
+        DecisionTreeClassifier(maxDepth=7, maxBins=128, seed=1),
         label=F.col("RatecodeID"),
-        numbers={name: clamped(value, -1e6, 1e6) for name, value in inputs.items()},
+        numbers={
+            **{name: magnitude(clamped(size, -1e6, 1e6), 0.05) for name, size in sizes.items()},
+            **airports,
+            "destination": clamped(F.col("DOLocationID"), -1, 1e6),
+        },
     )
     located = with_end_zones(trips, zones)
     has_tariff = F.col("RatecodeID").isin(*TARIFF_CODES)

@@ -55,14 +55,17 @@ class Warehouse(ABC):
         """
         loaded = []
         for order, (name, frame) in enumerate(tables.items(), start=1):
-            written = Observation()
-            self.replace(name, frame.observe(written, F.count("*").alias("rows")))
-            loaded.append(LoadedTable(order, name, written.get["rows"]))
+            loaded.append(LoadedTable(order, name, self._replace_and_count(name, frame)))
             log.info("Loaded %s (%d of %d): %d rows", name, order, len(tables), loaded[-1].rows)
             if on_loaded:
                 on_loaded(loaded[-1])
         return loaded
 
+    def _replace_and_count(self, name: str, frame: DataFrame) -> int:
+        written = Observation()
+        self.replace(name, frame.observe(written, F.count("*").alias("rows")))
+        return written.get["rows"]
+
 
 class FolderWarehouse(Warehouse):
     """Each table is a Parquet folder ``<folder>/<name>``."""
@@ -131,6 +134,11 @@ class ConnectorWarehouse(Warehouse):
     def read(self, name: str) -> DataFrame:
         return self.spark.read.format(self.connector).options(**self._options_for(name)).load()
 
+    def _replace_and_count(self, name: str, frame: DataFrame) -> int:
+        # Some connectors write in a way that never reports an observation back.
+        self.replace(name, frame)
+        return frame.count()
+
     def _options_for(self, name: str) -> dict[str, str]:
         return {**self._options, self.table_option: self.table_template.format(name)}
 

@@ -1,4 +1,4 @@
-"""Outside warehouses, leases and scratch space."""
+"""Outside warehouses, self-replacing tables, leases and scratch space."""
 
 import json
 import os
@@ -11,6 +11,7 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 
 from starmart.errors import StarmartError, TargetBusyError
 from starmart.files import exists, write_text
+from starmart.sinks import alternating
 from starmart.sinks.lease import sole_writer
 from starmart.sinks.warehouse import ConnectorWarehouse
 from starmart.storage import new_folder, scratch_folder, shared_root, temporary_outputs
@@ -52,6 +53,25 @@ def test_a_table_pattern_must_have_a_place_for_the_name(spark):
         ConnectorWarehouse(spark, "jdbc", "trips", {})
 
 
+def test_a_table_keeps_its_last_version_until_the_next_is_complete(spark, tmp_path, monkeypatch):
+    table = alternating.AlternatingTable(spark, str(tmp_path), spark.range(0).schema)
+
+    def add_a_row():
+        table.replace(table.read().union(spark.range(1)))
+
+    def stop(*_):
+        raise ConnectionError("stopped by the test")
+
+    for _ in range(3):
+        add_a_row()
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(alternating, "write_text", stop)
+        add_a_row()
+    assert table.read().count() == 3
+    add_a_row()
+    assert table.read().count() == 4
+
+
 def test_a_lease_is_renewed_while_held_and_released_after_a_failure(spark, tmp_path):
     def lease():
         return sole_writer(spark, str(tmp_path), lease_seconds=1)
