@@ -1,0 +1,55 @@
+"""Selecting and numbering rows where they lie, from a bitmap of the wanted positions.
+
+One 64-bit word stands for 64 neighbouring positions and knows how many wanted rows there are up to
+its end. A row finds its number in its word alone, so once the words are broadcast no row has to be
+shuffled or sorted. ``number_rows`` gives the same numbers where the bitmap would be too large.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from starmart.operators.joins import null_safe_join, within_broadcast_limit
+from starmart.storage import pin
+
+
+def fits_bitmap(rows: DataFrame, within: Sequence[str], position: str) -> bool:
+    """Tell whether each row has a bit of its own, in a bitmap within the broadcast limit."""
+    words = _words(rows, within, position)
+    shared_bits = F.count_if(F.col("_rows") > F.bit_count("_bits"))
+    return words.agg(within_broadcast_limit(words) & (shared_bits == 0)).first()[0]
+
+
+def number_in_place(
+    rows: DataFrame, wanted: DataFrame, within: Sequence[str], position: str, name: str
+) -> DataFrame:
+    """Keep the rows at the positions of ``wanted``, and number them from 0 in each group.
+
+    ``wanted`` is a subset of ``rows``, which must have passed ``fits_bitmap``.
+    """
+    so_far = Window.partitionBy(*within).orderBy("_word").rowsBetween(Window.unboundedPreceding, 0)
+    words = pin(_words(wanted, within, position).withColumn("_rows", F.sum("_rows").over(so_far)))
+    located = rows.withColumn("_word", _word_of(position))
+    from_own_bit_on = F.call_function("shiftrightunsigned", F.col("_bits"), _bit_of(position))
+    return (
+        null_safe_join(located, F.broadcast(words), ["_word", *within], "inner")
+        .where(from_own_bit_on.bitwiseAND(1) == 1)
+        .withColumn(name, F.col("_rows") - F.bit_count(from_own_bit_on))
+        .drop("_word", "_bits", "_rows")
+    )
+
+
+def _words(rows: DataFrame, within: Sequence[str], position: str) -> DataFrame:
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), _bit_of(position))
+    return rows.groupBy(*within, _word_of(position).alias("_word")).agg(
+        F.bit_or(own_bit).alias("_bits"), F.count("*").alias("_rows")
+    )
+
+
+def _word_of(position: str) -> Column:
+    return F.shiftright(position, 6)
+
+
+def _bit_of(position: str) -> Column:
+    return F.col(position).bitwiseAND(63).cast("int")

@@ -57,10 +57,15 @@ def lookup_join(
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame of scalars and structs, and compare it with the broadcast limit."""
+    """Measure a frame, and tell whether it is within the broadcast limit."""
+    return frame.agg(within_broadcast_limit(frame)).first()[0]
+
+
+def within_broadcast_limit(frame: DataFrame) -> Column:
+    """An aggregate over a frame of scalars and structs: is its size within the broadcast limit?"""
     limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = sum(_bytes(F.col(quoted(field.name)), field.dataType) for field in frame.schema)
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= limit
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

@@ -7,7 +7,9 @@ the published form of a single month.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.values import nan_to_null
 from starmart.functions.wallclock import CALENDAR_PARTS
+from starmart.operators.bitmap import fits_bitmap, number_in_place
 from starmart.operators.dedup import keep_first
 from starmart.operators.joins import lookup_join
 from starmart.operators.reshape import empty_frame, stack_frames
@@ -104,13 +106,21 @@ def build_datetimes(trips: DataFrame) -> DataFrame:
 def prepare_star(records: DataFrame, zones: DataFrame, folder: str | None = None) -> Star:
     """All six tables of raw records, in publishing order.
 
-    The numbered trips are stored first, in ``folder`` or a new shared one. The two wide shuffles
-    thus run once, and each table reads only the columns that it needs. The small dimensions are
-    found together, and come sorted by key with null last. A repeated lookup id is rejected.
+    All shuffles run here, once; afterwards each table is a scan of the columns that it needs. If
+    the first copies' positions can be broadcast as a bitmap, as those of some forty million records
+    can, the records are numbered where they lie. More records are sorted by position in a second
+    shuffle and stored, in ``folder`` or a new shared one.
+
+    The small dimensions are found together, and come sorted by key with null last. A repeated
+    lookup id is rejected.
     """
     require_unique_ids(zones)
-    trips = store(number_trips(records), folder)
-    members = locate_members(observe_members(trips), zones)
+    if fits_bitmap(records, [PERIOD], POSITION):
+        first_copies = keep_first(records, POSITION)
+        trips = number_in_place(nan_to_null(records), first_copies, [PERIOD], POSITION, "trip_id")
+    else:
+        trips = store(number_trips(records), folder)
+    members = locate_members(observe_members(records), zones)
     return _star_of(trips, pin(members.orderBy(F.asc_nulls_last("member_id"))))
 
 

@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -29,14 +30,15 @@ def first_copies(trips):
     return list(firsts.values())
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+@pytest.mark.parametrize("deliveries", [1, 2])
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(
     trips=st.lists(TRIPS, min_size=20, max_size=60),
     spacing=st.sampled_from([1, 2**14, 2**50]),
     partitions=st.integers(1, 5),
 )
-def test_copies_gaps_and_partitioning_change_nothing(spark, trips, spacing, partitions):
-    month = in_month("2024-03", trips + trips[::-1])
+def test_copies_gaps_and_partitioning_change_nothing(spark, deliveries, trips, spacing, partitions):
+    month = in_month("2024-03", trips + trips[::-1]) * deliveries
     spaced = [{**row, POSITION: row[POSITION] * spacing} for row in month]
     star = prepare_star(records_frame(spark, spaced).repartition(partitions), zones_frame(spark))
 
