@@ -6,6 +6,8 @@ dropoffs are within a tolerance. Pairs of records are never listed. Each record
 a link can otherwise only reach a touching cell, so clusters are components of a graph of cells.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,24 +17,38 @@ from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup_join
 from starmart.operators.reshape import one_row_each
 from starmart.schema import DROPOFF, PERIOD, PICKUP, POSITION, ROUTE
-from starmart.storage import pin
+from starmart.storage import pin, store
 
 RIDE_COLUMNS = ("VendorID", *ROUTE, "trip_distance")
 
-# Steps (pickup, dropoff) to half of the touching cells; the other half reach back by these.
-_DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))
-
-# Lone records are weeded out within square tiles of this many cells a side.
+# Cells look for their neighbours within square tiles of this many cells a side.
 _TILE = 512
 
 
+class _Contact(NamedTuple):
+    """A cell's part in a pair of touching cells, whose far one is (dx, dy) from the near one."""
+
+    dx: int
+    dy: int
+    is_far: bool
+
+
+_CONTACTS = [
+    _Contact(dx, dy, is_far)
+    for dx, dy in ((0, 1), (1, -1), (1, 0), (1, 1))
+    for is_far in (False, True)
+]
+
+
 def cluster_near_duplicates(records: DataFrame, tolerance_seconds: int = 30) -> DataFrame:
     """Give each record that has a link its cluster's first record and its cluster's size."""
     points = _points(records, tolerance_seconds * MICROS_PER_SECOND)
-    suspects = pin(lookup_join(points, pin(_crowded_cells(points)), ["cell"], "semi"))
+    suspects = store(lookup_join(points, store(_crowded_cells(points)), ["cell"], "inner"))
     components = connected_components(_linked_cells(suspects)).toDF("cell", "component")
-    members = lookup_join(suspects, components, ["cell"]).select(
-        PERIOD, POSITION, F.coalesce("component", "cell").alias("cluster")
+    members = store(
+        lookup_join(suspects, components, ["cell"]).select(
+            PERIOD, POSITION, F.coalesce("component", "cell").alias("cluster")
+        )
     )
     first = F.min(F.struct(PERIOD, POSITION))
     clusters = (
@@ -51,7 +67,7 @@ def _points(records: DataFrame, width: int) -> DataFrame:
     """Each linkable record with its ``cell`` and its offsets ``x`` and ``y`` inside it."""
     linkable = present(*RIDE_COLUMNS, PICKUP, DROPOFF) & ~F.isnan("trip_distance")
     x, y = F.col("x"), F.col("y")
-    cell = F.struct(*RIDE_COLUMNS, slot_of(x, width).alias("x"), slot_of(y, width).alias("y"))
+    cell = F.struct(slot_of(x, width).alias("x"), slot_of(y, width).alias("y"), *RIDE_COLUMNS)
     return (
         records.where(linkable)
         .withColumns({"x": epoch_micros(F.col(PICKUP)), "y": epoch_micros(F.col(DROPOFF))})
@@ -66,22 +82,34 @@ def _points(records: DataFrame, width: int) -> DataFrame:
 
 
 def _crowded_cells(points: DataFrame) -> DataFrame:
-    """Every cell that may hold a linked record, which is usually a small share of all cells.
+    """The cells that hold several records or touch another cell; usually a small share of all.
 
-    A cell qualifies if it has several records, if another cell of its tile lies in the same or a
-    touching pickup column, or if it is on the rim of its tile, beyond which nothing is known.
+    Bit n of ``contacts`` says whether the other cell of ``_CONTACTS[n]`` exists. The cells of a
+    tile, and of the rim around it, are numbered column by column. Each neighbour of a cell then
+    lies at a fixed distance in that numbering, where a window can look for it.
     """
-    x, y = F.col("cell.x"), F.col("cell.y")
+    cells = points.groupBy("cell").count()
+    for axis in "xy":
+        own = F.col(f"cell.{axis}")
+        tiles = F.sequence(slot_of(own - 1, _TILE), slot_of(own + 1, _TILE))
+        cells = cells.withColumn(f"tile_{axis}", F.explode(tiles))
+        cells = cells.withColumn(axis, own - F.col(f"tile_{axis}") * _TILE)
+
+    column_height = _TILE + 2
     ride = (f"cell.{name}" for name in RIDE_COLUMNS)
-    tile = Window.partitionBy(*ride, slot_of(x, _TILE), slot_of(y, _TILE)).orderBy(x)
-    on_rim = (F.pmod(x + 1, F.lit(_TILE)) <= 1) | (F.pmod(y + 1, F.lit(_TILE)) <= 1)
-    has_neighbour = F.least(x - F.lag(x).over(tile), F.lead(x).over(tile) - x) <= 1
+    tile = Window.partitionBy("tile_x", "tile_y", *RIDE_COLUMNS).orderBy("place")
+
+    def neighbours(contact: _Contact) -> Column:
+        distance = (contact.dx * column_height + contact.dy) * (-1 if contact.is_far else 1)
+        return F.count("*").over(tile.rangeBetween(distance, distance))
+
+    contacts = sum(F.shiftleft(neighbours(contact), n) for n, contact in enumerate(_CONTACTS))
     return (
-        points.groupBy("cell")
-        .count()
-        .withColumn("crowded", (F.col("count") > 1) | on_rim | has_neighbour)
-        .where("crowded")
-        .select("cell")
+        cells.select("*", *ride, (F.col("x") * column_height + F.col("y")).alias("place"))
+        .withColumn("contacts", contacts)
+        .where(F.col("x").between(0, _TILE - 1) & F.col("y").between(0, _TILE - 1))
+        .where((F.col("count") > 1) | (F.col("contacts") > 0))
+        .select("cell", "contacts")
     )
 
 
@@ -92,24 +120,21 @@ def _linked_cells(points: DataFrame) -> DataFrame:
     neither of those of the point in the near cell. So each pair of cells is swept along the first
     offset, while remembering the lowest second offset met in the far cell.
     """
-    views = one_row_each(
+    contacts = one_row_each(
         *(
-            {"dx": F.lit(dx), "dy": F.lit(dy), "far": F.lit(far)}
-            for dx, dy in _DIRECTIONS
-            for far in (0, 1)
+            {"bit": F.lit(n), "dx": F.lit(dx), "dy": F.lit(dy), "is_far": F.lit(is_far)}
+            for n, (dx, dy, is_far) in enumerate(_CONTACTS)
         )
     )
-    is_far = F.col("far") == 1
-    second = F.col("dy") * F.col("y")
+    is_far = F.col("is_far")
+    first, second = F.col("dx") * F.col("x"), F.col("dy") * F.col("y")
+    near_cell = _step(F.col("cell"), -is_far.cast("int"))
     sweep = Window.partitionBy("a", "dx", "dy").orderBy("first")
     return (
-        points.select("*", views)
-        .groupBy(
-            _step(F.col("cell"), -F.col("far")).alias("a"),
-            "dx",
-            "dy",
-            (F.col("dx") * F.col("x")).alias("first"),
-        )
+        points.where(F.col("contacts") > 0)
+        .select("*", contacts)
+        .where(F.getbit("contacts", "bit") == 1)
+        .groupBy(near_cell.alias("a"), "dx", "dy", first.alias("first"))
         .agg(
             F.max(F.when(~is_far, second)).alias("highest_near"),
             F.min(F.when(is_far, second)).alias("lowest_far"),
@@ -124,4 +149,4 @@ def _linked_cells(points: DataFrame) -> DataFrame:
 def _step(cell: Column, steps: Column) -> Column:
     """The cell that lies ``steps`` times the row's (dx, dy) away."""
     moved = ((cell[axis] + steps * F.col(f"d{axis}")).alias(axis) for axis in "xy")
-    return F.struct(*(cell[name].alias(name) for name in RIDE_COLUMNS), *moved)
+    return F.struct(*moved, *(cell[name].alias(name) for name in RIDE_COLUMNS))
