@@ -54,7 +54,7 @@ class IssueHistory:
         """
         with sole_writer(self._table.spark, self._table.path):
             offered = highest_issues(issues)
-            stored = highest_issues(self.read().where(F.col(PERIOD).isin(list(offered))))
+            stored = highest_issues(self._table.read_partitions(offered))
             newer = {
                 month: number
                 for month, number in offered.items()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.jobs.backfill import StarArchive, backfill
 from starmart.schema import PERIOD
-from starmart.sinks.partitioned import partition_values
+from starmart.sinks.partitioned import partition_figures
 from starmart.sources.conform import (
     BAD_COLUMNS,
     ORIGINAL,
@@ -37,14 +37,14 @@ def load_convertible_months(records: DataFrame, zones: DataFrame, target: StarAr
     """Add to ``target`` every month whose values all convert, and report the others.
 
     All months are checked before any is written. The report names each rejected month with its
-    first offending column and value. It is returned, and kept as ``rejected_months`` in the target.
+    first offending column and value. It is logged, returned, and kept as ``rejected_months`` in the
+    target.
     """
-    report_path = f"{target.folder}/rejected_months"
-    report = store(find_bad_months(records), report_path)
-    rejected = partition_values(report, PERIOD)
-    if rejected:
-        log.warning("Rejected %s; the offending values are in %s", ", ".join(rejected), report_path)
-    backfill(convert_records(records.where(~F.col(PERIOD).isin(rejected))), zones, target)
+    report = store(find_bad_months(records), f"{target.folder}/rejected_months")
+    rejected = partition_figures(report, PERIOD, F.first(F.struct("column_name", "bad_value")))
+    for period, (column, value) in rejected.items():
+        log.warning("Rejected %s: %s holds %r", period, column, value)
+    backfill(convert_records(records.where(~F.col(PERIOD).isin(list(rejected)))), zones, target)
     return report
 
 

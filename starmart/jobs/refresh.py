@@ -103,7 +103,7 @@ def publish_month(
 ) -> Publication:
     """Replace the six tables of ``target`` with the star schema of one month.
 
-    The lookup and the trips are read, checked and stored before the first table is replaced.
+    The lookup and the trips are read, checked and numbered before the first table is replaced.
     The month and its ``version`` enter the target's manifest after the last one.
     """
     with scratch_folder(target.spark) as scratch:

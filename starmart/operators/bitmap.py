@@ -14,20 +14,19 @@ from starmart.operators.joins import null_safe_join, within_broadcast_limit
 from starmart.storage import pin
 
 
-def fits_bitmap(rows: DataFrame, within: Sequence[str], position: str) -> bool:
-    """Tell whether each row has a bit of its own, in a bitmap within the broadcast limit."""
-    words = _words(rows, within, position)
-    shared_bits = F.count_if(F.col("_rows") > F.bit_count("_bits"))
-    return words.agg(within_broadcast_limit(words) & (shared_bits == 0)).first()[0]
-
-
-def number_in_place(
+def try_number_in_place(
     rows: DataFrame, wanted: DataFrame, within: Sequence[str], position: str, name: str
-) -> DataFrame:
-    """Keep the rows at the positions of ``wanted``, and number them from 0 in each group.
+) -> DataFrame | None:
+    """Keep the rows at the positions of their subset ``wanted``, numbered from 0 in each group.
 
-    ``wanted`` is a subset of ``rows``, which must have passed ``fits_bitmap``.
+    A quick scan of the positions comes first. If their bitmap would exceed the broadcast limit, or
+    two rows of a group share a position, the result is None and ``wanted`` is not computed.
     """
+    all_words = _words(rows, within, position)
+    shared_bits = F.count_if(F.col("_rows") > F.bit_count("_bits"))
+    if not all_words.agg(within_broadcast_limit(all_words) & (shared_bits == 0)).first()[0]:
+        return None
+
     so_far = Window.partitionBy(*within).orderBy("_word").rowsBetween(Window.unboundedPreceding, 0)
     words = pin(_words(wanted, within, position).withColumn("_rows", F.sum("_rows").over(so_far)))
     located = rows.withColumn("_word", _word_of(position))

@@ -44,9 +44,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows to a lookup that has few rows for each key, null matching null.
 
-    The lookup is measured first, so pass one that is stored or pinned. If it fits
-    ``spark.starmart.broadcastBytes`` it is broadcast and the rows stay where they are. Otherwise
-    both sides are shuffled, with the rows of the commonest keys spread over many tasks.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The lookup is measured first, so pass one
+    that is stored or pinned. If it fits ``spark.starmart.broadcastBytes`` it is broadcast and the
+    rows stay where they are. Otherwise both sides are shuffled, with the rows of the commonest keys
+    spread over many tasks.
     """
     if fits_broadcast(lookup):
         return null_safe_join(rows, F.broadcast(lookup), on, how, condition)

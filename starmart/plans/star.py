@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.values import nan_to_null
 from starmart.functions.wallclock import CALENDAR_PARTS
-from starmart.operators.bitmap import fits_bitmap, number_in_place
+from starmart.operators.bitmap import try_number_in_place
 from starmart.operators.dedup import keep_first
 from starmart.operators.joins import lookup_join
 from starmart.operators.reshape import empty_frame, stack_frames
@@ -115,10 +115,9 @@ def prepare_star(records: DataFrame, zones: DataFrame, folder: str | None = None
     lookup id is rejected.
     """
     require_unique_ids(zones)
-    if fits_bitmap(records, [PERIOD], POSITION):
-        first_copies = keep_first(records, POSITION)
-        trips = number_in_place(nan_to_null(records), first_copies, [PERIOD], POSITION, "trip_id")
-    else:
+    first_copies = keep_first(records, POSITION)
+    trips = try_number_in_place(nan_to_null(records), first_copies, [PERIOD], POSITION, "trip_id")
+    if trips is None:
         trips = store(number_trips(records), folder)
     members = locate_members(observe_members(records), zones)
     return _star_of(trips, pin(members.orderBy(F.asc_nulls_last("member_id"))))

@@ -1,6 +1,6 @@
 """Parquet tables whose partitions are replaced one by one."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -41,15 +41,21 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The stored rows; none if the table has not been written yet."""
-        if not exists(self.spark, self.path):
-            return empty_frame(self.spark, self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        return stored.select(*map(quoted, self.schema.names))
+        return self._read_folders([self.path] if exists(self.spark, self.path) else [])
+
+    def read_partitions(self, values: Iterable[str]) -> DataFrame:
+        """The rows with these values in the first partition column; no other folder is listed."""
+        folders = self.partitions()
+        return self._read_folders([folders[value] for value in values if value in folders])
 
-    def partitions(self) -> list[str]:
-        """The stored values of the first partition column, as text, from a folder listing."""
-        names = (entry.name.partition("=") for entry in list_folder(self.spark, self.path))
-        return sorted(unquote(value) for name, _, value in names if name == self.partition_by[0])
+    def partitions(self) -> dict[str, str]:
+        """The stored values of the first partition column, as text, each with its folder."""
+        prefix = f"{self.partition_by[0]}="
+        return {
+            unquote(entry.name.removeprefix(prefix)): entry.path
+            for entry in list_folder(self.spark, self.path)
+            if entry.name.startswith(prefix)
+        }
 
     def replace_partitions(self, frame: DataFrame) -> None:
         """Replace the partitions that ``frame`` has rows for, and leave the others alone.
@@ -62,3 +68,9 @@ class PartitionedTable:
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
         )
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*map(quoted, self.schema.names))

@@ -132,6 +132,7 @@ def _inspect_files(spark: SparkSession, paths: Sequence[str], schema: StructType
         mark = f"CAST({_ABSENCE_MARKS.get(kind, _NUMERIC_ABSENCE_MARK)} AS {kind})"
         marked.add(StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": mark}))
         absent[field.name] = F.expr(f"bool_and({quoted(field.name)} <=> {mark})")
+    # This window sees one row for each file, no more than Spark's own listing holds.
     earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     return pin(
         spark.read.schema(marked)

@@ -43,10 +43,10 @@ class UniqueRecords:
         batch = F.col(_BATCH)
         hour = hour_start(F.col(PICKUP)).alias("hour")
         hours = pin(records.select(PERIOD, hour).distinct())
-        concerned = F.col(PERIOD).isin(partition_values(hours, PERIOD))
-        earlier = self._table.read().where(concerned & (batch < batch_id))
+        months = partition_values(hours, PERIOD)
+        earlier = self._table.read_partitions(months).where(batch < batch_id)
         rivals = lookup_join(earlier.select("*", hour), hours, hours.columns, "semi").drop("hour")
         offered = records.drop(POSITION).withColumn(_BATCH, F.lit(batch_id))
         unseen = keep_first(rivals.unionByName(offered), _BATCH).where(batch == batch_id)
         self._table.replace_partitions(unseen)
-        return self._table.read().where(batch == batch_id).drop(_BATCH)
+        return self._table.read_partitions(months).where(batch == batch_id).drop(_BATCH)

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.files import read_text, write_text
 from starmart.operators.joins import null_safe_join
@@ -30,7 +29,7 @@ def merge_batch(
         return
     if batch_id > journalled:
         (column,) = table.partition_by
-        stored = table.read().where(F.col(column).isin(partition_values(changes, column)))
+        stored = table.read_partitions(partition_values(changes, column))
         combine(stored, changes).write.parquet(journal, mode="overwrite")
         write_text(spark, f"{journal}/_batch_id", str(batch_id))
     combined = spark.read.schema(table.schema).parquet(journal)
