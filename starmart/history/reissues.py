@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.values import nan_to_null
+from starmart.operators.dedup import merge_copies
 from starmart.operators.reshape import one_row_each
 from starmart.operators.running import number_rows
 from starmart.plans.star import fact_columns, no_trips, number_trips
@@ -80,12 +80,8 @@ def compare_issues(first_issues: DataFrame, reissues: DataFrame) -> DataFrame:
         new.withColumnRenamed(POSITION, "new"), allowMissingColumns=True
     )
     sides = ("old", "new")
-    matched = store(
-        nan_to_null(both)
-        .groupBy(F.struct(PERIOD, *TRIP_COLUMNS).alias("record"))
-        .agg(*(F.min(side).alias(side) for side in sides))
-        .select(f"record.{PERIOD}", *sides, "record.total_amount")
-    )
+    firsts = merge_copies(both, [PERIOD, *TRIP_COLUMNS], {side: F.min(side) for side in sides})
+    matched = store(firsts.select(PERIOD, *sides, "total_amount"))
     places = matched.select(
         "*", one_row_each(*({"side": F.lit(side), POSITION: F.col(side)} for side in sides))
     ).where(F.col(POSITION).isNotNull())

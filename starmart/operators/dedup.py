@@ -1,6 +1,8 @@
 """Removal of exact repeats."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.values import nan_to_null, quoted
@@ -10,17 +12,30 @@ def keep_first(rows: DataFrame, position: str, copies: str | None = None) -> Dat
     """Keep the lowest ``position`` of rows that are equal in every other column.
 
     NaN becomes null and nulls match. If ``copies`` names a column, it counts the rows merged.
+    """
+    figures = {position: F.min(position)}
+    if copies:
+        figures[copies] = F.count("*")
+    return merge_copies(rows, [name for name in rows.columns if name != position], figures)
+
+
+def merge_copies(
+    rows: DataFrame, content: Sequence[str], figures: Mapping[str, Column]
+) -> DataFrame:
+    """One row for each distinct ``content``, with named aggregates over its copies.
+
     This is an aggregation, so each task sends at most one copy of a record to the shuffle,
     however often a stuck meter repeats it.
     """
-    # One struct key is copied and compared as a run of bytes, which is faster than twenty keys.
-    record = F.struct(*(quoted(name) for name in rows.columns if name != position))
-    summary = {position: F.min(position)}
-    if copies:
-        summary[copies] = F.count("*")
+    # A struct key is copied and compared as a run of bytes, which is faster than twenty keys. But
+    # a task that spills sorts by its first key, and a timestamp nearly settles that order alone.
+    types = dict(rows.dtypes)
+    lead = [name for name in content if types[name].startswith("timestamp")][:1]
+    rest = F.struct(*(quoted(name) for name in content if name not in lead))
     return (
         nan_to_null(rows)
-        .groupBy(record.alias("_record"))
-        .agg(*(figure.alias(name) for name, figure in summary.items()))
-        .select("_record.*", *summary)
+        .groupBy(*map(quoted, lead), rest.alias("_rest"))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select("*", "_rest.*")
+        .select(*map(quoted, content), *figures)
     )

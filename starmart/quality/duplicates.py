@@ -7,7 +7,7 @@ from starmart.functions.values import nan_to_null, quoted
 from starmart.operators.dedup import keep_first
 from starmart.operators.joins import lookup_join
 from starmart.operators.running import number_rows
-from starmart.schema import PERIOD, POSITION
+from starmart.schema import PERIOD, PICKUP, POSITION
 from starmart.storage import store
 
 
@@ -41,7 +41,9 @@ def find_republished_records(records: DataFrame) -> DataFrame:
 
     Copies within a month are merged first, so a record has at most one row for each month.
     """
-    appearances = Window.partitionBy(*_content_columns(records)).orderBy(PERIOD)
+    # The pickup time goes first because it alone settles nearly every comparison of the sort.
+    content = dict.fromkeys([quoted(PICKUP), *_content_columns(records)])
+    appearances = Window.partitionBy(*content).orderBy(PERIOD)
     return (
         keep_first(records, POSITION, copies="copies")
         .select(

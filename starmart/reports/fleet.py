@@ -85,7 +85,7 @@ def measure_waits(trips: DataFrame, patience_seconds: int = 3_600) -> DataFrame:
         .withColumn("stretch", F.explode(shown_to))
     )
     later = (
-        Window.partitionBy("zone", "stretch")
+        Window.partitionBy("stretch", "zone")
         .orderBy(at.desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -127,7 +127,7 @@ def count_shareable(trips: DataFrame, gap_seconds: int = 300) -> DataFrame:
     )
 
     def trips_until(offset: int):
-        in_time = Window.partitionBy(*ROUTE, "stretch").orderBy(at)
+        in_time = Window.partitionBy("stretch", *ROUTE).orderBy(at)
         total = F.sum(here).over(in_time.rangeBetween(Window.unboundedPreceding, offset))
         return F.coalesce(total, F.lit(0))
 

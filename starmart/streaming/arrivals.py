@@ -44,7 +44,8 @@ def read_arrivals(spark: SparkSession, inbox: str, bytes_per_batch: int = 2**40)
 def drain(stream: DataFrame, folder: str, handle: BatchHandler, mode: str = "append") -> None:
     """Pass every batch that is waiting to ``handle``, keeping the progress inside ``folder``.
 
-    After a stop the last batch may be passed again, with the same rows and id.
+    After a stop the last batch may be passed again, with the same rows and id. Spark reads every
+    column of ``stream`` whatever ``handle`` does with it, so select the needed ones beforehand.
     """
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
     with sole_writer(stream.sparkSession, folder):

@@ -11,7 +11,7 @@ from starmart.functions.money import cents
 from starmart.functions.periods import period_of
 from starmart.functions.values import present
 from starmart.functions.wallclock import epoch_micros, hour_start, slot_of
-from starmart.plans.dimensions import member_sightings
+from starmart.plans.dimensions import DIMENSIONS, member_sightings
 from starmart.schema import PERIOD, PICKUP
 from starmart.sinks.partitioned import PartitionedTable
 from starmart.sources.lookup import with_zone_texts
@@ -78,7 +78,8 @@ class DimensionMembers(LiveSummary):
     )
 
     def take_in(self, arrivals: DataFrame) -> None:
-        drain(arrivals, self._table.path, self.add_batch)
+        keys = arrivals.select(PERIOD, *(dimension.source for dimension in DIMENSIONS))
+        drain(keys, self._table.path, self.add_batch)
 
     def add_batch(self, records: DataFrame, batch_id: int) -> None:
         """Insert the batch's new members and update the known ones; a replay changes nothing."""
@@ -160,7 +161,7 @@ class BusySpells(LiveSummary):
         self._gap = gap
 
     def take_in(self, arrivals: DataFrame) -> None:
-        drain(arrivals, self._table.path, self.add_batch)
+        drain(arrivals.select("PULocationID", PICKUP), self._table.path, self.add_batch)
 
     def add_batch(self, records: DataFrame, batch_id: int) -> None:
         """Open, extend and merge spells with the batch's pickups; a replay changes nothing."""
