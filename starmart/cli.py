@@ -84,7 +84,8 @@ def _backfill(arguments: argparse.Namespace) -> None:
         StarArchive(spark, arguments.target),
         arguments.first,
         arguments.last,
-        arguments.months_per_step,
+        redo=arguments.redo,
+        months_per_step=arguments.months_per_step,
     )
 
 
@@ -201,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     archive = command("backfill", _backfill, "source", "lookup", "target")
     archive.add_argument("--first", type=_month, metavar="YYYY-MM")
     archive.add_argument("--last", type=_month, metavar="YYYY-MM")
+    archive.add_argument("--redo", action="store_true", help="rebuild finished months as well")
     archive.add_argument("--months-per-step", type=int, default=MONTHS_PER_STEP, metavar="N")
     command("reconcile", _reconcile, "source", "target")
     _add_connector_arguments(command("reports", _reports, "source", "lookup", "target"))

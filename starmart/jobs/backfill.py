@@ -38,13 +38,17 @@ class StarArchive:
 
     def read(self) -> Star:
         """The six tables, each starting with ``source_period``."""
-        finished = F.col(PERIOD).isin(self.finished_months())
+        # A month that was redone without any trips still has its old files, which must not show.
+        months = [month for month, trips in self._ledger.entries().items() if trips]
+        finished = F.col(PERIOD).isin(months)
         return {name: table.read().where(finished) for name, table in self._tables.items()}
 
     def add_months(self, months: Sequence[str], records: DataFrame, zones: DataFrame) -> None:
-        """Store unfinished months from their records, over whatever a stopped run left of them."""
+        """Store months from their records, over whatever an earlier run left of them."""
         with scratch_folder(self.spark) as scratch:
             star = prepare_star(records, zones, scratch)
+            for period in self._ledger.entries().keys() & set(months):
+                self._ledger.reopen(period)
             for name, rows in star.items():
                 self._tables[name].replace_partitions(rows)
             trip_counts = partition_figures(star[FACT_TABLE], PERIOD, F.count("*"))
@@ -66,16 +70,19 @@ def backfill(
     target: StarArchive,
     first: str | None = None,
     last: str | None = None,
+    *,
+    redo: bool = False,
     months_per_step: int = MONTHS_PER_STEP,
 ) -> list[str]:
     """Add the months from ``first`` to ``last`` that ``target`` lacks, and return their names.
 
     ``source`` is a frame of raw records or the path of a landing folder. Months are built
-    ``months_per_step`` at a time, oldest first, so a stop costs at most one step's work.
+    ``months_per_step`` at a time, oldest first, so a stop costs at most one step's work. With
+    ``redo`` the finished months of the range are built again too, as after a reissue.
     """
     offered, read = _open_source(target.spark, source)
     with sole_writer(target.spark, target.folder):
-        lacking = sorted(set(offered) - set(target.finished_months()))
+        lacking = sorted(set(offered) - set(() if redo else target.finished_months()))
         pending = [month for month in lacking if (first or month) <= month <= (last or month)]
         for months in batched(pending, months_per_step):
             target.add_months(months, read(months), zones)

@@ -31,8 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         onward = labels.select(F.col("node").alias("component"), F.col("component").alias("_final"))
         followed = merge.join(onward, "component", "left")
-        labels = followed.select("node", F.coalesce("_final", "component").alias("component"))
-    return pin(labels)
+        labels = pin(followed.select("node", F.coalesce("_final", "component").alias("component")))
+    return labels
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

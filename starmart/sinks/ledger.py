@@ -5,14 +5,14 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
-from starmart.files import list_folder, write_text
+from starmart.files import list_folder, read_text, write_text
 
 
 @dataclass(frozen=True)
 class MonthLedger:
-    """One marker file for each finished month, in ``<folder>/_months``.
+    """One small file for each month in ``<folder>/_months``, holding its number of trips.
 
-    A marker says everything in its name, ``<month>=<trips>``, so it cannot be half written.
+    A month whose file is missing or empty is not finished.
     """
 
     spark: SparkSession
@@ -20,10 +20,19 @@ class MonthLedger:
 
     def entries(self) -> dict[str, int]:
         """The number of trips of each finished month."""
-        markers = list_folder(self.spark, f"{self.folder}/_months")
-        pairs = (marker.name.rsplit("=", 1) for marker in markers)
-        return {unquote(period): int(trips) for period, trips in pairs}
+        return {
+            unquote(marker.name): int(trips)
+            for marker in list_folder(self.spark, f"{self.folder}/_months")
+            if (trips := read_text(self.spark, marker.path))
+        }
 
     def record(self, period: str, trips: int) -> None:
         """Mark a month as finished. Call this only after all of its data is stored."""
-        write_text(self.spark, f"{self.folder}/_months/{quote(period, safe='')}={trips}", "")
+        write_text(self.spark, self._marker(period), str(trips))
+
+    def reopen(self, period: str) -> None:
+        """Mark a month as not finished. Call this before any of its data is replaced."""
+        write_text(self.spark, self._marker(period), "")
+
+    def _marker(self, period: str) -> str:
+        return f"{self.folder}/_months/{quote(period, safe='')}"

@@ -40,12 +40,18 @@ def test_backfill_takes_a_range_of_months(spark, tmp_path, run):
     assert StarArchive(spark, f"{tmp_path}/archive").finished_months() == ["2024-02"]
 
 
-def test_reconcile_fails_until_the_archive_is_complete(run):
+def test_reconcile_fails_until_the_archive_has_every_month_as_it_is_now(tmp_path, run):
     places = "--source @/files --target @/archive"
     assert run(f"reconcile {places}") == 1
     assert run(f"backfill {places} --lookup @/zones.csv") == 0
     assert run(f"reconcile {places}") == 0
 
+    write_month(tmp_path / "files", "2024-02", [])
+    write_month(tmp_path / "files", "2024-03", priced(5, 6, PULocationID=10))
+    assert run(f"reconcile {places}") == 1
+    assert run(f"backfill {places} --lookup @/zones.csv --first 2024-02 --redo") == 0
+    assert run(f"reconcile {places}") == 0
+
 
 def test_a_live_table_is_plain_parquet(spark, tmp_path, run):
     line = "stream borough-revenue --inbox @/files --target @/revenue"
