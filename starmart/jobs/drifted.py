@@ -49,12 +49,13 @@ def load_convertible_months(records: DataFrame, zones: DataFrame, target: StarAr
 
 
 def split_convertible_records(records: DataFrame, folder: str) -> SplitRecords:
-    """Replace ``<folder>/status=good`` and ``<folder>/status=quarantined``.
+    """Replace ``<folder>/conformed_trips``, divided into good and quarantined records.
 
     One pass writes both, so each value is parsed once and each record lands on exactly one side.
     """
     status = F.when(F.col(BAD_COLUMNS).isNull(), "good").otherwise("quarantined")
-    stored = store(convert_and_flag(records).withColumn("status", status), folder, "status")
+    flagged = convert_and_flag(records).withColumn("status", status)
+    stored = store(flagged, f"{folder}/conformed_trips", partition_by="status")
     is_good = F.col("status") == "good"
     return SplitRecords(
         good=stored.where(is_good).drop("status", ORIGINAL, BAD_COLUMNS),

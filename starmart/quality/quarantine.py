@@ -37,9 +37,10 @@ def give_reasons(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def screen_trips(trips: DataFrame, zones: DataFrame, folder: str) -> ScreenedTrips:
-    """Replace ``<folder>/status=clean`` and ``<folder>/status=quarantined`` in one pass."""
+    """Replace ``<folder>/screened_trips``, divided into clean and quarantined, in one pass."""
     status = F.when(F.col("reasons").isNull(), "clean").otherwise("quarantined")
-    stored = store(give_reasons(trips, zones).withColumn("status", status), folder, "status")
+    screened = give_reasons(trips, zones).withColumn("status", status)
+    stored = store(screened, f"{folder}/screened_trips", partition_by="status")
     return ScreenedTrips(
         clean=stored.where(F.col("status") == "clean").drop("status", "reasons"),
         quarantined=stored.where(F.col("status") == "quarantined").drop("status"),

@@ -70,5 +70,6 @@ def store(
     For trip-sized data this beats ``pin``: it is smaller, and readers skip unused columns.
     """
     folder = folder or new_folder(frame.sparkSession, "stored")
-    frame.write.parquet(folder, mode="overwrite", partitionBy=partition_by)
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(folder, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -10,7 +10,7 @@ from starmart.quality.charges import pair_reversals
 from starmart.quality.near_duplicates import cluster_near_duplicates
 from starmart.quality.quarantine import screen_trips
 from starmart.schema import POSITION, RAW_SCHEMA
-from tests.rows import at, in_month, priced, records_frame, rows_of, trip, zones_frame
+from tests.rows import at, in_month, priced, records_frame, rows_of, settings, trip, zones_frame
 
 
 def brute_force_clusters(points):
@@ -55,5 +55,8 @@ def test_screening_keeps_every_trip_once_and_a_rerun_replaces_both_sides(spark,
     reasons = "missing_time,negative_total,unlisted_zone"
     assert rows_of(quarantined, POSITION, "DOLocationID", "reasons") == [(2, 7, reasons)]
 
-    clean, quarantined = screen(priced(1, 2))
+    (tmp_path / "bystander").touch()
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        clean, quarantined = screen(priced(1, 2))
     assert (clean.count(), quarantined.count()) == (2, 0)
+    assert (tmp_path / "bystander").exists()
