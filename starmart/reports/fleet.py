@@ -55,10 +55,16 @@ def find_daily_peaks(trips: DataFrame) -> DataFrame:
     )
     levels = running(instants, ["calendar_date"], ["micros"], "under_way", F.sum, _DAY_BLOCK_BITS)
     peak = F.max(F.struct("under_way", (-F.col("micros")).alias("earliness")))
-    return levels.groupBy("calendar_date").agg(
-        peak["under_way"].alias("peak_trips"),
-        at_micros(F.col("calendar_date"), -peak["earliness"]).alias("peak_at"),
-        F.sum("starts").alias("active_trips"),
+    # The maximum of a struct needs a sort, so each level is first reduced to its earliest instant.
+    return (
+        levels.groupBy("calendar_date", "under_way")
+        .agg(F.min("micros").alias("micros"), F.sum("starts").alias("starts"))
+        .groupBy("calendar_date")
+        .agg(
+            peak["under_way"].alias("peak_trips"),
+            at_micros(F.col("calendar_date"), -peak["earliness"]).alias("peak_at"),
+            F.sum("starts").alias("active_trips"),
+        )
     )
 
 

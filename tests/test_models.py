@@ -128,8 +128,8 @@ def test_a_missing_month_a_stray_date_and_the_future_do_not_move_the_forecast(sp
     steady = [trip(at("2024-01-01 08:10", days=n)) for n in range(28)]
     trips = records_frame(
         spark,
-        in_month("2024-01", [*steady, trip(at("2001-01-01 03:00"))]),
-        in_month("2024-03", [trip(at("2024-03-04 09:00"))] * 50),
+        in_month("2024-01", [*steady, trip(at("2001-01-01 03:00")), trip(None)]),
+        in_month("2024-03", [trip(at("2024-03-04 09:00")), trip(PULocationID=None)] * 50),
     )
     week = forecast_week(trips, zones_frame(spark), date(2024, 3, 4)).where("forecast_pickups > 0")
     expected = [(20, at("2024-03-04 08:00", days=n), pytest.approx(1)) for n in range(7)]
@@ -155,6 +155,7 @@ def test_rhythm_clusters_are_tight_and_settled(spark, data):
 @pytest.mark.parametrize("hours", [(), (8, 8), (8, 20, 8)])
 def test_few_distinct_rhythms_give_few_clusters(spark, hours):
     trips = [trip(at("2024-03-04", hours=h), PULocationID=zone) for zone, h in enumerate(hours)]
+    trips += [trip(None, PULocationID=0), trip(PULocationID=None)]
     found = cluster_daily_rhythms(records_frame(spark, in_month(NEWEST, trips)), least_trips=1)
     assert rows_of(found) == [(zone, 1, hours.index(hour)) for zone, hour in enumerate(hours)]
 
