@@ -106,7 +106,9 @@ def _reports(arguments: argparse.Namespace) -> None:
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Bring a live table up to date with the waiting files."""
-    spark, kind = get_session(), _LIVE_TABLES[arguments.table]
+    kind = _LIVE_TABLES[arguments.table]
+    # Hourly demand has a small state, whose number of partitions is fixed by the first run.
+    spark = get_session(None if kind is HourlyDemand else arguments.inbox)
     if kind is not BoroughRevenue:
         table = kind(spark, arguments.target)
     elif arguments.lookup:
@@ -149,8 +151,8 @@ def _query(arguments: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """List the queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:28}{query.__doc__.splitlines()[0]}")
+    lines = (f"{name:28}{query.__doc__.splitlines()[0]}\n" for name, query in QUERIES.items())
+    print("".join(lines), end="")
 
 
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:

@@ -35,18 +35,20 @@ def daily_run(
     Missed days are not caught up. A day without any month to load leaves the tables as they are,
     and is logged as failed with no month and no rows.
     """
-    try:
-        period = refresh(source, lookup, target, as_of, skip_unchanged=skip_unchanged).period
-        tables = describe_tables({name: target.read(name) for name in TABLE_KEYS})
-    except NoMonthError as error:
-        log.warning("The run for %s failed: %s", as_of, error)
-        period = None
-        nothing = ({"table_name": F.lit(name), "row_count": F.lit(0)} for name in TABLE_KEYS)
-        tables = target.spark.range(1).select(one_row_each(*nothing))
-    entries = tables.withColumns(
-        {"as_of": F.lit(as_of), PERIOD: F.lit(period), "succeeded": F.lit(period is not None)}
-    )
-    _run_log(target).replace_partitions(entries.to(_RUN_LOG_SCHEMA))
+    run_log = _run_log(target)
+    with sole_writer(target.spark, run_log.path):
+        try:
+            period = refresh(source, lookup, target, as_of, skip_unchanged=skip_unchanged).period
+            tables = describe_tables({name: target.read(name) for name in TABLE_KEYS})
+        except NoMonthError as error:
+            log.warning("The run for %s failed: %s", as_of, error)
+            period = None
+            nothing = ({"table_name": F.lit(name), "row_count": F.lit(0)} for name in TABLE_KEYS)
+            tables = target.spark.range(1).select(one_row_each(*nothing))
+        entries = tables.withColumns(
+            {"as_of": F.lit(as_of), PERIOD: F.lit(period), "succeeded": F.lit(period is not None)}
+        )
+        run_log.replace_partitions(entries.to(_RUN_LOG_SCHEMA))
     return period is not None
 
 

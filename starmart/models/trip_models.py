@@ -135,6 +135,7 @@ def predict_rate_codes(trips: DataFrame, zones: DataFrame, period: str, path: st
         **{f"size_of_{name}": F.col(name) for name in amounts},
         "fare_per_mile": F.try_divide("fare_amount", "trip_distance"),
     }
+    # Among all ids the tree's bins would blur an airport with its neighbours in the numbering.
     airports = {
         f"{role}_airport": clamped(F.when(_at_airport(role), F.col(key)), -1, 1e6)
         for role, key in zip(("pickup", "dropoff"), ROUTE)

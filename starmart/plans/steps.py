@@ -1,6 +1,6 @@
 """The star build one step at a time, for finding out where a published value came from.
 
-Each query runs the same code as the refresh, stops after one step, and covers every month.
+Each query runs the build's own code, stops after one step, and covers every month.
 """
 
 from pyspark.sql import DataFrame, SparkSession
