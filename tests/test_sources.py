@@ -117,17 +117,24 @@ def test_the_lookup_keeps_odd_texts_and_blanks_only_the_tokens(spark, tmp_path):
     assert rows_of(other_token, "Zone") == [("N/A",), ("back\\",), (None,)]
 
 
+def test_a_lookup_saved_by_a_spreadsheet_is_read(spark, tmp_path):
+    text = "LocationID,Borough,Zone,service_zone\r\n1,Süd,b,c\r\n"
+    (tmp_path / "zones.csv").write_bytes(text.encode("utf-8-sig"))
+    assert rows_of(read_zone_lookup(spark, str(tmp_path / "zones.csv"))) == [(1, "Süd", "b", "c")]
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "LocationID,Zone,Borough,service_zone\n1,a,b,c",
         "LocationID,Borough,Zone,service_zone\nx,a,b,c",
+        "LocationID,Borough,Zone,service_zone\n1,a,b,c,d",
     ],
 )
-def test_a_wrong_header_or_id_fails_the_read(spark, tmp_path, text):
+def test_a_wrong_header_id_or_field_count_fails_even_a_read_of_the_ids(spark, tmp_path, text):
     (tmp_path / "zones.csv").write_text(text)
     with pytest.raises(SPARK_FAILURES):
-        read_zone_lookup(spark, str(tmp_path / "zones.csv")).collect()
+        read_zone_lookup(spark, str(tmp_path / "zones.csv")).select("LocationID").collect()
 
 
 def test_the_audit_drops_only_the_header_of_a_split_file(spark, tmp_path):
