@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from starmart.functions.values import all_of, quoted
 from starmart.storage import pin
@@ -63,7 +63,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def within_broadcast_limit(frame: DataFrame) -> Column:
-    """An aggregate over a frame of scalars and structs: is its size within the broadcast limit?"""
+    """An aggregate over scalars, structs and arrays: is their size within the broadcast limit?"""
     limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = sum(_bytes(F.col(quoted(field.name)), field.dataType) for field in frame.schema)
     return F.coalesce(F.sum(row_bytes), F.lit(0)) <= limit
@@ -72,7 +72,11 @@ def within_broadcast_limit(frame: DataFrame) -> Column:
 def _bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
-    if isinstance(kind, StringType):
+    if isinstance(kind, ArrayType):
+        header = F.lit(16).cast("long")
+        total = F.aggregate(value, header, lambda size, item: size + _bytes(item, kind.elementType))
+        return F.coalesce(total, header)
+    if isinstance(kind, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)) + 16
     return F.lit(8)
 
