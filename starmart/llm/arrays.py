@@ -1,6 +1,7 @@
 """Small numpy and Arrow routines that the tasks of several operators share."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,29 @@ def opens_run(*keys: np.ndarray) -> np.ndarray:
     return opens
 
 
+def distinct_by_part(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each part in ascending order, and the offsets of those new parts."""
+    values = values.copy()
+    for start, stop in pairwise(offsets.tolist()):
+        values[start:stop].sort()
+    kept = np.append(opens_run(values), True)
+    kept[offsets] = True
+    kept = np.flatnonzero(kept[:-1])
+    return values[kept], np.searchsorted(kept, offsets)
+
+
+def is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """True for each value that a sorted array holds."""
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """Probabilities from log odds of any size."""
+    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+
+
 def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a list of parts into slices of total size up to ``limit``, or else of a single part."""
     offsets = offsets_of(sizes)

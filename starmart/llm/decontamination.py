@@ -13,7 +13,7 @@ from starmart.llm.documents import (
     arrow_type,
     evaluated_once,
     merge_spans,
-    replace_spans,
+    parts_outside,
     restore_row,
     text_blocks,
     utf8,
@@ -175,5 +175,5 @@ def _report(text: bytes, words: Words, number: int, finds: list[Find], before: d
         "longest_match": max([before["longest_match"], *(find.matched for find in finds)]),
         "items": sorted(set(before["items"]).union(*(find.names for find in finds)) - {None}),
         "spans": spans,
-        "cut_text": replace_spans(text, cuts, b"\n") if cuts else None,
+        "cut_text": b"\n".join(parts_outside(text, cuts)) if cuts else None,
     }

@@ -1,6 +1,7 @@
 """Handing texts to Python in blocks of bounded size, and joining results back to their rows."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,9 +13,14 @@ from pyspark.sql.types import DataType
 from starmart.functions.values import quoted
 from starmart.llm.arrays import slices_within
 from starmart.operators.joins import fits_broadcast
+from starmart.storage import store
 
-# Working arrays take some tens of bytes for each byte of a block.
+# Working arrays take some tens of bytes for each byte of a block, and some more for each text.
 BLOCK_BYTES = 1 << 20
+_TEXT_OVERHEAD = 1024
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = Lock()
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -23,9 +29,9 @@ def utf8(text: Column | str = "text") -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b""))
 
 
-def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
+def text_blocks(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     """Go through a column made by ``utf8`` in blocks of whole texts, each with its row numbers."""
-    for rows in slices_within(pc.binary_length(texts).to_numpy(), limit):
+    for rows in slices_within(pc.binary_length(texts).to_numpy() + _TEXT_OVERHEAD, BLOCK_BYTES):
         yield rows, texts[rows].to_pylist()
 
 
@@ -64,6 +70,20 @@ def restore_row(frame: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def store_step(frame: DataFrame) -> DataFrame:
+    """Store a frame in the shared folder, and let Spark free the shuffle files that made it."""
+    spark = frame.sparkSession
+    with _SETTING_LOCK:
+        switches_on = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return store(frame)
+    finally:
+        if switches_on:
+            with _SETTING_LOCK:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a stored frame, and let a join broadcast it only if it is within the limit."""
     return F.broadcast(stored) if fits_broadcast(stored) else stored
@@ -93,7 +113,7 @@ def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def replace_spans[T: (str, bytes)](text: T, spans: Iterable[tuple[int, int]], filler: T) -> T:
-    """Put ``filler`` in place of each of some ordered, disjoint spans."""
+def parts_outside[T: (str, bytes)](text: T, spans: Iterable[Iterable[int]]) -> list[T]:
+    """What stands before, between and after some ordered, disjoint spans."""
     cuts = [0, *(edge for span in spans for edge in span), len(text)]
-    return filler.join(text[start:end] for start, end in zip(cuts[0::2], cuts[1::2]))
+    return [text[start:end] for start, end in zip(cuts[0::2], cuts[1::2])]

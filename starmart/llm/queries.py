@@ -9,16 +9,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import decontaminate
+from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.packing import pack_pieces
 from starmart.llm.pivot_search import quantize, top_inner_products
+from starmart.llm.quality import fit_quality, score_quality
+from starmart.llm.repeats import remove_repeats
 from starmart.llm.secret_scan import OPAQUE, scan_secrets
+from starmart.llm.shingles import Similarity
 from starmart.llm.tokens import tokenize_pieces, tokenizer_file
+from starmart.llm.toxicity import REJECT_FROM, ToxicityModel, fit_toxicity, score_toxicity
+from starmart.llm.url_filter import ALLOW, BLOCK, judge_urls
+from starmart.operators.reshape import one_row_each
 from starmart.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 4096
 
+# The crawl policy: host, path and verdict of each rule.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
+
+
+def url_rules(spark: SparkSession) -> DataFrame:
+    """The crawl policy as a frame."""
+    rules = (dict(zip(("host", "path", "verdict"), map(F.lit, rule))) for rule in URL_RULES)
+    return spark.range(0, 1, numPartitions=1).select(one_row_each(*rules))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labelled documents, but for the third that is held out to test it."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
 
 def training_pieces(docs: DataFrame) -> DataFrame:
     """Documents as pieces of token ids for the production tokenizer, each with its checksum."""
@@ -32,6 +59,51 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every repeat of 100 bytes or more is removed."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    n_removed = F.aggregate(
+        "removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+    )
+    return remove_repeats(docs, length=100).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt from heuristics alone, and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_quality(docs, fit_quality(docs))
+    return scored.withColumn("objections", F.array_join("objections", ",")).drop("text")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 80% shared two-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Similarity(words=2, threshold=0.8))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl policy allows each page, under its own URL and those of its aliases."""
+    return judge_urls(read_table(spark, data_dir, "pages"), url_rules(spark)).drop("url")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs.select("doc_id", "text"), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= REJECT_FROM).cast("int").alias("predicted"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, and how many are live rather than copied examples."""
 
@@ -77,3 +149,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "longest_match",
     )
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

@@ -22,7 +22,7 @@ from starmart.llm.documents import (
     arrow_type,
     broadcast_if_small,
     merge_spans,
-    replace_spans,
+    parts_outside,
     restore_row,
     utf8,
     whole_row,
@@ -167,5 +167,5 @@ def _redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
     for row in np.flatnonzero(texts.is_valid()):
         text = texts[row].as_py().decode(errors="surrogateescape")
         spans = merge_spans((found["value_start"], found["end"]) for found in secrets[row].as_py())
-        redacted[row] = replace_spans(text, spans, REDACTED).encode(errors="surrogateescape")
+        redacted[row] = REDACTED.join(parts_outside(text, spans)).encode(errors="surrogateescape")
     return pa.array(redacted, pa.binary())
