@@ -142,8 +142,10 @@ def _merge(
         before = precedes(items[probe], right[searching])
         low[searching[before]] = probe[before] + 1
         high[searching[~before]] = probe[~before]
+    # Colliding hashes may contradict each other, but every item still needs a place of its own.
+    places = np.maximum.accumulate(low) + rank
     free = np.zeros(len(items), bool)
     free[ranges(middles - width, width + right_sizes)] = True
-    free[low + rank] = False
+    free[places] = False
     items[free] = left
-    items[low + rank] = right
+    items[places] = right
