@@ -1,8 +1,8 @@
 """The star schema of every month in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from starmart.operators.running import number_nulls_last
 from starmart.plans import dimensions, star
 from starmart.schema import PERIOD
 from starmart.sources.lookup import require_unique_ids
@@ -52,4 +52,7 @@ def _sorted_members(
     if not dimension.labels:
         zones = require_unique_ids(read_zones(spark, data_dir))
         members = dimensions.locate_members(members, zones)
-    return number_nulls_last(dimension.build(members), [PERIOD], dimension.key, "sort_position")
+    # This window sees a month's distinct codes or zones, however many trips use them.
+    in_order = Window.partitionBy(PERIOD).orderBy(F.asc_nulls_last(dimension.key))
+    position = F.row_number().over(in_order).cast("long") - 1
+    return dimension.build(members).withColumn("sort_position", position)

@@ -7,9 +7,7 @@ the published form of a single month.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.values import nan_to_null
 from starmart.functions.wallclock import CALENDAR_PARTS
-from starmart.operators.bitmap import try_number_in_place
 from starmart.operators.dedup import keep_first
 from starmart.operators.joins import lookup_join
 from starmart.operators.reshape import empty_frame, stack_frames
@@ -103,23 +101,18 @@ def build_datetimes(trips: DataFrame) -> DataFrame:
     return trips.select(PERIOD, F.col("trip_id").alias("datetime_id"), *datetime_columns())
 
 
-def prepare_star(records: DataFrame, zones: DataFrame, folder: str | None = None) -> Star:
+def prepare_star(records: DataFrame, zones: DataFrame) -> Star:
     """All six tables of raw records, in publishing order.
 
-    All shuffles run here, once; afterwards each table is a scan of the columns that it needs. If
-    the first copies' positions can be broadcast as a bitmap, as those of some forty million records
-    can, the records are numbered where they lie. More records are sorted by position in a second
-    shuffle and stored, in ``folder`` or a new shared one.
+    The records are read once, here, and the numbered trips are stored in the shared folder. Every
+    table is a scan of the columns that it needs, so all six agree whatever becomes of the source.
 
     The small dimensions are found together, and come sorted by key with null last. A repeated
     lookup id is rejected.
     """
     require_unique_ids(zones)
-    first_copies = keep_first(records, POSITION)
-    trips = try_number_in_place(nan_to_null(records), first_copies, [PERIOD], POSITION, "trip_id")
-    if trips is None:
-        trips = store(number_trips(records), folder)
-    members = locate_members(observe_members(records), zones)
+    trips = store(number_trips(records).select(*RAW_SCHEMA.names, "trip_id"))
+    members = locate_members(observe_members(trips), zones)
     return _star_of(trips, pin(members.orderBy(F.asc_nulls_last("member_id"))))
 
 

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.asof import as_of_join
-from starmart.operators.bitmap import try_number_in_place
 from starmart.operators.components import connected_components
 from starmart.operators.dedup import keep_first
 from starmart.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup_join
@@ -40,28 +39,6 @@ def test_rows_are_numbered_densely_whatever_the_gaps_and_partitioning(spark, par
     assert rows_of(numbered) == expected
 
 
-def test_a_bitmap_numbers_the_wanted_rows_across_word_ends_and_gaps(spark):
-    chance = random.Random(8)
-    keys = sorted({*scattered_keys(chance, 100), *range(-130, 130)})
-    wanted = {group: sorted(chance.sample(keys, 250)) for group in ("a", None)}
-    expected = [(g, key, n) for g, chosen in wanted.items() for n, key in enumerate(chosen)]
-    columns = "grp string, key long"
-    rows = frame_of(spark, [(group, key) for group in ("a", "b", None) for key in keys], columns)
-    subset = frame_of(spark, [row[:2] for row in expected], columns)
-    assert rows_of(try_number_in_place(rows, subset, ["grp"], "key", "id")) == expected
-
-
-def test_a_bitmap_is_refused_for_shared_or_too_scattered_positions(spark):
-    def is_refused(rows):
-        return try_number_in_place(rows, rows, [], "id", "n") is None
-
-    dense = spark.range(640)
-    with settings(spark, {BROADCAST_SETTING: 1_000}):
-        assert not is_refused(dense)
-        assert is_refused(dense.union(spark.range(1)))
-        assert is_refused(spark.range(0, 64_000, 100))
-
-
 def test_one_huge_group_is_numbered_by_all_tasks(spark):
     rows = spark.range(2_000_000).withColumn("grp", F.lit("only"))
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -51,7 +51,7 @@ def test_numbering_scans_the_records_once_and_only_the_wanted_month(spark, small
 def test_a_small_dimension_reads_two_columns_once(spark, small_data, final_plan):
     plan = final_plan(QUERIES["rate_code_dim"](spark, small_data))
     assert f"ReadSchema: struct<{PERIOD}:string,RatecodeID:bigint>" in plan
-    assert plan.count("FileScan") == 1
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Window [")) == (1, 2, 1)
 
 
 def test_a_filter_on_trips_reaches_the_scan_below_the_deduplication(spark, small_data, final_plan):
