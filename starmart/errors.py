@@ -13,6 +13,18 @@ class BadSourceError(StarmartError):
     """An input lacks a column, holds a value that cannot be converted, or repeats a lookup id."""
 
 
+class MissingColumnError(BadSourceError):
+    """A file or table lacks one of the trip columns."""
+
+
+class UnreadableFileError(BadSourceError):
+    """A file is no Parquet file, or is damaged."""
+
+
+class NoFitError(StarmartError):
+    """A model did not settle within the attempts that it was allowed."""
+
+
 class TargetBusyError(StarmartError):
     """Another run is writing to the same target."""
 

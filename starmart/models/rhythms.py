@@ -5,18 +5,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.errors import NoFitError
 from starmart.functions.values import present
 from starmart.schema import PICKUP
 from starmart.storage import pin
 
 _LEAST_STARTS = 3
-_MOST_STARTS = 12
 
 
-def cluster_daily_rhythms(trips: DataFrame, clusters: int = 4, least_trips: int = 20) -> DataFrame:
+def cluster_daily_rhythms(
+    trips: DataFrame, clusters: int = 4, least_trips: int = 20, most_starts: int = 12
+) -> DataFrame:
     """Group the pickup zones with enough trips by their 24 hourly shares, using k-means.
 
-    ``cluster_no`` counts from 0 in the order of each cluster's lowest zone id.
+    ``cluster_no`` counts from 0 in the order of each cluster's lowest zone id. If each of
+    ``most_starts`` random starts leaves a cluster empty, that is a ``NoFitError``.
     """
     hour = F.col("hour")
     shares = F.array(
@@ -35,7 +38,7 @@ def cluster_daily_rhythms(trips: DataFrame, clusters: int = 4, least_trips: int
     if clusters < 2:
         return profiles.select("PULocationID", "trip_count", F.lit(0).alias("cluster_no"))
 
-    assigned = _best_fit(profiles, clusters).transform(profiles)
+    assigned = _best_fit(profiles, clusters, most_starts).transform(profiles)
     numbers = (
         assigned.groupBy("prediction")
         .agg(F.min("PULocationID").alias("lowest_id"))
@@ -44,16 +47,15 @@ def cluster_daily_rhythms(trips: DataFrame, clusters: int = 4, least_trips: int
     return assigned.join(numbers, "prediction").select("PULocationID", "trip_count", "cluster_no")
 
 
-def _best_fit(profiles: DataFrame, clusters: int) -> KMeansModel:
-    """The tightest of several fits, preferring those that leave no cluster empty."""
-
-    def filled(model: KMeansModel) -> int:
-        return sum(size > 0 for size in model.summary.clusterSizes)
-
-    fits = []
-    for seed in range(_MOST_STARTS):
-        fits.append(KMeans(k=clusters, seed=seed, maxIter=500, tol=1e-12).fit(profiles))
-        best = max(fits, key=lambda model: (filled(model), -model.summary.trainingCost))
-        if len(fits) >= _LEAST_STARTS and filled(best) == clusters:
+def _best_fit(profiles: DataFrame, clusters: int, most_starts: int) -> KMeansModel:
+    """The tightest of several fits that leave no cluster empty."""
+    filled = []
+    for start in range(most_starts):
+        model = KMeans(k=clusters, seed=start, maxIter=500, tol=1e-12).fit(profiles)
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            filled.append(model)
+        if filled and start + 1 >= _LEAST_STARTS:
             break
-    return best
+    if not filled:
+        raise NoFitError(f"None of {most_starts} starts filled all {clusters} clusters")
+    return min(filled, key=lambda model: model.summary.trainingCost)

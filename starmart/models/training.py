@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import Classifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.errors import BadSourceError
+from starmart.errors import BadSourceError, NoFitError
 from starmart.operators.joins import lookup_join
 from starmart.schema import PERIOD, ROUTE
 from starmart.storage import pin
@@ -44,7 +44,9 @@ class ModelRecipe:
         examples = pin(self._weighted_examples(trips))
         if examples.isEmpty():
             raise BadSourceError("There are no trips to learn from")
-        Pipeline(stages=stages).fit(examples).write().overwrite().save(path)
+        fitted = Pipeline(stages=stages).fit(examples)
+        _require_converged(fitted.stages[-1])
+        fitted.write().overwrite().save(path)
 
     def score(self, trips: DataFrame, path: str) -> DataFrame:
         """Add the output columns of the model stored at ``path`` to the trips."""
@@ -73,6 +75,11 @@ class ModelRecipe:
         return labelled.groupBy(*inputs).agg(F.avg("label").alias("label"), weight)
 
 
+def _require_converged(model: Model) -> None:
+    if model.hasParam("maxIter") and model.summary.totalIterations >= model.getMaxIter():
+        raise NoFitError(f"The model has not converged after {model.getMaxIter()} passes")
+
+
 def with_end_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``pickup_borough``, ``pickup_service``, ``dropoff_borough`` and ``dropoff_service``."""
     for role, key in zip(("pickup", "dropoff"), ROUTE):

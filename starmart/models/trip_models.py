@@ -97,15 +97,20 @@ def predict_durations(trips: DataFrame, zones: DataFrame, period: str, path: str
     )
 
 
-def predict_card_tips(trips: DataFrame, zones: DataFrame, period: str, path: str) -> DataFrame:
-    """The probability that a card rider tips. Neither the tip nor the total is an input."""
+def predict_card_tips(
+    trips: DataFrame, zones: DataFrame, period: str, path: str, most_passes: int = 200
+) -> DataFrame:
+    """The probability that a card rider tips. Neither the tip nor the total is an input.
+
+    A fit that has not converged after ``most_passes`` is a ``NoFitError``.
+    """
     eligible = trips.where(
         (F.col("payment_type") == CARD_PAYMENT)
         & (F.col("fare_amount") > 0)
         & (F.col("tip_amount") >= 0)
     ).withColumn("tipped", F.col("tip_amount") > 0)
     recipe = ModelRecipe(
-        LogisticRegression(family="binomial", regParam=0.02, maxIter=25, tol=1e-4),
+        LogisticRegression(family="binomial", regParam=0.02, maxIter=most_passes, tol=1e-4),
         label=F.col("tipped"),
         numbers={
             "log_fare": magnitude(clamped(F.col("fare_amount"), 0, HIGHEST_FARE), step=0.2),

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.errors import BadSourceError
+from starmart.errors import NoFitError
 from starmart.models import queries, trip_models
 from starmart.models.anomalies import score_anomalies
 from starmart.models.forecast import forecast_week
 from starmart.models.rhythms import cluster_daily_rhythms
+from starmart.models.trip_models import predict_card_tips
 from starmart.schema import CHARGES, DROPOFF, PERIOD, PICKUP, POSITION
 from starmart.sources.tables import read_trips, read_zones
 from tests.compare import sql_rows
@@ -160,6 +162,18 @@ def test_few_distinct_rhythms_give_few_clusters(spark, hours):
     assert rows_of(found) == [(zone, 1, hours.index(hour)) for zone, hour in enumerate(hours)]
 
 
+def test_clustering_that_fills_no_cluster_in_its_starts_is_an_error(spark, small_data):
+    with pytest.raises(NoFitError, match="starts"):
+        cluster_daily_rhythms(read_trips(spark, small_data), most_starts=0)
+
+
+def test_a_tip_model_that_has_not_converged_is_an_error(spark, small_data, tmp_path):
+    trips, zones = read_trips(spark, small_data), read_zones(spark, small_data)
+    with pytest.raises(NoFitError, match="2 passes"):
+        predict_card_tips(trips, zones, NEWEST, str(tmp_path / "model"), most_passes=2)
+    assert not (tmp_path / "model").exists()
+
+
 def test_planted_meter_faults_score_highest_and_name_their_cause(spark):
     chance = random.Random(6)
 
