@@ -1,12 +1,18 @@
-"""Folder listings and marker files on any file system that Spark can read."""
+"""Listings, marker files and Parquet footers on any file system that Spark can read."""
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from hashlib import sha256
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+
+# How Parquet's reader words a failure that lies in the file, and not in the way to it.
+_BROKEN_FOOTER = re.compile("not a Parquet file|corrupted file|can not read class|ChecksumException")
 
 
 class Entry(NamedTuple):
@@ -17,11 +23,34 @@ class Entry(NamedTuple):
     modified: float
 
 
+class DataFile(NamedTuple):
+    """A file that Spark would read, with its size in bytes and its time in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+
+class Footer(NamedTuple):
+    """A Parquet file's rows and schema, and its name in Spark's ``_metadata.file_path``."""
+
+    uri: str
+    rows: int
+    layout: str
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no wrappers of its own."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return location.getFileSystem(settings), location
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(_hadoop_settings(spark)), location
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -42,20 +71,58 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(entries)
 
 
+def list_data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """A file itself, or the files below a folder by path, except names that start with _ or a dot."""
+    system, location = _locate(spark, path)
+    files, waiting = [], [location] if system.exists(location) else []
+    while waiting:
+        for status in system.listStatus(waiting.pop()):
+            child = status.getPath()
+            own_path = child.toString()
+            if own_path.rsplit("/", 1)[-1].startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                waiting.append(child)
+            else:
+                files.append(DataFile(own_path, status.getLen(), status.getModificationTime()))
+    return sorted(files)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder; 0 if there is neither."""
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
-def listing_digest(spark: SparkSession, paths: Sequence[str]) -> str:
+def digest_of(facts: Iterable[tuple]) -> str:
+    """A short text that changes with any of some tuples of plain values."""
+    return sha256(repr([tuple(fact) for fact in facts]).encode()).hexdigest()[:32]
+
+
+def listing_digest(spark: SparkSession, paths: Iterable[str]) -> str:
     """A short text that changes when a data file at ``paths`` is added, removed or rewritten.
 
     It is made from names, sizes and modification times; no file is opened.
     """
-    files = spark.read.format("binaryFile").load(list(paths))
-    mixed = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.select(F.concat_ws("-", F.count("*"), F.hex(mixed))).first()[0]
+    return digest_of(file for path in paths for file in list_data_files(spark, path))
+
+
+def read_footer(spark: SparkSession, path: str) -> Footer | None:
+    """What a file's footer says, without reading any column; None if it has no valid footer."""
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    inputs = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    readers = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    try:
+        reader = readers.open(inputs.fromPath(location, _hadoop_settings(spark)))
+    except (Py4JJavaError, PySparkException) as error:
+        if _BROKEN_FOOTER.search(str(error)):
+            return None
+        raise
+    try:
+        layout = reader.getFileMetaData().getSchema().toString()
+        return Footer(location.toUri().toString(), reader.getRecordCount(), layout)
+    finally:
+        reader.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -80,6 +147,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    (system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 @contextmanager
 def temporary_child(spark: SparkSession, parent: str) -> Iterator[str]:
     """Yield an unused path below ``parent``, and remove what the block writes there afterwards."""

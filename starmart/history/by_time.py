@@ -12,8 +12,8 @@ from starmart.operators.dedup import keep_first
 from starmart.operators.reshape import one_row_each
 from starmart.plans.star import TIME_ROLES, fact_columns, number_trips
 from starmart.schema import DROPOFF, PERIOD, PICKUP, POSITION, RAW_SCHEMA
-from starmart.sinks.partitioned import PartitionedTable
-from starmart.storage import store
+from starmart.sinks.partitioned import PartitionedTable, partition_values
+from starmart.storage import replace_table
 
 
 def write_hourly_star(records: DataFrame, folder: str) -> DataFrame:
@@ -24,8 +24,8 @@ def write_hourly_star(records: DataFrame, folder: str) -> DataFrame:
     """
     hour_keys = [hour_id(F.col(time)).alias(f"{role}_hour_id") for role, time in TIME_ROLES.items()]
     facts = number_trips(records).select(PERIOD, *fact_columns(), *hour_keys, PICKUP, DROPOFF)
-    stored = store(facts.drop("datetime_id"), f"{folder}/fact_table")
-    return store(hour_dimension(stored), f"{folder}/hour_dim")
+    stored = replace_table(facts.drop("datetime_id"), f"{folder}/fact_table")
+    return replace_table(hour_dimension(stored), f"{folder}/hour_dim")
 
 
 def hour_dimension(trips: DataFrame) -> DataFrame:
@@ -61,8 +61,7 @@ class TripsByDay:
     """Trips in a folder divided by pickup date, and within a date by the month of their file.
 
     Each file thus owns its own part of a day. Late records join a day without any stored row being
-    read or rewritten, and loading a file again replaces what it wrote before. A reissue may have
-    lost whole days, which this table would keep; reissues belong in an ``IssueHistory``.
+    read or rewritten, and loading a file again replaces all that it wrote before, on any day.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -76,7 +75,8 @@ class TripsByDay:
     def load(self, records: DataFrame) -> None:
         """Store the trips of whole months. Rebalancing merges quiet days and splits busy ones."""
         trips = keep_first(records, POSITION).withColumn("pickup_date", F.col(PICKUP).cast("date"))
-        self._table.replace_partitions(trips.hint("rebalance", "pickup_date"))
+        in_months = F.col(PERIOD).isin(partition_values(records, PERIOD))
+        self._table.replace_where(in_months, trips.hint("rebalance", "pickup_date"))
 
     def summary(self) -> DataFrame:
         """Each stored day's trips and revenue, and how many came in a later or an earlier file."""

@@ -14,7 +14,7 @@ from starmart.operators.joins import lookup_join
 from starmart.schema import PERIOD, PICKUP, POSITION, ROUTE, ZONE_SCHEMA, ZONE_TEXTS
 from starmart.sinks.alternating import AlternatingTable
 from starmart.sinks.lease import sole_writer
-from starmart.storage import store
+from starmart.storage import replace_table
 
 _TEXTS_TYPE = StructType([ZONE_SCHEMA[name] for name in ZONE_TEXTS])
 _REVISION_TYPE = (
@@ -97,7 +97,7 @@ def update_versions(zones: DataFrame, revisions: DataFrame, folder: str) -> Data
     with sole_writer(spark, folder):
         revisions.write.mode("append").parquet(f"{folder}/revisions")
         received = spark.read.schema(revisions.schema).parquet(f"{folder}/revisions")
-        return store(zone_versions(zones, received), f"{folder}/versions")
+        return replace_table(zone_versions(zones, received), f"{folder}/versions")
 
 
 def zone_versions(zones: DataFrame, revisions: DataFrame) -> DataFrame:

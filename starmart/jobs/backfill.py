@@ -1,20 +1,23 @@
 """The star schema of every month, kept side by side."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import BadSourceError
+from starmart.files import listing_digest
 from starmart.plans.star import FACT_TABLE, Star, empty_star, prepare_star
 from starmart.schema import PERIOD
 from starmart.sinks.lease import sole_writer
 from starmart.sinks.ledger import MonthLedger
 from starmart.sinks.partitioned import PartitionedTable, partition_figures, partition_values
-from starmart.sources.landing import list_months, read_months
-from starmart.storage import scratch_folder
+from starmart.sources.landing import MonthFiles, list_months, read_months
+from starmart.storage import temporary_outputs
 
 log = logging.getLogger(__name__)
 
@@ -36,24 +39,24 @@ class StarArchive:
         """The months that are stored completely."""
         return sorted(self._ledger.entries())
 
+    def versions(self) -> dict[str, str]:
+        """What identifies the files that each finished month was built from."""
+        return self._ledger.versions()
+
     def read(self) -> Star:
         """The six tables, each starting with ``source_period``."""
-        # A month that was redone without any trips still has its old files, which must not show.
-        months = [month for month, trips in self._ledger.entries().items() if trips]
-        finished = F.col(PERIOD).isin(months)
+        finished = F.col(PERIOD).isin(self.finished_months())
         return {name: table.read().where(finished) for name, table in self._tables.items()}
 
-    def add_months(self, months: Sequence[str], records: DataFrame, zones: DataFrame) -> None:
-        """Store months from their records, over whatever an earlier run left of them."""
-        with scratch_folder(self.spark) as scratch:
-            star = prepare_star(records, zones, scratch)
-            for period in self._ledger.entries().keys() & set(months):
-                self._ledger.reopen(period)
-            for name, rows in star.items():
-                self._tables[name].replace_partitions(rows)
-            trip_counts = partition_figures(star[FACT_TABLE], PERIOD, F.count("*"))
-        for period in months:
-            self._ledger.record(period, trip_counts.get(period, 0))
+    def put_months(self, versions: Mapping[str, str], star: Star) -> None:
+        """Store the prepared star of some months, in place of all that was there of them."""
+        for period in self._ledger.entries().keys() & versions.keys():
+            self._ledger.reopen(period)
+        for name, rows in star.items():
+            self._tables[name].replace_where(F.col(PERIOD).isin(*versions), rows)
+        trip_counts = partition_figures(star[FACT_TABLE], PERIOD, F.count("*"))
+        for period, version in versions.items():
+            self._ledger.record(period, trip_counts.get(period, 0), version)
             log.info("Finished %s: %d trips", period, trip_counts.get(period, 0))
 
     @cached_property
@@ -74,27 +77,61 @@ def backfill(
     redo: bool = False,
     months_per_step: int = MONTHS_PER_STEP,
 ) -> list[str]:
-    """Add the months from ``first`` to ``last`` that ``target`` lacks, and return their names.
+    """Bring ``target`` up to date for the months from ``first`` to ``last``; name those it built.
 
-    ``source`` is a frame of raw records or the path of a landing folder. Months are built
-    ``months_per_step`` at a time, oldest first, so a stop costs at most one step's work. With
-    ``redo`` the finished months of the range are built again too, as after a reissue.
+    ``source`` is a frame of raw records or the path of a landing folder. Missing months are built,
+    and so are those whose files in the landing folder have been rewritten since; ``redo`` builds
+    all. That happens ``months_per_step`` at a time, oldest first, so a stop costs at most one step.
     """
-    offered, read = _open_source(target.spark, source)
+    feed = _Frame(source) if isinstance(source, DataFrame) else _Landing(target.spark, source)
+    wanted = [month for month in feed.months() if (first or month) <= month <= (last or month)]
     with sole_writer(target.spark, target.folder):
-        lacking = sorted(set(offered) - set(() if redo else target.finished_months()))
-        pending = [month for month in lacking if (first or month) <= month <= (last or month)]
+        offered, stored = feed.versions(wanted), {} if redo else target.versions()
+        pending = [
+            month for month in wanted if month not in stored or offered[month] not in ("", stored[month])
+        ]
         for months in batched(pending, months_per_step):
-            target.add_months(months, read(months), zones)
+            versions = {month: offered[month] for month in months}
+            with temporary_outputs(target.spark):
+                star = prepare_star(feed.read(months), zones)
+                if feed.versions(months) != versions:
+                    raise BadSourceError("Files were rewritten while they were read; run again")
+                target.put_months(versions, star)
     return pending
 
 
-def _open_source(
-    spark: SparkSession, source: DataFrame | str
-) -> tuple[Iterable[str], Callable[[Sequence[str]], DataFrame]]:
-    """The months that a source offers, and a function that reads some of them."""
-    if isinstance(source, DataFrame):
-        offered = partition_values(source, PERIOD)
-        return offered, lambda months: source.where(F.col(PERIOD).isin(*months))
-    files = list_months(spark, source)
-    return files, lambda months: read_months(spark, (files[month] for month in months))
+@dataclass(frozen=True)
+class _Landing:
+    """A landing folder, whose months have versions."""
+
+    spark: SparkSession
+    folder: str
+
+    def months(self) -> list[str]:
+        return sorted(list_months(self.spark, self.folder))
+
+    def versions(self, months: Sequence[str]) -> dict[str, str]:
+        return {month: listing_digest(self.spark, paths) for month, paths in self._files(months)}
+
+    def read(self, months: Sequence[str]) -> DataFrame:
+        return read_months(self.spark, self._files(months))
+
+    def _files(self, months: Sequence[str]) -> list[MonthFiles]:
+        listed = list_months(self.spark, self.folder).values()
+        return [files for files in listed if files.period in months]
+
+
+@dataclass(frozen=True)
+class _Frame:
+    """Raw records, of which nobody knows whether they have changed."""
+
+    records: DataFrame
+
+    def months(self) -> list[str]:
+        return partition_values(self.records, PERIOD)
+
+    def versions(self, months: Sequence[str]) -> dict[str, str]:
+        return dict.fromkeys(months, "")
+
+    def read(self, months: Sequence[str]) -> DataFrame:
+        return self.records.where(F.col(PERIOD).isin(*months))

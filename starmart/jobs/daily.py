@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from starmart.errors import NoMonthError
 from starmart.jobs.refresh import refresh
-from starmart.operators.reshape import one_row_each
+from starmart.operators.reshape import literal_frame
 from starmart.plans.star import TABLE_KEYS, describe_tables
 from starmart.schema import PERIOD
 from starmart.sinks.lease import sole_writer
@@ -25,32 +25,38 @@ _RUN_LOG_SCHEMA = (
     .add(PERIOD, "string")
     .add("row_count", "long")
     .add("succeeded", "boolean")
+    .add("failure", "string")
 )
 
 
-def daily_run(
-    source: str, lookup: str, target: Warehouse, as_of: date, skip_unchanged: bool = False
-) -> bool:
-    """Refresh for one day, log each table as it reads back, and tell whether the run succeeded.
+def daily_run(source: str, lookup: str, target: Warehouse, as_of: date, **options) -> bool:
+    """Refresh for one day, log each table as it reads back, and tell whether there was a month.
 
-    Missed days are not caught up. A day without any month to load leaves the tables as they are,
-    and is logged as failed with no month and no rows.
+    ``options`` go to ``refresh``. Missed days are not caught up. A run that fails is logged with no
+    month, no rows and the kind of its ``failure``, which is then raised. Only a day without any
+    month to load, which leaves the tables as they are, ends quietly.
     """
     run_log = _run_log(target)
+
+    def note(tables: DataFrame, period: str | None, failure: str | None) -> None:
+        outcome = {"as_of": as_of, PERIOD: period, "succeeded": not failure, "failure": failure}
+        entries = tables.withColumns({name: F.lit(value) for name, value in outcome.items()})
+        run_log.replace_partitions(entries.to(_RUN_LOG_SCHEMA))
+
     with sole_writer(target.spark, run_log.path):
         try:
-            period = refresh(source, lookup, target, as_of, skip_unchanged=skip_unchanged).period
-            tables = describe_tables({name: target.read(name) for name in TABLE_KEYS})
-        except NoMonthError as error:
+            period = refresh(source, lookup, target, as_of, **options).period
+        except Exception as error:
+            # Only the kind is kept, since a connector's message may quote its credentials.
+            nothing = [(name, 0) for name in TABLE_KEYS]
+            tables = literal_frame(target.spark, nothing, "table_name STRING, row_count BIGINT")
+            note(tables, None, type(error).__name__)
+            if not isinstance(error, NoMonthError):
+                raise
             log.warning("The run for %s failed: %s", as_of, error)
-            period = None
-            nothing = ({"table_name": F.lit(name), "row_count": F.lit(0)} for name in TABLE_KEYS)
-            tables = target.spark.range(1).select(one_row_each(*nothing))
-        entries = tables.withColumns(
-            {"as_of": F.lit(as_of), PERIOD: F.lit(period), "succeeded": F.lit(period is not None)}
-        )
-        run_log.replace_partitions(entries.to(_RUN_LOG_SCHEMA))
-    return period is not None
+            return False
+        note(describe_tables({name: target.read(name) for name in TABLE_KEYS}), period, None)
+        return True
 
 
 def read_run_log(target: Warehouse) -> DataFrame:

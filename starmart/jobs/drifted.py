@@ -16,7 +16,7 @@ from starmart.sources.conform import (
     convert_records,
     find_bad_months,
 )
-from starmart.storage import store
+from starmart.storage import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def load_convertible_months(records: DataFrame, zones: DataFrame, target: StarAr
     first offending column and value. It is logged, returned, and kept as ``rejected_months`` in the
     target.
     """
-    report = store(find_bad_months(records), f"{target.folder}/rejected_months")
+    report = replace_table(find_bad_months(records), f"{target.folder}/rejected_months")
     rejected = partition_figures(report, PERIOD, F.first(F.struct("column_name", "bad_value")))
     for period, (column, value) in rejected.items():
         log.warning("Rejected %s: %s holds %r", period, column, value)
@@ -55,7 +55,7 @@ def split_convertible_records(records: DataFrame, folder: str) -> SplitRecords:
     """
     status = F.when(F.col(BAD_COLUMNS).isNull(), "good").otherwise("quarantined")
     flagged = convert_and_flag(records).withColumn("status", status)
-    stored = store(flagged, f"{folder}/conformed_trips", partition_by="status")
+    stored = replace_table(flagged, f"{folder}/conformed_trips", partition_by="status")
     is_good = F.col("status") == "good"
     return SplitRecords(
         good=stored.where(is_good).drop("status", ORIGINAL, BAD_COLUMNS),

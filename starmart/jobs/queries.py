@@ -21,9 +21,11 @@ def publish_external_warehouse(
     ``warehouse`` carries the connector's name and the caller's credentials. Without one this is a
     dry run: the same calls go to Spark's ORC connector and a new shared folder.
     """
-    warehouse = warehouse or ConnectorWarehouse(
-        spark, "orc", new_folder(spark, "external") + "/{}", options={}, table_option="path"
-    )
+    if not warehouse:
+        folder = new_folder(spark, "external")
+        warehouse = ConnectorWarehouse(
+            spark, "orc", f"{folder}/{{}}", {}, f"{folder}/_starmart", table_option="path"
+        )
     month = newest_month(read_records(spark, data_dir))
     published = publish_month(month, read_zones(spark, data_dir), warehouse)
     return describe_tables({table.name: warehouse.read(table.name) for table in published.tables})

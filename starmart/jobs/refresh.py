@@ -1,6 +1,7 @@
 """The full refresh: replace the six published tables with the star schema of the newest month."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -8,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import NoMonthError, StarmartError
-from starmart.files import listing_digest
+from starmart.files import digest_of, listing_digest
 from starmart.plans.star import prepare_star, without_period
-from starmart.schema import PERIOD
+from starmart.schema import NULL_TOKENS, PERIOD
 from starmart.sinks.lease import sole_writer
 from starmart.sinks.manifest import Manifest, read_manifest, replacing_with
 from starmart.sinks.partitioned import partition_values
 from starmart.sinks.warehouse import LoadedTable, LoadListener, Warehouse
-from starmart.sources.landing import MonthFiles, find_latest_month, read_month
+from starmart.sources.landing import MonthFiles, find_latest_month, read_months
 from starmart.sources.lookup import read_zone_lookup
-from starmart.storage import scratch_folder, store
+from starmart.storage import replace_table, temporary_outputs
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,7 @@ def refresh(
     *,
     retries: int = 1,
     skip_unchanged: bool = False,
+    null_tokens: Sequence[str] = NULL_TOKENS,
     on_loaded: LoadListener | None = None,
 ) -> Publication:
     """Publish the newest month of the landing folder ``source`` that is not after ``as_of``.
@@ -51,6 +53,7 @@ def refresh(
     The month is staged anew on every run, so a file rewritten under its old name is picked up.
     With ``skip_unchanged``, a run loads nothing if the tables were built from files and a lookup
     of the same names, sizes and modification times, which is so on most days of a monthly feed.
+    ``null_tokens`` are the texts of the lookup that stand for a missing value.
 
     Bad input raises before any table is touched. Any other failure restarts the whole job up to
     ``retries`` times, which also repairs a half-replaced set of tables; the last one is raised.
@@ -59,12 +62,13 @@ def refresh(
 
     def attempt() -> Publication:
         files = find_latest_month(spark, source, as_of)
-        version = listing_digest(spark, [*files.paths, lookup]) if skip_unchanged else ""
+        version = digest_of([(listing_digest(spark, [*files.paths, lookup]), *null_tokens)])
         if skip_unchanged and read_manifest(target) == Manifest(files.period, version):
             log.info("The tables already hold these files of %s", files.period)
             return Publication(files.period, [])
         month = stage_month(spark, files, f"{target.work_folder}/staged")
-        return publish_month(month, read_zone_lookup(spark, lookup), target, version, on_loaded)
+        zones = read_zone_lookup(spark, lookup, null_tokens)
+        return publish_month(month, zones, target, version, on_loaded)
 
     with sole_writer(spark, target.work_folder):
         for _ in range(retries):
@@ -88,10 +92,10 @@ def newest_month(records: DataFrame) -> Month:
 def stage_month(spark: SparkSession, files: MonthFiles, staged: str) -> Month:
     """Replace the raw table in ``staged`` with a month of the landing folder.
 
-    The files are checked in full first, so the earlier copy survives ones that cannot be read.
+    The source is decoded once, and the earlier copy survives one that cannot be read.
     """
     log.info("Staging %s", files.period)
-    return Month(files.period, store(read_month(spark, files), staged))
+    return Month(files.period, replace_table(read_months(spark, [files]), staged))
 
 
 def publish_month(
@@ -106,7 +110,8 @@ def publish_month(
     The lookup and the trips are read, checked and numbered before the first table is replaced.
     The month and its ``version`` enter the target's manifest after the last one.
     """
-    with scratch_folder(target.spark) as scratch:
-        star = without_period(prepare_star(month.records, zones, scratch))
-        with replacing_with(target, Manifest(month.period, version)):
-            return Publication(month.period, target.publish(star, on_loaded))
+    manifest = Manifest(month.period, version)
+    with temporary_outputs(target.spark):
+        star = without_period(prepare_star(month.records, zones))
+        with target.next_publication() as tables, replacing_with(tables, manifest):
+            return Publication(month.period, tables.publish(star, on_loaded))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from starmart.functions.values import all_of, quoted
+from starmart.operators.reshape import literal_frame
 from starmart.storage import pin
 
 BROADCAST_SETTING = "spark.starmart.broadcastBytes"
@@ -57,6 +58,23 @@ def lookup_join(
     return joined.drop("_bucket", "_salt")
 
 
+def join_listed(rows: DataFrame, listed: Sequence[tuple], columns: str) -> DataFrame:
+    """Add values from a list of tuples, which has one for every value of its first column.
+
+    The list is measured where it is, and broadcast if it fits. An unlisted value fails the job.
+    """
+    lookup = literal_frame(rows.sparkSession, listed, columns).withColumn("_listed", F.lit(True))
+    key, *added, _ = lookup.columns
+    size = sum(len(str(value).encode()) + 16 for row in listed for value in row)
+    if size <= _broadcast_limit(rows):
+        joined = null_safe_join(rows, F.broadcast(lookup), [key])
+    else:
+        joined = lookup_join(rows, lookup, [key])
+    unlisted = F.raise_error(F.format_string("Nothing is listed for %s", key))
+    checked = {name: F.when(F.col("_listed"), F.col(name)).otherwise(unlisted) for name in added}
+    return joined.withColumns(checked).drop("_listed")
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a frame, and tell whether it is within the broadcast limit."""
     return frame.agg(within_broadcast_limit(frame)).first()[0]
@@ -64,9 +82,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 def within_broadcast_limit(frame: DataFrame) -> Column:
     """An aggregate over scalars, structs and arrays: is their size within the broadcast limit?"""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = sum(_bytes(F.col(quoted(field.name)), field.dataType) for field in frame.schema)
-    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= limit
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= _broadcast_limit(frame)
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

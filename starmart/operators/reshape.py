@@ -1,11 +1,12 @@
 """Turning frames and columns into rows."""
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def stack_frames(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,6 +23,14 @@ def one_row_each(*variants: Mapping[str, Column]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def literal_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A frame of some texts and numbers. Unlike ``createDataFrame`` it needs no Python worker."""
+    schema = StructType.fromDDL(columns)
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    listed = F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

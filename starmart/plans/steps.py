@@ -6,8 +6,9 @@ Each query runs the build's own code, stops after one step, and covers every mon
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import BadSourceError
 from starmart.functions.periods import file_name, period_of, previous_period
-from starmart.functions.values import label_of, nan_to_null
+from starmart.functions.values import label_of, names_where, nan_to_null, present
 from starmart.functions.wallclock import CALENDAR_PARTS
 from starmart.operators.joins import lookup_join
 from starmart.operators.running import number_nulls_last
@@ -15,21 +16,29 @@ from starmart.plans import star
 from starmart.plans.dimensions import DIMENSIONS, PAYMENT_TYPE, RATE_CODE, observe_members
 from starmart.schema import DROPOFF, PERIOD, PICKUP, POSITION, ROUTE
 from starmart.sinks.warehouse import FolderWarehouse
-from starmart.sources.conform import convert_records
+from starmart.sources.conform import BAD_COLUMNS, convert_and_flag
 from starmart.sources.lookup import with_zone_texts
 from starmart.sources.tables import read_records, read_table, read_trips, read_zones
 from starmart.storage import new_folder, pin
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records as the build sees them: declared types, and null in place of NaN."""
+    """The raw records as the build sees them: all columns, and null in place of NaN."""
     return nan_to_null(read_records(spark, data_dir))
 
 
-def to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text timestamps of the older layout, parsed; text that is no timestamp gives null."""
-    converted = convert_records(read_table(spark, data_dir, "drifted_trips"))
-    return converted.select(PERIOD, POSITION, PICKUP, DROPOFF)
+def to_timestamp(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The text timestamps of the older layout, parsed, with the names of those that are bad.
+
+    Blank text gives null. So does text that is no timestamp, which ``bad_columns`` then names; with
+    ``strict`` it raises instead, as it does in a refresh.
+    """
+    flagged = convert_and_flag(read_table(spark, data_dir, "drifted_trips"))
+    bad_times = names_where({time: F.col(BAD_COLUMNS).contains(time) for time in (PICKUP, DROPOFF)})
+    parsed = flagged.select(PERIOD, POSITION, PICKUP, DROPOFF, bad_times.alias(BAD_COLUMNS))
+    if strict and (bad := parsed.where(present(BAD_COLUMNS)).first()):
+        raise BadSourceError(f"Record {bad[POSITION]} of {bad[PERIOD]} has a bad {bad[BAD_COLUMNS]}")
+    return parsed
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from starmart.functions.periods import period_of
 from starmart.functions.values import names_where, present
 from starmart.operators.joins import lookup_join
 from starmart.schema import DROPOFF, PERIOD, PICKUP, ROUTE
-from starmart.storage import store
+from starmart.storage import replace_table
 
 
 class ScreenedTrips(NamedTuple):
@@ -40,7 +40,7 @@ def screen_trips(trips: DataFrame, zones: DataFrame, folder: str) -> ScreenedTri
     """Replace ``<folder>/screened_trips``, divided into clean and quarantined, in one pass."""
     status = F.when(F.col("reasons").isNull(), "clean").otherwise("quarantined")
     screened = give_reasons(trips, zones).withColumn("status", status)
-    stored = store(screened, f"{folder}/screened_trips", partition_by="status")
+    stored = replace_table(screened, f"{folder}/screened_trips", partition_by="status")
     return ScreenedTrips(
         clean=stored.where(F.col("status") == "clean").drop("status", "reasons"),
         quarantined=stored.where(F.col("status") == "quarantined").drop("status"),

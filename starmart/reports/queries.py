@@ -8,13 +8,13 @@ from starmart.reports import demand, estimates, fleet, revenue, routes
 from starmart.reports.bundle import refresh_reports
 from starmart.sinks.warehouse import FolderWarehouse
 from starmart.sources.tables import read_records, read_trips, read_zones
-from starmart.storage import new_folder, store
+from starmart.storage import new_folder, replace_table
 
 
 def daily_zone_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the stored daily aggregate by pickup zone that dashboards read."""
     summary = revenue.summarize_zone_days(read_trips(spark, data_dir), read_zones(spark, data_dir))
-    return store(summary, f"{target or new_folder(spark, 'summary')}/daily_zone_summary")
+    return replace_table(summary, f"{target or new_folder(spark, 'summary')}/daily_zone_summary")
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:

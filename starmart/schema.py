@@ -66,6 +66,27 @@ ZONE_SCHEMA = StructType(
 # Lookup texts that stand for a missing value.
 NULL_TOKENS = ("NA", "N/A", "")
 
+# The same with the marks that spreadsheets, databases and number formatters leave in CSV files.
+WIDE_NULL_TOKENS = (
+    *NULL_TOKENS,
+    "n/a",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
+
 # The service_zone that marks an airport.
 AIRPORT_SERVICE_ZONE = "Airfield"
 

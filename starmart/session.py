@@ -1,5 +1,7 @@
 """The Spark session that the command line uses. Library functions accept any session."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 from starmart.files import total_bytes
@@ -15,28 +17,35 @@ _SETTINGS = {
 INPUT_BYTES_PER_TASK = 32 * 1024 * 1024
 
 # A shuffle has a block for each pair of tasks. Beyond this many tasks, spilling is the lesser cost.
+MOST_TASKS_SETTING = "spark.starmart.mostTasks"
 MOST_TASKS = 50_000
 
 
 def get_session(input_folder: str | None = None) -> SparkSession:
     """Start or join a session, with its tasks sized for the files below ``input_folder``.
 
-    Master and memory come from spark-submit, and any partition setting given there is kept.
+    Master and memory come from spark-submit.
     """
     spark = SparkSession.builder.appName("starmart").config(map=_SETTINGS).getOrCreate()
     if input_folder:
-        cores = spark.sparkContext.defaultParallelism
-        for name, value in partition_settings(total_bytes(spark, input_folder), cores).items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
+        size_tasks(spark, [input_folder])
     return spark
 
 
-def partition_settings(input_bytes: int, cores: int) -> dict[str, int]:
+def size_tasks(spark: SparkSession, inputs: Iterable[str]) -> None:
+    """Size scans and shuffles for some files or folders, unless the submitter has done so."""
+    input_bytes = sum(total_bytes(spark, path) for path in inputs)
+    most_tasks = int(spark.conf.get(MOST_TASKS_SETTING, str(MOST_TASKS)))
+    sizes = partition_settings(input_bytes, spark.sparkContext.defaultParallelism, most_tasks)
+    for name, value in sizes.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def partition_settings(input_bytes: int, cores: int, most_tasks: int = MOST_TASKS) -> dict[str, int]:
     """Scan and shuffle sizes for that much Parquet. Spark merges the tasks of smaller shuffles."""
-    tasks = min(max(cores, input_bytes // INPUT_BYTES_PER_TASK), MOST_TASKS)
     return {
         "spark.sql.files.maxPartitionBytes": INPUT_BYTES_PER_TASK,
-        "spark.sql.files.maxPartitionNum": MOST_TASKS,
-        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.files.maxPartitionNum": most_tasks,
+        "spark.sql.shuffle.partitions": min(max(cores, input_bytes // INPUT_BYTES_PER_TASK), most_tasks),
     }

@@ -10,7 +10,7 @@ from starmart.files import list_folder, read_text, write_text
 
 @dataclass(frozen=True)
 class MonthLedger:
-    """One small file for each month in ``<folder>/_months``, holding its number of trips.
+    """One small file for each month in ``<folder>/_months``, with its trips and its version.
 
     A month whose file is missing or empty is not finished.
     """
@@ -20,19 +20,26 @@ class MonthLedger:
 
     def entries(self) -> dict[str, int]:
         """The number of trips of each finished month."""
-        return {
-            unquote(marker.name): int(trips)
-            for marker in list_folder(self.spark, f"{self.folder}/_months")
-            if (trips := read_text(self.spark, marker.path))
-        }
+        return {period: int(trips) for period, (trips, _, _) in self._notes().items()}
+
+    def versions(self) -> dict[str, str]:
+        """What identifies the input of each finished month; empty if that is unknown."""
+        return {period: version for period, (_, _, version) in self._notes().items()}
 
-    def record(self, period: str, trips: int) -> None:
+    def record(self, period: str, trips: int, version: str = "") -> None:
         """Mark a month as finished. Call this only after all of its data is stored."""
-        write_text(self.spark, self._marker(period), str(trips))
+        write_text(self.spark, self._marker(period), f"{trips}\n{version}")
 
     def reopen(self, period: str) -> None:
         """Mark a month as not finished. Call this before any of its data is replaced."""
         write_text(self.spark, self._marker(period), "")
 
+    def _notes(self) -> dict[str, tuple[str, str, str]]:
+        return {
+            unquote(marker.name): note.partition("\n")
+            for marker in list_folder(self.spark, f"{self.folder}/_months")
+            if (note := read_text(self.spark, marker.path))
+        }
+
     def _marker(self, period: str) -> str:
         return f"{self.folder}/_months/{quote(period, safe='')}"

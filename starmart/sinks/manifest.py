@@ -17,17 +17,13 @@ class Manifest(NamedTuple):
 
 def read_manifest(target: Warehouse) -> Manifest | None:
     """What all six tables hold; None while a load is under way or has broken off."""
-    text = read_text(target.spark, _path(target))
+    text = read_text(target.spark, target.manifest_path())
     return Manifest(*text.split("\n", 1)) if text else None
 
 
 @contextmanager
 def replacing_with(target: Warehouse, manifest: Manifest) -> Iterator[None]:
     """Blank the manifest, and write the new one only if the ``with`` block succeeds."""
-    write_text(target.spark, _path(target), "")
+    write_text(target.spark, target.manifest_path(), "")
     yield
-    write_text(target.spark, _path(target), "\n".join(manifest))
-
-
-def _path(target: Warehouse) -> str:
-    return f"{target.work_folder}/manifest"
+    write_text(target.spark, target.manifest_path(), "\n".join(manifest))

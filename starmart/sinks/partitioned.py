@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,17 +57,34 @@ class PartitionedTable:
             if entry.name.startswith(prefix)
         }
 
-    def replace_partitions(self, frame: DataFrame) -> None:
+    def append(self, frame: DataFrame) -> None:
+        """Add rows, in files of their own."""
+        self._writer(frame).parquet(self.path, mode="append")
+
+    def replace_partitions(self, frame: DataFrame, **options: object) -> None:
         """Replace the partitions that ``frame`` has rows for, and leave the others alone.
 
         Spark swaps the new files in only after every task has succeeded. A failed task thus
         changes nothing, and ``frame`` may be computed from this table.
         """
-        (
-            frame.select(*map(quoted, self.schema.names))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
-        )
+        writer = self._writer(frame).options(partitionOverwriteMode="dynamic", **options)
+        writer.parquet(self.path, mode="overwrite")
+
+    def replace_where(self, scope: Column, frame: DataFrame) -> None:
+        """Replace all partitions that meet ``scope``; those that ``frame`` lacks are emptied."""
+        witnesses = {}
+        if self.partitions():
+            files = self.read().where(scope).select(F.col("_metadata.file_path").alias("file"))
+            folders = files.distinct().withColumn("folder", F.regexp_replace("file", "/[^/]*$", ""))
+            witnesses = partition_figures(folders, "folder", F.first("file"))
+        self.replace_partitions(frame)
+        nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
+        for folder, file in witnesses.items():
+            if exists(self.spark, unquote(file)):
+                nothing.write.parquet(unquote(folder), mode="overwrite")
+
+    def _writer(self, frame: DataFrame) -> DataFrameWriter:
+        return frame.select(*map(quoted, self.schema.names)).write.partitionBy(*self.partition_by)
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

@@ -1,17 +1,18 @@
 """Targets that hold a set of named tables: a folder, a catalog namespace or an outside system."""
 
 import logging
-import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import StarmartError
+from starmart.files import exists
 from starmart.functions.values import quoted
-from starmart.storage import shared_root
+from starmart.storage import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +47,19 @@ class Warehouse(ABC):
     def read(self, name: str) -> DataFrame:
         """Read a table back."""
 
+    def holds(self, name: str) -> bool:
+        """Tell whether a table of the star is there. By default: has one been published?"""
+        return exists(self.spark, self.manifest_path())
+
+    def manifest_path(self) -> str:
+        """The note that says what the readable tables were built from."""
+        return f"{self.work_folder}/manifest"
+
+    @contextmanager
+    def next_publication(self) -> Iterator["Warehouse"]:
+        """Where a ``with`` block should write a whole set of tables; by default, in place."""
+        yield self
+
     def publish(
         self, tables: Mapping[str, DataFrame], on_loaded: LoadListener | None = None
     ) -> list[LoadedTable]:
@@ -68,35 +82,54 @@ class Warehouse(ABC):
 
 
 class FolderWarehouse(Warehouse):
-    """Each table is a Parquet folder ``<folder>/<name>``."""
+    """Each table is a Parquet folder ``<folder>/<name>``, which a failed write leaves as it was."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/_starmart")
         self.folder = folder
 
     def replace(self, name: str, frame: DataFrame) -> None:
-        frame.write.mode("overwrite").parquet(f"{self.folder}/{name}")
+        replace_table(frame, f"{self.folder}/{name}")
+
+    def holds(self, name: str) -> bool:
+        return exists(self.spark, f"{self.folder}/{name}")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
 
 class CatalogWarehouse(Warehouse):
-    """Each table is ``<namespace>.<name>``. A missing namespace is created, at ``location``."""
+    """Each table is ``<namespace>.<name>``. A missing namespace is created, at ``location``.
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
-        super().__init__(spark, _work_folder_of(spark, namespace))
-        self.namespace = ".".join(map(quoted, namespace.split(".")))
-        self.location = location
+    The work folder lies in the namespace's location, unless ``work_folder`` names another.
+    """
 
-    def replace(self, name: str, frame: DataFrame) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        location: str | None = None,
+        work_folder: str | None = None,
+    ):
+        self.namespace = ".".join(map(quoted, namespace.split(".")))
         create = f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}"
-        if self.location:
-            self.spark.sql(f"{create} LOCATION :location", args={"location": self.location})
+        if location:
+            spark.sql(f"{create} LOCATION :location", args={"location": location})
         else:
-            self.spark.sql(create)
+            spark.sql(create)
+        if not work_folder:
+            location = spark.catalog.getDatabase(self.namespace).locationUri
+            if not location:
+                raise StarmartError(f"{namespace} has no location, so it needs a work folder")
+            work_folder = f"{location}/_starmart"
+        super().__init__(spark, work_folder)
+
+    def replace(self, name: str, frame: DataFrame) -> None:
         frame.write.saveAsTable(self._table(name), mode="overwrite", overwriteSchema=True)
 
+    def holds(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._table(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self._table(name))
 
@@ -109,7 +142,8 @@ class ConnectorWarehouse(Warehouse):
 
     ``table_template``, such as ``"trips.{}"``, turns a name into the value of the connector's
     ``table_option``. ``options`` carry the address and the caller's credentials; they go to the
-    connector with each read and write, and are neither stored nor logged.
+    connector with each read and write, and are neither stored nor logged. Such a system has no
+    place for files, so the caller names a lasting ``work_folder``.
     """
 
     def __init__(
@@ -118,11 +152,12 @@ class ConnectorWarehouse(Warehouse):
         connector: str,
         table_template: str,
         options: Mapping[str, str],
+        work_folder: str,
         table_option: str = "dbtable",
     ):
         if "{}" not in table_template:
             raise StarmartError(f"{table_template!r} has no {{}} for the name of the table")
-        super().__init__(spark, _work_folder_of(spark, f"{connector}-{table_template}"))
+        super().__init__(spark, work_folder)
         self.connector = connector
         self.table_template = table_template
         self.table_option = table_option
@@ -135,18 +170,9 @@ class ConnectorWarehouse(Warehouse):
         return self.spark.read.format(self.connector).options(**self._options_for(name)).load()
 
     def _replace_and_count(self, name: str, frame: DataFrame) -> int:
-        # Some connectors write in a way that never reports an observation back.
+        # What the outside system holds is the only proof of what it took.
         self.replace(name, frame)
-        return frame.count()
+        return self.read(name).count()
 
     def _options_for(self, name: str) -> dict[str, str]:
         return {**self._options, self.table_option: self.table_template.format(name)}
-
-
-def open_warehouse(spark: SparkSession, target: str) -> Warehouse:
-    """A folder if ``target`` holds a slash, else a namespace of the session's catalog."""
-    return FolderWarehouse(spark, target) if "/" in target else CatalogWarehouse(spark, target)
-
-
-def _work_folder_of(spark: SparkSession, target_name: str) -> str:
-    return f"{shared_root(spark)}/starmart/targets/{re.sub(r'[^A-Za-z0-9._-]+', '_', target_name)}"

@@ -9,18 +9,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
+    DateType,
     FractionalType,
     LongType,
+    NullType,
+    NumericType,
     StringType,
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
-from starmart.errors import BadSourceError
+from starmart.errors import BadSourceError, MissingColumnError
 from starmart.functions.values import names_where, nan_to_null, parse_wall_time, whole_number
-from starmart.schema import PERIOD, POSITION, TRIP_COLUMNS, TRIP_SCHEMA
+from starmart.schema import PERIOD, POSITION, RAW_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 
 BAD_COLUMNS = "bad_columns"
 ORIGINAL = "original"
@@ -34,15 +39,33 @@ class _Conversion(NamedTuple):
     given: Column
 
 
+def missing_trip_columns(schema: StructType) -> list[str]:
+    """The trip columns that a schema does not have in any case."""
+    names = {name.lower() for name in schema.names}
+    return [name for name in TRIP_COLUMNS if name.lower() not in names]
+
+
 def stored_trip_fields(schema: StructType) -> dict[str, StructField]:
     """Each trip column's field in a schema, in whatever case; raises if one is missing."""
+    if missing := missing_trip_columns(schema):
+        raise MissingColumnError(f"Missing trip columns: {', '.join(missing)}")
     fields = {field.name.lower(): field for field in schema}
-    missing = [name for name in TRIP_COLUMNS if name.lower() not in fields]
-    if missing:
-        raise BadSourceError(f"Missing trip columns: {', '.join(missing)}")
     return {name: fields[name.lower()] for name in TRIP_COLUMNS}
 
 
+def can_convert(stored: DataType, wanted: DataType) -> bool:
+    """Tell whether any value of a stored type can stand for a trip column of the wanted type."""
+    kindred = (DateType, TimestampType, TimestampNTZType)
+    if not isinstance(wanted, TimestampNTZType):
+        kindred = (NumericType, BooleanType)
+    return isinstance(stored, (StringType, NullType, *kindred))
+
+
+def added_columns(records: DataFrame) -> list[str]:
+    """The columns of converted records that the feed does not usually have."""
+    return [name for name in records.columns if name not in RAW_SCHEMA.names]
+
+
 def convert_records(records: DataFrame) -> DataFrame:
     """Give records the current names and types. NaN and inconvertible values become null."""
     fields = stored_trip_fields(records.schema)
@@ -68,16 +91,20 @@ def convert_and_flag(records: DataFrame) -> DataFrame:
     )
 
 
-def find_bad_months(records: DataFrame) -> DataFrame:
-    """One row for each month with inconvertible values: how many records, and the first offence."""
+def first_offence(records: DataFrame) -> Column:
+    """The name and the value of a record's first inconvertible column; null if it has none."""
     offences = [
         F.when(each.given & each.value.isNull(), F.array(F.lit(name), each.source.cast("string")))
         for name, each in _conversions(records).items()
     ]
-    offence = F.coalesce(*offences, F.lit(None).cast("array<string>"))
+    return F.coalesce(*offences, F.lit(None).cast("array<string>"))
+
+
+def find_bad_months(records: DataFrame) -> DataFrame:
+    """One row for each month with inconvertible values: how many records, and the first offence."""
     first = F.min_by("offence", POSITION)
     return (
-        records.select(PERIOD, POSITION, offence.alias("offence"))
+        records.select(PERIOD, POSITION, first_offence(records).alias("offence"))
         .where(F.col("offence").isNotNull())
         .groupBy(PERIOD)
         .agg(

@@ -5,32 +5,30 @@ A month is one file ``yellow_tripdata_YYYY-MM.parquet``, several files with a su
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql import DataFrame, SparkSession
 
-from starmart.errors import BadSourceError, NoMonthError
+from starmart.errors import NoMonthError, UnreadableFileError
 from starmart.files import list_folder
 from starmart.functions.periods import FILE_PREFIX, FILE_SUFFIX, PERIOD_PATTERN, period_of_date
-from starmart.functions.values import names_where, quoted
-from starmart.operators.joins import lookup_join
-from starmart.operators.reshape import stack_frames
-from starmart.schema import PERIOD, POSITION, TRIP_SCHEMA
-from starmart.sources.conform import require_convertible, stored_trip_fields
-from starmart.storage import pin
+from starmart.sources.conform import require_convertible
+from starmart.sources.trip_files import (
+    ORIGIN,
+    FileSet,
+    inspect_files,
+    read_layouts,
+    require_trip_columns,
+    stack_records,
+)
 
 _MONTH_ENTRY = re.compile(
     rf"{FILE_PREFIX}({PERIOD_PATTERN})(?:(?:[-_.].+)?{re.escape(FILE_SUFFIX)})?"
 )
 
-# Values that no file holds in all of its rows, by type; see _inspect_files.
-_ABSENCE_MARKS = {"string": "'(column absent)'", "timestamp_ntz": "'1001-01-01 01:01:01'"}
-_NUMERIC_ABSENCE_MARK = "-123"
-
 
 class MonthFiles(NamedTuple):
     """A month and the files or folders that hold it."""
@@ -39,12 +37,18 @@ class MonthFiles(NamedTuple):
     paths: list[str]
 
 
+def month_of_name(name: str) -> str | None:
+    """The month in the name of a file or folder, if the publisher named it."""
+    named = _MONTH_ENTRY.fullmatch(name)
+    return named and named[1]
+
+
 def list_months(spark: SparkSession, folder: str) -> dict[str, MonthFiles]:
     """The months in a landing folder, by name. Entries of other names are ignored."""
     months: dict[str, MonthFiles] = {}
     for entry in list_folder(spark, folder):
-        if named := _MONTH_ENTRY.fullmatch(entry.name):
-            months.setdefault(named[1], MonthFiles(named[1], [])).paths.append(entry.path)
+        if period := month_of_name(entry.name):
+            months.setdefault(period, MonthFiles(period, [])).paths.append(entry.path)
     return months
 
 
@@ -62,82 +66,28 @@ def find_latest_month(spark: SparkSession, folder: str, as_of: date) -> MonthFil
     return months[latest_month(months, as_of)]
 
 
-def read_month(spark: SparkSession, month: MonthFiles) -> DataFrame:
-    """Read one month's files as raw records, numbered from 0 by file name and place in the file.
+def read_months(spark: SparkSession, months: Iterable[MonthFiles]) -> DataFrame:
+    """Read months as raw records, each numbered from 0 by file name and place in the file.
 
-    Every file is read through before this returns, so a damaged file, a missing column or an
-    inconvertible value raises here, before the caller has replaced anything. Numbering shuffles
-    no records: a record's position is its row index plus the rows of the files before it.
+    Layouts may differ, even within a month. A missing column or an inconvertible value raises here,
+    before the caller has replaced anything. For that, only footers and columns of other types than
+    the current ones are read.
     """
-    schema = _read_schema(spark.read.parquet(*month.paths, mergeSchema=True).schema)
-    files = _inspect_files(spark, month.paths, schema)
-    incomplete = files.where(F.col("absent").isNotNull()).first()
-    if incomplete:
-        raise BadSourceError(f"Missing trip columns in {incomplete['_file']}: {incomplete.absent}")
-
-    rows = (
-        spark.read.schema(schema)
-        .parquet(*month.paths)
-        .withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-    )
-    records = lookup_join(rows, files.select("_file", "_rows_before"), ["_file"]).select(
-        F.lit(month.period).alias(PERIOD),
-        (F.col("_rows_before") + F.col("_row")).alias(POSITION),
-        *map(quoted, schema.names),
-    )
-    return require_convertible(records)
-
-
-def read_months(spark: SparkSession, months: Iterable[MonthFiles]) -> DataFrame:
-    """Read several months as raw records; their layouts may differ."""
-    records = [read_month(spark, month) for month in months]
-    if not records:
+    months = list(months)
+    if not months:
         raise NoMonthError("There is no trip file to read")
-    return stack_frames(records)
+    found = inspect_files(spark, chain.from_iterable(month.paths for month in months))
+    sets = []
+    for period, paths in months:
+        files = sorted(chain.from_iterable(map(found.get, paths)), key=lambda file: file.path)
+        if not files:
+            raise UnreadableFileError(f"There is no data file in {', '.join(paths)}")
+        require_trip_columns(files)
+        sets.append(FileSet(period, period, files))
+    layouts = read_layouts(spark, sets)
+    return stack_records([require_convertible(records.drop(ORIGIN)) for records in layouts])
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Read every month of a landing folder as raw records."""
     return read_months(spark, list_months(spark, folder).values())
-
-
-def _read_schema(stored: StructType) -> StructType:
-    """``TRIP_SCHEMA``, amended where a month's files depart from it.
-
-    A column of another type is read as it is stored, to be converted under check afterwards. Only
-    a zoned timestamp is read as the declared wall-clock time right away, so that the session zone
-    never shifts it. Added columns follow, because they help to tell records apart.
-    """
-    trip_fields = stored_trip_fields(stored)
-    schema = StructType()
-    for declared in TRIP_SCHEMA:
-        field = trip_fields[declared.name]
-        is_readable = field.dataType in (declared.dataType, TimestampType())
-        schema.add(field.name, declared.dataType if is_readable else field.dataType)
-    for field in stored:
-        if field.name not in (*schema.names, PERIOD, POSITION):
-            schema.add(field.name, field.dataType)
-    return schema
-
-
-def _inspect_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """One row for each file, with the rows of all files before it and the trip columns it lacks.
-
-    Spark reads a column that one file lacks as its default value, normally null. Declaring a
-    telltale default makes the gap visible in the same distributed pass that counts the rows.
-    """
-    marked, absent = StructType(), {}
-    for field in stored_trip_fields(schema).values():
-        kind = field.dataType.simpleString()
-        mark = f"CAST({_ABSENCE_MARKS.get(kind, _NUMERIC_ABSENCE_MARK)} AS {kind})"
-        marked.add(StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": mark}))
-        absent[field.name] = F.expr(f"bool_and({quoted(field.name)} <=> {mark})")
-    # This window sees one row for each file, no more than Spark's own listing holds.
-    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    return pin(
-        spark.read.schema(marked)
-        .parquet(*paths)
-        .groupBy(F.col("_metadata.file_path").alias("_file"))
-        .agg(F.count("*").alias("rows"), names_where(absent).alias("absent"))
-        .withColumn("_rows_before", F.coalesce(F.sum("rows").over(earlier_files), F.lit(0)))
-    )

@@ -12,9 +12,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.dedup import keep_first
-from starmart.schema import PERIOD, POSITION, RAW_SCHEMA, ZONE_SCHEMA
+from starmart.schema import PERIOD, POSITION, RAW_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
+from starmart.sources.conform import require_convertible
 from starmart.sources.lookup import blank_null_tokens, require_unique_ids
-from starmart.storage import store
+from starmart.sources.trip_files import content_columns, read_schema
+from starmart.storage import replace_table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,14 +25,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records of every month's first issue, repeats included."""
-    stored = spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir}/trips.parquet")
-    return stored.select(*RAW_SCHEMA.names)
+    """The raw records of every month's first issue, repeats and added columns included.
+
+    As for monthly files, a missing column or a value that cannot be converted raises.
+    """
+    path = f"{data_dir}/trips.parquet"
+    stored = spark.read.parquet(path, mergeSchema=True)
+    schema = read_schema(stored.schema)
+    if any(field.dataType != stored.schema[field.name].dataType for field in schema):
+        stored = spark.read.schema(schema).parquet(path)
+    records = stored.select(PERIOD, POSITION, *content_columns(schema))
+    is_current = all(field in schema.fields for field in TRIP_SCHEMA)
+    return records if is_current else require_convertible(records)
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips of every month: each distinct record of a month, at its first position."""
-    return keep_first(read_records(spark, data_dir), POSITION)
+    """The trips of every month: each distinct record of a month, at its first position.
+
+    Added columns tell records apart, and are then left behind.
+    """
+    return keep_first(read_records(spark, data_dir), POSITION).select(*RAW_SCHEMA.names)
 
 
 def read_listed_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +67,6 @@ def write_data_folder(records: DataFrame, zones: DataFrame, data_dir: str) -> No
 
     Trips are divided by month, so a query on some months opens no file of the others.
     """
-    store(require_unique_ids(zones), f"{data_dir}/zones.parquet")
-    store(records.select(*RAW_SCHEMA.names), f"{data_dir}/trips.parquet", partition_by=PERIOD)
+    require_unique_ids(zones)
+    replace_table(records, f"{data_dir}/trips.parquet", partition_by=PERIOD)
+    replace_table(zones, f"{data_dir}/zones.parquet")

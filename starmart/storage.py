@@ -9,9 +9,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import StarmartError
-from starmart.files import temporary_child
+from starmart.files import exists, rename, temporary_child
 
 _run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
+_run_pins: ContextVar[list[int] | None] = ContextVar("run_pins", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -22,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise StarmartError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
         root = context.getCheckpointDir()
@@ -45,13 +46,18 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
 
 @contextmanager
 def temporary_outputs(spark: SparkSession) -> Iterator[None]:
-    """Let every ``new_folder`` of a ``with`` block go away when the block ends."""
+    """Let every ``new_folder`` and every ``pin`` of a ``with`` block go away when it ends."""
+    pins = []
     with scratch_folder(spark) as folder:
-        outer = _run_folder.set(folder)
+        outer_folder, outer_pins = _run_folder.set(folder), _run_pins.set(pins)
         try:
             yield
         finally:
-            _run_folder.reset(outer)
+            _run_folder.reset(outer_folder)
+            _run_pins.reset(outer_pins)
+            cleaner = spark.sparkContext._jsc.sc().cleaner()
+            for checkpoint_id in pins if cleaner.isDefined() else ():
+                cleaner.get().doCleanCheckpoint(checkpoint_id)
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -59,17 +65,43 @@ def pin(frame: DataFrame) -> DataFrame:
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(frame.sparkSession))
-    return frame.checkpoint()
+    pinned = frame.checkpoint()
+    if (pins := _run_pins.get()) is not None:
+        pins.append(pinned._jdf.logicalPlan().rdd().id())
+    return pinned
 
 
 def store(
     frame: DataFrame, folder: str | None = None, partition_by: str | None = None
 ) -> DataFrame:
-    """Replace the Parquet table in ``folder``, by default a new one, and return the table.
+    """Write an intermediate Parquet table to ``folder``, by default a new one, and return it.
 
     For trip-sized data this beats ``pin``: it is smaller, and readers skip unused columns.
     """
     folder = folder or new_folder(frame.sparkSession, "stored")
+    _write(frame, folder, partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def replace_table(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    """Replace a lasting Parquet table, keeping the earlier one until the new one is complete.
+
+    The rows are written beside the table, below ``_starmart``, and the two folders then change
+    places. A failed write thus changes nothing. The earlier table stays there until next time.
+    """
+    spark = frame.sparkSession
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    draft, free = (f"{parent or '.'}/_starmart/copies/{name}-{side}" for side in "ab")
+    if exists(spark, free):
+        draft, free = free, draft
+    _write(frame, draft, partition_by)
+    if exists(spark, folder):
+        rename(spark, folder, free)
+    rename(spark, draft, folder)
+    spark.catalog.refreshByPath(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def _write(frame: DataFrame, folder: str, partition_by: str | None) -> None:
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(folder, partitionBy=partition_by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -23,6 +23,7 @@ from starmart.schema import (
 from starmart.sources.lookup import blank_null_tokens
 
 TRIP_FILE = to_arrow_schema(TRIP_SCHEMA)
+NOTED_FILE = TRIP_FILE.append(pa.field("note", pa.string()))
 RAW_FILE = to_arrow_schema(RAW_SCHEMA)
 ZONE_FILE = to_arrow_schema(ZONE_SCHEMA)
 REVISION_FILE = pa.schema(
@@ -103,6 +104,11 @@ def retyped(schema, **types):
     return pa.schema([(field.name, types.get(field.name, field.type)) for field in schema])
 
 
+def without(schema, name):
+    """An Arrow schema that lacks one column."""
+    return schema.remove(schema.names.index(name))
+
+
 def write_file(path, rows, schema=TRIP_FILE, **options):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), path, **options)
@@ -145,3 +151,13 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def damage_column(path, name):
+    """Overwrite the start of one column's pages on purpose, leaving the footer intact."""
+    group = pq.read_metadata(path).row_group(0)
+    chunks = map(group.column, range(group.num_columns))
+    chunk = next(chunk for chunk in chunks if chunk.path_in_schema == name)
+    with open(path, "r+b") as file:
+        file.seek(chunk.dictionary_page_offset or chunk.data_page_offset)
+        file.write(b"\xff" * 16)

@@ -4,10 +4,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.errors import UnbalancedLoadError
+from starmart.errors import BadSourceError, UnbalancedLoadError
 from starmart.jobs.backfill import StarArchive, backfill
 from starmart.jobs.drifted import load_convertible_months, split_convertible_records
-from starmart.plans.star import FACT_TABLE, TABLE_KEYS
+from starmart.plans.star import FACT_TABLE, TABLE_KEYS, prepare_star
 from starmart.quality.reconciliation import reconcile, require_balanced
 from starmart.schema import PERIOD, PICKUP, POSITION, RAW_SCHEMA
 from starmart.sinks.partitioned import PartitionedTable
@@ -20,6 +20,7 @@ from tests.rows import (
     retyped,
     rows_of,
     trip,
+    write_month,
     zones_frame,
 )
 
@@ -77,6 +78,35 @@ def test_a_restart_skips_finished_months_and_redoes_the_broken_one(
     assert backfill(records, zones, archive) == []
 
 
+def test_only_rewritten_months_are_archived_again(spark, tmp_path, monkeypatch):
+    source, archive = str(tmp_path / "files"), StarArchive(spark, str(tmp_path / "archive"))
+
+    def run(**options):
+        return backfill(source, zones_frame(spark), archive, **options)
+
+    for period, trips in MONTHS.items():
+        write_month(source, period, trips)
+    run()
+    december = [path for path in data_files(archive.folder) if "2023-12" in str(path)]
+    assert run() == []
+    write_month(source, "2024-01", [])
+    write_month(source, "2024-02", priced(6))
+    assert run() == ["2024-01", "2024-02"]
+    assert all(path.exists() for path in december)
+    stored = spark.read.parquet(f"{archive.folder}/{FACT_TABLE}")
+    assert rows_of(stored, "total_amount") == [(1,), (2,), (6,)]
+
+    def rewrite_meanwhile(*arguments):
+        star = prepare_star(*arguments)
+        write_month(source, "2024-02", priced(7, 8))
+        return star
+
+    monkeypatch.setattr("starmart.jobs.backfill.prepare_star", rewrite_meanwhile)
+    with pytest.raises(BadSourceError, match="rewritten"):
+        run(first="2024-02", redo=True)
+    assert archive.finished_months() == list(MONTHS)
+
+
 def test_a_month_with_one_bad_value_is_rejected_and_reported(spark, drifted, tmp_path):
     archive = StarArchive(spark, str(tmp_path))
     report = load_convertible_months(drifted, zones_frame(spark), archive)

@@ -9,17 +9,23 @@ from pyspark.errors import PySparkException
 
 from starmart.errors import BadSourceError, NoMonthError
 from starmart.jobs.refresh import stage_month
+from starmart.plans import queries, steps
 from starmart.schema import DROPOFF, PERIOD, PICKUP, POSITION, RAW_SCHEMA
 from starmart.sources.landing import find_latest_month, latest_month, list_months, read_landing
 from starmart.sources.lookup import audit_zone_lookup, read_zone_lookup
 from tests.rows import (
+    NOTED_FILE,
+    RAW_FILE,
     TRIP_FILE,
     at,
+    damage_column,
+    in_month,
     priced,
     retyped,
     rows_of,
     settings,
     trip,
+    without,
     write_file,
     write_lookup,
     write_month,
@@ -89,7 +95,53 @@ def test_a_column_missing_from_one_file_of_many_is_noticed(spark, tmp_path, colu
         read_landing(spark, str(tmp_path))
 
 
-def test_staging_replaces_the_copy_but_keeps_it_if_the_source_is_damaged(spark, tmp_path):
+def test_no_value_is_taken_for_a_missing_column(spark, tmp_path):
+    write_month(tmp_path, "2024-03_a", priced(5))
+    write_month(tmp_path, "2024-03_b", priced(-123))
+    assert rows_of(read_landing(spark, str(tmp_path)), "total_amount") == [(-123,), (5,)]
+
+
+def test_files_of_one_month_may_differ_in_their_types(spark, tmp_path):
+    write_month(tmp_path, "2024-03_a", [trip(note="7")], NOTED_FILE)
+    other = retyped(NOTED_FILE, passenger_count=pa.float64(), note=pa.int32())
+    write_month(tmp_path, "2024-03_b", [trip(passenger_count=2.0, note=7)], other)
+    found = rows_of(read_landing(spark, str(tmp_path)), POSITION, "passenger_count", "note")
+    assert found == [(0, 1, "7"), (1, 2, "7")]
+    write_month(tmp_path, "2024-03_b", [trip(passenger_count=2.5)], other)
+    with pytest.raises(BadSourceError, match="passenger_count"):
+        read_landing(spark, str(tmp_path))
+    write_month(tmp_path, "2024-03_b", [trip(pickup=5)], retyped(TRIP_FILE, **{PICKUP: pa.int64()}))
+    with pytest.raises(BadSourceError, match=PICKUP):
+        read_landing(spark, str(tmp_path))
+
+
+def test_checking_a_month_in_the_current_layout_decodes_no_column(spark, tmp_path):
+    path = write_month(tmp_path / "odd name, 100%+é", "2024-03", priced(1, 2))
+    for column in TRIP_FILE.names:
+        damage_column(path, column)
+    assert rows_of(read_landing(spark, str(tmp_path / "odd name, 100%+é")), POSITION) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("query", [steps.scan_parquet, steps.project_columns, queries.fact_table])
+def test_a_data_folder_without_a_trip_column_is_refused(spark, tmp_path, query):
+    rows = in_month("2024-03", [trip()])
+    write_file(tmp_path / "trips.parquet", rows, without(RAW_FILE, "tip_amount"))
+    with pytest.raises(BadSourceError, match="tip_amount"):
+        query(spark, str(tmp_path))
+
+
+def test_bad_time_text_is_told_from_blank_text_and_can_be_refused(spark, tmp_path):
+    # The impossible date is made up for the test.
+    rows = in_month("2023-05", [trip(" "), trip("2023-05-32 08:00:00")])
+    write_file(tmp_path / "drifted_trips.parquet", rows, retyped(RAW_FILE, **{PICKUP: pa.string()}))
+    parsed = steps.to_timestamp(spark, str(tmp_path))
+    assert rows_of(parsed, POSITION, PICKUP, "bad_columns") == [(0, None, None), (1, None, PICKUP)]
+    with pytest.raises(BadSourceError, match=PICKUP):
+        steps.to_timestamp(spark, str(tmp_path), strict=True)
+
+
+@pytest.mark.parametrize("column", ["VendorID", "note"])
+def test_staging_replaces_the_copy_but_keeps_it_if_the_source_is_damaged(spark, tmp_path, column):
     source, staged = tmp_path / "source", str(tmp_path / "staged")
 
     def stage(as_of):
@@ -99,10 +151,7 @@ def test_staging_replaces_the_copy_but_keeps_it_if_the_source_is_damaged(spark,
     write_file(source / "yellow_tripdata_2024-02" / "part-0.parquet", priced(4, 4))
     stage(date(2024, 1, 31))
     stage(date(2024, 2, 1))
-    # The file is damaged on purpose: its footer is intact but its first pages are not.
-    with open(write_month(source, "2024-03", priced(*range(100))), "r+b") as file:
-        file.seek(4)
-        file.write(b"\xff" * 200)
+    damage_column(write_month(source, "2024-03", priced(5, note="reset"), NOTED_FILE), column)
     with pytest.raises(SPARK_FAILURES):
         stage(date(2024, 3, 1))
     kept = rows_of(spark.read.parquet(staged), PERIOD, POSITION, "total_amount")
