@@ -7,6 +7,7 @@ from starmart.history.appended import FactHistory
 from starmart.history.by_time import TripsByDay, write_hourly_star
 from starmart.history.locations import LocationDimension, pickup_zones_in_force, update_versions
 from starmart.history.reissues import IssueHistory, as_first_issue, compare_issues
+from starmart.history.restatement import RestatedSummary
 from starmart.schema import PERIOD, PICKUP
 from starmart.sinks.partitioned import partition_values
 from starmart.sources.tables import (
@@ -52,6 +53,16 @@ def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_issues(read_records(spark, data_dir), reissues)
 
 
+def restate_reported_days(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Carry reissued months into the stored daily summary, and list the figures that changed."""
+    folder = target or new_folder(spark, "restated")
+    summary = RestatedSummary(spark, folder, read_zones(spark, data_dir))
+    summary.apply(as_first_issue(read_records(spark, data_dir)))
+    return summary.apply(read_table(spark, data_dir, "reissued_trips"))
+
+
 def location_dim_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One shared location dimension, with corrections applied and placeholders for unknown ids."""
     dimension = LocationDimension(spark, target or new_folder(spark, "locations"))

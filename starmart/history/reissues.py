@@ -9,7 +9,7 @@ from starmart.operators.dedup import merge_copies
 from starmart.operators.reshape import one_row_each
 from starmart.operators.running import number_rows
 from starmart.plans.star import fact_columns, no_trips, number_trips
-from starmart.schema import PERIOD, POSITION, TRIP_COLUMNS
+from starmart.schema import PERIOD, POSITION
 from starmart.sinks.lease import sole_writer
 from starmart.sinks.partitioned import PartitionedTable, partition_figures
 from starmart.storage import store
@@ -27,6 +27,17 @@ def highest_issues(issues: DataFrame) -> dict[str, int]:
     return partition_figures(issues, PERIOD, F.max(ISSUE))
 
 
+def newer_issues(issues: DataFrame, table: PartitionedTable) -> dict[str, int]:
+    """The highest issue of each month for which a table divided by month has only a lower one."""
+    offered = highest_issues(issues)
+    stored = highest_issues(table.read_partitions(offered))
+    return {
+        month: number
+        for month, number in offered.items()
+        if month not in stored or number > stored[month]
+    }
+
+
 def select_issues(issues: DataFrame, wanted: Mapping[str, int]) -> DataFrame:
     """The records of each month's wanted issue, by a filter that lets the scan skip the others."""
     is_wanted = F.lit(False)
@@ -53,13 +64,7 @@ class IssueHistory:
         Stale, replayed and superseded issues are dropped before any record is shuffled.
         """
         with sole_writer(self._table.spark, self._table.path):
-            offered = highest_issues(issues)
-            stored = highest_issues(self._table.read_partitions(offered))
-            newer = {
-                month: number
-                for month, number in offered.items()
-                if month not in stored or number > stored[month]
-            }
+            newer = newer_issues(issues, self._table)
             if newer:
                 trips = number_trips(select_issues(issues, newer))
                 self._table.replace_partitions(_issue_facts(trips))
@@ -80,7 +85,8 @@ def compare_issues(first_issues: DataFrame, reissues: DataFrame) -> DataFrame:
         new.withColumnRenamed(POSITION, "new"), allowMissingColumns=True
     )
     sides = ("old", "new")
-    firsts = merge_copies(both, [PERIOD, *TRIP_COLUMNS], {side: F.min(side) for side in sides})
+    content = both.drop(ISSUE, *sides).columns
+    firsts = merge_copies(both, content, {side: F.min(side) for side in sides})
     matched = store(firsts.select(PERIOD, *sides, "total_amount"))
     places = matched.select(
         "*", one_row_each(*({"side": F.lit(side), POSITION: F.col(side)} for side in sides))

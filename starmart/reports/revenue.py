@@ -45,20 +45,30 @@ PAYMENT_GROUPS = {
 
 def summarize_zone_days(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, riders and money for each pickup date and zone."""
-    figures = {
-        "trip_count": F.count("*"),
-        "passengers": F.sum(F.coalesce("passenger_count", F.lit(0))),
-        "fare_cents": F.sum(cents("fare_amount")),
-        "tip_cents": F.sum(cents("tip_amount")),
-        "total_cents": F.sum(cents("total_amount")),
-    }
-    days = trips.groupBy(
+    return name_pickup_zones(total_zone_days(trips), zones)
+
+
+def total_zone_days(trips: DataFrame, *within: str) -> DataFrame:
+    """The figures of ``summarize_zone_days``, all of which add up, for each group of ``within``."""
+    return trips.groupBy(
+        *within,
         F.col(PICKUP).cast("date").alias("pickup_date"),
         F.col("PULocationID").alias("pickup_location_id"),
-    ).agg(*(figure.alias(name) for name, figure in figures.items()))
+    ).agg(
+        F.count("*").alias("trip_count"),
+        F.sum(F.coalesce("passenger_count", F.lit(0))).alias("passengers"),
+        F.sum(cents("fare_amount")).alias("fare_cents"),
+        F.sum(cents("tip_amount")).alias("tip_cents"),
+        F.sum(cents("total_amount")).alias("total_cents"),
+    )
+
+
+def name_pickup_zones(days: DataFrame, zones: DataFrame) -> DataFrame:
+    """Put each cell's borough and zone between its keys and its figures."""
+    keys = ("pickup_date", "pickup_location_id")
     texts = {"pickup_location_borough": "Borough", "pickup_location_zone": "Zone"}
     named = with_zone_texts(days, zones, "pickup_location_id", **texts)
-    return named.select("pickup_date", "pickup_location_id", *texts, *figures)
+    return named.select(*keys, *texts, *days.drop(*keys).columns)
 
 
 def cube_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -50,6 +50,33 @@ issue_facts AS (
     FROM issue_trips
 ),
 
+-- Each month's trips before any reissue (is_latest false), and after all of them (true).
+trips_before_and_after AS (
+    SELECT FALSE AS is_latest, * FROM issue_trips WHERE NOT is_reissue
+    UNION ALL
+    SELECT TRUE, * FROM issue_trips
+    QUALIFY rank() OVER (PARTITION BY source_period ORDER BY is_reissue DESC, issue_no DESC) = 1
+),
+
+-- The key of every row of the six tables that those trips give.
+keys_before_and_after AS (
+    SELECT DISTINCT
+        is_latest, is_reissue, source_period, table_name, row_key,
+        if(table_name = 'datetime_dim', tpep_pickup_datetime, NULL) AS tpep_pickup_datetime,
+        if(table_name = 'fact_table', total_amount, NULL) AS total_amount
+    FROM (SELECT *, trip_id AS datetime_id FROM trips_before_and_after)
+    UNPIVOT INCLUDE NULLS (
+        row_key FOR table_name IN (
+            datetime_id AS datetime_dim,
+            RatecodeID AS rate_code_dim,
+            PULocationID AS pickup_location_dim,
+            DOLocationID AS dropoff_location_dim,
+            payment_type AS payment_type_dim,
+            trip_id AS fact_table
+        )
+    )
+),
+
 records AS (SELECT * EXCLUDE (is_reissue, issue_no) FROM issue_records WHERE NOT is_reissue),
 
 unique_trips AS (SELECT * EXCLUDE (is_reissue, issue_no) FROM issue_trips WHERE NOT is_reissue),

@@ -9,8 +9,11 @@ from starmart.history.appended import FactHistory
 from starmart.history.by_time import TripsByDay, write_hourly_star
 from starmart.history.locations import LocationDimension, update_versions
 from starmart.history.reissues import IssueHistory, as_first_issue
+from starmart.history.restatement import RestatedSummary
+from starmart.reports.revenue import summarize_zone_days
 from starmart.schema import PERIOD
 from starmart.sinks.ledger import MonthLedger
+from starmart.sinks.partitioned import PartitionedTable
 from tests.rows import (
     at,
     data_files,
@@ -110,6 +113,48 @@ def test_late_records_join_a_day_and_a_reload_doubles_nothing(spark, tmp_path, o
     ]
 
 
+def test_reloading_a_month_moves_a_trip_whose_date_was_corrected(spark, tmp_path):
+    days = TripsByDay(spark, str(tmp_path))
+    days.load(records_frame(spark, in_month("2024-02", [trip(at("2024-01-05"))])))
+    for pickups in ([at("2024-01-05"), None], [at("2024-01-06")]):
+        days.load(records_frame(spark, in_month("2024-01", map(trip, pickups))))
+    stored = rows_of(days.read(), PERIOD, "pickup_date")
+    assert stored == [("2024-01", date(2024, 1, 6)), ("2024-02", date(2024, 1, 5))]
+
+
+def test_a_restated_summary_equals_a_rebuild_even_after_a_stop(spark, tmp_path, monkeypatch):
+    def on(*days):
+        return [trip(day and at(f"2024-01-0{day}"), tip_amount=n) for n, day in enumerate(days)]
+
+    zones, strays = zones_frame(spark), in_month("2024-02", on(2, 9))
+    summary = RestatedSummary(spark, str(tmp_path), zones)
+    summary.apply(as_first_issue(records_frame(spark, in_month("2024-01", on(1, 2, None)), strays)))
+    ninth = data_files(tmp_path / "daily_zone_summary" / "pickup_date=2024-01-09")
+    january = in_month("2024-01", on(2, 2, 3))
+    reissue = records_frame(spark, january).selectExpr("*", "2 AS issue_no")
+    write = PartitionedTable.replace_where
+
+    def write_and_stop(*arguments):
+        write(*arguments)
+        raise ConnectionError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(PartitionedTable, "replace_where", write_and_stop)
+        summary.apply(reissue)
+    changes = rows_of(summary.apply(reissue), "pickup_date", "change_kind", "new_trips")
+    assert [row[1:] for row in changes] == [
+        ("deleted", 0),
+        ("updated", 3),
+        ("inserted", 1),
+        ("deleted", 0),
+    ]
+    rebuilt = summarize_zone_days(records_frame(spark, january, strays), zones)
+    assert rows_of(summary.read()) == rows_of(rebuilt)
+    files = data_files(tmp_path)
+    assert ninth and set(ninth) < set(files)
+    assert summary.apply(reissue).isEmpty() and data_files(tmp_path) == files
+
+
 def test_hourly_facts_point_into_the_hour_dimension(spark, tmp_path):
     trips = [
         trip(at("2024-03-10 02:30"), at("2024-03-10 03:05")),

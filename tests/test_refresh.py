@@ -7,13 +7,16 @@ from uuid import uuid4
 import pyarrow as pa
 import pytest
 
-from starmart.errors import BadSourceError, TargetBusyError
+from starmart.errors import BadSourceError, StarmartError, TargetBusyError
 from starmart.jobs.daily import daily_run, read_run_log
+from starmart.jobs.preview import preview_refresh
 from starmart.jobs.refresh import refresh
-from starmart.plans.star import TABLE_KEYS, join_dimensions
+from starmart.plans.star import TABLE_KEYS, join_dimensions, prepare_star, without_period
 from starmart.schema import DROPOFF, PERIOD, PICKUP
 from starmart.sinks.manifest import read_manifest
+from starmart.sinks.versions import VersionedWarehouse
 from starmart.sinks.warehouse import CatalogWarehouse, FolderWarehouse
+from starmart.sources.landing import read_landing
 from tests.rows import (
     TRIP_FILE,
     ZONES,
@@ -25,6 +28,7 @@ from tests.rows import (
     trip,
     write_lookup,
     write_month,
+    zones_frame,
 )
 
 LATER = date(2025, 1, 1)
@@ -237,8 +241,65 @@ def test_daily_runs_log_what_they_left(site):
     assert not daily_run(site.source, site.lookup, site.target, date(2023, 2, 28))
     assert data_files(site.target.folder) == []
     assert daily_run(site.source, site.lookup, site.target, date(2023, 3, 1))
+    write_lookup(site.lookup, [*ZONES, ZONES[0]])
+    with pytest.raises(BadSourceError):
+        daily_run(site.source, site.lookup, site.target, date(2023, 3, 2))
     facts = read_run_log(site.target).where("table_name = 'fact_table'")
-    assert rows_of(facts, "as_of", PERIOD, "row_count", "succeeded") == [
-        (date(2023, 2, 28), None, 0, False),
-        (date(2023, 3, 1), "2023-03", 7, True),
+    assert rows_of(facts, "as_of", PERIOD, "row_count", "succeeded", "failure") == [
+        (date(2023, 2, 28), None, 0, False, "NoMonthError"),
+        (date(2023, 3, 1), "2023-03", 7, True, None),
+        (date(2023, 3, 2), None, 0, False, "BadSourceError"),
+    ]
+
+
+def test_a_prepared_star_does_not_change_with_its_source(spark, site, worked):
+    write_month(site.source, "2023-03", WORKED_TRIPS)
+    star = prepare_star(read_landing(spark, site.source), zones_frame(spark))
+    write_month(site.source, "2023-03", priced(*range(9), PULocationID=40))
+    assert {name: rows_of(rows) for name, rows in without_period(star).items()} == worked.contents()
+
+
+def test_a_preview_shows_what_would_change_and_touches_nothing(site, tmp_path):
+    def preview():
+        changes = preview_refresh(site.source, site.lookup, site.target, LATER)
+        return rows_of(changes, "table_name", "change_kind", "row_key", "total_amount")
+
+    def everything():
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "target").rglob("*")}
+
+    write_month(site.source, "2023-03", priced(1, 2, 3))
+    assert [row[1] for row in preview()] == ["added"] * 7
+    assert everything() == {}
+    site.refresh()
+    published = everything()
+
+    write_month(site.source, "2023-03", priced(3, 1, 1) + priced(2, payment_type=None))
+    assert preview() == [
+        ("fact_table", "added", 2, 2.0),
+        ("fact_table", "removed", 1, 2.0),
+        ("payment_type_dim", "added", None, None),
     ]
+    write_lookup(site.lookup, [*ZONES, ZONES[0]])
+    with pytest.raises(BadSourceError):
+        preview()
+    assert everything() == published
+
+
+def test_readers_see_whole_versions_and_one_comes_back_without_its_source(spark, site, worked):
+    site.target = VersionedWarehouse(spark, site.target.folder)
+    write_month(site.source, "2023-03", WORKED_TRIPS)
+    site.refresh()
+    write_month(site.source, "2023-03", [])
+    write_month(site.source, "2023-04", priced(7))
+    with pytest.raises(ConnectionError):
+        site.refresh(retries=0, on_loaded=failing_after_third_table(times=1))
+    assert site.contents() == worked.contents()
+    with pytest.raises(StarmartError, match="no version 2"):
+        site.target.roll_back(2)
+    site.refresh()
+    assert rows_of(site.target.read("fact_table"), "total_amount") == [(7,)]
+
+    elsewhere = VersionedWarehouse(spark.newSession(), site.target.folder)
+    assert elsewhere.roll_back() == 1
+    assert site.target.versions() == [(1, "2023-03", True), (2, "2023-04", False)]
+    assert (site.contents(), read_manifest(site.target).period) == (worked.contents(), "2023-03")

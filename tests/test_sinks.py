@@ -1,56 +1,130 @@
-"""Outside warehouses, self-replacing tables, leases and scratch space."""
+"""Outside warehouses, replaced and compacted tables, leases and scratch space."""
 
-import json
 import os
 import time
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
+from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starmart.errors import StarmartError, TargetBusyError
 from starmart.files import exists, write_text
+from starmart.jobs.queries import publish_external_warehouse
+from starmart.schema import PERIOD, RAW_SCHEMA
 from starmart.sinks import alternating
+from starmart.sinks.compaction import compact
 from starmart.sinks.lease import sole_writer
-from starmart.sinks.warehouse import ConnectorWarehouse
-from starmart.storage import new_folder, scratch_folder, shared_root, temporary_outputs
+from starmart.sinks.manifest import Manifest, read_manifest, replacing_with
+from starmart.sinks.partitioned import PartitionedTable
+from starmart.sinks.warehouse import CatalogWarehouse, ConnectorWarehouse, FolderWarehouse
+from starmart.storage import new_folder, pin, scratch_folder, shared_root, temporary_outputs
+from tests.compare import sql_rows
+from tests.guarded_store import guarded_store
+from tests.rows import data_files, in_month, priced, records_frame, rows_of, settings
 
+# The password is made up for the tests.
+PASSWORD = "made-up-password"
 
-def recording_connector():
-    """A data source that notes the options and mode of each write in the folder ``url``."""
 
-    class Writer(DataSourceWriter):
-        def write(self, iterator):
-            list(iterator)
-            return WriterCommitMessage()
+def test_the_star_is_loaded_with_the_callers_credentials_only(spark, small_data, tmp_path, caplog):
+    spark.dataSource.register(guarded_store(PASSWORD))
 
-    class Recording(DataSource):
-        def writer(self, schema, overwrite):
-            note = {**self.options, "overwrite": overwrite}
-            Path(self.options["url"], self.options["table"]).write_text(json.dumps(note))
-            return Writer()
+    def warehouse(password):
+        options = {"url": str(tmp_path), "password": password}
+        return ConnectorWarehouse(spark, "guarded", "trips.{}", options, f"{tmp_path}/work", "table")
 
-    return Recording
+    warehouse(PASSWORD).replace("fact_table", spark.range(0, 2, numPartitions=1))
+    with pytest.raises(PySparkException, match="Access denied"):
+        publish_external_warehouse(spark, small_data, warehouse("wrong"))
+    assert warehouse(PASSWORD).read("fact_table").columns == ["id"]
 
-
-def test_a_connector_gets_the_callers_credentials_and_the_log_does_not(spark, tmp_path, caplog):
-    spark.dataSource.register(recording_connector())
-    # The password is made up for the test.
-    options = {"url": str(tmp_path), "password": "made-up-password"}
-    warehouse = ConnectorWarehouse(spark, "Recording", "trips.{}", options, table_option="table")
     with caplog.at_level("INFO", "starmart"):
-        loaded = warehouse.publish({"first": spark.range(3), "second": spark.range(5)})
-    assert loaded == [(1, "first", 3), (2, "second", 5)]
-    noted = json.loads((tmp_path / "trips.second").read_text())
-    assert noted == {**options, "table": "trips.second", "overwrite": True}
-    assert "Loaded second" in caplog.text
-    assert options["password"] not in caplog.text + warehouse.work_folder
+        described = publish_external_warehouse(spark, small_data, warehouse(PASSWORD))
+    expected = """SELECT table_name, column_count, row_count, max_key
+        FROM star_sizes JOIN star_tables USING (table_name) WHERE source_period = '2024-03'"""
+    found = rows_of(described, "table_name", "column_count", "row_count", "max_key")
+    assert found == sorted(sql_rows(small_data, expected))
+    assert f"Loaded fact_table (6 of 6): {found[2][2]} rows" in caplog.text
+    notes = b"".join(path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
+    assert PASSWORD not in caplog.text and PASSWORD.encode() not in notes
+
+
+@pytest.mark.parametrize("kind", ["catalog", "connector"])
+def test_sessions_with_other_checkpoint_folders_share_lease_and_manifest(spark, tmp_path, kind):
+    namespace = f"trips_{uuid4().hex}"
+
+    def target(checkpoints):
+        session = spark.newSession()
+        allowed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+        with settings(session, allowed):
+            session.conf.set("spark.checkpoint.dir", str(tmp_path / checkpoints))
+        if kind == "catalog":
+            return CatalogWarehouse(session, namespace)
+        return ConnectorWarehouse(session, "jdbc", "trips.{}", {}, str(tmp_path / "work"))
+
+    first, second = target("one"), target("two")
+    with sole_writer(spark, first.work_folder), replacing_with(first, Manifest("2024-03")):
+        with pytest.raises(TargetBusyError), sole_writer(spark, second.work_folder):
+            pass
+    assert read_manifest(second) == Manifest("2024-03")
+
+
+def test_a_write_that_fails_in_a_task_leaves_the_earlier_table(spark, tmp_path):
+    warehouse = FolderWarehouse(spark, str(tmp_path))
+    for size in (1, 2, 3):
+        warehouse.replace("fact_table", spark.range(size))
+        with pytest.raises(PySparkException):
+            warehouse.replace("fact_table", spark.range(9).select(F.expr("1 / (id - 8) AS other")))
+        assert warehouse.read("fact_table").count() == size
+
+
+@pytest.fixture
+def fragmented(spark, tmp_path):
+    """A table with a month of many small files, one of a large file, and a tidy one."""
+    table = PartitionedTable(spark, str(tmp_path), RAW_SCHEMA, [PERIOD])
+    pieces = [in_month("2024-01", priced(1, 1, 2), start) for start in range(0, 24, 3)]
+    for piece in (*pieces, in_month("2024-02", priced(*range(11))), in_month("2024-03", priced(1))):
+        table.append(records_frame(spark, piece).coalesce(1))
+    return table
+
+
+def test_compaction_rewrites_only_untidy_months_and_changes_no_row(fragmented, tmp_path):
+    rows, march = rows_of(fragmented.read()), data_files(tmp_path / f"{PERIOD}=2024-03")
+    january, february, tidy = compact(fragmented, rows_per_file=10)
+    assert january.files_before == 8 and 3 <= january.files_after <= 5
+    assert february.files_before == 1 and 2 <= february.files_after <= 3
+    assert tidy == ("2024-03", 1, 1)
+    files = data_files(tmp_path)
+    assert set(march) < set(files) and max(pq.read_metadata(path).num_rows for path in files) <= 10
+    compact(fragmented, rows_per_file=10)
+    assert (data_files(tmp_path), rows_of(fragmented.read())) == (files, rows)
+
+
+@pytest.mark.parametrize("swapped", ["false", "source_pos < 5", "true"])
+def test_a_stopped_compaction_loses_and_repeats_nothing(spark, fragmented, monkeypatch, swapped):
+    late = records_frame(spark, in_month("2024-01", priced(9), start=100))
+    rows, write = rows_of(fragmented.read().union(late)), PartitionedTable.replace_partitions
+
+    def stop_midway(table, frame, **options):
+        write(table, frame.where(swapped), **options)
+        raise ConnectionError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(PartitionedTable, "replace_partitions", stop_midway)
+        compact(fragmented, rows_per_file=10)
+    fragmented.append(late)
+    compact(fragmented, rows_per_file=10)
+    assert rows_of(fragmented.read()) == rows
 
 
 def test_a_table_pattern_must_have_a_place_for_the_name(spark):
     with pytest.raises(StarmartError):
-        ConnectorWarehouse(spark, "jdbc", "trips", {})
+        ConnectorWarehouse(spark, "jdbc", "trips", {}, "work")
 
 
 def test_a_table_keeps_its_last_version_until_the_next_is_complete(spark, tmp_path, monkeypatch):
@@ -119,8 +193,20 @@ def test_only_the_outputs_named_inside_the_block_are_temporary(spark):
     assert [exists(spark, path) for path in (before, inside, after)] == [True, False, True]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_checkpoints_made_inside_the_block_go_with_it(spark):
+    kept = pin(spark.range(3))
+    root = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(root.glob("rdd-*"))
+    with temporary_outputs(spark):
+        pin(spark.range(3))
+        assert set(root.glob("rdd-*")) > before
+    assert set(root.glob("rdd-*")) == before
+    assert kept.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(StarmartError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
