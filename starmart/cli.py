@@ -5,25 +5,37 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import QUERIES
 from starmart.errors import NoMonthError, StarmartError
 from starmart.functions.periods import period_of_date
 from starmart.jobs.backfill import MONTHS_PER_STEP, StarArchive, backfill
 from starmart.jobs.daily import daily_run
+from starmart.jobs.preview import preview_refresh
 from starmart.quality.reconciliation import reconcile, require_balanced
 from starmart.reports.bundle import refresh_reports
-from starmart.session import get_session
-from starmart.sinks.warehouse import ConnectorWarehouse, Warehouse, open_warehouse
-from starmart.sources.landing import read_landing
+from starmart.schema import NULL_TOKENS, PERIOD, WIDE_NULL_TOKENS
+from starmart.session import get_session, size_tasks
+from starmart.sinks.compaction import ROWS_PER_FILE, compact
+from starmart.sinks.partitioned import PartitionedTable
+from starmart.sinks.versions import VersionedWarehouse
+from starmart.sinks.warehouse import (
+    CatalogWarehouse,
+    ConnectorWarehouse,
+    FolderWarehouse,
+    Warehouse,
+)
+from starmart.sources.landing import find_latest_month, read_landing
 from starmart.sources.lookup import audit_zone_lookup, read_zone_lookup, require_unique_ids
 from starmart.sources.tables import write_data_folder
 from starmart.storage import temporary_outputs
 from starmart.streaming.arrivals import read_arrivals
 from starmart.streaming.dedup import UniqueRecords
+from starmart.streaming.intake import ScreenedTrips
 from starmart.streaming.refresh import refresh_from_arrivals
 from starmart.streaming.summaries import BoroughRevenue, BusySpells, DimensionMembers, HourlyDemand
 
@@ -61,26 +73,60 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(arguments: argparse.Namespace) -> None:
     """Replace the six tables with the star schema of the newest month."""
-    source, as_of = arguments.source, arguments.as_of
-    target = _warehouse(get_session(source), arguments)
-    if not daily_run(source, arguments.lookup, target, as_of, arguments.skip_unchanged):
-        raise NoMonthError(f"Nothing was published for {as_of}")
+    target = _warehouse(_session_for_month(arguments), arguments)
+    options = {"skip_unchanged": arguments.skip_unchanged, "null_tokens": _null_tokens(arguments)}
+    if not daily_run(arguments.source, arguments.lookup, target, arguments.as_of, **options):
+        raise NoMonthError(f"Nothing was published for {arguments.as_of}")
+
+
+def _preview(arguments: argparse.Namespace) -> None:
+    """Show the trips and members that a refresh would add or remove, and change nothing."""
+    target = _warehouse(_session_for_month(arguments), arguments)
+    inputs = arguments.source, arguments.lookup
+    with temporary_outputs(target.spark):
+        changes = preview_refresh(*inputs, target, arguments.as_of, _null_tokens(arguments))
+        _hand_over(changes, arguments)
+
+
+def _versions(arguments: argparse.Namespace) -> None:
+    """List the publications that a folder keeps."""
+    for number, period, is_current in VersionedWarehouse(get_session(), arguments.target).versions():
+        print(number, period, *["current"] * is_current)
+
+
+def _roll_back(arguments: argparse.Namespace) -> None:
+    """Put a kept publication back, by default the one before the current one."""
+    number = VersionedWarehouse(get_session(), arguments.target).roll_back(arguments.to)
+    log.info("Version %d is current", number)
 
 
 def _watch(arguments: argparse.Namespace) -> None:
     """Take in the waiting files, and publish the newest month if it has changed."""
     spark = get_session(arguments.inbox)
-    zones = read_zone_lookup(spark, arguments.lookup)
-    target = _warehouse(spark, arguments)
-    refresh_from_arrivals(read_arrivals(spark, arguments.inbox), zones, target)
+    refresh_from_arrivals(arguments.inbox, _zones(spark, arguments), _warehouse(spark, arguments))
+
+
+def _screen(arguments: argparse.Namespace) -> None:
+    """Store each month's trips from the good waiting files, and account for every delivery."""
+    screened = ScreenedTrips(get_session(arguments.inbox), arguments.target)
+    screened.take_in(arguments.inbox)
+    _hand_over(screened.report().orderBy("delivery_no", ascending=False), arguments)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge the small files of a Parquet table that is divided by month."""
+    spark = get_session(arguments.target)
+    schema = spark.read.parquet(arguments.target, mergeSchema=True).drop(PERIOD).schema
+    table = PartitionedTable(spark, arguments.target, schema.add(PERIOD, "string"), [PERIOD])
+    compact(table, arguments.rows_per_file)
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
-    """Add the star schema of every missing month to an archive folder."""
+    """Add the star schema of every missing or rewritten month to an archive folder."""
     spark = get_session(arguments.source)
     backfill(
         arguments.source,
-        read_zone_lookup(spark, arguments.lookup),
+        _zones(spark, arguments),
         StarArchive(spark, arguments.target),
         arguments.first,
         arguments.last,
@@ -100,19 +146,18 @@ def _reconcile(arguments: argparse.Namespace) -> None:
 def _reports(arguments: argparse.Namespace) -> None:
     """Replace the report tables with those of all months in the landing folder."""
     spark = get_session(arguments.source)
-    zones = read_zone_lookup(spark, arguments.lookup)
+    zones = _zones(spark, arguments)
     refresh_reports(read_landing(spark, arguments.source), zones, _warehouse(spark, arguments))
 
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Bring a live table up to date with the waiting files."""
     kind = _LIVE_TABLES[arguments.table]
-    # Hourly demand has a small state, whose number of partitions is fixed by the first run.
-    spark = get_session(None if kind is HourlyDemand else arguments.inbox)
+    spark = get_session(arguments.inbox)
     if kind is not BoroughRevenue:
         table = kind(spark, arguments.target)
     elif arguments.lookup:
-        zones = require_unique_ids(read_zone_lookup(spark, arguments.lookup))
+        zones = require_unique_ids(_zones(spark, arguments))
         table = kind(spark, arguments.target, zones)
     else:
         raise StarmartError(f"{arguments.table} needs --lookup")
@@ -142,11 +187,7 @@ def _query(arguments: argparse.Namespace) -> None:
         raise StarmartError(f"{arguments.name} keeps no tables, so it takes no --target")
     spark = get_session(arguments.data)
     with temporary_outputs(spark):
-        result = query(spark, arguments.data, **options)
-        if arguments.output:
-            result.write.parquet(arguments.output)
-        else:
-            result.show()
+        _hand_over(query(spark, arguments.data, **options), arguments)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -155,15 +196,49 @@ def _list(_: argparse.Namespace) -> None:
     print("".join(lines), end="")
 
 
+def _session_for_month(arguments: argparse.Namespace) -> SparkSession:
+    """A session sized for the one month that a refresh reads, if there is one."""
+    spark = get_session()
+    with suppress(NoMonthError):
+        size_tasks(spark, find_latest_month(spark, arguments.source, arguments.as_of).paths)
+    return spark
+
+
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
+    """An outside system, else a folder if the target holds a slash, else a catalog namespace."""
+    target, work_folder = arguments.target, arguments.work_folder
+    is_folder = "/" in target and not arguments.connector
+    if is_folder:
+        versioned = VersionedWarehouse(spark, target)
+        keeps_versions = arguments.keep_versions or versioned.current_number()
+        return versioned if keeps_versions else FolderWarehouse(spark, target)
+    if arguments.keep_versions:
+        raise StarmartError("Only a folder can keep versions")
     if not arguments.connector:
-        return open_warehouse(spark, arguments.target)
+        return CatalogWarehouse(spark, target, work_folder=work_folder)
+    if not work_folder:
+        raise StarmartError("--connector needs a --work-folder that lasts from run to run")
     options = dict(arguments.options)
     return ConnectorWarehouse(
-        spark, arguments.connector, arguments.target, options, arguments.table_option
+        spark, arguments.connector, target, options, work_folder, arguments.table_option
     )
 
 
+def _null_tokens(arguments: argparse.Namespace) -> list[str]:
+    return [*arguments.usual_null_tokens, *arguments.more_null_tokens]
+
+
+def _zones(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return read_zone_lookup(spark, arguments.lookup, _null_tokens(arguments))
+
+
+def _hand_over(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show()
+
+
 def _month(text: str) -> str:
     return period_of_date(datetime.strptime(text, "%Y-%m").date())
 
@@ -192,22 +267,24 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     refresh = command("refresh", _refresh, "source", "lookup", "target")
-    refresh.add_argument(
-        "--as-of", type=date.fromisoformat, default=date.today(), help="ignore later months"
-    )
     refresh.add_argument(
         "--skip-unchanged", action="store_true", help="load nothing if the input is as last time"
     )
-    _add_connector_arguments(refresh)
-    _add_connector_arguments(command("watch", _watch, "inbox", "lookup", "target"))
+    preview = command("preview", _preview, "source", "lookup", "target")
+    command("versions", _versions, "target")
+    command("roll-back", _roll_back, "target").add_argument("--to", type=int, metavar="VERSION")
+    watch = command("watch", _watch, "inbox", "lookup", "target")
+    screen = command("screen", _screen, "inbox", "target")
+    tidy = command("compact", _compact, "target")
+    tidy.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, metavar="N")
 
     archive = command("backfill", _backfill, "source", "lookup", "target")
     archive.add_argument("--first", type=_month, metavar="YYYY-MM")
     archive.add_argument("--last", type=_month, metavar="YYYY-MM")
-    archive.add_argument("--redo", action="store_true", help="rebuild finished months as well")
+    archive.add_argument("--redo", action="store_true", help="rebuild unchanged months as well")
     archive.add_argument("--months-per-step", type=int, default=MONTHS_PER_STEP, metavar="N")
     command("reconcile", _reconcile, "source", "target")
-    _add_connector_arguments(command("reports", _reports, "source", "lookup", "target"))
+    reports = command("reports", _reports, "source", "lookup", "target")
 
     stream = command("stream", _stream, "inbox", "target")
     stream.add_argument("table", choices=_LIVE_TABLES)
@@ -218,12 +295,41 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--target", help="folder in which a query that stores tables keeps them")
-    query.add_argument("--output", help="new Parquet folder; without it the first rows are shown")
     command("list", _list)
+
+    for sub in (refresh, preview):
+        sub.add_argument(
+            "--as-of", type=date.fromisoformat, default=date.today(), help="ignore later months"
+        )
+    for sub in (preview, screen, query):
+        sub.add_argument("--output", help="new Parquet folder; without it the first rows are shown")
+    for sub in (refresh, preview, watch, reports, archive, stream):
+        _add_lookup_arguments(sub)
+    for sub in (refresh, preview, watch, reports):
+        _add_target_arguments(sub)
     return parser
 
 
-def _add_connector_arguments(parser: argparse.ArgumentParser) -> None:
+def _add_lookup_arguments(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("lookup", "NA, N/A and the empty text always mean null")
+    group.add_argument(
+        "--wide-null-tokens",
+        dest="usual_null_tokens",
+        action="store_const",
+        const=WIDE_NULL_TOKENS,
+        default=NULL_TOKENS,
+        help="so do NULL, None, NaN, #N/A and the like",
+    )
+    group.add_argument(
+        "--null-token", dest="more_null_tokens", action="append", default=[], metavar="TEXT"
+    )
+
+
+def _add_target_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--keep-versions", action="store_true", help="keep every publication of a folder from now on"
+    )
+    parser.add_argument("--work-folder", help="lasting folder for a target that is not a folder")
     group = parser.add_argument_group(
         "outside warehouse", "With --connector, --target is a table name pattern such as trips.{}"
     )

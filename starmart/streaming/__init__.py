@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current as trip files arrive.
 
 Each job takes in the files that are present and then ends; run it again for the next ones. Trips
-can be dated years off and copies can come months late, so no job uses a watermark. State that
-would grow with the trips lives in tables, and only aggregates are kept in Spark's state store.
+can be dated years off and copies can come months late, so no job uses a watermark. All state lives
+in tables that are divided so that a batch touches only its own days or months.
 """

@@ -1,52 +1,78 @@
-"""The inbox: a folder into which Parquet files of trip records keep arriving."""
+"""The inbox: a folder into which Parquet files of trip records keep arriving.
 
-import re
+The streams here carry the names of files and not their rows, so that every file can be screened
+and read by its own schema. Spark's checkpoint sees to it that each is taken exactly once.
+"""
+
+import json
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.periods import FILE_PREFIX, FILE_SUFFIX, PERIOD_PATTERN
-from starmart.functions.values import present
-from starmart.schema import PERIOD, POSITION, RAW_SCHEMA
+from starmart.files import digest_of, list_data_files, list_folder, rename, write_text
+from starmart.functions.periods import FILE_SUFFIX
 from starmart.sinks.lease import sole_writer
+from starmart.sources.landing import month_of_name
+from starmart.storage import temporary_outputs
+from starmart.streaming.screening import DeliveryLog, Screening
 
 BatchHandler = Callable[[DataFrame, int], object]
 
-_WHOLE_MONTH = rf"\A{FILE_PREFIX}({PERIOD_PATTERN}){re.escape(FILE_SUFFIX)}\z"
-
 # Spark would otherwise skip a file that is dated a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
 
 def read_arrivals(spark: SparkSession, inbox: str, bytes_per_batch: int = 2**40) -> DataFrame:
-    """The stream of raw records in the current layout, from all files below ``inbox``.
-
-    A file either has ``source_period`` and ``source_pos`` columns, and may then hold any part of
-    any months, or is a whole month under the publisher's name. Any other file stops the stream.
-    """
+    """The stream of Parquet files below ``inbox``. Each path comes once, even if it is rewritten."""
     files = (
-        spark.readStream.schema(RAW_SCHEMA)
+        spark.readStream.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
         .options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE)
-        .parquet(inbox, pathGlobFilter=f"*{FILE_SUFFIX}")
-    )
-    name = F.col("_metadata.file_name")
-    is_labelled = present(PERIOD, POSITION)
-    period = (
-        F.when(is_labelled, F.col(PERIOD))
-        .when(name.rlike(_WHOLE_MONTH), F.regexp_extract(name, _WHOLE_MONTH, 1))
-        .otherwise(F.raise_error(F.concat(F.lit("Cannot tell the month and order of "), name)))
+        .load(inbox, pathGlobFilter=f"*{FILE_SUFFIX}")
     )
-    position = F.when(is_labelled, F.col(POSITION)).otherwise(F.col("_metadata.row_index"))
-    return files.withColumns({PERIOD: period, POSITION: position})
+    return files.select("path", F.unix_millis("modificationTime").alias("modified"))
 
 
-def drain(stream: DataFrame, folder: str, handle: BatchHandler, mode: str = "append") -> None:
-    """Pass every batch that is waiting to ``handle``, keeping the progress inside ``folder``.
+def read_deliveries(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+    """As ``read_arrivals``, but a month's folder comes as a whole, and what is rewritten comes again.
 
-    After a stop the last batch may be passed again, with the same rows and id. Spark reads every
-    column of ``stream`` whatever ``handle`` does with it, so select the needed ones beforehand.
+    Spark's file source knows a file by its path alone. So each state in which a delivery is found
+    now gets a notice of its own inside ``folder``, and the stream reads those.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
-    with sole_writer(stream.sparkSession, folder):
+    notices, deliveries = f"{folder}/_stream/notices", defaultdict(list)
+    for file in list_data_files(spark, inbox):
+        if file.path.endswith(FILE_SUFFIX):
+            parent = file.path.rpartition("/")[0]
+            deliveries[parent if month_of_name(parent.rpartition("/")[2]) else file.path].append(file)
+    known = {entry.name for entry in list_folder(spark, notices)}
+    draft = f"{notices}/_draft"
+    write_text(spark, draft, "")
+    for path, files in deliveries.items():
+        if (name := f"{digest_of(files)}.json") not in known:
+            modified = max(file.modified for file in files)
+            write_text(spark, draft, json.dumps({"path": path, "modified": modified}))
+            rename(spark, draft, f"{notices}/{name}")
+    reader = spark.readStream.schema("path STRING, modified BIGINT").option("maxFileAge", _ANY_AGE)
+    return reader.json(notices)
+
+
+def drain(arrivals: DataFrame, folder: str, handle: BatchHandler) -> None:
+    """Pass the records of every waiting batch to ``handle``, keeping the progress inside ``folder``.
+
+    A bad file is left out and noted in the folder's ``DeliveryLog``, and holds up no other. After a
+    stop, or once a file has proved damaged, ``handle`` gets the batch again under the same id.
+    """
+
+    def take(files: DataFrame, batch_id: int) -> None:
+        spark = arrivals.sparkSession
+        in_order = sorted(files.collect(), key=lambda file: (file.modified, file.path))
+        screening = Screening(spark, [file.path for file in in_order], batch_id)
+        with temporary_outputs(spark):
+            screening.despite_damage(lambda: handle(screening.records(), batch_id))
+        DeliveryLog(spark, folder).record(batch_id, screening.deliveries())
+
+    writer = arrivals.writeStream.foreachBatch(take).trigger(availableNow=True)
+    with sole_writer(arrivals.sparkSession, folder):
         writer.start(checkpointLocation=f"{folder}/_stream/checkpoint").awaitTermination()

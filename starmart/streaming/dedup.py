@@ -1,52 +1,80 @@
 """Every distinct record exactly once, however late its copies come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.functions.values import quoted
 from starmart.functions.wallclock import hour_start
-from starmart.operators.dedup import keep_first
+from starmart.operators.dedup import merge_copies
 from starmart.operators.joins import lookup_join
 from starmart.schema import PERIOD, PICKUP, POSITION, RAW_SCHEMA
+from starmart.sinks.compaction import compact_partitions, file_counts, repair
 from starmart.sinks.partitioned import PartitionedTable, partition_values
+from starmart.sources.conform import added_columns
+from starmart.sources.trip_files import ORIGIN
 from starmart.storage import pin
 from starmart.streaming.arrivals import drain
 
-_BATCH = "batch_id"
+ADDED = "added_columns"
+_BATCH, _DAY = "batch_id", "pickup_day"
+
+
+def day_of(time: Column) -> Column:
+    """A timestamp's date as the name of a partition."""
+    return F.coalesce(time.cast("date").cast("string"), F.lit("undated"))
 
 
 class UniqueRecords:
-    """A table of distinct records, divided by month and by the batch that first brought them.
+    """A table of distinct records, divided by pickup day.
 
     The table is its own memory of what has been seen. Spark's ``dropDuplicates`` would hold a
-    second copy of every record in the state store for ever; here old months cost a batch nothing.
+    second copy of every record in the state store for ever; here other days cost a batch nothing.
+    A day that has gathered more than ``most_files`` files is compacted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = StructType([f for f in RAW_SCHEMA if f.name != POSITION]).add(_BATCH, "long")
-        self._table = PartitionedTable(spark, folder, schema, [PERIOD, _BATCH])
+    def __init__(self, spark: SparkSession, folder: str, most_files: int = 32):
+        content = StructType([f for f in RAW_SCHEMA if f.name != POSITION]).add(ADDED, "string")
+        self._content, self._most_files = list(content.names), most_files
+        schema = content.add(_BATCH, "long").add(_DAY, "string")
+        self._table = PartitionedTable(spark, folder, schema, [_DAY])
 
     def read(self) -> DataFrame:
-        """The distinct records of each month, without positions."""
-        return self._table.read().drop(_BATCH)
+        """Each month's distinct records, without positions, and with added columns as JSON."""
+        return self._table.read().drop(_BATCH, _DAY)
 
     def take_in(self, arrivals: DataFrame) -> None:
         """Append the unseen records of all waiting files."""
         drain(arrivals, self._table.path, self.add_batch)
 
     def add_batch(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Store the records that no earlier batch had, and return them. A replay rewrites the same.
+        """Store the records that no earlier batch had, and return them.
 
-        A copy has its original's month and pickup time, so only the batch's months are read and
-        only the stored records of its pickup hours are shuffled.
+        A copy has its original's month and pickup time, so only the batch's days are read and only
+        the stored records of its pickup hours are shuffled. A replay appends what is still missing.
         """
-        batch = F.col(_BATCH)
-        hour = hour_start(F.col(PICKUP)).alias("hour")
+        table, pickup = self._table, F.col(PICKUP)
+        repair(table)
+        hour = hour_start(pickup).alias("hour")
         hours = pin(records.select(PERIOD, hour).distinct())
-        months = partition_values(hours, PERIOD)
-        earlier = self._table.read_partitions(months).where(batch < batch_id)
-        rivals = lookup_join(earlier.select("*", hour), hours, hours.columns, "semi").drop("hour")
-        offered = records.drop(POSITION).withColumn(_BATCH, F.lit(batch_id))
-        unseen = keep_first(rivals.unionByName(offered), _BATCH).where(batch == batch_id)
-        self._table.replace_partitions(unseen)
-        return self._table.read_partitions(months).where(batch == batch_id).drop(_BATCH)
+        days = partition_values(hours.select(day_of(F.col("hour")).alias(_DAY)), _DAY)
+
+        stored = table.read_partitions(days).select(*self._content, hour)
+        rivals = lookup_join(stored, hours, hours.columns, "semi").drop("hour")
+        offered = records.withColumn(ADDED, _added_as_json(records)).select(*self._content)
+        both = rivals.withColumn("seen", F.lit(True)).union(offered.withColumn("seen", F.lit(False)))
+        unseen = merge_copies(both, self._content, {"seen": F.bool_or("seen")}).where("NOT seen")
+        dated = unseen.withColumns({_BATCH: F.lit(batch_id).cast("long"), _DAY: day_of(pickup)})
+        table.append(dated.hint("rebalance", _DAY))
+
+        counts = file_counts(table, days)
+        if crowded := [day for day in counts if counts[day] > self._most_files]:
+            compact_partitions(table, crowded)
+        return table.read_partitions(days).where(F.col(_BATCH) == batch_id).drop(_BATCH, _DAY)
+
+
+def _added_as_json(records: DataFrame) -> Column:
+    """The non-null added columns as texts by name, so that their order and types do not matter."""
+    names = sorted(added_columns(records.drop(ORIGIN)), key=str.lower)
+    texts = (F.col(quoted(name)).cast("string").alias(name.lower()) for name in names)
+    return F.nullif(F.to_json(F.struct(*texts)), F.lit("{}"))

@@ -1,11 +1,11 @@
 """Merging micro-batches into a Parquet table exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.files import read_text, write_text
-from starmart.operators.joins import null_safe_join
 from starmart.sinks.partitioned import PartitionedTable, partition_values
 from starmart.storage import pin
 
@@ -22,24 +22,25 @@ def merge_batch(
     is repeated. A batch older than the journal's changes nothing.
     """
     spark, journal = table.spark, f"{table.path}/_stream/journal"
-    # A stateful stream commits its state only if the batch is computed, even on a replay.
-    changes = pin(changes)
     journalled = int(read_text(spark, f"{journal}/_batch_id") or -1)
     if batch_id < journalled:
         return
     if batch_id > journalled:
-        (column,) = table.partition_by
+        (column,), changes = table.partition_by, pin(changes)
         stored = table.read_partitions(partition_values(changes, column))
         combine(stored, changes).write.parquet(journal, mode="overwrite")
         write_text(spark, f"{journal}/_batch_id", str(batch_id))
     combined = spark.read.schema(table.schema).parquet(journal)
-    table.replace_partitions(combined.hint("rebalance", *table.partition_by))
+    # The parts are many and small, so a fixed number of tasks keeps Spark from merging them into one.
+    tasks = spark.sparkContext.defaultParallelism
+    table.replace_partitions(combined.repartition(tasks, *table.partition_by))
 
 
-def upsert_on(keys: Sequence[str]) -> Combine:
-    """Combine by letting each change replace the stored row with the same keys, null or not."""
+def adding_up(*figures: str) -> Combine:
+    """Combine by summing ``figures`` over the rows that are equal in all other columns."""
 
-    def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return null_safe_join(stored, changes, keys, "anti").unionByName(changes)
+    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        groups = stored.unionByName(changes).groupBy(*stored.drop(*figures).columns)
+        return groups.agg(*(F.sum(name).alias(name) for name in figures))
 
-    return upsert
+    return add

@@ -3,43 +3,42 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.jobs.refresh import Month, Publication, publish_month
-from starmart.schema import PERIOD, RAW_SCHEMA
 from starmart.sinks.lease import sole_writer
 from starmart.sinks.manifest import Manifest, read_manifest
-from starmart.sinks.partitioned import PartitionedTable
 from starmart.sinks.warehouse import LoadListener, Warehouse
+from starmart.streaming.intake import ArrivedRecords, version_of
 
 log = logging.getLogger(__name__)
 
 
+def arrived_records(target: Warehouse) -> ArrivedRecords:
+    """The raw table and the delivery log behind a target."""
+    return ArrivedRecords(target.spark, f"{target.work_folder}/deliveries")
+
+
 def refresh_from_arrivals(
-    arrivals: DataFrame, zones: DataFrame, target: Warehouse, on_loaded: LoadListener | None = None
+    inbox: str, zones: DataFrame, target: Warehouse, on_loaded: LoadListener | None = None
 ) -> Publication | None:
     """Take in all waiting files, then publish the newest month from all of its records so far.
 
-    Files are appended to a raw table exactly once, by Spark's file sink. Trip ids need a whole
-    month, so the star is built from that table and not in the stream. If the target already holds
-    these very records, as after a late older month, nothing is rebuilt and None is returned.
+    Good files are appended to a raw table exactly once, a rewritten one supersedes its earlier
+    self, and bad ones are logged and left out. Trip ids need a whole month, so the star is built
+    from that table and not in the stream. If the target already holds these very deliveries, as
+    after a late older month, no record is read and None is returned.
     """
-    spark, work = target.spark, target.work_folder
-    raw = PartitionedTable(spark, f"{work}/arrived", RAW_SCHEMA, [PERIOD])
-    with sole_writer(spark, work):
-        (
-            arrivals.writeStream.trigger(availableNow=True)
-            .start(raw.path, "parquet", partitionBy=PERIOD, checkpointLocation=f"{work}/arrivals")
-            .awaitTermination()
-        )
-        period = max(raw.partitions(), default=None)
-        if period is None:
+    arrived = arrived_records(target)
+    with sole_writer(target.spark, target.work_folder):
+        arrived.take_in(inbox)
+        months = arrived.months()
+        if not months:
             log.info("No trips have arrived yet")
             return None
-        records = raw.read().where(F.col(PERIOD) == period)
-        # The raw table only grows, so a month's size identifies its content.
-        version = f"{records.count()} arrived records"
+        period = max(months)
+        version = version_of(months[period])
         if read_manifest(target) == Manifest(period, version):
-            log.info("The tables already hold the %s of %s", version, period)
+            log.info("The tables already hold all that has arrived of %s", period)
             return None
-        return publish_month(Month(period, records), zones, target, version, on_loaded)
+        month = Month(period, arrived.read_month(period, months[period]))
+        return publish_month(month, zones, target, version, on_loaded)

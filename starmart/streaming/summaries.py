@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.money import cents
-from starmart.functions.periods import period_of
 from starmart.functions.values import present
 from starmart.functions.wallclock import epoch_micros, hour_start, slot_of
 from starmart.plans.dimensions import DIMENSIONS, member_sightings
@@ -16,8 +15,8 @@ from starmart.schema import PERIOD, PICKUP
 from starmart.sinks.partitioned import PartitionedTable
 from starmart.sources.lookup import with_zone_texts
 from starmart.streaming.arrivals import drain
-from starmart.streaming.dedup import UniqueRecords
-from starmart.streaming.merge import merge_batch, upsert_on
+from starmart.streaming.dedup import UniqueRecords, day_of
+from starmart.streaming.merge import adding_up, merge_batch
 
 
 class LiveSummary(ABC):
@@ -36,17 +35,13 @@ class LiveSummary(ABC):
         """The summary of all records taken in so far."""
         return self._table.read().drop("part")
 
-    @abstractmethod
     def take_in(self, arrivals: DataFrame) -> None:
         """Update the summary with all waiting files."""
+        drain(arrivals, self._table.path, self.add_batch)
 
-    def _upsert_totals(self, totals: DataFrame, keys: list[str]) -> None:
-        """Store the rows of a streaming aggregate as they change."""
-
-        def handle(changed: DataFrame, batch_id: int) -> None:
-            merge_batch(self._table, upsert_on(keys), changed, batch_id)
-
-        drain(totals, self._table.path, handle, mode="update")
+    @abstractmethod
+    def add_batch(self, records: DataFrame, batch_id: int) -> None:
+        """Update the summary with one batch of raw records; a replay changes nothing."""
 
 
 class HourlyDemand(LiveSummary):
@@ -56,17 +51,17 @@ class HourlyDemand(LiveSummary):
         "hour_start TIMESTAMP_NTZ, PULocationID BIGINT, record_count BIGINT, passengers BIGINT"
     )
 
-    def take_in(self, arrivals: DataFrame) -> None:
-        totals = (
-            arrivals.where(present(PICKUP))
+    def add_batch(self, records: DataFrame, batch_id: int) -> None:
+        additions = (
+            records.where(present(PICKUP))
             .groupBy(hour_start(F.col(PICKUP)).alias("hour_start"), "PULocationID")
             .agg(
                 F.count("*").alias("record_count"),
                 F.sum(F.coalesce("passenger_count", F.lit(0))).alias("passengers"),
             )
-            .withColumn("part", period_of(F.col("hour_start")))
+            .withColumn("part", day_of(F.col("hour_start")))
         )
-        self._upsert_totals(totals, ["hour_start", "PULocationID"])
+        merge_batch(self._table, adding_up("record_count", "passengers"), additions, batch_id)
 
 
 class DimensionMembers(LiveSummary):
@@ -77,10 +72,6 @@ class DimensionMembers(LiveSummary):
         "first_period STRING, last_period STRING, record_count BIGINT"
     )
 
-    def take_in(self, arrivals: DataFrame) -> None:
-        keys = arrivals.select(PERIOD, *(dimension.source for dimension in DIMENSIONS))
-        drain(keys, self._table.path, self.add_batch)
-
     def add_batch(self, records: DataFrame, batch_id: int) -> None:
         """Insert the batch's new members and update the known ones; a replay changes nothing."""
         # Grouping by month keeps this a hash aggregate; the minimum of a text would need a sort.
@@ -116,9 +107,6 @@ class BoroughRevenue(LiveSummary):
         self._zones = zones
         self._seen = UniqueRecords(spark, f"{folder}/_stream/seen")
 
-    def take_in(self, arrivals: DataFrame) -> None:
-        drain(arrivals, self._table.path, self.add_batch)
-
     def add_batch(self, records: DataFrame, batch_id: int) -> None:
         """Add the trips that no earlier batch had to their days; a replay changes nothing."""
         by_zone = (
@@ -128,64 +116,63 @@ class BoroughRevenue(LiveSummary):
                 F.count("*").alias("trip_count"),
                 F.sum(cents("total_amount")).alias("total_cents"),
             )
-            .withColumn("part", F.coalesce(F.year("pickup_date").cast("string"), F.lit("undated")))
+            .withColumn("part", day_of(F.col("pickup_date")))
         )
         additions = with_zone_texts(by_zone, self._zones, "PULocationID", pickup_borough="Borough")
-        merge_batch(self._table, self._combine, additions.drop("PULocationID"), batch_id)
-
-    @staticmethod
-    def _combine(stored: DataFrame, additions: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(additions)
-            .groupBy("part", "pickup_date", "pickup_borough")
-            .agg(*(F.sum(name).alias(name) for name in ("trip_count", "total_cents")))
-        )
+        combine = adding_up("trip_count", "total_cents")
+        merge_batch(self._table, combine, additions.drop("PULocationID"), batch_id)
 
 
 class BusySpells(LiveSummary):
     """Each zone's unbroken spells of pickups; a pause longer than ``gap`` starts a new spell.
 
-    Pickups within one slot of that length always share a spell, so a batch is reduced to one piece
-    for each zone and slot. However busy a zone is, its task then sees at most 96 pieces a day at
-    the default gap. A late piece that bridges two stored spells merges them.
+    Spells are stored cut at midnight, so a batch concerns only its own days. Pickups within one
+    slot of the gap's length always share a spell, so however busy a zone is, a batch brings it at
+    most 96 pieces a day at the default gap. A late piece that bridges two spells merges them.
     """
 
     columns = (
         "PULocationID BIGINT, first_pickup TIMESTAMP_NTZ, "
         "last_pickup TIMESTAMP_NTZ, record_count BIGINT"
     )
-    _PARTS = 8
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=15)):
         super().__init__(spark, folder)
         self._gap = gap
 
-    def take_in(self, arrivals: DataFrame) -> None:
-        drain(arrivals.select("PULocationID", PICKUP), self._table.path, self.add_batch)
+    def read(self) -> DataFrame:
+        """The whole spells. Only pieces near midnight, two a zone and day at most, need joining."""
+        pieces, gap = super().read(), F.lit(self._gap)
+        near_midnight = day_of(F.col("first_pickup") - gap) != day_of(F.col("last_pickup") + gap)
+        joined = self._join_pieces(pieces.where(near_midnight), "PULocationID")
+        return pieces.where(~near_midnight).unionByName(joined)
 
     def add_batch(self, records: DataFrame, batch_id: int) -> None:
         """Open, extend and merge spells with the batch's pickups; a replay changes nothing."""
         slot = slot_of(epoch_micros(F.col(PICKUP)), self._gap // timedelta(microseconds=1))
         pieces = (
             records.where(present("PULocationID", PICKUP))
-            .groupBy("PULocationID", slot.alias("slot"))
+            .groupBy("PULocationID", F.col(PICKUP).cast("date").alias("day"), slot.alias("slot"))
             .agg(
                 F.min(PICKUP).alias("first_pickup"),
                 F.max(PICKUP).alias("last_pickup"),
                 F.count("*").alias("record_count"),
             )
-            .withColumn("part", F.pmod("PULocationID", F.lit(self._PARTS)).cast("string"))
+            .withColumn("part", day_of(F.col("day")))
         )
-        merge_batch(self._table, self._combine, pieces.drop("slot"), batch_id)
 
-    def _combine(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("PULocationID").orderBy("first_pickup")
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return self._join_pieces(stored.unionByName(new), "PULocationID", "part")
+
+        merge_batch(self._table, combine, pieces.drop("day", "slot"), batch_id)
+
+    def _join_pieces(self, pieces: DataFrame, *within: str) -> DataFrame:
+        in_time = Window.partitionBy(*within).orderBy("first_pickup")
         reached = F.max("last_pickup").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            stored.unionByName(pieces)
-            .withColumn("after_pause", F.col("first_pickup") - reached > F.lit(self._gap))
+            pieces.withColumn("after_pause", F.col("first_pickup") - reached > F.lit(self._gap))
             .withColumn("spell", F.count_if("after_pause").over(in_time))
-            .groupBy("PULocationID", "part", "spell")
+            .groupBy(*within, "spell")
             .agg(
                 F.min("first_pickup").alias("first_pickup"),
                 F.max("last_pickup").alias("last_pickup"),

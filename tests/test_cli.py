@@ -5,8 +5,25 @@ import pytest
 from starmart.catalog import QUERIES
 from starmart.cli import main
 from starmart.jobs.backfill import StarArchive
-from starmart.session import INPUT_BYTES_PER_TASK, MOST_TASKS, get_session, partition_settings
-from tests.rows import ZONES, priced, rows_of, settings, write_lookup, write_month
+from starmart.session import (
+    INPUT_BYTES_PER_TASK,
+    MOST_TASKS,
+    MOST_TASKS_SETTING,
+    get_session,
+    partition_settings,
+    size_tasks,
+)
+from tests.rows import (
+    NOTED_FILE,
+    ZONES,
+    data_files,
+    priced,
+    rows_of,
+    settings,
+    trip,
+    write_lookup,
+    write_month,
+)
 
 
 @pytest.fixture
@@ -29,11 +46,48 @@ def test_refresh_fails_without_a_month_and_publishes_with_one(spark, tmp_path, r
 def test_watch_publishes_through_a_connector(spark, tmp_path, run, monkeypatch):
     monkeypatch.setenv("CODEC", "zlib")
     connector = "--connector orc --table-option path --secret compression=CODEC"
-    assert run(f"watch --inbox @/files --lookup @/zones.csv --target @/orc/{{}} {connector}") == 0
+    line = f"watch --inbox @/files --lookup @/zones.csv --target @/orc/{{}} {connector}"
+    assert run(line) == 1
+    assert run(f"{line} --work-folder @/work") == 0
     assert list(tmp_path.glob("orc/fact_table/*.zlib.orc"))
     assert rows_of(spark.read.orc(f"{tmp_path}/orc/fact_table"), "total_amount") == [(4,)]
 
 
+def test_refresh_watch_and_import_agree_on_a_file_with_an_added_column(spark, tmp_path, run):
+    write_month(tmp_path / "files", "2024-03", [trip(note=note) for note in "aba"], NOTED_FILE)
+    assert run("refresh --source @/files --lookup @/zones.csv --target @/refreshed") == 0
+    assert run("watch --inbox @/files --lookup @/zones.csv --target @/watched") == 0
+    assert run("import --source @/files --lookup @/zones.csv --data @/data") == 0
+    imported = QUERIES["fact_table"](spark, f"{tmp_path}/data").where("source_period = '2024-03'")
+    facts = rows_of(imported.drop("source_period"))
+    assert len(facts) == 2
+    for target in ("refreshed", "watched"):
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{target}/fact_table")) == facts
+
+
+def test_a_versioned_refresh_can_be_previewed_and_taken_back(spark, tmp_path, run, capsys):
+    write_lookup(tmp_path / "zones.csv", [(20, "#N/A", "?", "Outer")])
+    places = "--source @/files --lookup @/zones.csv --target @/star"
+    tokens = "--wide-null-tokens --null-token ?"
+    assert run(f"refresh {places} --as-of 2024-02-01 --keep-versions {tokens}") == 0
+    members = spark.read.parquet(f"{tmp_path}/star/version-1/pickup_location_dim")
+    assert rows_of(members) == [(20, None, None)]
+    assert run(f"preview {places} --output @/changes") == 0
+    changes = rows_of(spark.read.parquet(f"{tmp_path}/changes"), "change_kind", "total_amount")
+    assert changes == [("added", 4), ("removed", 3)]
+    for line in (f"refresh {places}", "roll-back --target @/star", "versions --target @/star"):
+        assert run(line) == 0
+    assert capsys.readouterr().out == "1 2024-02 current\n2 2024-03\n"
+
+
+def test_screen_accounts_for_every_file_and_compact_splits_large_ones(spark, tmp_path, run):
+    assert run("screen --inbox @/files --target @/screened --output @/report") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report"), "trip_count") == [(1,), (1,), (2,)]
+    assert run("import --source @/files --lookup @/zones.csv --data @/data") == 0
+    assert run("compact --target @/data/trips.parquet --rows-per-file 1") == 0
+    assert len(data_files(tmp_path / "data" / "trips.parquet")) == 5
+
+
 def test_backfill_takes_a_range_of_months(spark, tmp_path, run):
     line = "backfill --source @/files --lookup @/zones.csv --target @/archive"
     assert run(f"{line} --first 2024-02 --last 2024-02") == 0
@@ -49,7 +103,7 @@ def test_reconcile_fails_until_the_archive_has_every_month_as_it_is_now(tmp_path
     write_month(tmp_path / "files", "2024-02", [])
     write_month(tmp_path / "files", "2024-03", priced(5, 6, PULocationID=10))
     assert run(f"reconcile {places}") == 1
-    assert run(f"backfill {places} --lookup @/zones.csv --first 2024-02 --redo") == 0
+    assert run(f"backfill {places} --lookup @/zones.csv") == 0
     assert run(f"reconcile {places}") == 0
 
 
@@ -91,3 +145,17 @@ def test_shuffles_grow_with_the_input(input_bytes, tasks):
 def test_a_partition_count_that_the_submitter_chose_is_kept(spark, tmp_path):
     with settings(spark, {"spark.sql.shuffle.partitions": 3}):
         assert get_session(str(tmp_path)).conf.get("spark.sql.shuffle.partitions") == "3"
+
+
+def test_the_most_tasks_are_a_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MOST_TASKS_SETTING, 2)
+    size_tasks(session, [str(tmp_path)])
+    assert session.conf.get("spark.sql.files.maxPartitionNum") == "2"
+
+
+def test_a_preview_or_refresh_is_sized_by_its_month_alone(run, monkeypatch):
+    sized = []
+    monkeypatch.setattr("starmart.cli.size_tasks", lambda _, inputs: sized.extend(inputs))
+    assert run("preview --source @/files --lookup @/zones.csv --target @/a --as-of 2024-02-09") == 0
+    assert [path.rpartition("_")[2] for path in sized] == ["2024-02.parquet"]

@@ -4,6 +4,7 @@ import math
 import os
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,17 +14,24 @@ from starmart.sinks.partitioned import PartitionedTable
 from starmart.sinks.warehouse import FolderWarehouse
 from starmart.streaming.arrivals import read_arrivals
 from starmart.streaming.dedup import UniqueRecords
-from starmart.streaming.refresh import refresh_from_arrivals
+from starmart.streaming.intake import ScreenedTrips
+from starmart.streaming.refresh import arrived_records, refresh_from_arrivals
+from starmart.streaming.screening import DeliveryLog
 from starmart.streaming.summaries import BoroughRevenue, BusySpells, DimensionMembers, HourlyDemand
 from tests.rows import (
+    NOTED_FILE,
     RAW_FILE,
+    TRIP_FILE,
     at,
+    damage_column,
     data_files,
     in_month,
     priced,
     records_frame,
+    retyped,
     rows_of,
     trip,
+    without,
     write_file,
     write_month,
     zones_frame,
@@ -68,7 +76,8 @@ TABLES = {
 def test_a_batch_that_broke_off_after_writing_counts_once(spark, tmp_path, monkeypatch, kind):
     make, view, expected = TABLES[kind]
     inbox = tmp_path / "inbox"
-    write = PartitionedTable.replace_partitions
+    method = "append" if kind == "unique" else "replace_partitions"
+    write = getattr(PartitionedTable, method)
 
     def run():
         table = make(spark, str(tmp_path / "table"))
@@ -84,7 +93,7 @@ def test_a_batch_that_broke_off_after_writing_counts_once(spark, tmp_path, monke
     assert run() != expected
     os.utime(write_file(inbox / "late.parquet", LATE, RAW_FILE), (1e9, 1e9))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(PartitionedTable, "replace_partitions", write_and_stop)
+        patch.setattr(PartitionedTable, method, write_and_stop)
         run()
     assert run() == expected
     assert run() == expected
@@ -113,8 +122,7 @@ def test_the_published_star_follows_the_newest_month(spark, tmp_path):
     inbox, target = tmp_path / "inbox", FolderWarehouse(spark, str(tmp_path / "target"))
 
     def run(**options):
-        arrivals = read_arrivals(spark, str(inbox))
-        return refresh_from_arrivals(arrivals, zones_frame(spark), target, **options)
+        return refresh_from_arrivals(str(inbox), zones_frame(spark), target, **options)
 
     def stop(_):
         raise ConnectionError("stopped by the test")
@@ -142,8 +150,90 @@ def test_the_published_star_follows_the_newest_month(spark, tmp_path):
     assert (read_manifest(target).period, totals()) == ("2024-02", [4, 6, 5])
 
 
-def test_a_file_of_unknown_month_stops_the_stream(spark, tmp_path):
-    write_file(tmp_path / "inbox" / "nameless.parquet", [trip()])
-    table = DimensionMembers(spark, str(tmp_path / "table"))
-    with pytest.raises(StreamingQueryException, match="nameless.parquet"):
-        table.take_in(read_arrivals(spark, str(tmp_path / "inbox")))
+def test_bad_files_are_reported_and_parts_and_rewrites_are_published(spark, tmp_path):
+    inbox, target = tmp_path / "inbox", FolderWarehouse(spark, str(tmp_path / "target"))
+
+    def run():
+        refresh_from_arrivals(str(inbox), zones_frame(spark), target)
+        return [total for _, total in rows_of(target.read("fact_table"), "trip_id", "total_amount")]
+
+    write_month(inbox, "2024-02_002", priced(3, 4))
+    write_month(inbox, "2024-03", priced(1, 2), without(TRIP_FILE, "total_amount"))
+    damage_column(write_month(inbox, "2024-04", priced(1, note="x"), NOTED_FILE), "note")
+    (inbox / "yellow_tripdata_2024-05.parquet").write_text("Not found, and made up for the test")
+    write_file(inbox / "nameless.parquet", [trip()])
+    assert run() == [3, 4]
+    statuses = {entry.status for entry in arrived_records(target).log.entries()}
+    assert statuses == {"accepted", "missing_column", "unreadable", "unknown_month"}
+
+    write_month(inbox, "2024-02_001", priced(4, 5))
+    assert run() == [4, 5, 3]
+    write_month(inbox, "2024-02_001", priced(6))
+    assert run() == [6, 3, 4]
+
+
+def test_a_live_table_leaves_bad_files_out_and_heeds_added_columns(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "table")
+    write_file(inbox / "nameless.parquet", [trip()])
+    write_file(inbox / "unplaced.parquet", in_month(None, [trip()]), RAW_FILE)
+    write_month(inbox, "2024-02", [trip()], without(TRIP_FILE, "extra"))
+    write_month(inbox, "2024-03_a", [trip(note="a"), trip(note=None)], NOTED_FILE)
+    write_month(inbox, "2024-03_b", [trip()])
+    table = UniqueRecords(spark, folder)
+    table.take_in(read_arrivals(spark, str(inbox)))
+    assert rows_of(table.read(), "added_columns") == [('{"note":"a"}',), (None,)]
+    statuses = [entry.status for entry in sorted(DeliveryLog(spark, folder).entries())]
+    assert statuses == ["unknown_month", "bad_value", "missing_column", "accepted", "accepted"]
+
+
+def test_a_rejected_rewrite_leaves_its_month_and_a_stop_loses_nothing(spark, tmp_path, monkeypatch):
+    inbox, screened = str(tmp_path / "inbox"), ScreenedTrips(spark, str(tmp_path / "screened"))
+    older = retyped(NOTED_FILE, passenger_count=pa.float64())
+
+    def stop(*_):
+        raise ConnectionError("stopped by the test")
+
+    write_month(inbox, "2023-05", [trip(note=note) for note in "aab"], older)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DeliveryLog, "record", stop)
+        screened.take_in(inbox)
+    screened.take_in(inbox)
+    write_month(inbox, "2023-05", [trip(passenger_count=1.5)], older)
+    screened.take_in(inbox)
+    assert rows_of(screened.read_month("2023-05"), "passenger_count", "note") == [(1, "a"), (1, "b")]
+    assert rows_of(screened.report().drop("path")) == [
+        (1, "2023-05", "current", 3, 2, None),
+        (2, "2023-05", "bad_value", 1, 0, "passenger_count = 1.5"),
+    ]
+
+
+@pytest.mark.parametrize("kind", ["unique", "demand", "revenue", "spells"])
+def test_a_small_batch_neither_reads_nor_rewrites_other_days(spark, tmp_path, kind):
+    table = TABLES[kind][0](spark, str(tmp_path))
+    week = [trip(at("2024-03-01 12:00", days=n)) for n in range(7)]
+    table.add_batch(records_frame(spark, in_month("2024-03", week)), 0)
+    others = list(tmp_path.rglob("*=2024-03-0[1-6]/*.parquet"))
+    assert len(others) >= 6
+    for path in others:
+        path.write_text("Damaged on purpose, so that any read fails")
+    late = in_month("2024-03", [week[-1], trip(at("2024-03-07 12:10"))], start=7)
+    table.add_batch(records_frame(spark, late), 1)
+    assert all(path.read_text().startswith("Damaged") for path in others)
+
+
+def test_spells_bridge_midnight_whatever_comes_first(spark, tmp_path):
+    table = BusySpells(spark, str(tmp_path))
+    for batch_id, minutes in enumerate([(-20, 10, 1441), (-5,), range(25, 1440, 15)]):
+        times = [at("2024-03-01", minutes=n) for n in minutes]
+        table.add_batch(records_frame(spark, in_month("2024-03", map(trip, times))), batch_id)
+        assert table.read().count() == 3 - batch_id
+    assert rows_of(table.read()) == [(20, at("2024-02-29 23:40"), at("2024-03-02 00:01"), 99)]
+
+
+def test_the_files_of_a_day_do_not_pile_up(spark, tmp_path):
+    table = UniqueRecords(spark, str(tmp_path), most_files=2)
+    for batch_id in range(4):
+        records = records_frame(spark, in_month("2024-03", priced(0, batch_id)))
+        assert rows_of(table.add_batch(records, batch_id), "total_amount") == [(batch_id,)]
+        assert len(data_files(tmp_path)) <= 2
+    assert table.read().count() == 4
