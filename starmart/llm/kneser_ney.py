@@ -93,16 +93,25 @@ def fit_class_models(examples: DataFrame, classes: int, size: ModelSize) -> Clas
     pair_counts = np.array([listed[label].to_numpy() for label in labels])
     discounted = np.maximum(pair_counts - _DISCOUNT, 0) / np.maximum(followers[:, pairs >> 32], 1)
     backoffs = [1 - np.bincount(pairs >> 32, shares, vocabulary.size) for shares in discounted]
-    shared = _discount(contexts.sum(axis=0), 1 / vocabulary.size)
     return ClassModels(
         vocabulary,
-        np.array([_discount(own, shared) for own in contexts], np.float32),
+        _unigrams(contexts, size.min_word_documents).astype(np.float32),
         np.array(backoffs, np.float32),
         pd.Index(pairs),
         np.pad(discounted, [(0, 0), (0, 1)]).astype(np.float32),
     )
 
 
+def _unigrams(contexts: np.ndarray, least: int) -> np.ndarray:
+    """P(w | class). A token seen in too few contexts to tell keeps its shared probability."""
+    shared = _discount(contexts.sum(axis=0), 1 / contexts.shape[1])
+    common = contexts.sum(axis=0) >= least
+    unigrams, mass = np.tile(shared, (len(contexts), 1)), shared[common].sum()
+    for own, counts in zip(unigrams, contexts):
+        own[common] = mass * _discount(counts[common], shared[common] / mass)
+    return unigrams
+
+
 def _discount(counts: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
     """Absolute discounting: what is taken off the counts is spread by the distribution below."""
     own = np.maximum(counts - _DISCOUNT, 0) / max(counts.sum(), 1)

@@ -14,10 +14,12 @@ REJECT_FROM = 0.7
 
 # Even a toxic document is mostly ordinary, so its model is this share of toxic language only.
 _TOXIC_SHARE = 0.001
+# Evidence counts in full up to about these sizes, which chance can reach, and by its log beyond.
+_EVIDENCE_SCALES = (0.5 * _TOXIC_SHARE, 10 * _TOXIC_SHARE)
 # One labelled text in this many is kept from the counts, to turn evidence into probabilities.
 _CALIBRATE_EVERY = 5
 # Calibration starts from these weights, and a few examples move it only a little.
-_PRIOR_WEIGHTS = (-3.0, 1.0, 1.0)
+_PRIOR_WEIGHTS = (-5.0, 2.0, 2.0)
 _PRIOR_STRENGTH = 0.5
 
 
@@ -39,7 +41,7 @@ class ToxicityModel:
         ratio = sums_by_part(np.log1p(_TOXIC_SHARE * (toxic / ordinary - 1)), offsets)
         lengths = np.maximum(np.diff(offsets), 1)
         normalised = np.column_stack([ratio / lengths, ratio / np.sqrt(lengths)])
-        return np.arcsinh(normalised / _TOXIC_SHARE)
+        return np.arcsinh(normalised / _EVIDENCE_SCALES)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -50,7 +52,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, size: ModelSize = ModelSize
     """Learn from all documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     Exact copies count once, as toxic if any of them is marked so. Null ids and labels are ignored,
-    and null texts are empty. Without any examples every text gets a score of about 0.05.
+    and null texts are empty. Without any examples every text scores below 0.01.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     examples = store_step(
