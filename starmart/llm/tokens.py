@@ -1,44 +1,19 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-import json
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from starmart.llm.arrays import offsets_of, owners_of, ranges, slices_within
-
-ID_TYPE = np.dtype("<u4")
+from starmart.llm.arrays import offsets_of, owners_of, ranges
+from starmart.llm.encoder import ID_TYPE, Encoder
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
-# The distinct words of this much text are encoded together. More text repeats more of them.
-_VOCABULARY_BYTES = 12 << 20
-# The tokenizer holds some hundred bytes for each token, so it gets this much text at a time.
-_ENCODING_BYTES = 256 << 10
-
-# A split pattern that keeps runs of letters, single digits and punctuation, and drops white space.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": _WORD_PATTERN},
-    "behavior": "Removed",
-    "invert": True,
-}
-# Normalisers under which no word changes with its neighbours.
-_WORDWISE_NORMALISERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -56,15 +31,13 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     U+FFFD. Every row is encoded, also with a repeated or null id. Other columns are ignored.
     """
     description = Path(tokenizer_path).read_text(encoding="utf-8")
-    encode = _encode_wordwise if _is_wordwise(json.loads(description)) else _encode_whole
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = None
+        encoder = None
         for batch in batches:
-            tokenizer = tokenizer or _load(description)
+            encoder = encoder or Encoder(description)
             done = 0
-            for ids, counts in encode(tokenizer, batch["text"]):
+            for ids, counts in encoder.encode(batch["text"]):
                 ended = np.insert(ids, np.cumsum(counts), end_id)
                 yield _cut(batch["doc_id"].slice(done, len(counts)), ended, counts + 1, capacity)
                 done += len(counts)
@@ -74,52 +47,6 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     return texts.mapInArrow(tokenize, _PIECES)
 
 
-def _load(description: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(description)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _is_wordwise(description: dict) -> bool:
-    """Tell whether a tokenizer is known to encode a text as it encodes its words one by one."""
-    normaliser = description["normalizer"] or {"normalizers": []}
-    splitter = description["pre_tokenizer"] or {}
-    first, *later = splitter.get("pretokenizers") or [splitter]
-    return (
-        all(step in _WORDWISE_NORMALISERS for step in normaliser.get("normalizers", [normaliser]))
-        and first == _WORD_SPLIT
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(added["content"].split() == [added["content"]] for added in description["added_tokens"])
-    )
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For one block of texts after another: all their ids, and the number that each text has."""
-    for rows in slices_within(pc.binary_length(texts).to_numpy(), _ENCODING_BYTES):
-        encodings = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        yield np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
-
-
-def _encode_wordwise(
-    tokenizer: Tokenizer, texts: pa.Array
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """As ``_encode_whole``, but the tokenizer sees only the distinct words, about one in eight."""
-    sizes = pc.binary_length(texts).to_numpy()
-    for block in slices_within(sizes, _VOCABULARY_BYTES):
-        split = pc.ascii_split_whitespace(texts[block])
-        first_words, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
-        word_ids, id_counts = map(np.concatenate, zip(*_encode_whole(tokenizer, words.dictionary)))
-        first_ids, entries = offsets_of(id_counts), words.indices.to_numpy()
-        for rows in slices_within(sizes[block], _ENCODING_BYTES):
-            edges = first_words[rows.start : rows.stop + 1]
-            used = entries[edges[0] : edges[-1]]
-            counts = id_counts[used]
-            totals = np.diff(offsets_of(counts)[edges - edges[0]])
-            yield word_ids[ranges(first_ids[used], counts)], totals
-
-
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
     pieces_per_text = -(-counts // capacity)
     texts, pieces = owners_of(pieces_per_text), ranges(0, pieces_per_text)
