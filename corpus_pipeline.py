@@ -31,7 +31,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out, and drop the documents that consist mostly of them."""
-    checked = decontaminate(docs.select("text", whole_row(docs)), read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    checked = decontaminate(docs.select("text", whole_row(docs)), benchmark)
     return _with_text(checked.where("keep"), "clean_text")
 
 

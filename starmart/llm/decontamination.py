@@ -58,7 +58,7 @@ def decontaminate(
 
     A null or empty text has no words and stays as it is; long texts are read whole. Each row is
     judged alone, whatever its id. Input columns named like a result are replaced. Items without
-    words match nothing, a repeated id is listed once, and an item without an id is cut but unlisted.
+    words match nothing, a repeated id is listed once, and one without an id is cut but unlisted.
     """
     if window < 1 or not 0 < item_coverage <= 1:
         raise ValueError("window must be positive, and item_coverage above 0 and at most 1")
@@ -79,7 +79,7 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[tuple[str,
     total = items.agg(F.sum(size)).first()[0] or 0
     shards = [items]
     if total > shard_bytes:
-        keyed = items.withColumns({"key": F.xxhash64("item_id", "text"), "end": size.cast("long")})
+        keyed = items.withColumns({"key": F.hash("item_id", "text"), "end": size.cast("long")})
         placed = store(running(keyed, [], ["key", "item_id"], "end"))
         shard = F.floor((F.col("end") - 1) / shard_bytes)
         shards = (placed.where(shard == number) for number in range(ceil(total / shard_bytes)))

@@ -110,12 +110,11 @@ class Measures:
         tokens = [rows | _slots(self._hashes), rows | _slots(_coded(1, np.arange(512)))[shapes]]
         cells, counts = np.unique_counts(np.concatenate(tokens))
         owners, texts = cells >> FEATURE_BITS, np.arange(len(self.words))
-        size, variety = 2 * np.log2(self.words + 1), 10 * self.variety
+        slots = cells & (1 << FEATURE_BITS) - 1
+        size, variety = _coded(2, 2 * np.log2(self.words + 1)), _coded(3, 10 * self.variety)
         return Features(
             np.concatenate([owners, texts, texts]),
-            np.concatenate(
-                [cells & (1 << FEATURE_BITS) - 1, _slots(_coded(2, size)), _slots(_coded(3, variety))]
-            ),
+            np.concatenate([slots, _slots(size), _slots(variety)]),
             np.concatenate([np.sqrt(counts / self.words[owners]), np.ones(2 * len(texts))]),
         )
 

@@ -49,7 +49,7 @@ class Vocabulary:
         self.size = len(hashes) + _RESERVED
 
     def pairs(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct token pairs as ``previous << 32 | token``, and the texts' offsets."""
+        """Each text's distinct token pairs as ``previous << 32 | token``, and their offsets."""
         words = split_words(texts, AT_PUNCTUATION)
         places = self._index.get_indexer(words.hashes().view(np.int64))
         rare = np.flatnonzero(places < 0)

@@ -46,7 +46,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Pieces above a third of ``capacity`` go at most two to a sequence: the longest takes the longest
     partner that fits. The others, longest first, each take the tightest gap. Sequences are numbered
-    from 0, and their offsets run from 0 without gaps. Ties go by a hash of ``doc_id`` and ``piece``.
+    from 0, and their offsets run from 0 without gaps. Ties go by a hash of id and piece.
 
     Other columns are carried along, except those named like a result. Repeated rows and null ids
     are packed like any other, and no pieces give no rows. A length that is null or not between 1
@@ -76,8 +76,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into one row a sequence: ``doc_ids``, their ``offsets``, and all ``ids``."""
+    """Join packed pieces into one row a sequence, with ``doc_ids``, ``offsets`` and ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    all_ids = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
@@ -85,7 +86,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            all_ids.alias("ids"),
         )
     )
 

@@ -9,7 +9,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import owners_of, ranges
@@ -52,15 +52,19 @@ def top_inner_products(
     that share an id the greatest vector counts. Other columns are ignored.
     """
     queries, corpus = store(_usable(queries)), store(_usable(corpus))
-    query_blocks, row_blocks = (max(1, ceil(side.count() / block_rows)) for side in (queries, corpus))
+    sides = {"query_block": queries, "row_block": corpus}
+    blocks = {name: max(1, ceil(side.count() / block_rows)) for name, side in sides.items()}
+
+    def dealt(own: str, other: str) -> GroupedData:
+        own_block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int")
+        every_other = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        return sides[own].withColumns({own: own_block, other: every_other}).groupBy(*sides)
 
     def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
         return _search_block(asked, rows, k, pivots, skip_own_id)
 
-    tile = ["query_block", "row_block"]
-    asked = _deal(queries, "query_block", query_blocks, "row_block", row_blocks).groupBy(*tile)
-    rows = _deal(corpus, "row_block", row_blocks, "query_block", query_blocks).groupBy(*tile)
-    hits = asked.cogroup(rows).applyInArrow(search, "query_id long, vec_id long, score long")
+    tiles = dealt("query_block", "row_block").cogroup(dealt("row_block", "query_block"))
+    hits = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(best_first).alias("rank")
     return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
@@ -73,14 +77,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
-def _deal(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    return vectors.select(
-        "*",
-        F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
-    )
-
-
 class PivotTable:
     """Some rows with their distances to pivots, which are chosen among them farthest first."""
 

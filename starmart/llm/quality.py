@@ -9,7 +9,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import sigmoid
@@ -100,7 +100,7 @@ def score_quality(docs: DataFrame, model: QualityModel, keep_from: float = 0.5)
     return restore_row(judged, added | {"keep": added["quality_score"] >= keep_from})
 
 
-def _example(labellers: tuple[Labeller, ...], label_model: LabelModel):
+def _example(labellers: tuple[Labeller, ...], label_model: LabelModel) -> Column:
     """A text's posterior label and features, whose number does not grow past the slots."""
 
     def describe(texts: list[bytes]) -> list[tuple]:
@@ -120,7 +120,8 @@ def _fit_part(examples: pa.Table) -> pa.Table:
     """Logistic regression on soft labels, by gradient descent with momentum."""
     examples = examples.sort_by("ticket")
     labels, lists = examples["label"].to_numpy(), examples["slots"].combine_chunks()
-    rows, slots = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy().astype(np.intp)
+    rows = lists.value_parent_indices().to_numpy()
+    slots = lists.flatten().to_numpy().astype(np.intp)
     values = examples["values"].combine_chunks().flatten().to_numpy().astype(np.float64)
     weights, velocity = np.zeros(_SLOTS), np.zeros(_SLOTS)
     for _ in range(_PASSES):

@@ -1,8 +1,8 @@
 """The corpus operators on the tables of a data folder, with the settings used in production.
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Results carry
-digests in place of texts and token ids, so that two runs are cheap to compare.
+(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Results
+carry digests in place of texts and token ids, so that two runs are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from starmart.llm.shingles import Similarity
 from starmart.llm.tokens import tokenize_pieces, tokenizer_file
 from starmart.llm.toxicity import REJECT_FROM, ToxicityModel, fit_toxicity, score_toxicity
 from starmart.llm.url_filter import ALLOW, BLOCK, judge_urls
-from starmart.operators.reshape import one_row_each
+from starmart.operators.reshape import literal_frame
 from starmart.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -37,8 +37,7 @@ URL_RULES = (
 
 def url_rules(spark: SparkSession) -> DataFrame:
     """The crawl policy as a frame."""
-    rules = (dict(zip(("host", "path", "verdict"), map(F.lit, rule))) for rule in URL_RULES)
-    return spark.range(0, 1, numPartitions=1).select(one_row_each(*rules))
+    return literal_frame(spark, URL_RULES, "host STRING, path STRING, verdict STRING")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

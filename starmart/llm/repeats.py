@@ -92,12 +92,14 @@ def remove_repeats(
     rows = docs.select(doc_id, whole_row(docs)).join(removed, "doc_id", "left")
     whole = utf8("row.text")
     to_cut = F.when(F.col("spans").isNotNull(), whole), "spans"
+    kept_bytes = F.arrow_udf(_kept_bytes, "binary")(*to_cut)
+    kept_text = F.arrow_udf(_kept_text, "string")(*to_cut)
     return restore_row(
         rows,
         {
             "removed_spans": F.coalesce("spans", F.array()),
-            "kept_bytes": F.coalesce(F.arrow_udf(_kept_bytes, "binary")(*to_cut), whole),
-            "kept_text": F.coalesce(F.arrow_udf(_kept_text, "string")(*to_cut), whole.cast("string")),
+            "kept_bytes": F.coalesce(kept_bytes, whole),
+            "kept_text": F.coalesce(kept_text, whole.cast("string")),
         },
     )
 

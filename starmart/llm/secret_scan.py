@@ -108,9 +108,11 @@ def scan_secrets(
         .groupBy(*_ROW_KEY)
         .agg(F.sort_array(F.collect_set(finding)).alias("findings"))
     )
-    rows = null_safe_join(docs.select(*key, whole_row(docs)), broadcast_if_small(findings), _ROW_KEY)
+    keyed = docs.select(*key, whole_row(docs))
+    rows = null_safe_join(keyed, broadcast_if_small(findings), _ROW_KEY)
     secrets = F.filter("findings", lambda found: found["live"])
-    redacted = F.arrow_udf(_redact, "binary")(F.when(F.size(secrets) > 0, utf8("row.text")), secrets)
+    leaking = F.when(F.size(secrets) > 0, utf8("row.text"))
+    redacted = F.arrow_udf(_redact, "binary")(leaking, secrets)
     shown = F.transform("findings", lambda found: found.dropFields("detector"))
     return restore_row(
         rows,

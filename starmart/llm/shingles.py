@@ -59,7 +59,8 @@ class Similarity:
         needed, of = Fraction(str(self.threshold)).as_integer_ratio()
         for own in range(len(groups) - 1):
             later = slice(own + 1, None)
-            smaller, larger = np.minimum(sizes[later], sizes[own]), np.maximum(sizes[later], sizes[own])
+            smaller = np.minimum(sizes[later], sizes[own])
+            larger = np.maximum(sizes[later], sizes[own])
             possible = (groups[later] != groups[own]) & (of * smaller >= needed * larger)
             others = self._likely(own, own + 1 + np.flatnonzero(possible), registers, sizes)
             if not len(others):

@@ -24,14 +24,14 @@ _LINK = ["conv_id", "call_id"]
 
 
 def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """One row for each text, call and result in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
+    """One row for each text, call and result in ``turns`` (conv_id, turn, role, text).
 
     ``tools`` gives the JSON Schema of each tool's arguments. Ordered by ``turn`` and ``step``, a
     conversation is in topological order: a call follows the calls that it depends on, and a result
     is moved right behind its call. ``message`` is JSON with sorted keys and no white space. Rows
     also have ``role``, ``kind`` (text, call or result), ``call_id`` and a list of ``problems``:
 
-    - ``malformed``: no JSON object with an id. The message then carries the block as it was written.
+    - ``malformed``: no JSON object with an id. The message then carries the block as written.
     - ``unknown_tool``, or schema violations such as ``$.city: required``.
     - ``unanswered``, ``unknown_call``, ``early_result``: a side is missing, or they are swapped.
     - ``repeated_id``: only the first call and the first result of an id are linked.
@@ -140,7 +140,7 @@ def _calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
 
 def _in_dependency_order(calls: Column) -> Column:
-    """Kahn's algorithm on the calls of one turn. Those still ``waiting`` at the end hang on a cycle."""
+    """Kahn's algorithm on the calls of one turn. Those left ``waiting`` hang on a cycle."""
 
     def place_ready(state: Column, _: Column) -> Column:
         def is_blocked(call: Column) -> Column:

@@ -48,7 +48,9 @@ class ToxicityModel:
         return sigmoid(self.weights[0] + self.evidence(texts) @ self.weights[1:])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, size: ModelSize = ModelSize()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, size: ModelSize = ModelSize()
+) -> ToxicityModel:
     """Learn from all documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     Exact copies count once, as toxic if any of them is marked so. Null ids and labels are ignored,
@@ -75,7 +77,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", per_text(model.scores, "double", F.col("text")))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM
+) -> DataFrame:
     """The rows that score below ``reject_from``, unchanged."""
     return docs.where(per_text(model.scores, "double", F.col("text")) < reject_from)
 

@@ -23,8 +23,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     Aliases are the connected components over canonical links, refresh tags and the crawler's
     ``redirects`` (``url``, ``target``), in either direction and through URLs that were not crawled.
-    Each row has ``page_id``, ``url``, ``host``, ``path``, its own ``rule`` or null, the ``verdict``,
-    the rule that it was ``decided_by`` or null, and its ``alias_group``, the least of its addresses.
+    Each row has ``page_id``, ``url``, ``host``, ``path``, its own ``rule`` or null, ``verdict``,
+    the rule that it was ``decided_by`` or null, and ``alias_group``, the least of its addresses.
 
     A null URL or one without ``://`` has an empty host and path, no aliases, and is allowed. Null
     HTML has no links, and long HTML is searched whole. Repeated rows and null ids are judged like
@@ -32,9 +32,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     columns. A verdict other than allow or block is a ValueError.
     """
     url, html = F.col("url"), F.col("html")
-    crawled = store_step(
-        pages.select("page_id", url, F.array(canonical_link(html), refresh_link(html)).alias("links"))
-    )
+    named = F.array(canonical_link(html), refresh_link(html))
+    crawled = store_step(pages.select("page_id", url, named.alias("links")))
     links = (
         crawled.select(url, F.explode("links").alias("link"))
         .where(F.col("link").isNotNull())

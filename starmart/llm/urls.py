@@ -77,7 +77,8 @@ def _first_tag(html: Column, tag: str, attribute: str, value: str) -> Column:
 
 def _attribute(tag: Column, name: str) -> Column:
     written = F.regexp_extract(tag, rf"""(?i)\s{name}\s*=\s*("[^"]*|'[^']*|\S*)""", 1)
-    return _found(F.replace(F.regexp_replace(written, r"""\A["']""", ""), F.lit("&amp;"), F.lit("&")))
+    unquoted = F.regexp_replace(written, r"""\A["']""", "")
+    return _found(F.replace(unquoted, F.lit("&amp;"), F.lit("&")))
 
 
 def _found(text: Column) -> Column:

@@ -65,7 +65,7 @@ def test_the_query_agrees_with_a_table_of_all_windows(spark, medium_data):
 
 @pytest.mark.parametrize("shard_bytes", [60, 1 << 20])
 def test_passages_are_cut_alike_from_one_shard_or_several(spark, shard_bytes):
-    items = [(2, "a b c d e"), (10, "C d e f"), (7, "solo"), (7, "solo"), (None, "no id"), (8, None)]
+    items = [(2, "a b c d e"), (10, "C d e f"), *[(7, "solo")] * 2, (None, "no id"), (8, None)]
     texts = ["x y z w v u: A, b; c d e f. é", "a b x c d", "One SOLO here", "no id", "a b", "c"]
     found = decontaminate(
         documents(spark, texts), benchmark(spark, items), window=3, shard_bytes=shard_bytes
@@ -88,7 +88,7 @@ def test_covering_enough_of_an_item_counts_before_the_window_is_full(spark):
 
 def test_odd_rows(spark):
     item = prose(1, 12)
-    rows = [(1, None), (2, ""), (3, f"{prose(2, 200_000)} {item}"), (4, item), (4, item), (None, "a")]
+    rows = [(1, None), (2, ""), (3, f"{prose(2, 200_000)} {item}"), *[(4, item)] * 2, (None, "a")]
     docs = documents(spark, rows).withColumns({"report": F.lit("x"), "n_hit": F.lit(-1)})
     found = decontaminate(docs, benchmark(spark, [(1, item)]))
     assert rows_of(found, "doc_id", "report", "n_words", "n_hit", F.isnull("clean_text")) == [

@@ -38,7 +38,8 @@ def sketches(sketch, *spans):
 
 @pytest.mark.parametrize("size", [3, 90_000])
 def test_the_sketch_of_a_union_is_the_maximum_of_the_sketches(size):
-    left, right, both, empty = sketches(SetSketch(64), (0, size), (2, 2 * size), (0, 2 * size), (0,))
+    spans = (0, size), (2, 2 * size), (0, 2 * size), (0, 0)
+    left, right, both, empty = sketches(SetSketch(64), *spans)
     assert (np.maximum(left, right) == both).all()
     assert both.all() and not empty.any()
 

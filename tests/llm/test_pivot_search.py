@@ -48,7 +48,7 @@ def test_bounds_spare_most_rows_of_clustered_data():
 
 def test_odd_rows(spark, tmp_path):
     unusable = [None, [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0], [1e30, 1.0]]
-    rows = [(0, [1.0, -0.001]), (1, [0.5, 1.0]), (1, [0.5, 1.0]), (2, [1.0]), (3, []), (None, [9.0])]
+    rows = [(0, [1.0, -0.001]), *[(1, [0.5, 1.0])] * 2, (2, [1.0]), (3, []), (None, [9.0])]
     rows += [(50 * n, vector) for n, vector in enumerate(unusable, 1)]
     embeddings = frame_of(spark, rows, "vec_id long, embedding array<float>")
     embeddings.selectExpr("*", "0 AS vector").write.parquet(str(tmp_path / "embeddings.parquet"))

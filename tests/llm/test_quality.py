@@ -46,7 +46,7 @@ def test_the_model_reports_on_every_labeller(model):
 
 def test_odd_rows(spark, model):
     shouted = "BUY!! THIS!! NOW!! " * 9
-    rows = [(1, None), (2, ""), (3, "again " * 300_000), (4, shouted), (4, shouted), (None, shouted)]
+    rows = [(1, None), (2, ""), (3, "again " * 300_000), *[(4, shouted)] * 2, (None, shouted)]
     docs = documents(spark, rows).withColumns({"judged": F.lit("x"), "keep": F.lit(7)})
     found = rows_of(
         score_quality(docs, model), "doc_id", "quality_score", "objections", "keep", "judged"

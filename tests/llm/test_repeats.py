@@ -97,7 +97,7 @@ def test_boundaries_periods_and_a_text_longer_than_a_block(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, "abcdé"), (3, "abcdé"), (3, "aaa"), (None, "abcd"), (4, "abcdè!")]
+    rows = [(1, None), (2, ""), *[(3, "abcdé")] * 2, (3, "aaa"), (None, "abcd"), (4, "abcdè!")]
     docs = documents(spark, rows).withColumns({"spans": F.lit(7), "kept_text": F.lit(0)})
     found = remove_repeats(docs, length=4)
     assert rows_of(found, "doc_id", "spans", "removed_spans", "kept_bytes", "kept_text") == [

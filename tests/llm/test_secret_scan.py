@@ -12,8 +12,9 @@ from tests.rows import frame_of, rows_of
 
 COLUMNS = "doc_id long, text string, source string"
 GENERATED = "tst_Zq8Xw3Lm7Nv2Kp9Rt4Yh6Jd1Gs5Bc0Fu"
+ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PATTERNS = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", ASSIGNMENT, 6),
     ("access", "(AKIA[A-Z0-9]+)", 20),
     ("hex", "([0-9a-f]+)", 24),
 ]
@@ -63,7 +64,7 @@ def test_a_value_of_many_owners_is_an_example_and_one_of_few_is_redacted(spark,
 
 def test_odd_rows(spark):
     leak, clean, long = f"secret={'ab' * 12}", "secret=[REDACTED]", prose(1, 200_000)
-    rows = [(1, None), (2, ""), (3, leak), (3, leak), (3, "other"), (4, f"{long} {leak}"), (None, leak)]
+    rows = [(1, None), (2, ""), *[(3, leak)] * 2, (3, "other"), (4, f"{long} {leak}"), (None, leak)]
     docs = frame_of(spark, [(*row, None) for row in rows], COLUMNS)
     found = scan_secrets(docs.withColumns({"text_hash": F.lit("x"), "findings": F.lit(0)}))
     assert rows_of(found, "doc_id", F.size("findings"), "redacted_text", "text_hash") == [

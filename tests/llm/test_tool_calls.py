@@ -45,7 +45,8 @@ def test_each_broken_rule_of_a_schema_is_named(spark):
         ({"city": None, "days": "3"}, ["$.city: type", "$.days: type"]),
         ({"city": "o", "unit": "1"}, ["$.city: minLength", "$.city: pattern", "$.unit: enum"]),
         ({"city": "Bergen", "days": 7.5}, ["$.city: maxLength", "$.days: type", "$.days: maximum"]),
-        ({"city": "Oslo", "days": 0, "stops": [{"a": 1}] * 2}, ["$.days: minimum", "$.stops[].*: type"]),
+        ({"city": "Oslo", "days": 0}, ["$.days: minimum"]),
+        ({"city": "Oslo", "stops": [{"a": 1}] * 2}, ["$.stops[].*: type"]),
         ([1], ["$: type"]),
     ]
     texts = [(n, json.dumps(value)) for n, (value, _) in enumerate(cases)]

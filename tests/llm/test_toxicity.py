@@ -81,7 +81,8 @@ def test_odd_rows(spark, model):
     scores = [score for _, score in rows_of(score_toxicity(docs, model), "doc_id", "toxicity")]
     assert scores[0] == scores[1] and scores[3] == scores[4]
     assert [score >= 0.7 for score in scores] == [False, False, True, True, True, False]
-    assert rows_of(drop_toxic(docs, model), "doc_id", "toxicity") == [(1, "x"), (2, "x"), (None, "x")]
+    kept = drop_toxic(docs, model)
+    assert rows_of(kept, "doc_id", "toxicity") == [(1, "x"), (2, "x"), (None, "x")]
 
 
 def test_empty_tables(spark, model):

@@ -44,7 +44,7 @@ def test_the_query_applies_the_longest_fitting_rule(spark, medium_data, tmp_path
     urls = [page["url"] for page in table_rows(medium_data, "pages")] + BORDERLINE
     pages = frame_of(spark, [(n, url, None) for n, url in enumerate(urls)], PAGES)
     pages.write.parquet(str(tmp_path / "pages.parquet"))
-    found = rows_of(url_verdicts(spark, str(tmp_path)), "page_id", "host", "path", "rule", "verdict")
+    found = rows_of(url_verdicts(spark, str(tmp_path)).drop("decided_by", "alias_group"))
     assert found == [(n, *judge_by_hand(url)) for n, url in enumerate(urls)]
 
 

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from starmart.llm.arrays import distinct_by_part, offsets_of, slices_within, sums_by_part
 from starmart.llm.words import AT_PUNCTUATION, AT_WHITE_SPACE, split_words
 
-TEXTS = st.lists(st.text("aAbZ9 \t\n\x0b\x1c\x00.-_éİ\xa0", max_size=40).map(str.encode), max_size=5)
+LETTERS = "aAbZ9 \t\n\x0b\x1c\x00.-_éİ\xa0"
+TEXTS = st.lists(st.text(LETTERS, max_size=40).map(str.encode), max_size=5)
 PARTS = st.lists(st.lists(st.integers(0, 5), max_size=6), max_size=6)
 SPLITS = [(AT_WHITE_SPACE, rb"[^\x20\x09-\x0D]+"), (AT_PUNCTUATION, rb"[a-z0-9\x80-\xFF]+")]
 
