@@ -90,7 +90,8 @@ def _preview(arguments: argparse.Namespace) -> None:
 
 def _versions(arguments: argparse.Namespace) -> None:
     """List the publications that a folder keeps."""
-    for number, period, is_current in VersionedWarehouse(get_session(), arguments.target).versions():
+    target = VersionedWarehouse(get_session(), arguments.target)
+    for number, period, is_current in target.versions():
         print(number, period, *["current"] * is_current)
 
 
@@ -327,7 +328,7 @@ def _add_lookup_arguments(parser: argparse.ArgumentParser) -> None:
 
 def _add_target_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
-        "--keep-versions", action="store_true", help="keep every publication of a folder from now on"
+        "--keep-versions", action="store_true", help="keep a folder's publications from now on"
     )
     parser.add_argument("--work-folder", help="lasting folder for a target that is not a folder")
     group = parser.add_argument_group(

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 # How Parquet's reader words a failure that lies in the file, and not in the way to it.
-_BROKEN_FOOTER = re.compile("not a Parquet file|corrupted file|can not read class|ChecksumException")
+_BROKEN_FOOTER = re.compile("not a Parquet file|corrupted file|can not read class|Checksum")
 
 
 class Entry(NamedTuple):
@@ -72,7 +72,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
 
 
 def list_data_files(spark: SparkSession, path: str) -> list[DataFile]:
-    """A file itself, or the files below a folder by path, except names that start with _ or a dot."""
+    """A file itself, or those below a folder by path; names starting with _ or . are hidden."""
     system, location = _locate(spark, path)
     files, waiting = [], [location] if system.exists(location) else []
     while waiting:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.history.reissues import ISSUE, as_first_issue, newer_issues, select_issues
 from starmart.operators.dedup import keep_first
+from starmart.operators.reshape import stack_frames
 from starmart.plans.star import no_trips
 from starmart.reports.revenue import name_pickup_zones, total_zone_days
 from starmart.schema import PERIOD, POSITION
@@ -19,8 +20,8 @@ _CELL = [_DATE, "pickup_location_id"]
 class RestatedSummary:
     """The table ``daily_zone_summary`` in a folder, divided by date.
 
-    Beside it lies each month's share of every cell. A reissue swaps its month's share, and the cells
-    of its dates are added up again from all shares, so no other month's trips are read.
+    Beside it lies each month's share of every cell. A reissue swaps its month's share, and the
+    cells of its dates are added up again from all shares, so no other month's trips are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame):
@@ -63,11 +64,12 @@ class RestatedSummary:
 
 
 def _changed_cells(before: DataFrame, after: DataFrame) -> DataFrame:
-    both = before.withColumn("side", F.lit("old")).unionByName(after.withColumn("side", F.lit("new")))
+    sides = {"old": before, "new": after}
+    both = stack_frames(shares.withColumn("side", F.lit(side)) for side, shares in sides.items())
     figures = {
         f"{side}_{name}": F.sum(F.when(F.col("side") == side, F.col(source)).otherwise(0))
         for name, source in {"trips": "trip_count", "cents": "total_cents"}.items()
-        for side in ("old", "new")
+        for side in sides
     }
     kind = (
         F.when(F.col("old_trips") == 0, "inserted")

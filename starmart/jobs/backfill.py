@@ -87,9 +87,8 @@ def backfill(
     wanted = [month for month in feed.months() if (first or month) <= month <= (last or month)]
     with sole_writer(target.spark, target.folder):
         offered, stored = feed.versions(wanted), {} if redo else target.versions()
-        pending = [
-            month for month in wanted if month not in stored or offered[month] not in ("", stored[month])
-        ]
+        unchanged = {month for month in stored if offered.get(month) in ("", stored[month])}
+        pending = [month for month in wanted if month not in unchanged]
         for months in batched(pending, months_per_step):
             versions = {month: offered[month] for month in months}
             with temporary_outputs(target.spark):

@@ -37,7 +37,7 @@ def to_timestamp(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
     bad_times = names_where({time: F.col(BAD_COLUMNS).contains(time) for time in (PICKUP, DROPOFF)})
     parsed = flagged.select(PERIOD, POSITION, PICKUP, DROPOFF, bad_times.alias(BAD_COLUMNS))
     if strict and (bad := parsed.where(present(BAD_COLUMNS)).first()):
-        raise BadSourceError(f"Record {bad[POSITION]} of {bad[PERIOD]} has a bad {bad[BAD_COLUMNS]}")
+        raise BadSourceError(f"Bad {bad[BAD_COLUMNS]} in record {bad[POSITION]} of {bad[PERIOD]}")
     return parsed
 
 

@@ -42,10 +42,13 @@ def size_tasks(spark: SparkSession, inputs: Iterable[str]) -> None:
             spark.conf.set(name, value)
 
 
-def partition_settings(input_bytes: int, cores: int, most_tasks: int = MOST_TASKS) -> dict[str, int]:
+def partition_settings(
+    input_bytes: int, cores: int, most_tasks: int = MOST_TASKS
+) -> dict[str, int]:
     """Scan and shuffle sizes for that much Parquet. Spark merges the tasks of smaller shuffles."""
+    tasks = min(max(cores, input_bytes // INPUT_BYTES_PER_TASK), most_tasks)
     return {
         "spark.sql.files.maxPartitionBytes": INPUT_BYTES_PER_TASK,
         "spark.sql.files.maxPartitionNum": most_tasks,
-        "spark.sql.shuffle.partitions": min(max(cores, input_bytes // INPUT_BYTES_PER_TASK), most_tasks),
+        "spark.sql.shuffle.partitions": tasks,
     }

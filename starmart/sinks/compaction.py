@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 
 from starmart.files import exists, list_data_files, write_text
-from starmart.functions.values import quoted
 from starmart.operators.joins import join_listed
 from starmart.operators.reshape import empty_frame
 from starmart.sinks.lease import sole_writer
@@ -43,7 +42,7 @@ def compact(table: PartitionedTable, rows_per_file: int = ROWS_PER_FILE) -> list
 def compact_partitions(
     table: PartitionedTable, values: Iterable[str], rows_per_file: int = ROWS_PER_FILE
 ) -> list[Compacted]:
-    """As ``compact`` for some partitions, by a caller that holds the lease and has run ``repair``."""
+    """As ``compact`` for some partitions; the caller holds the lease and has run ``repair``."""
     (column,) = table.partition_by
     before = file_counts(table, values)
     wanted = _files_wanted(table, before, rows_per_file) if before else {}
@@ -58,7 +57,8 @@ def compact_partitions(
         merged = dealt.repartition(column, F.pmod("_place", "_files"))
         table.replace_partitions(merged, maxRecordsPerFile=rows_per_file)
         _release_copy(table)
-    report = [Compacted(value, before[value], now) for value, now in file_counts(table, before).items()]
+    after = before | file_counts(table, wanted)
+    report = [Compacted(value, before[value], after[value]) for value in before]
     for entry in report:
         log.info("%s: %d files, now %d", *entry)
     return report

@@ -133,7 +133,9 @@ def content_columns(schema: StructType) -> list[str]:
     return [quoted(name) for name in schema.names if name.lower() not in (PERIOD, POSITION)]
 
 
-def _read_layout(spark: SparkSession, places: Mapping[TripFile, tuple], labelled: bool) -> DataFrame:
+def _read_layout(
+    spark: SparkSession, places: Mapping[TripFile, tuple], labelled: bool
+) -> DataFrame:
     schema = read_schema(next(iter(places)).schema)
     rows = join_listed(
         spark.read.schema(schema)
@@ -145,4 +147,5 @@ def _read_layout(spark: SparkSession, places: Mapping[TripFile, tuple], labelled
     period, position = F.col("_period"), F.col("_rows_before") + F.col("_row")
     if labelled:
         period, position = F.col(PERIOD).cast("string"), F.col(POSITION).try_cast("long")
-    return rows.select(period.alias(PERIOD), position.alias(POSITION), *content_columns(schema), ORIGIN)
+    content = content_columns(schema)
+    return rows.select(period.alias(PERIOD), position.alias(POSITION), *content, ORIGIN)

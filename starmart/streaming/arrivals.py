@@ -25,7 +25,7 @@ _ANY_AGE = "36500d"
 
 
 def read_arrivals(spark: SparkSession, inbox: str, bytes_per_batch: int = 2**40) -> DataFrame:
-    """The stream of Parquet files below ``inbox``. Each path comes once, even if it is rewritten."""
+    """The stream of Parquet files below ``inbox``. Each path comes once, rewritten or not."""
     files = (
         spark.readStream.format("binaryFile")
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
@@ -36,7 +36,7 @@ def read_arrivals(spark: SparkSession, inbox: str, bytes_per_batch: int = 2**40)
 
 
 def read_deliveries(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
-    """As ``read_arrivals``, but a month's folder comes as a whole, and what is rewritten comes again.
+    """As ``read_arrivals``, but a month's folder comes whole, and what is rewritten comes again.
 
     Spark's file source knows a file by its path alone. So each state in which a delivery is found
     now gets a notice of its own inside ``folder``, and the stream reads those.
@@ -45,7 +45,8 @@ def read_deliveries(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
     for file in list_data_files(spark, inbox):
         if file.path.endswith(FILE_SUFFIX):
             parent = file.path.rpartition("/")[0]
-            deliveries[parent if month_of_name(parent.rpartition("/")[2]) else file.path].append(file)
+            is_part = month_of_name(parent.rpartition("/")[2])
+            deliveries[parent if is_part else file.path].append(file)
     known = {entry.name for entry in list_folder(spark, notices)}
     draft = f"{notices}/_draft"
     write_text(spark, draft, "")
@@ -59,7 +60,7 @@ def read_deliveries(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
 
 
 def drain(arrivals: DataFrame, folder: str, handle: BatchHandler) -> None:
-    """Pass the records of every waiting batch to ``handle``, keeping the progress inside ``folder``.
+    """Pass the records of every waiting batch to ``handle``, keeping the progress in ``folder``.
 
     A bad file is left out and noted in the folder's ``DeliveryLog``, and holds up no other. After a
     stop, or once a file has proved damaged, ``handle`` gets the batch again under the same id.

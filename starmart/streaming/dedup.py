@@ -62,7 +62,7 @@ class UniqueRecords:
         stored = table.read_partitions(days).select(*self._content, hour)
         rivals = lookup_join(stored, hours, hours.columns, "semi").drop("hour")
         offered = records.withColumn(ADDED, _added_as_json(records)).select(*self._content)
-        both = rivals.withColumn("seen", F.lit(True)).union(offered.withColumn("seen", F.lit(False)))
+        both = rivals.selectExpr("*", "true AS seen").union(offered.selectExpr("*", "false"))
         unseen = merge_copies(both, self._content, {"seen": F.bool_or("seen")}).where("NOT seen")
         dated = unseen.withColumns({_BATCH: F.lit(batch_id).cast("long"), _DAY: day_of(pickup)})
         table.append(dated.hint("rebalance", _DAY))

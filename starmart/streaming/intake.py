@@ -88,7 +88,7 @@ def version_of(deliveries: list[Delivery]) -> str:
 
 
 class ScreenedTrips:
-    """Each month's distinct trips in ``<folder>/trips``, in the current types, with added columns."""
+    """Each month's distinct trips in ``<folder>/trips``, converted, with any added columns."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder

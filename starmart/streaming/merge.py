@@ -31,7 +31,7 @@ def merge_batch(
         combine(stored, changes).write.parquet(journal, mode="overwrite")
         write_text(spark, f"{journal}/_batch_id", str(batch_id))
     combined = spark.read.schema(table.schema).parquet(journal)
-    # The parts are many and small, so a fixed number of tasks keeps Spark from merging them into one.
+    # The parts are many and small, so Spark would otherwise write them all in one task.
     tasks = spark.sparkContext.defaultParallelism
     table.replace_partitions(combined.repartition(tasks, *table.partition_by))
 

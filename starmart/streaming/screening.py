@@ -88,7 +88,8 @@ class Screening:
         self._accepted: dict[str, FileSet] = {}
         self._verdicts: dict[str, Delivery] = {}
         for path, files in inspect_files(spark, paths).items():
-            period, rows = month_of_path(path), sum(file.footer.rows for file in files if file.footer)
+            period = month_of_path(path)
+            rows = sum(file.footer.rows for file in files if file.footer)
             self._accepted[path] = FileSet(path, period, files)
             self._verdicts[path] = Delivery(path, batch, [period] if period else [], rows)
             self._check_columns(self._accepted[path])

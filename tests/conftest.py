@@ -12,7 +12,10 @@ from tests.rows import NO_BROADCASTS, settings
 # On inputs this small, planning and compiling take longer than the work itself.
 LEAN_SESSION = {
     "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+        " -Djdk.lang.Process.launchMechanism=vfork"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",

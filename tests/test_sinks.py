@@ -35,8 +35,8 @@ def test_the_star_is_loaded_with_the_callers_credentials_only(spark, small_data,
     spark.dataSource.register(guarded_store(PASSWORD))
 
     def warehouse(password):
-        options = {"url": str(tmp_path), "password": password}
-        return ConnectorWarehouse(spark, "guarded", "trips.{}", options, f"{tmp_path}/work", "table")
+        options, work = {"url": str(tmp_path), "password": password}, f"{tmp_path}/work"
+        return ConnectorWarehouse(spark, "guarded", "trips.{}", options, work, "table")
 
     warehouse(PASSWORD).replace("fact_table", spark.range(0, 2, numPartitions=1))
     with pytest.raises(PySparkException, match="Access denied"):

@@ -116,10 +116,11 @@ def test_files_of_one_month_may_differ_in_their_types(spark, tmp_path):
 
 
 def test_checking_a_month_in_the_current_layout_decodes_no_column(spark, tmp_path):
-    path = write_month(tmp_path / "odd name, 100%+é", "2024-03", priced(1, 2))
+    folder = str(tmp_path / "odd name, 100%+é")
+    path = write_month(folder, "2024-03", priced(1, 2))
     for column in TRIP_FILE.names:
         damage_column(path, column)
-    assert rows_of(read_landing(spark, str(tmp_path / "odd name, 100%+é")), POSITION) == [(0,), (1,)]
+    assert rows_of(read_landing(spark, folder), POSITION) == [(0,), (1,)]
 
 
 @pytest.mark.parametrize("query", [steps.scan_parquet, steps.project_columns, queries.fact_table])

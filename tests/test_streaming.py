@@ -200,7 +200,8 @@ def test_a_rejected_rewrite_leaves_its_month_and_a_stop_loses_nothing(spark, tmp
     screened.take_in(inbox)
     write_month(inbox, "2023-05", [trip(passenger_count=1.5)], older)
     screened.take_in(inbox)
-    assert rows_of(screened.read_month("2023-05"), "passenger_count", "note") == [(1, "a"), (1, "b")]
+    stored = screened.read_month("2023-05")
+    assert rows_of(stored, "passenger_count", "note") == [(1, "a"), (1, "b")]
     assert rows_of(screened.report().drop("path")) == [
         (1, "2023-05", "current", 3, 2, None),
         (2, "2023-05", "bad_value", 1, 0, "passenger_count = 1.5"),
