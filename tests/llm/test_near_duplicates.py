@@ -12,6 +12,7 @@ from starmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_gr
 from starmart.llm.queries import near_duplicate_components
 from starmart.llm.setsketch import SetSketch
 from starmart.llm.shingles import Similarity
+from tests.compare import assert_matches_sql
 from tests.llm.corpus import documents, prose, texts_of, words
 from tests.rows import rows_of
 
@@ -58,6 +59,10 @@ def test_the_query_finds_the_components_of_all_pairs(spark, small_data):
     assert rows_of(near_duplicate_components(spark, small_data)) == expected
 
 
+def test_the_query_returns_the_rows_of_its_statement(spark, medium_data):
+    assert_matches_sql(spark, near_duplicate_components, medium_data)
+
+
 def test_crowds_chains_and_borderline_pairs_in_tiny_tiles(spark, without_broadcasts):
     random, base, line = Random(3), words(1, 60), words(2, 260)
     crowd = [base + words(n, random.randint(0, 22)) for n in range(100, 190)]

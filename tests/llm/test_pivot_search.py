@@ -4,7 +4,7 @@ import numpy as np
 
 from starmart.llm.pivot_search import PivotTable, top_inner_products
 from starmart.llm.queries import nearest_embeddings
-from tests.llm.corpus import table_rows
+from tests.compare import assert_matches_sql
 from tests.rows import frame_of, rows_of
 
 VECTORS = "vec_id long, vector array<long>"
@@ -19,13 +19,8 @@ def score_all_pairs(vectors, query_ids, k):
     return rows
 
 
-def test_the_query_returns_the_best_of_all_pairs(spark, small_data):
-    vectors = {
-        row["vec_id"]: np.floor(256 * np.array(row["embedding"]))
-        for row in table_rows(small_data, "embeddings")
-    }
-    expected = score_all_pairs(vectors, [n for n in vectors if n % 50 == 0], 5)
-    assert rows_of(nearest_embeddings(spark, small_data)) == expected
+def test_the_query_returns_the_rows_of_its_statement(spark, small_data):
+    assert_matches_sql(spark, nearest_embeddings, small_data)
 
 
 def test_ties_go_to_the_smaller_id_across_many_blocks(spark):
