@@ -6,11 +6,16 @@ from pyspark.sql import SparkSession
 
 from starmart.files import total_bytes
 
-_SETTINGS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     # Iterative jobs checkpoint on every pass; Spark drops the files once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A daily run is many short jobs on few files, where planning and compiling weigh heavily.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Deduplication holds a task's records in a hash table, at about ten times their size in Parquet.
@@ -26,7 +31,7 @@ def get_session(input_folder: str | None = None) -> SparkSession:
 
     Master and memory come from spark-submit.
     """
-    spark = SparkSession.builder.appName("starmart").config(map=_SETTINGS).getOrCreate()
+    spark = SparkSession.builder.appName("starmart").config(map=SETTINGS).getOrCreate()
     if input_folder:
         size_tasks(spark, [input_folder])
     return spark

@@ -65,7 +65,8 @@ class ArrivedRecords:
             ]
         )
         # A path that has been rewritten without this month has rows here but no batch that counts.
-        places, rows_before = {entry.path: (-1, 0) for entry in self.log.entries()}, 0
+        places = {entry.path: (-1, 0) for entry in self.log.entries() if period in entry.periods}
+        rows_before = 0
         for delivery in deliveries:
             is_named = month_of_path(delivery.path) is not None
             places[delivery.path] = (delivery.batch, rows_before * is_named)

@@ -10,16 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.catalog import Query
 from starmart.equivalent_sql import equivalent_sql, with_shared_views
 
-TABLES = (
-    "trips",
-    "reissued_trips",
-    "drifted_trips",
-    "zones",
-    "zone_csv_lines",
-    "zone_revisions",
-    "source_checks",
-)
-
 
 def assert_matches_sql(spark: SparkSession, query: Query, data_dir: str) -> None:
     """Require a query to return the rows of the statement beside it, and some rows at that."""
@@ -31,10 +21,9 @@ def assert_matches_sql(spark: SparkSession, query: Query, data_dir: str) -> None
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
