@@ -8,7 +8,7 @@ An assistant turn may hold calls, and a turn of the role ``tool`` their results,
 Everything here is DataFrame expressions; no Python runs on the executors.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,11 +89,13 @@ def _canonical(**fields: Column) -> Column:
 def _calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     def outline(block: Column) -> Column:
         parsed = F.try_parse_json(block)
-        needs = F.array_compact(_field(parsed, "depends_on", "array<string>"))
+        listed = F.array_compact(_field(parsed, "depends_on", "array<string>"))
+        needs = F.sort_array(F.array_distinct(F.coalesce(listed, F.array()))).cast("array<string>")
         return F.struct(
             block.alias("block"),
             _field(parsed, "id", "string").alias("call_id"),
-            F.sort_array(F.array_distinct(F.coalesce(needs, F.array()))).alias("needs"),
+            needs.alias("needs"),
+            needs.alias("open"),
         )
 
     written = F.transform(F.regexp_extract_all("text", F.lit(_CALL)), outline)
@@ -142,17 +144,24 @@ def _calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 def _in_dependency_order(calls: Column) -> Column:
     """Kahn's algorithm on the calls of one turn. Those left ``waiting`` hang on a cycle."""
 
-    def place_ready(state: Column, _: Column) -> Column:
-        def is_blocked(call: Column) -> Column:
-            return F.arrays_overlap(call.needs, F.array_compact(state.waiting.call_id))
-
-        ready = F.filter(state.waiting, lambda call: ~is_blocked(call))
+    def state_of(placed: Column, rest: Column, still_open: Callable[[Column], Column]) -> Column:
+        rest = F.transform(rest, lambda call: call.withField("open", still_open(call)))
         return F.struct(
-            F.concat(state.placed, ready).alias("placed"),
-            F.filter(state.waiting, is_blocked).alias("waiting"),
+            placed.alias("placed"),
+            F.filter(rest, lambda call: F.size(call.open) == 0).alias("ready"),
+            F.filter(rest, lambda call: F.size(call.open) > 0).alias("waiting"),
+        )
+
+    def place_ready(state: Column, _: Column) -> Column:
+        advanced = state_of(
+            F.concat(state.placed, state.ready),
+            state.waiting,
+            lambda call: F.array_except(call.open, state.ready.call_id),
         )
+        return F.when(F.size(state.ready) > 0, advanced).otherwise(state)
 
-    start = F.struct(F.slice(calls, 1, 0).alias("placed"), calls.alias("waiting"))
+    nothing = F.slice(calls, 1, 0)
+    start = state_of(nothing, calls, lambda call: F.array_intersect(calls.call_id, call.open))
     return F.aggregate(calls, start, place_ready)
 
 

@@ -74,6 +74,12 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark):
     assert found == sum([text, text, *map(exchanges.get, "bacd"), text, exchanges["a"]], [])
 
 
+def test_a_long_chain_that_was_written_backwards_is_put_in_order(spark):
+    chain = [call(f"c{n}", depends_on=[f"c{n - 1}"] * (n > 0)) for n in range(1000)]
+    found = linked(spark, [(1, 0, "assistant", "".join(reversed(chain)))], "call_id", "problems")
+    assert found == [(f"c{n}", ["unanswered"]) for n in range(1000)]
+
+
 def test_messages_are_canonical_however_they_were_written(spark):
     arguments = '{ "z": [1.50, {"b": null, "a": "é\\n"}],\n "city": "Oslo" }'
     rows = [
