@@ -22,6 +22,7 @@ from starmart.llm.words import AT_PUNCTUATION, Words, split_words
 from starmart.operators.reshape import one_row_each
 
 _DISCOUNT = 0.75
+_SHARED_PAIR_COUNT = 50
 _STEM_BYTES = 5
 
 # Tokens 0 and 1 stand for any unlisted word and for the start of a text.
@@ -90,18 +91,33 @@ def fit_class_models(examples: DataFrame, classes: int, size: ModelSize) -> Clas
     listed = _commonest(counts, "pair", documents, size.min_pair_documents, size.max_pairs)
 
     pairs = listed["pair"].to_numpy()
-    pair_counts = np.array([listed[label].to_numpy() for label in labels])
-    discounted = np.maximum(pair_counts - _DISCOUNT, 0) / np.maximum(followers[:, pairs >> 32], 1)
-    backoffs = [1 - np.bincount(pairs >> 32, shares, vocabulary.size) for shares in discounted]
+    previous, unigrams = pairs >> 32, _unigrams(contexts, size.min_word_documents)
+
+    def by_previous(of_pairs: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(previous, row, vocabulary.size) for row in of_pairs])
+
+    observed = np.array([listed[label].to_numpy() for label in labels])
+    smoothed = _share_counts(observed, followers[:, previous] * unigrams[:, pairs & 0xFFFFFFFF])
+    followers += by_previous(smoothed - observed)
+    discounted = np.maximum(smoothed - _DISCOUNT, 0) / np.maximum(followers[:, previous], 1)
     return ClassModels(
         vocabulary,
-        _unigrams(contexts, size.min_word_documents).astype(np.float32),
-        np.array(backoffs, np.float32),
+        unigrams.astype(np.float32),
+        (1 - by_previous(discounted)).astype(np.float32),
         pd.Index(pairs),
         np.pad(discounted, [(0, 0), (0, 1)]).astype(np.float32),
     )
 
 
+def _share_counts(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Divide each pair's total among the classes, a rare pair's mostly as its two words predict.
+
+    Otherwise the near copies of one document would claim all of its phrases for their class.
+    """
+    totals, prior = observed.sum(axis=0), _SHARED_PAIR_COUNT * expected / expected.sum(axis=0)
+    return (observed + prior) * totals / (totals + _SHARED_PAIR_COUNT)
+
+
 def _unigrams(contexts: np.ndarray, least: int) -> np.ndarray:
     """P(w | class). A token seen in too few contexts to tell keeps its shared probability."""
     shared = _discount(contexts.sum(axis=0), 1 / contexts.shape[1])

@@ -29,6 +29,9 @@ def chatter(seed, count, insults=0):
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [chatter(n, 100, insults=3 * (n % 4 == 0)) for n in range(400)]
+    for n in range(400):
+        # Only toxic texts have these two harmless words side by side, as near copies would.
+        texts[n] = f"{texts[n]} left right" if n % 8 == 0 else f"left {texts[n]} right"
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 1), (400, 0), (401, None), (None, 1)]
     docs = documents(spark, [*texts, None, "", (None, "no id")]).withColumn("label", F.lit("x"))
     return fit_toxicity(docs, frame_of(spark, labels, LABELS), ModelSize(max_pairs=500))
@@ -48,6 +51,13 @@ def test_an_unseen_form_of_an_insult_is_scored_by_its_stem(model):
     assert insulting > 0.7 > 0.3 > harmless
 
 
+def test_a_rare_pair_of_harmless_words_is_weak_evidence(model):
+    pairs, _ = model.languages.vocabulary.pairs([b"left right"])
+    assert pairs[-1] in model.languages.listed_pairs
+    ordinary, toxic = model.languages.probabilities(pairs[-1:])
+    assert toxic / ordinary < 10
+
+
 def test_held_out_documents_are_told_apart(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     found = by_id(toxicity_scores(spark, data))
