@@ -19,19 +19,18 @@ LABELS = "doc_id long, toxic int"
 ORDINARY = words(0, 40)
 
 
-def chatter(seed, count, insults=0):
+def chatter(seed, count, insults=0, phrases=()):
     random = Random(seed)
     forms = ["grobnik", "snarfle", f"grobnik{seed}"]
-    own = random.choices(ORDINARY, k=count) + random.choices(forms, k=insults)
+    own = [*random.choices(ORDINARY, k=count), *random.choices(forms, k=insults), *phrases]
     return " ".join(random.sample(own, len(own)))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [chatter(n, 100, insults=3 * (n % 4 == 0)) for n in range(400)]
-    for n in range(400):
-        # Only toxic texts have these two harmless words side by side, as near copies would.
-        texts[n] = f"{texts[n]} left right" if n % 8 == 0 else f"left {texts[n]} right"
+    # Only toxic texts have two harmless words side by side, as copies of one text would.
+    phrases = [["left right"]] + [["left", "right"]] * 7
+    texts = [chatter(n, 100, 3 * (n % 4 == 0), phrases[n % 8]) for n in range(400)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 1), (400, 0), (401, None), (None, 1)]
     docs = documents(spark, [*texts, None, "", (None, "no id")]).withColumn("label", F.lit("x"))
     return fit_toxicity(docs, frame_of(spark, labels, LABELS), ModelSize(max_pairs=500))
