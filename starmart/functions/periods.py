@@ -1,17 +1,25 @@
 """Months written as YYYY-MM, and the file names that carry them."""
 
+import re
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PERIOD_PATTERN = r"[0-9]{4}-(?:0[1-9]|1[0-2])"
+# What looks like a month. A feed may label records so that no calendar has the month.
+PERIOD_FORM = r"[0-9]{4}-[0-9]{2}"
 
 # A monthly file is named FILE_PREFIX + YYYY-MM + FILE_SUFFIX.
 FILE_PREFIX = "yellow_tripdata_"
 FILE_SUFFIX = ".parquet"
 
 
+def is_calendar_month(period: str) -> bool:
+    """Tell whether a text names a real month."""
+    return re.fullmatch(PERIOD_PATTERN, period) is not None
+
+
 def period_of_date(day: date) -> str:
     """The month of a Python date."""
     return day.isoformat()[:7]

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import NoMonthError, UnreadableFileError
 from starmart.files import list_folder
-from starmart.functions.periods import FILE_PREFIX, FILE_SUFFIX, PERIOD_PATTERN, period_of_date
+from starmart.functions.periods import (
+    FILE_PREFIX,
+    FILE_SUFFIX,
+    PERIOD_FORM,
+    is_calendar_month,
+    period_of_date,
+)
 from starmart.sources.conform import require_convertible
 from starmart.sources.trip_files import (
     ORIGIN,
@@ -25,9 +31,7 @@ from starmart.sources.trip_files import (
     stack_records,
 )
 
-_MONTH_ENTRY = re.compile(
-    rf"{FILE_PREFIX}({PERIOD_PATTERN})(?:(?:[-_.].+)?{re.escape(FILE_SUFFIX)})?"
-)
+_MONTH_ENTRY = re.compile(rf"{FILE_PREFIX}({PERIOD_FORM})(?:(?:[-_.].+)?{re.escape(FILE_SUFFIX)})?")
 
 
 class MonthFiles(NamedTuple):
@@ -47,7 +51,7 @@ def list_months(spark: SparkSession, folder: str) -> dict[str, MonthFiles]:
     """The months in a landing folder, by name. Entries of other names are ignored."""
     months: dict[str, MonthFiles] = {}
     for entry in list_folder(spark, folder):
-        if period := month_of_name(entry.name):
+        if (period := month_of_name(entry.name)) and is_calendar_month(period):
             months.setdefault(period, MonthFiles(period, [])).paths.append(entry.path)
     return months
 

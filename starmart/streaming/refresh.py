@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from starmart.functions.periods import is_calendar_month
 from starmart.jobs.refresh import Month, Publication, publish_month
 from starmart.sinks.lease import sole_writer
 from starmart.sinks.manifest import Manifest, read_manifest
@@ -32,10 +33,10 @@ def refresh_from_arrivals(
     with sole_writer(target.spark, target.work_folder):
         arrived.take_in(inbox)
         months = arrived.months()
-        if not months:
+        period = max(filter(is_calendar_month, months), default=None)
+        if period is None:
             log.info("No trips have arrived yet")
             return None
-        period = max(months)
         version = version_of(months[period])
         if read_manifest(target) == Manifest(period, version):
             log.info("The tables already hold all that has arrived of %s", period)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.errors import BadSourceError, MissingColumnError, UnreadableFileError
 from starmart.files import list_folder, read_text, write_text
-from starmart.functions.periods import PERIOD_PATTERN
+from starmart.functions.periods import PERIOD_FORM
 from starmart.operators.reshape import empty_frame, stack_frames
 from starmart.schema import PERIOD, POSITION, RAW_SCHEMA
 from starmart.sources.conform import convert_records, first_offence
@@ -144,7 +144,7 @@ class Screening:
 
     def _check_values(self) -> None:
         """One pass for the whole batch, over months, positions and columns of other types."""
-        is_month = F.col(PERIOD).rlike(rf"\A{PERIOD_PATTERN}\z")
+        is_month = F.col(PERIOD).rlike(rf"\A{PERIOD_FORM}\z")
         mislabelled = F.when(is_month & F.col(POSITION).isNotNull(), None).otherwise(
             f"A record has no valid {PERIOD} or {POSITION}"
         )

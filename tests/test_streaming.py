@@ -162,6 +162,7 @@ def test_bad_files_are_reported_and_parts_and_rewrites_are_published(spark, tmp_
     damage_column(write_month(inbox, "2024-04", priced(1, note="x"), NOTED_FILE), "note")
     (inbox / "yellow_tripdata_2024-05.parquet").write_text("Not found, and made up for the test")
     write_file(inbox / "nameless.parquet", [trip()])
+    write_month(inbox, "2024-13", priced(9))
     assert run() == [3, 4]
     statuses = {entry.status for entry in arrived_records(target).log.entries()}
     assert statuses == {"accepted", "missing_column", "unreadable", "unknown_month"}
