@@ -1,9 +1,9 @@
 """Groups of near-duplicate documents, from banded SetSketch registers and verified on full sets.
 
 1. Documents with equal shingle sets are represented by the first of them.
-2. Representatives that share a band fall into a *bucket*. Each goes to just one of its buckets, cut
-   into *tiles* that all hold the bucket's pivot. Within a tile, links are estimated and verified.
-   That unites nearly every group of near copies, however large, at linear cost.
+2. Representatives that share a band fall into a *bucket*. Each goes to its largest bucket only, cut
+   into *tiles* that all hold the bucket's most central member. Within a tile, links are estimated
+   and verified. That unites nearly every group of near copies, however large, at linear cost.
 3. Buckets that still hold several groups are tiled so that all members of different groups meet.
 4. The links, at most one for each member of a tile, are closed into connected components.
 """
@@ -30,10 +30,13 @@ from starmart.llm.documents import (
 from starmart.llm.shingles import Similarity
 from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup_join
+from starmart.operators.reshape import stack_frames
 
 # A document weighs its shingles plus a fixed amount, which bounds both a tile's bytes and its rows.
 _DOCUMENT_LOAD = 2048
 _TILE_LOAD = 1 << 20
+# Buckets are pooled if they hold this share of one group, which at most eight a band can do.
+_POOLED_SHARE = 1 / 8
 
 
 def near_duplicate_groups(
@@ -83,7 +86,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, shingles, offsets, registers in _sketched_blocks(batches, similarity):
-            digests = [blake2b(shingles[a:b], digest_size=16).digest() for a, b in pairwise(offsets)]
+            sets = np.split(shingles, offsets[1:-1])
+            digests = [blake2b(own, digest_size=16).digest() for own in sets]
             keys = similarity.sketch.band_keys(registers, similarity.rows)
             bands = list_array(keys.ravel(), np.arange(len(keys) + 1) * similarity.bands)
             yield pa.record_batch(
@@ -91,7 +95,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 ["doc_id", "n_shingles", "digest", "bands"],
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    columns = "doc_id long, n_shingles long, digest binary, bands array<long>"
+    return texts.mapInArrow(sketch, columns)
 
 
 def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -113,22 +118,13 @@ def _sketched_blocks(batches: Iterator[pa.RecordBatch], similarity: Similarity)
             yield batch["doc_id"][rows], shingles, offsets, registers
 
 
-def _ticket(doc_id: str) -> Column:
-    """A random but repeatable order of documents, so that a pivot is a typical member."""
-    return F.xxhash64(doc_id)
-
-
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """The members of all buckets that have several, each with its bucket's pivot and load."""
+    """The members of all buckets that have several, each with its own and its bucket's load."""
     load = (F.col("n_shingles") + _DOCUMENT_LOAD).alias("load")
     bands = sketches.select("doc_id", load, F.explode("bands").alias("bucket"))
     shared = store_step(
         bands.groupBy("bucket")
-        .agg(
-            F.count("*").alias("members"),
-            F.min_by("doc_id", _ticket("doc_id")).alias("pivot"),
-            F.sum("load").alias("bucket_load"),
-        )
+        .agg(F.count("*").alias("members"), F.sum("load").alias("bucket_load"))
         .where("members > 1")
         .drop("members")
     )
@@ -139,65 +135,103 @@ def _links(
     members: DataFrame, texts: DataFrame, similarity: Similarity, tile_load: int
 ) -> DataFrame:
     """Edges ``(a, b)`` whose components are those of all links between members of a bucket."""
-    homes = store_step(_home_tiles(members, tile_load // 4))
+    homes = store_step(_homes(members, tile_load // 4))
     wanted = broadcast_if_small(homes.select("doc_id"))
     sets = store_step(_full_sets(texts.join(wanted, "doc_id", "semi"), similarity))
+    first = store_step(_link_tiles(_home_seats(members, homes), sets, similarity))
 
-    seats = homes.select("tile", F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
-    first = store_step(_link_tiles(seats.withColumn("group", F.col("doc_id")), sets, similarity))
-    joined = first.groupBy(F.col("a").alias("doc_id")).agg(F.min_by("b", _ticket("b")).alias("b"))
-    groups = homes.join(joined, "doc_id", "left").select(
-        "doc_id", F.col("tile").alias("home"), F.coalesce("b", "doc_id").alias("group")
+    groups = homes.join(first.toDF("doc_id", "joined"), "doc_id", "left").select(
+        "doc_id", "load", "home", F.coalesce("joined", "doc_id").alias("group")
     )
-    grouped = store_step(members.select("bucket", "doc_id", "load").join(groups, "doc_id"))
-    rest = _link_tiles(_crossing_tiles(grouped, tile_load), sets, similarity)
-    return first.unionByName(store_step(rest))
+    seats = _crossing_seats(_undecided_pools(members, groups), tile_load)
+    return first.unionByName(store_step(_link_tiles(seats, sets, similarity)))
 
 
-def _home_tiles(members: DataFrame, tile_load: int) -> DataFrame:
-    """One tile for each document, in the bucket whose pivot comes first."""
-    choice = F.min(F.struct(_ticket("pivot"), "bucket", "pivot", "bucket_load"))
-    chosen = members.groupBy("doc_id").agg(choice.alias("chosen")).select("doc_id", "chosen.*")
-    salt = F.pmod(_ticket("doc_id"), F.ceil(F.col("bucket_load") / tile_load))
-    return chosen.select("doc_id", "pivot", F.xxhash64("bucket", salt).alias("tile"))
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
-def _crossing_tiles(members: DataFrame, tile_load: int) -> DataFrame:
-    """Tiles in which any two members of a bucket meet, unless both are in its largest group.
+def _homes(members: DataFrame, tile_load: int) -> DataFrame:
+    """Each document's ``home`` tile in its largest bucket, and the load of all its buckets."""
+    largest = F.max(F.struct("bucket_load", "bucket"))
+    salt = _block(F.ceil(largest["bucket_load"] / tile_load))
+    return members.groupBy("doc_id", "load").agg(
+        largest["bucket"].alias("bucket"),
+        F.xxhash64(largest["bucket"], salt).alias("home"),
+        F.sum("bucket_load").alias("centrality"),
+    )
 
-    Buckets whose members are all united, or have all met in one tile, are done. Of buckets with the
-    same members one is enough.
+
+def _home_seats(members: DataFrame, homes: DataFrame) -> DataFrame:
+    """Every document in its home tile, and ahead of them the bucket's most central member.
+
+    The text that many others were copied from shares the most bands with them, so it is chosen.
     """
-    groups = members.groupBy("bucket", "group").agg(
-        F.sum("load").alias("load"),
-        F.bit_xor(_ticket("doc_id")).alias("roster"),
-        F.min("home").alias("least_home"),
-        F.max("home").alias("greatest_home"),
+    pivots = (
+        members.join(homes.select("doc_id", "centrality"), "doc_id")
+        .groupBy("bucket")
+        .agg(F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("doc_id"))
+    )
+    in_front = homes.select("bucket", "home").distinct().join(pivots, "bucket")
+    return stack_frames(
+        rows.select(
+            F.col("home").alias("tile"),
+            F.lit(seat).alias("seat"),
+            "doc_id",
+            F.col("doc_id").alias("group"),
+        )
+        for seat, rows in enumerate([in_front, homes])
     )
+
+
+def _undecided_pools(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several groups and have not met in one tile.
+
+    A large group fills a bucket in every band. Those buckets form one ``pool``, so that its members
+    travel once and not once a band. Any other bucket is a pool of its own.
+    """
+    grouped = store_step(members.select("bucket", "doc_id").join(groups, "doc_id"))
     undecided = (
-        groups.groupBy("bucket")
+        grouped.groupBy("bucket", "group")
+        .agg(F.sum("load").alias("load"), F.min("home").alias("low"), F.max("home").alias("high"))
+        .groupBy("bucket")
         .agg(
-            F.max_by("group", "load").alias("largest"),
-            F.ceil(F.max("load") / tile_load).alias("largest_blocks"),
-            F.ceil((F.sum("load") - F.max("load")) / tile_load).alias("other_blocks"),
-            F.bit_xor("roster").alias("roster"),
-            (F.min("least_home") == F.max("greatest_home")).alias("have_met"),
+            F.max(F.struct("load", "group")).alias("largest"),
+            ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_open"),
         )
-        .where("other_blocks > 0 AND NOT have_met")
-        .dropDuplicates(["roster"])
-        .drop("roster", "have_met")
+        .where("is_open")
+        .select("bucket", "largest.*")
+    )
+    whole_groups = groups.groupBy("group").agg(F.sum("load").alias("whole"))
+    is_filled = F.col("load") >= _POOLED_SHARE * F.col("whole")
+    pools = undecided.join(whole_groups, "group").select(
+        "bucket",
+        F.when(is_filled, F.xxhash64("group")).otherwise(F.col("bucket")).alias("pool"),
+        F.col("group").alias("largest"),
     )
-    others, largest, own = F.col("other_blocks"), F.col("largest_blocks"), F.col("block")
-    in_largest = F.col("group") == F.col("largest")
-    block = F.when(in_largest, others + F.pmod(_ticket("doc_id"), largest)).otherwise(
-        F.pmod(_ticket("doc_id"), others)
+    pooled = lookup_join(grouped, store_step(pools), ["bucket"], "inner")
+    in_largest = (F.col("group") == F.col("largest")).alias("in_largest")
+    return store_step(pooled.select("pool", "doc_id", "load", "group", in_largest).distinct())
+
+
+def _crossing_seats(pooled: DataFrame, tile_load: int) -> DataFrame:
+    """Tiles in which any two members of a pool meet, unless both are in its largest group."""
+    in_largest = F.col("in_largest")
+
+    def blocks(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, F.col("load"))) / tile_load)
+
+    sizes = pooled.groupBy("pool").agg(
+        blocks(in_largest).alias("largest"), blocks(~in_largest).alias("others")
     )
+    largest, others = F.col("largest"), F.col("others")
+    own = F.when(in_largest, others + _block(largest)).otherwise(_block(others))
     partners = F.sequence(F.lit(0), F.when(in_largest, others).otherwise(others + largest) - 1)
-    tile = F.xxhash64("bucket", F.least(own, "partner"), F.greatest(own, "partner"))
+    tile = F.xxhash64("pool", F.least(own, "partner"), F.greatest(own, "partner"))
     return (
-        lookup_join(members, store_step(undecided), ["bucket"], "inner")
-        .select("*", block.alias("block"), F.explode(partners).alias("partner"))
-        .select(tile.alias("tile"), "doc_id", "group")
+        lookup_join(pooled, store_step(sizes), ["pool"], "inner")
+        .withColumn("partner", F.explode(partners))
+        .select(tile.alias("tile"), in_largest.cast("int").alias("seat"), "doc_id", "group")
     )
 
 
@@ -221,7 +255,7 @@ def _link_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
             yield pa.record_batch({"a": names[merged != names], "b": merged[merged != names]})
 
     seated = seats.join(sets, "doc_id").repartition("tile")
-    return seated.sortWithinPartitions("tile", _ticket("doc_id")).mapInArrow(link, "a long, b long")
+    return seated.sortWithinPartitions("tile", "seat", "doc_id").mapInArrow(link, "a long, b long")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
