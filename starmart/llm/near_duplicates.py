@@ -5,6 +5,7 @@
    into *tiles* that all hold the bucket's most central member. Within a tile, links are estimated
    and verified. That unites nearly every group of near copies, however large, at linear cost.
 3. Buckets that still hold several groups are tiled so that all members of different groups meet.
+   Large ones first lose the documents that have too many shingles of their own to link with any.
 4. The links, at most one for each member of a tile, are closed into connected components.
 """
 
@@ -14,12 +15,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import list_array, offsets_of, opens_run
 from starmart.llm.documents import (
     broadcast_if_small,
+    evaluated_once,
     one_row_per_id,
     restore_row,
     store_step,
@@ -143,7 +146,8 @@ def _links(
     groups = homes.join(first.toDF("doc_id", "joined"), "doc_id", "left").select(
         "doc_id", "load", "home", F.coalesce("joined", "doc_id").alias("group")
     )
-    seats = _crossing_seats(_undecided_pools(members, groups), tile_load)
+    pooled = _without_loners(_undecided_pools(members, groups), sets, similarity, 4 * tile_load)
+    seats = _crossing_seats(pooled, tile_load)
     return first.unionByName(store_step(_link_tiles(seats, sets, similarity)))
 
 
@@ -214,12 +218,46 @@ def _undecided_pools(members: DataFrame, groups: DataFrame) -> DataFrame:
     return store_step(pooled.select("pool", "doc_id", "load", "group", in_largest).distinct())
 
 
+def _without_loners(
+    pooled: DataFrame, sets: DataFrame, similarity: Similarity, crowded_from: int
+) -> DataFrame:
+    """Rid crowded pools of the documents that share too few shingles with all others together.
+
+    Pages of one template fill a bucket without being near copies. Tiling them would take quadratic
+    work, while counting their shingles is linear and loses no link.
+    """
+    loads = pooled.where("NOT in_largest").groupBy("pool").agg(F.sum("load").alias("crowd"))
+    crowded = loads.where(F.col("crowd") > crowded_from)
+    if crowded.isEmpty():
+        return pooled
+
+    def unpacked(packed: pa.Array) -> pa.Array:
+        shingles = np.frombuffer(b"".join(packed.to_pylist()), np.int64)
+        return list_array(shingles, offsets_of(pc.binary_length(packed).to_numpy() // 8))
+
+    pooled, is_crowded = lookup_join(pooled, store_step(crowded), ["pool"]), F.col("crowd") > 0
+    loners = (
+        sets.join(pooled.where(is_crowded).select("doc_id"), "doc_id", "semi")
+        .select("doc_id", evaluated_once(unpacked, "array<long>")("shingles").alias("own"))
+        .select("doc_id", F.size("own").cast("long").alias("size"), F.explode("own").alias("hash"))
+        .groupBy("hash")
+        .agg(F.count("*").alias("holders"), *(F.min(n).alias(n) for n in ("doc_id", "size")))
+        .where("holders = 1")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(~similarity.is_reached(F.col("size") - F.col("count"), F.col("size")))
+        .select(F.col("doc_id").alias("loner"))
+    )
+    is_loner = is_crowded & (F.col("doc_id") == F.col("loner"))
+    return store_step(pooled.join(loners, is_loner, "anti").drop("crowd"))
+
+
 def _crossing_seats(pooled: DataFrame, tile_load: int) -> DataFrame:
     """Tiles in which any two members of a pool meet, unless both are in its largest group."""
     in_largest = F.col("in_largest")
 
     def blocks(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("load"))) / tile_load)
+        return F.ceil(F.sum(F.when(chosen, F.col("load")).otherwise(0)) / tile_load)
 
     sizes = pooled.groupBy("pool").agg(
         blocks(in_largest).alias("largest"), blocks(~in_largest).alias("others")
@@ -229,7 +267,7 @@ def _crossing_seats(pooled: DataFrame, tile_load: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(in_largest, others).otherwise(others + largest) - 1)
     tile = F.xxhash64("pool", F.least(own, "partner"), F.greatest(own, "partner"))
     return (
-        lookup_join(pooled, store_step(sizes), ["pool"], "inner")
+        lookup_join(pooled, store_step(sizes.where(others > 0)), ["pool"], "inner")
         .withColumn("partner", F.explode(partners))
         .select(tile.alias("tile"), in_largest.cast("int").alias("seat"), "doc_id", "group")
     )

@@ -6,7 +6,14 @@ from math import sqrt
 
 import numpy as np
 
-from starmart.llm.arrays import distinct_by_part, is_among, offsets_of, ranges, sums_by_part
+from starmart.llm.arrays import (
+    distinct_by_part,
+    is_among,
+    offsets_of,
+    opens_run,
+    ranges,
+    sums_by_part,
+)
 from starmart.llm.setsketch import SetSketch
 from starmart.llm.words import AT_WHITE_SPACE, chain_hashes, split_words
 
@@ -48,27 +55,36 @@ class Similarity:
         sizes = np.maximum(counts - self.words + 1, counts > 0)
         return distinct_by_part(shingles[ranges(firsts, sizes)], offsets_of(sizes))
 
+    def is_reached(self, common, union):
+        """Whether shared shingles are enough of all, in whole numbers; for arrays and columns."""
+        needed, of = Fraction(str(self.threshold)).as_integer_ratio()
+        return of * common >= needed * union
+
     def unite(
         self, groups: np.ndarray, registers: np.ndarray, shingles: np.ndarray, offsets: np.ndarray
     ) -> np.ndarray:
         """Merge the groups of linked sets; a merged group takes the least of their numbers.
 
         Sets that are in one group by then are not compared, so n near copies cost n comparisons.
+        Nor are those with too many shingles that no other set has, like pages of one template.
         """
         groups, sizes = groups.copy(), np.diff(offsets)
-        needed, of = Fraction(str(self.threshold)).as_integer_ratio()
-        for own in range(len(groups) - 1):
-            later = slice(own + 1, None)
-            smaller = np.minimum(sizes[later], sizes[own])
-            larger = np.maximum(sizes[later], sizes[own])
-            possible = (groups[later] != groups[own]) & (of * smaller >= needed * larger)
-            others = self._likely(own, own + 1 + np.flatnonzero(possible), registers, sizes)
+        ascending = np.sort(shingles)
+        recurring = ascending[1:][ascending[1:] == ascending[:-1]]
+        shared = sums_by_part(is_among(shingles, recurring[opens_run(recurring)]), offsets)
+        hopeful = np.flatnonzero(self.is_reached(shared, sizes))
+        for place, own in enumerate(hopeful[:-1]):
+            later = hopeful[place + 1 :]
+            most = np.minimum(shared[later], shared[own])
+            possible = self.is_reached(most, sizes[later] + sizes[own] - most)
+            others = later[possible & (groups[later] != groups[own])]
+            others = self._likely(own, others, registers, sizes)
             if not len(others):
                 continue
             theirs = shingles[ranges(offsets[others], sizes[others])]
             found = is_among(theirs, shingles[offsets[own] : offsets[own + 1]])
             common = sums_by_part(found, offsets_of(sizes[others]))
-            linked = others[of * common >= needed * (sizes[own] + sizes[others] - common)]
+            linked = others[self.is_reached(common, sizes[own] + sizes[others] - common)]
             merged = np.zeros(len(groups), bool)
             merged[groups[linked]] = merged[groups[own]] = True
             groups[merged[groups]] = merged.argmax()

@@ -74,6 +74,14 @@ def test_crowds_chains_and_borderline_pairs_in_tiny_tiles(spark, without_broadca
     assert rows_of(found) == compare_all_pairs(texts, 2)
 
 
+def test_near_copies_are_found_among_thousands_of_pages_of_one_template(spark):
+    template = prose(0, 100)
+    texts = [f"{template} {prose(n, 28)}" for n in range(1, 8001)]
+    docs = documents(spark, [*texts, f"{texts[7]} and more"])
+    found = near_duplicate_groups(docs, tile_load=200_000)
+    assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == [(8000, 7)]
+
+
 def test_odd_rows(spark):
     long = prose(1, 150_000)
     rows = [
