@@ -33,10 +33,10 @@ from starmart.llm.documents import (
 from starmart.llm.shingles import Similarity
 from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup_join
-from starmart.operators.reshape import stack_frames
+from starmart.operators.reshape import one_row_each, stack_frames
 
 # A document weighs its shingles plus a fixed amount, which bounds both a tile's bytes and its rows.
-_DOCUMENT_LOAD = 2048
+_DOCUMENT_LOAD = 4096
 _TILE_LOAD = 1 << 20
 # Buckets are pooled if they hold this share of one group, which at most eight a band can do.
 _POOLED_SHARE = 1 / 8
@@ -138,7 +138,7 @@ def _links(
     members: DataFrame, texts: DataFrame, similarity: Similarity, tile_load: int
 ) -> DataFrame:
     """Edges ``(a, b)`` whose components are those of all links between members of a bucket."""
-    homes = store_step(_homes(members, tile_load // 4))
+    homes = store_step(_homes(members, tile_load // 2))
     wanted = broadcast_if_small(homes.select("doc_id"))
     sets = store_step(_full_sets(texts.join(wanted, "doc_id", "semi"), similarity))
     first = store_step(_link_tiles(_home_seats(members, homes), sets, similarity))
@@ -146,7 +146,7 @@ def _links(
     groups = homes.join(first.toDF("doc_id", "joined"), "doc_id", "left").select(
         "doc_id", "load", "home", F.coalesce("joined", "doc_id").alias("group")
     )
-    pooled = _without_loners(_undecided_pools(members, groups), sets, similarity, 4 * tile_load)
+    pooled = _without_loners(_undecided_pools(members, groups), sets, similarity, 8 * tile_load)
     seats = _crossing_seats(pooled, tile_load)
     return first.unionByName(store_step(_link_tiles(seats, sets, similarity)))
 
@@ -310,8 +310,19 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """For each linked ``original``, the smallest id of its component."""
-    labels = connected_components(links)
-    smallest = store_step(labels.groupBy("component").agg(F.min("node").alias("component_id")))
-    named = lookup_join(labels, smallest, ["component"], "inner")
-    return store_step(named.select(F.col("node").alias("original"), "component_id"))
+    """For each linked ``original``, the smallest id of its component.
+
+    Nearly all documents hang on a single other one. They follow that anchor, so the passes of the
+    component search run over the few links that remain.
+    """
+    ends = one_row_each(*({"original": F.col(end), "towards": F.col("b")} for end in "ab"))
+    is_leaf = F.min("towards") == F.max("towards")
+    anchor = F.when(is_leaf, F.min("towards")).otherwise(F.col("original"))
+    anchors = store_step(links.select(ends).groupBy("original").agg(anchor.alias("node")))
+    inner = anchors.where("original = node").select(F.col("node").alias("a"))
+    labels = connected_components(links.join(broadcast_if_small(inner), "a", "semi"))
+
+    component = F.coalesce("component", "node").alias("component")
+    placed = lookup_join(anchors, labels, ["node"]).select("original", component)
+    smallest = store_step(placed.groupBy("component").agg(F.min("original").alias("component_id")))
+    return store_step(lookup_join(placed, smallest, ["component"], "inner").drop("component"))
