@@ -6,6 +6,7 @@ The method follows Bögeholz, Brand and Todor, "In-database connected component
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup_join
 from starmart.operators.reshape import one_row_each
 from starmart.storage import pin
 
@@ -16,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes. On each pass every node merges into whichever of
     itself and its neighbours hashes lowest. That removes a constant share of the nodes whatever
     the shape of the graph, so even one long chain takes only logarithmically many, ever smaller
-    passes. No task holds a component.
+    passes. No task holds a component, or all edges of a node that very many others point to.
     """
     merges = []
     edges = pin(edges.select("a", "b"))
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for merge in reversed(merges):
         onward = labels.select(F.col("node").alias("component"), F.col("component").alias("_final"))
-        followed = merge.join(onward, "component", "left")
+        followed = lookup_join(merge, onward, ["component"])
         labels = pin(followed.select("node", F.coalesce("_final", "component").alias("component")))
     return labels
 
@@ -46,7 +47,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in "ab":
-        edges = edges.join(merge.toDF(end, f"new_{end}"), end)
+        edges = lookup_join(edges, merge.toDF(end, f"new_{end}"), [end], "inner")
     return (
         edges.where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))

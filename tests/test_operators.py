@@ -131,5 +131,13 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(found.values()) == [list(chain), list(star), list(ring)]
 
 
+def test_a_hub_keeps_its_component_when_its_edges_are_spread(spark, without_broadcasts):
+    edges = [*((leaf, 0) for leaf in range(1, 300)), (0, 300), (300, 301), (400, 401)]
+    found = defaultdict(list)
+    for node, component in rows_of(connected_components(frame_of(spark, edges, "a long, b long"))):
+        found[component].append(node)
+    assert sorted(found.values()) == [list(range(302)), [400, 401]]
+
+
 def test_no_edges_give_no_components(spark):
     assert connected_components(frame_of(spark, [], "a long, b long")).isEmpty()
