@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from starmart.operators.reshape import one_row_each
 _DISCOUNT = 0.75
 _SHARED_PAIR_COUNT = 50
 _STEM_BYTES = 5
+# Fractional counts are added up in whole units, so that their order cannot change a model.
+_UNITS_PER_COUNT = 1 << 16
 
 # Tokens 0 and 1 stand for any unlisted word and for the start of a text.
 _START, _RESERVED = 1, 2
@@ -31,15 +34,16 @@ _START, _RESERVED = 1, 2
 
 @dataclass(frozen=True)
 class ModelSize:
-    """A model lists the commonest words, stems included, and pairs that enough documents have.
+    """A model lists every pair that enough documents have, so it grows with its corpus.
 
-    That bounds it to about 5 MB by default, however many documents were counted.
+    Its vocabulary is the ``max_words`` commonest words and stems. Each task holds that and the
+    ``cached_pairs`` commonest pairs, about 7 MB by default. All other pairs stay in a table.
     """
 
     max_words: int = 1 << 17
     min_word_documents: int = 3
-    max_pairs: int = 1 << 17
     min_pair_documents: int = 5
+    cached_pairs: int = 1 << 17
 
 
 class Vocabulary:
@@ -62,51 +66,94 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class ClassModels:
-    """The fitted models. Each array has one row for each class."""
+    """The part of the fitted models that every task holds. Each array has a row for each class."""
 
     vocabulary: Vocabulary
     unigrams: np.ndarray
     backoffs: np.ndarray
-    listed_pairs: pd.Index
-    discounted: np.ndarray
+    followers: np.ndarray
+    cached_pairs: pd.Index
+    cached_counts: np.ndarray
 
-    def probabilities(self, pairs: np.ndarray) -> np.ndarray:
-        """For each class, the probability of each pair's token after its previous token."""
-        backed_off = self.backoffs.take(pairs >> 32, 1) * self.unigrams.take(pairs & 0xFFFFFFFF, 1)
-        # Unlisted pairs get the place -1, where ``discounted`` holds 0.
-        return backed_off + self.discounted.take(self.listed_pairs.get_indexer(pairs), 1)
+    def counts_of(self, pairs: np.ndarray) -> np.ndarray:
+        """The discounted counts of cached pairs. Others get the place -1, which holds 0."""
+        return self.cached_counts.take(self.cached_pairs.get_indexer(pairs), 1)
 
+    def probabilities(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The probability of each pair's token after its previous one, given the pairs' counts."""
+        previous, token = pairs >> 32, pairs & 0xFFFFFFFF
+        backed_off = self.backoffs.take(previous, 1) * self.unigrams.take(token, 1)
+        return backed_off + counts / self.followers.take(previous, 1)
 
-def fit_class_models(examples: DataFrame, classes: int, size: ModelSize) -> ClassModels:
+
+def fit_class_models(
+    examples: DataFrame, classes: int, size: ModelSize
+) -> tuple[ClassModels, DataFrame]:
     """Count all of the stored ``examples``, with a ``label`` from 0 and a binary ``text``.
 
-    Counting is distributed and exact. The probability of pairs that the model has no room to list
-    goes to the backoff, so every distribution still adds up to 1.
+    Returns the models and each ``pair`` that they do not cache, with its discounted ``counts`` by
+    class. Counting and smoothing are distributed and exact. The probability of pairs in too few
+    documents goes to the backoff, so every distribution adds up to 1.
     """
     vocabulary = _fit_vocabulary(examples, size.min_word_documents, size.max_words)
     labels = [f"class_{label}" for label in range(classes)]
     counts = store_step(_count_pairs(examples, vocabulary, labels))
     followers, contexts = _token_totals(counts, labels, vocabulary.size)
-    documents = sum(map(F.col, labels))
-    listed = _commonest(counts, "pair", documents, size.min_pair_documents, size.max_pairs)
-
-    pairs = listed["pair"].to_numpy()
-    previous, unigrams = pairs >> 32, _unigrams(contexts, size.min_word_documents)
-
-    def by_previous(of_pairs: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(previous, row, vocabulary.size) for row in of_pairs])
-
-    observed = np.array([listed[label].to_numpy() for label in labels])
-    smoothed = _share_counts(observed, followers[:, previous] * unigrams[:, pairs & 0xFFFFFFFF])
-    followers += by_previous(smoothed - observed)
-    discounted = np.maximum(smoothed - _DISCOUNT, 0) / np.maximum(followers[:, previous], 1)
-    return ClassModels(
+    unigrams = _unigrams(contexts, size.min_word_documents)
+
+    common = counts.where(sum(map(F.col, labels)) >= size.min_pair_documents)
+    listed = store_step(_smooth_pairs(common, labels, followers, unigrams))
+    by_previous = listed.withColumn("token", F.shiftright("pair", 32)).drop("pair", "documents")
+    moved, kept = np.vsplit(_sums_by_token(by_previous, vocabulary.size) / _UNITS_PER_COUNT, 2)
+    followers = np.maximum(followers + moved, 1)
+
+    discounted = F.array(*(F.col(f"kept_{label}") / _UNITS_PER_COUNT for label in labels))
+    table = listed.select("pair", "documents", discounted.cast("array<float>").alias("counts"))
+    cached, uncached = _split_off_commonest(table, size.cached_pairs)
+    models = ClassModels(
         vocabulary,
         unigrams.astype(np.float32),
-        (1 - by_previous(discounted)).astype(np.float32),
-        pd.Index(pairs),
-        np.pad(discounted, [(0, 0), (0, 1)]).astype(np.float32),
+        (1 - kept / followers).astype(np.float32),
+        followers.astype(np.float32),
+        pd.Index(cached["pair"].to_numpy()),
+        np.pad(counts_by_class(cached["counts"], classes), [(0, 0), (0, 1)]),
     )
+    return models, uncached.drop("documents")
+
+
+def counts_by_class(counts: pa.Array | pa.ChunkedArray, classes: int) -> np.ndarray:
+    """The column ``counts`` of some pairs as an array with a row for each class."""
+    return np.ascontiguousarray(pc.list_flatten(counts).to_numpy().reshape(-1, classes).T)
+
+
+def _smooth_pairs(
+    counts: DataFrame, labels: Sequence[str], followers: np.ndarray, unigrams: np.ndarray
+) -> DataFrame:
+    """By pair and class, in units: what sharing ``moved`` there, and what discounting ``kept``."""
+    names = ["pair", "documents", *(f"{part}_{n}" for part in ("moved", "kept") for n in labels)]
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = batch["pair"].to_numpy()
+            observed = np.array([batch[label].to_numpy() for label in labels])
+            expected = followers[:, pairs >> 32] * unigrams[:, pairs & 0xFFFFFFFF]
+            shared = _share_counts(observed, expected)
+            parts = np.vstack([shared - observed, np.maximum(shared - _DISCOUNT, 0)])
+            units = np.rint(parts * _UNITS_PER_COUNT).astype(np.int64)
+            yield pa.record_batch([pairs, observed.sum(axis=0), *units], names)
+
+    return counts.mapInArrow(smooth, ", ".join(f"{name} long" for name in names))
+
+
+def _split_off_commonest(pairs: DataFrame, most: int) -> tuple[pa.Table, DataFrame]:
+    """The ``most`` pairs with the most documents, and all others."""
+    documents = F.col("documents")
+    first = _commonest(pairs, "pair", documents, 0, most)
+    if not first.num_rows:
+        return first, pairs
+    fewest, last = (first[name][-1].as_py() for name in ("documents", "pair"))
+    comes_later = (documents < fewest) | (documents == fewest) & (F.col("pair") > last)
+    return first, pairs.where(comes_later)
 
 
 def _share_counts(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -188,8 +235,14 @@ def _token_totals(counts: DataFrame, labels: Sequence[str], size: int) -> np.nda
         "token": F.col("pair").bitwiseAND(0xFFFFFFFF) + size,
         **{name: (F.col(name) > 0).cast("long") for name in labels},
     }
-    sums = (F.sum(name).alias(name) for name in labels)
-    found = counts.select(one_row_each(as_previous, as_next)).groupBy("token").agg(*sums).toArrow()
-    totals = np.zeros((len(labels), 2 * size))
-    totals[:, found["token"].to_numpy()] = [found[name].to_numpy() for name in labels]
+    totals = _sums_by_token(counts.select(one_row_each(as_previous, as_next)), 2 * size)
     return np.array(np.hsplit(totals, 2))
+
+
+def _sums_by_token(values: DataFrame, size: int) -> np.ndarray:
+    """A row for each column but ``token``, with its sum for each of the ``size`` tokens."""
+    names = [name for name in values.columns if name != "token"]
+    found = values.groupBy("token").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    totals = np.zeros((len(names), size))
+    totals[:, found["token"].to_numpy()] = [found[name].to_numpy() for name in names]
+    return totals

@@ -1,14 +1,30 @@
-"""Toxicity scores from a language model of toxic text and one of ordinary text."""
+"""Toxicity scores from a language model of toxic text and one of ordinary text.
+
+A text's log-likelihood ratio is a sum over its word pairs. Tasks add up the cached and the unseen
+pairs by themselves, and a join with the model's table adds what the other pairs change. Sums are
+taken in whole units, so a score depends neither on what is cached nor on the partitioning.
+"""
 
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import sigmoid, sums_by_part
-from starmart.llm.documents import broadcast_if_small, per_text, store_step, utf8
-from starmart.llm.kneser_ney import ClassModels, ModelSize, fit_class_models
+from starmart.llm.documents import (
+    broadcast_if_small,
+    evaluated_once,
+    per_text,
+    restore_row,
+    store_step,
+    utf8,
+    whole_row,
+)
+from starmart.llm.key_filter import KeyFilter
+from starmart.llm.kneser_ney import ClassModels, ModelSize, counts_by_class, fit_class_models
+from starmart.operators.joins import lookup_join
 
 REJECT_FROM = 0.7
 
@@ -21,32 +37,22 @@ _CALIBRATE_EVERY = 5
 # Calibration starts from these weights, and a few examples move it only a little.
 _PRIOR_WEIGHTS = (-5.0, 2.0, 2.0)
 _PRIOR_STRENGTH = 0.5
+_UNITS_PER_NAT = 1 << 30
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Models of ordinary and toxic language, and the logistic weights of what they disagree on."""
+    """Models of ordinary and toxic language, and the logistic weights of what they disagree on.
+
+    ``uncached`` is a table in the shared folder, of what each ``pair`` that ``languages`` does not
+    cache adds to a text's ``ratio``.
+    """
 
     languages: ClassModels
+    uncached: DataFrame
+    uncached_filter: KeyFilter
     weights: tuple[float, ...] = _PRIOR_WEIGHTS
 
-    def evidence(self, texts: list[bytes]) -> np.ndarray:
-        """The toxic minus the ordinary log-likelihood, normalised by length in two ways.
-
-        Divided by the length it measures how toxic a text is throughout. Divided by the length's
-        root it measures how sure that is, which finds a few insults in a long text.
-        """
-        pairs, offsets = self.languages.vocabulary.pairs(texts)
-        ordinary, toxic = self.languages.probabilities(pairs)
-        ratio = sums_by_part(np.log1p(_TOXIC_SHARE * (toxic / ordinary - 1)), offsets)
-        lengths = np.maximum(np.diff(offsets), 1)
-        normalised = np.column_stack([ratio / lengths, ratio / np.sqrt(lengths)])
-        return np.arcsinh(normalised / _EVIDENCE_SCALES)
-
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """The probability that each text is toxic."""
-        return sigmoid(self.weights[0] + self.evidence(texts) @ self.weights[1:])
-
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, size: ModelSize = ModelSize()
@@ -64,7 +70,9 @@ def fit_toxicity(
         .agg(F.max("label").alias("label"))
     )
     calibrates = F.crc32("text") % _CALIBRATE_EVERY == 0
-    model = ToxicityModel(fit_class_models(examples.where(~calibrates), classes=2, size=size))
+    languages, other_pairs = fit_class_models(examples.where(~calibrates), classes=2, size=size)
+    uncached = store_step(_corrections(languages, other_pairs))
+    model = ToxicityModel(languages, uncached, KeyFilter.of(uncached, "pair"))
     return replace(model, weights=_calibrate(model, examples.where(calibrates)))
 
 
@@ -74,22 +82,90 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts get the score of a text without evidence, equal texts get equal scores,
     and no documents give no rows. An input column of that name is replaced.
     """
-    return docs.withColumn("toxicity", per_text(model.scores, "double", F.col("text")))
+    return restore_row(_with_ratios(docs, model), {"toxicity": _score(model)})
 
 
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM
 ) -> DataFrame:
     """The rows that score below ``reject_from``, unchanged."""
-    return docs.where(per_text(model.scores, "double", F.col("text")) < reject_from)
+    return restore_row(_with_ratios(docs, model).where(_score(model) < reject_from), {})
+
+
+def _log_ratios(languages: ClassModels, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each pair's toxic minus its ordinary log-likelihood, in whole units."""
+    ordinary, toxic = languages.probabilities(pairs, counts)
+    nats = np.log1p(_TOXIC_SHARE * (toxic / ordinary - 1))
+    return np.rint(nats * _UNITS_PER_NAT).astype(np.int64)
+
+
+def _corrections(languages: ClassModels, uncached: DataFrame) -> DataFrame:
+    """By how much each pair's ``ratio`` exceeds the one that a task gives it as an unseen pair."""
+
+    def correct(pairs: pa.Array, counts: pa.Array) -> pa.Array:
+        pairs, counts = pairs.to_numpy(), counts_by_class(counts, classes=2)
+        as_unseen = _log_ratios(languages, pairs, np.zeros_like(counts))
+        return pa.array(_log_ratios(languages, pairs, counts) - as_unseen)
+
+    return uncached.select("pair", evaluated_once(correct, "long")("pair", "counts").alias("ratio"))
+
+
+def _reading(languages: ClassModels, uncached: KeyFilter) -> Column:
+    """A text's ``length`` in pairs, its ``ratio`` by the cache, and the pairs to be ``asked``."""
+
+    def read(texts: list[bytes]) -> list[tuple]:
+        pairs, offsets = languages.vocabulary.pairs(texts)
+        counts = languages.counts_of(pairs)
+        ratios = sums_by_part(_log_ratios(languages, pairs, counts), offsets).astype(np.int64)
+        missed = np.flatnonzero(~counts.any(axis=0))
+        missed = missed[uncached.may_hold(pairs[missed])]
+        asked = np.split(pairs[missed], np.searchsorted(missed, offsets[1:-1]))
+        return list(zip(np.diff(offsets).tolist(), ratios.tolist(), asked))
+
+    return per_text(read, "struct<length: long, ratio: long, asked: array<long>>", F.col("text"))
+
+
+def _with_ratios(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each whole ``row`` with the ``length`` and the ``ratio`` of its text under the full model."""
+    reading = _reading(model.languages, model.uncached_filter).alias("read")
+    if model.uncached_filter.is_empty():
+        return docs.select(whole_row(docs), reading).select("row", "read.length", "read.ratio")
+
+    digest = F.unhex(F.sha2(utf8(), 256)).alias("digest")
+    texts = store_step(docs.select(digest, reading).select("digest", "read.*").distinct())
+    asked = texts.select("digest", F.explode("asked").alias("pair"))
+    added = lookup_join(asked, model.uncached, ["pair"], "inner").drop("pair")
+    totals = store_step(
+        texts.drop("asked")
+        .unionByName(added, allowMissingColumns=True)
+        .groupBy("digest")
+        .agg(F.max("length").alias("length"), F.sum("ratio").alias("ratio"))
+    )
+    return lookup_join(docs.select(whole_row(docs), digest), totals, ["digest"], "inner")
+
+
+def _evidence() -> tuple[Column, ...]:
+    """The log-likelihood ratio, normalised by length in two ways.
+
+    Divided by the length it measures how toxic a text is throughout. Divided by the length's root
+    it measures how sure that is, which finds a few insults in a long text.
+    """
+    nats, length = F.col("ratio") / _UNITS_PER_NAT, F.greatest("length", F.lit(1))
+    normalised = (nats / length, nats / F.sqrt(length))
+    return tuple(F.asinh(value / scale) for value, scale in zip(normalised, _EVIDENCE_SCALES))
+
+
+def _score(model: ToxicityModel) -> Column:
+    """The probability that a text is toxic."""
+    bias, *weights = model.weights
+    log_odds = bias + sum(weight * value for weight, value in zip(weights, _evidence()))
+    return 0.5 + 0.5 * F.tanh(0.5 * log_odds)
 
 
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> tuple[float, ...]:
     """Logistic regression by Newton's method, on a histogram whose rounding bounds its size."""
-    rounded = per_text(
-        lambda texts: model.evidence(texts).round(1).tolist(), "array<double>", F.col("text")
-    )
-    cells = examples.select(rounded.alias("evidence"), "label").groupBy("evidence", "label").count()
+    rounded = F.array(*(F.round(value, 1) for value in _evidence())).alias("evidence")
+    cells = _with_ratios(examples, model).groupBy(rounded, "row.label").count()
     cells = sorted(cells.collect())
     inputs = np.array([[1, *evidence] for evidence, _, _ in cells]).reshape(-1, 3)
     labels, counts = (np.array([cell[name] for cell in cells]) for name in ("label", "count"))

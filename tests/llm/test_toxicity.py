@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -13,10 +14,12 @@ from starmart.llm.queries import toxicity_scores
 from starmart.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from starmart.sources.tables import read_table
 from tests.llm.corpus import by_id, documents, table_rows, words
-from tests.rows import frame_of, rows_of
+from tests.rows import NO_BROADCASTS, frame_of, rows_of, settings
 
 LABELS = "doc_id long, toxic int"
 ORDINARY = words(0, 40)
+# Most pairs of the examples are in fewer documents than this, and are left to the backoff.
+SIZE = ModelSize(min_pair_documents=21)
 
 
 def chatter(seed, count, insults=0, phrases=()):
@@ -27,33 +30,58 @@ def chatter(seed, count, insults=0, phrases=()):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def examples(spark):
     # Only toxic texts have two harmless words side by side, as copies of one text would.
     phrases = [["left right"]] + [["left", "right"]] * 7
     texts = [chatter(n, 100, 3 * (n % 4 == 0), phrases[n % 8]) for n in range(400)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 1), (400, 0), (401, None), (None, 1)]
     docs = documents(spark, [*texts, None, "", (None, "no id")]).withColumn("label", F.lit("x"))
-    return fit_toxicity(docs, frame_of(spark, labels, LABELS), ModelSize(max_pairs=500))
+    return docs, frame_of(spark, labels, LABELS)
+
+
+@pytest.fixture(scope="module")
+def model(examples):
+    return fit_toxicity(*examples, SIZE)
+
+
+def scores_of(spark, model, texts):
+    scored = score_toxicity(documents(spark, texts), model)
+    return [score for _, score in rows_of(scored, "doc_id", "toxicity")]
 
 
 def test_every_conditional_distribution_adds_up_to_one(model):
-    size = model.languages.vocabulary.size
-    assert len(model.languages.listed_pairs) == 500
+    languages, size = model.languages, model.languages.vocabulary.size
+    assert model.uncached.isEmpty() and 0 < len(languages.cached_pairs) < len(ORDINARY) ** 2
     for previous in range(size):
-        totals = model.languages.probabilities(previous << 32 | np.arange(size)).sum(axis=1)
+        pairs = previous << 32 | np.arange(size)
+        totals = languages.probabilities(pairs, languages.counts_of(pairs)).sum(axis=1)
         assert totals == pytest.approx([1, 1], abs=1e-4)
 
 
-def test_an_unseen_form_of_an_insult_is_scored_by_its_stem(model):
-    texts = [f"{chatter(1, 60)} {word} a {word}".encode() for word in ("grobniks", "unheard")]
-    insulting, harmless = model.scores(texts)
+@pytest.mark.parametrize("cached_pairs, joins", [(0, {}), (100, NO_BROADCASTS)])
+def test_pairs_beyond_the_cache_count_in_full(spark, examples, model, cached_pairs, joins):
+    texts = [None, "", *[(9, "left right")] * 3, (None, chatter(1, 50_000, insults=9))]
+    docs = documents(spark, texts + [chatter(n, 80, n % 3) for n in range(30)])
+    docs = docs.withColumns({name: F.lit("x") for name in ("digest", "ratio", "row")})
+    with settings(spark, joins):
+        split = fit_toxicity(*examples, replace(SIZE, cached_pairs=cached_pairs))
+        assert len(split.languages.cached_pairs) == cached_pairs
+        assert cached_pairs + split.uncached.count() == len(model.languages.cached_pairs)
+        assert rows_of(score_toxicity(docs, split)) == rows_of(score_toxicity(docs, model))
+        assert rows_of(drop_toxic(docs, split)) == rows_of(drop_toxic(docs, model))
+    assert drop_toxic(docs.limit(0), split).isEmpty()
+
+
+def test_an_unseen_form_of_an_insult_is_scored_by_its_stem(spark, model):
+    texts = [f"{chatter(1, 60)} {word} a {word}" for word in ("grobniks", "unheard")]
+    insulting, harmless = scores_of(spark, model, texts)
     assert insulting > 0.7 > 0.3 > harmless
 
 
 def test_a_rare_pair_of_harmless_words_is_weak_evidence(model):
-    pairs, _ = model.languages.vocabulary.pairs([b"left right"])
-    assert pairs[-1] in model.languages.listed_pairs
-    ordinary, toxic = model.languages.probabilities(pairs[-1:])
+    pair = model.languages.vocabulary.pairs([b"left right"])[0][-1:]
+    assert pair[0] in model.languages.cached_pairs
+    ordinary, toxic = model.languages.probabilities(pair, model.languages.counts_of(pair))
     assert toxic / ordinary < 10
 
 
@@ -97,4 +125,4 @@ def test_odd_rows(spark, model):
 def test_empty_tables(spark, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
     ignorant = fit_toxicity(documents(spark, []), frame_of(spark, [], LABELS))
-    assert max(ignorant.scores([b"", b"any text"])) < 0.01
+    assert max(scores_of(spark, ignorant, ["", "any text"])) < 0.01
