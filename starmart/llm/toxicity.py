@@ -89,7 +89,12 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM
 ) -> DataFrame:
     """The rows that score below ``reject_from``, unchanged."""
-    return restore_row(_with_ratios(docs, model).where(_score(model) < reject_from), {})
+    is_toxic = _score(model) >= reject_from
+    if model.uncached_filter.is_empty():
+        return restore_row(_with_ratios(docs, model).where(~is_toxic), {})
+    rejected = store_step(_ratios_by_digest(docs, model).where(is_toxic).select("digest"))
+    rows = docs.select(whole_row(docs), _digest())
+    return restore_row(lookup_join(rows, rejected, ["digest"], "anti"), {})
 
 
 def _log_ratios(languages: ClassModels, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -122,26 +127,35 @@ def _reading(languages: ClassModels, uncached: KeyFilter) -> Column:
         asked = np.split(pairs[missed], np.searchsorted(missed, offsets[1:-1]))
         return list(zip(np.diff(offsets).tolist(), ratios.tolist(), asked))
 
-    return per_text(read, "struct<length: long, ratio: long, asked: array<long>>", F.col("text"))
+    returns = "struct<length: long, ratio: long, asked: array<long>>"
+    return per_text(read, returns, F.col("text")).alias("read")
 
 
-def _with_ratios(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each whole ``row`` with the ``length`` and the ``ratio`` of its text under the full model."""
-    reading = _reading(model.languages, model.uncached_filter).alias("read")
-    if model.uncached_filter.is_empty():
-        return docs.select(whole_row(docs), reading).select("row", "read.length", "read.ratio")
+def _digest() -> Column:
+    return F.unhex(F.sha2(utf8(), 256)).alias("digest")
+
 
-    digest = F.unhex(F.sha2(utf8(), 256)).alias("digest")
-    texts = store_step(docs.select(digest, reading).select("digest", "read.*").distinct())
+def _ratios_by_digest(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The ``length`` and the ``ratio`` of each distinct text. Copies ask the table only once."""
+    reading = _reading(model.languages, model.uncached_filter)
+    texts = store_step(docs.select(_digest(), reading).select("digest", "read.*").distinct())
     asked = texts.select("digest", F.explode("asked").alias("pair"))
     added = lookup_join(asked, model.uncached, ["pair"], "inner").drop("pair")
-    totals = store_step(
+    return (
         texts.drop("asked")
         .unionByName(added, allowMissingColumns=True)
         .groupBy("digest")
         .agg(F.max("length").alias("length"), F.sum("ratio").alias("ratio"))
     )
-    return lookup_join(docs.select(whole_row(docs), digest), totals, ["digest"], "inner")
+
+
+def _with_ratios(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each whole ``row`` with its text's ``length`` and ``ratio``. A cached model needs no join."""
+    if model.uncached_filter.is_empty():
+        reading = _reading(model.languages, model.uncached_filter)
+        return docs.select(whole_row(docs), reading).select("row", "read.length", "read.ratio")
+    ratios = store_step(_ratios_by_digest(docs, model))
+    return lookup_join(docs.select(whole_row(docs), _digest()), ratios, ["digest"], "inner")
 
 
 def _evidence() -> tuple[Column, ...]:
