@@ -84,13 +84,18 @@ class Block:
 
 
 def blocks_of(batches: Iterator[pa.RecordBatch], length: int, block_bytes: int) -> Iterator[Block]:
-    """Blocks that hold every window of some documents once; long ones are cut with an overlap."""
+    """Blocks that hold every window of some documents once; long ones are cut with an overlap.
+
+    Pieces lie in the order of their ``doc_id`` and origin, however the rows arrive, so that what
+    comes earlier in a block also comes earlier in the corpus.
+    """
     powers = Powers()
     for batch in batches:
         texts, doc_ids = batch["text"], batch["doc_id"].to_numpy()
         windows = np.maximum(pc.binary_length(texts).to_numpy() - length + 1, 0)
-        pieces_per_text = -(-windows // block_bytes)
-        rows, origins = owners_of(pieces_per_text), ranges(0, pieces_per_text) * block_bytes
+        by_id = np.argsort(doc_ids)
+        pieces_per_text = -(-windows[by_id] // block_bytes)
+        rows, origins = by_id[owners_of(pieces_per_text)], ranges(0, pieces_per_text) * block_bytes
         sizes = np.minimum(windows[rows] - origins, block_bytes) + length - 1
         for some in slices_within(sizes, block_bytes):
             pieces = [

@@ -1,5 +1,6 @@
 """The hashed suffix sort, and the removal of repeats that is built on it."""
 
+import os
 from hashlib import sha256
 from itertools import groupby
 from random import Random
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.llm.queries import repeated_passages
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.suffix_sort import HashedText, Powers, later_copies
-from tests.llm.corpus import by_id, documents, prose, texts_of
+from tests.llm.corpus import by_id, documents, prose, table_rows, texts_of
 from tests.rows import rows_of, settings
 
 
@@ -80,6 +81,27 @@ def test_small_blocks_batches_and_split_buckets_change_nothing(spark, crowded_fr
         assert_exact(spark, texts, 14, crowded_from=crowded_from, block_bytes=90)
 
 
+@pytest.mark.parametrize("options", [{}, {"crowded_from": 3, "block_bytes": 400}])
+def test_the_smallest_id_keeps_a_passage_whatever_the_order_of_rows(spark, options):
+    ids = Random(7).sample(range(-40, 40), 80)
+    texts = {n: f"{prose(n, 3)} {prose(100 + n % 3, 8)} {prose(200, n % 7 * 12)}" for n in ids}
+    assert_exact(spark, texts, 20, **options)
+
+
+def test_the_query_is_exact_on_unordered_and_repeated_ids(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = sorted(table_rows(data, "documents"), key=lambda row: row["text"] or "")
+    texts = {row["doc_id"]: row["text"] for row in rows if row["doc_id"] is not None}
+    found = by_id(repeated_passages(spark, data))
+    assert found.keys() == texts.keys()
+    wrong = [
+        n
+        for n, (kept, spans) in remove_by_lookup(texts, 100).items()
+        if (found[n]["kept_sha256"], found[n]["n_spans"]) != (sha256(kept).hexdigest(), spans)
+    ]
+    assert not wrong, f"{len(wrong)} of {len(texts)} documents differ"
+
+
 def test_boundaries_periods_and_a_text_longer_than_a_block(spark):
     passage, long = prose(1, 40).encode("ascii", "ignore").decode(), prose(2, 160_000)
     texts = [
