@@ -70,14 +70,14 @@ def restore_row(frame: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def store_step(frame: DataFrame) -> DataFrame:
+def store_step(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Store a frame in the shared folder, and let Spark free the shuffle files that made it."""
     spark = frame.sparkSession
     with _SETTING_LOCK:
         switches_on = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return store(frame)
+        return store(frame, folder)
     finally:
         if switches_on:
             with _SETTING_LOCK:

@@ -7,8 +7,9 @@
 document that has it, so a phrase that one page repeats a thousand times teaches nothing more.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -17,27 +18,30 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import distinct_by_part, mix
-from starmart.llm.documents import store_step, text_blocks
-from starmart.llm.words import AT_PUNCTUATION, Words, split_words
-from starmart.operators.reshape import one_row_each
+from starmart.llm.documents import per_text, store_step, text_blocks
+from starmart.llm.vocabulary import (
+    OPEN_PAIRS,
+    Vocabulary,
+    fit_vocabulary,
+    look_up_open_pairs,
+    settle_pairs,
+    split_off_commonest,
+)
+from starmart.operators.joins import lookup_join
+from starmart.operators.reshape import one_row_each, stack_frames
 
 _DISCOUNT = 0.75
 _SHARED_PAIR_COUNT = 50
-_STEM_BYTES = 5
 # Fractional counts are added up in whole units, so that their order cannot change a model.
 _UNITS_PER_COUNT = 1 << 16
 
-# Tokens 0 and 1 stand for any unlisted word and for the start of a text.
-_START, _RESERVED = 1, 2
-
 
 @dataclass(frozen=True)
 class ModelSize:
-    """A model lists every pair that enough documents have, so it grows with its corpus.
+    """A model lists every word, stem and pair that enough documents have, and grows with them.
 
-    Its vocabulary is the ``max_words`` commonest words and stems. Each task holds that and the
-    ``cached_pairs`` commonest pairs, about 7 MB by default. All other pairs stay in a table.
+    Each task holds the ``max_words`` commonest words and stems and the ``cached_pairs`` commonest
+    pairs, about 7 MB by default. All others stay in tables, so neither number changes a result.
     """
 
     max_words: int = 1 << 17
@@ -46,116 +50,117 @@ class ModelSize:
     cached_pairs: int = 1 << 17
 
 
-class Vocabulary:
-    """Numbers for the common words. A rare word is represented by its stem, if that is common."""
-
-    def __init__(self, hashes: np.ndarray):
-        self._index = pd.Index(hashes)
-        self.size = len(hashes) + _RESERVED
-
-    def pairs(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct token pairs as ``previous << 32 | token``, and their offsets."""
-        words = split_words(texts, AT_PUNCTUATION)
-        places = self._index.get_indexer(words.hashes().view(np.int64))
-        rare = np.flatnonzero(places < 0)
-        places[rare] = self._index.get_indexer(_stems(words)[rare])
-        tokens = np.where(places < 0, 0, places + _RESERVED)
-        previous = np.where(words.opens_text(), _START, np.roll(tokens, 1))
-        return distinct_by_part(previous << 32 | tokens, words.offsets)
-
-
 @dataclass(frozen=True)
 class ClassModels:
-    """The part of the fitted models that every task holds. Each array has a row for each class."""
+    """The part of the fitted models that every task holds.
+
+    ``terms`` has a column for each cached token, then one for each of the ``added_tokens``. Its
+    rows are the token's unigram probabilities, backoffs and follower counts, each by class.
+    """
 
     vocabulary: Vocabulary
-    unigrams: np.ndarray
-    backoffs: np.ndarray
-    followers: np.ndarray
+    terms: np.ndarray
+    added_tokens: np.ndarray
     cached_pairs: pd.Index
     cached_counts: np.ndarray
 
+    def with_tokens(self, found: pa.StructArray) -> Self:
+        """The cached models together with the ``terms`` of each uncached ``token`` in a list."""
+        tokens, firsts = np.unique(found.field("token").to_numpy(), return_index=True)
+        added = as_columns(found.field("terms").take(firsts), len(self.terms))
+        terms = np.hstack([self.terms[:, : self.vocabulary.size], added])
+        return replace(self, terms=terms, added_tokens=tokens)
+
     def counts_of(self, pairs: np.ndarray) -> np.ndarray:
         """The discounted counts of cached pairs. Others get the place -1, which holds 0."""
         return self.cached_counts.take(self.cached_pairs.get_indexer(pairs), 1)
 
     def probabilities(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The probability of each pair's token after its previous one, given the pairs' counts."""
-        previous, token = pairs >> 32, pairs & 0xFFFFFFFF
-        backed_off = self.backoffs.take(previous, 1) * self.unigrams.take(token, 1)
-        return backed_off + counts / self.followers.take(previous, 1)
+        before, own = self._terms_of(pairs >> 32), self._terms_of(pairs & 0xFFFFFFFF)
+        return pair_probabilities(before, own, counts)
+
+    def _terms_of(self, tokens: np.ndarray) -> np.ndarray:
+        cached = self.vocabulary.size
+        places = np.minimum(tokens, cached) + np.searchsorted(self.added_tokens, tokens)
+        return self.terms.take(places, 1)
 
 
 def fit_class_models(
-    examples: DataFrame, classes: int, size: ModelSize
-) -> tuple[ClassModels, DataFrame]:
+    examples: DataFrame, classes: int, size: ModelSize, scratch: str
+) -> tuple[ClassModels, DataFrame, DataFrame]:
     """Count all of the stored ``examples``, with a ``label`` from 0 and a binary ``text``.
 
-    Returns the models and each ``pair`` that they do not cache, with its discounted ``counts`` by
-    class. Counting and smoothing are distributed and exact. The probability of pairs in too few
+    Returns the models and two tables of what they do not cache, which read from the folder
+    ``scratch``. One has each ``word`` with its ``token`` and ``terms``. The other has each ``pair``
+    with its discounted ``counts`` by class, and the terms of its tokens as ``before`` and ``own``.
+
+    Counting and smoothing are distributed and exact. The probability of pairs in too few
     documents goes to the backoff, so every distribution adds up to 1.
     """
-    vocabulary = _fit_vocabulary(examples, size.min_word_documents, size.max_words)
+    vocabulary, words, tokens = fit_vocabulary(examples, size.min_word_documents, size.max_words)
     labels = [f"class_{label}" for label in range(classes)]
-    counts = store_step(_count_pairs(examples, vocabulary, labels))
-    followers, contexts = _token_totals(counts, labels, vocabulary.size)
-    unigrams = _unigrams(contexts, size.min_word_documents)
+    counts = _count_pairs(examples, vocabulary, words, labels, scratch)
+    totals = store_step(_token_totals(counts, labels, tokens), f"{scratch}/totals")
+    totals = _with_unigrams(totals, labels, size.min_word_documents)
 
     common = counts.where(sum(map(F.col, labels)) >= size.min_pair_documents)
-    listed = store_step(_smooth_pairs(common, labels, followers, unigrams))
-    by_previous = listed.withColumn("token", F.shiftright("pair", 32)).drop("pair", "documents")
-    moved, kept = np.vsplit(_sums_by_token(by_previous, vocabulary.size) / _UNITS_PER_COUNT, 2)
-    followers = np.maximum(followers + moved, 1)
+    listed = store_step(_smooth_pairs(common, labels, totals), f"{scratch}/listed")
+    terms = store_step(_token_terms(totals, listed, labels), f"{scratch}/terms")
+    cached_terms = terms.where(F.col("token") < vocabulary.size).toArrow().sort_by("token")
 
     discounted = F.array(*(F.col(f"kept_{label}") / _UNITS_PER_COUNT for label in labels))
     table = listed.select("pair", "documents", discounted.cast("array<float>").alias("counts"))
-    cached, uncached = _split_off_commonest(table, size.cached_pairs)
+    cached, uncached = split_off_commonest(table, "pair", size.cached_pairs)
     models = ClassModels(
         vocabulary,
-        unigrams.astype(np.float32),
-        (1 - kept / followers).astype(np.float32),
-        followers.astype(np.float32),
+        as_columns(cached_terms["terms"], 3 * classes),
+        np.empty(0, np.int64),
         pd.Index(cached["pair"].to_numpy()),
-        np.pad(counts_by_class(cached["counts"], classes), [(0, 0), (0, 1)]),
+        np.pad(as_columns(cached["counts"], classes), [(0, 0), (0, 1)]),
     )
-    return models, uncached.drop("documents")
+    return models, words.join(terms, "token"), _with_terms(uncached.drop("documents"), terms)
 
 
-def counts_by_class(counts: pa.Array | pa.ChunkedArray, classes: int) -> np.ndarray:
-    """The column ``counts`` of some pairs as an array with a row for each class."""
-    return np.ascontiguousarray(pc.list_flatten(counts).to_numpy().reshape(-1, classes).T)
+def pair_probabilities(before: np.ndarray, own: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """P(w | v, class) from the terms of v, the terms of w, and the discounted counts of v w."""
+    (_, backoffs, followers), (unigrams, _, _) = np.vsplit(before, 3), np.vsplit(own, 3)
+    return backoffs * unigrams + counts / followers
 
 
-def _smooth_pairs(
-    counts: DataFrame, labels: Sequence[str], followers: np.ndarray, unigrams: np.ndarray
-) -> DataFrame:
+def as_columns(lists: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
+    """Lists of one length as the columns of an array."""
+    return np.ascontiguousarray(pc.list_flatten(lists).to_numpy().reshape(-1, length).T)
+
+
+def _with_terms(pairs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add the ``terms`` of each pair's first token as ``before``, and of its second as ``own``."""
+    sides = {"before": F.shiftright("pair", 32), "own": F.col("pair").bitwiseAND(0xFFFFFFFF)}
+    for side, token in sides.items():
+        joined = lookup_join(pairs.withColumn("token", token), terms, ["token"], "inner")
+        pairs = joined.withColumnRenamed("terms", side).drop("token")
+    return pairs
+
+
+def _smooth_pairs(counts: DataFrame, labels: Sequence[str], totals: DataFrame) -> DataFrame:
     """By pair and class, in units: what sharing ``moved`` there, and what discounting ``kept``."""
-    names = ["pair", "documents", *(f"{part}_{n}" for part in ("moved", "kept") for n in labels)]
+    names = ["pair", "documents", *_by_class(labels, "moved", "kept")]
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = batch["pair"].to_numpy()
             observed = np.array([batch[label].to_numpy() for label in labels])
-            expected = followers[:, pairs >> 32] * unigrams[:, pairs & 0xFFFFFFFF]
-            shared = _share_counts(observed, expected)
+            followers, _ = np.vsplit(as_columns(batch["before"], 2 * len(labels)), 2)
+            _, unigrams = np.vsplit(as_columns(batch["own"], 2 * len(labels)), 2)
+            shared = _share_counts(observed, followers * unigrams)
             parts = np.vstack([shared - observed, np.maximum(shared - _DISCOUNT, 0)])
             units = np.rint(parts * _UNITS_PER_COUNT).astype(np.int64)
-            yield pa.record_batch([pairs, observed.sum(axis=0), *units], names)
+            yield pa.record_batch([batch["pair"], observed.sum(axis=0), *units], names)
 
+    terms = F.array(*_by_class(labels, "followers", "unigram")).alias("terms")
+    counts = _with_terms(counts, totals.select("token", terms))
     return counts.mapInArrow(smooth, ", ".join(f"{name} long" for name in names))
 
 
-def _split_off_commonest(pairs: DataFrame, most: int) -> tuple[pa.Table, DataFrame]:
-    """The ``most`` pairs with the most documents, and all others."""
-    documents = F.col("documents")
-    first = _commonest(pairs, "pair", documents, 0, most)
-    if not first.num_rows:
-        return first, pairs
-    fewest, last = (first[name][-1].as_py() for name in ("documents", "pair"))
-    comes_later = (documents < fewest) | (documents == fewest) & (F.col("pair") > last)
-    return first, pairs.where(comes_later)
-
-
 def _share_counts(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
     """Divide each pair's total among the classes, a rare pair's mostly as its two words predict.
 
@@ -165,84 +170,106 @@ def _share_counts(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return (observed + prior) * totals / (totals + _SHARED_PAIR_COUNT)
 
 
-def _unigrams(contexts: np.ndarray, least: int) -> np.ndarray:
-    """P(w | class). A token seen in too few contexts to tell keeps its shared probability."""
-    shared = _discount(contexts.sum(axis=0), 1 / contexts.shape[1])
-    common = contexts.sum(axis=0) >= least
-    unigrams, mass = np.tile(shared, (len(contexts), 1)), shared[common].sum()
-    for own, counts in zip(unigrams, contexts):
-        own[common] = mass * _discount(counts[common], shared[common] / mass)
-    return unigrams
-
-
-def _discount(counts: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-    """Absolute discounting: what is taken off the counts is spread by the distribution below."""
-    own = np.maximum(counts - _DISCOUNT, 0) / max(counts.sum(), 1)
-    return own + (1 - own.sum()) * lower
+def _with_unigrams(totals: DataFrame, labels: Sequence[str], least: int) -> DataFrame:
+    """Add P(w | class). A token seen in too few contexts to tell keeps its shared probability."""
+    contexts = [F.col(name) for name in _by_class(labels, "contexts")]
+    overall = sum(contexts)
+    common = overall >= least
+    levels = [overall, *(F.when(common, count).otherwise(0) for count in (overall, *contexts))]
+    common_share, (total, kept), (_, kept_by_common), *class_sums = totals.agg(
+        F.count_if(common) / F.count("*"),
+        *(F.struct(F.greatest(F.sum(n), F.lit(1)), F.sum(_discount(n))) for n in levels),
+    ).first()
+
+    # What is taken off the counts is spread by the distribution below.
+    shared = _discount(overall) / total + (1 - kept / total) / totals.count()
+    mass = kept_by_common / total + (1 - kept / total) * common_share
+    for label, count, (total, kept) in zip(labels, contexts, class_sums):
+        own = mass * _discount(count) / total + (1 - kept / total) * shared
+        totals = totals.withColumn(f"unigram_{label}", F.when(common, own).otherwise(shared))
+    return totals
 
 
-def _stems(words: Words) -> np.ndarray:
-    return mix(words.leading_bytes(_STEM_BYTES)).view(np.int64)
+def _discount(count: Column) -> Column:
+    return F.greatest(count - _DISCOUNT, F.lit(0.0))
 
 
-def _commonest(counts: DataFrame, key: str, count: Column, least: int, most: int) -> pa.Table:
-    return counts.where(count >= least).orderBy(count.desc(), key).limit(most).toArrow()
+def _by_class(labels: Sequence[str], *parts: str) -> list[str]:
+    return [f"{part}_{label}" for part in parts for label in labels]
 
 
-def _fit_vocabulary(examples: DataFrame, min_documents: int, max_words: int) -> Vocabulary:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = []
-            for _, block in text_blocks(batch["text"]):
-                words = split_words(block, AT_PUNCTUATION)
-                for hashes in (words.hashes().view(np.int64), _stems(words)):
-                    seen.append(distinct_by_part(hashes, words.offsets)[0])
-            yield pa.record_batch(list(np.unique_counts(np.concatenate(seen))), ["word", "count"])
-
-    partial = examples.select("text").mapInArrow(count, "word long, count long")
-    totals = partial.groupBy("word").agg(F.sum("count").alias("count"))
-    return Vocabulary(
-        _commonest(totals, "word", F.col("count"), min_documents, max_words)["word"].to_numpy()
+def _count_pairs(
+    examples: DataFrame,
+    vocabulary: Vocabulary,
+    uncached: DataFrame,
+    labels: Sequence[str],
+    scratch: str,
+) -> DataFrame:
+    """For each ``pair``, one stored column for each class with the documents that have it."""
+
+    def settled(texts: pa.Array) -> np.ndarray:
+        return np.concatenate([vocabulary.pairs(block)[0] for _, block in text_blocks(texts)])
+
+    partial = _partial_counts(examples, "text", settled)
+    if not vocabulary.uncached.is_empty():
+        left_open = per_text(lambda block: [*vocabulary.pairs(block)[2]], OPEN_PAIRS, F.col("text"))
+        number = F.monotonically_increasing_id().alias("number")
+        texts = examples.select(number, "label", left_open.alias("open"))
+        texts = store_step(texts, f"{scratch}/open")
+        answered = look_up_open_pairs(texts, ["number", "label"], uncached)
+        others = _partial_counts(answered, "answers", lambda answers: settle_pairs(answers)[0])
+        partial = partial.unionByName(others)
+    sums = (
+        F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)).alias(name)
+        for label, name in enumerate(labels)
     )
+    return store_step(partial.groupBy("pair").agg(*sums), f"{scratch}/counts")
 
 
-def _count_pairs(examples: DataFrame, vocabulary: Vocabulary, labels: Sequence[str]) -> DataFrame:
-    """For each ``pair``, one column for each class with the documents that have it."""
+def _partial_counts(
+    examples: DataFrame, column: str, pairs_in: Callable[[pa.Array], np.ndarray]
+) -> DataFrame:
+    """For each batch and ``label``, the ``count`` of each ``pair`` that is read from a column."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own_labels = batch["label"].to_numpy()
             for label in np.unique(own_labels):
-                blocks = text_blocks(batch["text"].filter(own_labels == label))
-                seen = np.concatenate([vocabulary.pairs(block)[0] for _, block in blocks])
+                seen = pairs_in(batch[column].filter(own_labels == label))
                 pairs, counts = np.unique_counts(seen)
                 yield pa.record_batch(
                     {"pair": pairs, "label": np.full(len(pairs), label), "count": counts}
                 )
 
-    sums = (
-        F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)).alias(name)
-        for label, name in enumerate(labels)
-    )
-    partial = examples.select(F.col("label").cast("int"), "text")
-    return partial.mapInArrow(count, "pair long, label int, count long").groupBy("pair").agg(*sums)
+    labelled = examples.select(F.col("label").cast("int"), column)
+    return labelled.mapInArrow(count, "pair long, label int, count long")
 
 
-def _token_totals(counts: DataFrame, labels: Sequence[str], size: int) -> np.ndarray:
-    """By class and token: the count of the pairs that it begins, and the number that it ends."""
-    as_previous = {"token": F.shiftright("pair", 32), **{name: F.col(name) for name in labels}}
-    as_next = {
-        "token": F.col("pair").bitwiseAND(0xFFFFFFFF) + size,
-        **{name: (F.col(name) > 0).cast("long") for name in labels},
-    }
-    totals = _sums_by_token(counts.select(one_row_each(as_previous, as_next)), 2 * size)
-    return np.array(np.hsplit(totals, 2))
+def _token_totals(counts: DataFrame, labels: Sequence[str], tokens: int) -> DataFrame:
+    """By token and class: the count of the pairs that it begins, and the number that it ends."""
+    nothing = dict.fromkeys(_by_class(labels, "followers", "contexts"), F.lit(0).cast("long"))
+    begun = {f"followers_{name}": F.col(name) for name in labels}
+    ended = {f"contexts_{name}": (F.col(name) > 0).cast("long") for name in labels}
+    as_previous = {"token": F.shiftright("pair", 32), **nothing, **begun}
+    as_next = {"token": F.col("pair").bitwiseAND(0xFFFFFFFF), **nothing, **ended}
+    every_token = counts.sparkSession.range(tokens).toDF("token").withColumns(nothing)
+    values = counts.select(one_row_each(as_previous, as_next)).unionByName(every_token)
+    return _sums_by_token(values)
 
 
-def _sums_by_token(values: DataFrame, size: int) -> np.ndarray:
-    """A row for each column but ``token``, with its sum for each of the ``size`` tokens."""
+def _token_terms(totals: DataFrame, listed: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Every ``token`` with its ``terms``, given the smoothed pairs that it begins."""
+    by_previous = listed.withColumn("token", F.shiftright("pair", 32)).drop("pair", "documents")
+    followers, backoffs = [], []
+    for label in labels:
+        moved, kept = (F.col(f"{part}_{label}") / _UNITS_PER_COUNT for part in ("moved", "kept"))
+        followers.append(F.greatest(F.col(f"followers_{label}") + moved, F.lit(1.0)))
+        backoffs.append(1 - kept / followers[-1])
+    terms = F.array(*_by_class(labels, "unigram"), *backoffs, *followers).cast("array<float>")
+    return _sums_by_token(stack_frames([totals, by_previous])).select("token", terms.alias("terms"))
+
+
+def _sums_by_token(values: DataFrame) -> DataFrame:
+    """The sum of each other column for each ``token``; 0 where there is nothing to add."""
     names = [name for name in values.columns if name != "token"]
-    found = values.groupBy("token").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    totals = np.zeros((len(names), size))
-    totals[:, found["token"].to_numpy()] = [found[name].to_numpy() for name in names]
-    return totals
+    return values.groupBy("token").agg(*(F.sum(name).alias(name) for name in names)).fillna(0)

@@ -1,8 +1,9 @@
 """Toxicity scores from a language model of toxic text and one of ordinary text.
 
 A text's log-likelihood ratio is a sum over its word pairs. Tasks add up the cached and the unseen
-pairs by themselves, and a join with the model's table adds what the other pairs change. Sums are
-taken in whole units, so a score depends neither on what is cached nor on the partitioning.
+pairs of cached words by themselves. One join adds the pairs of the other words, and a second what
+the uncached pairs change. Sums are taken in whole units, so a score depends neither on what is
+cached nor on the partitioning.
 """
 
 from dataclasses import dataclass, replace
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import sigmoid, sums_by_part
 from starmart.llm.documents import (
+    arrow_type,
     broadcast_if_small,
     evaluated_once,
     per_text,
@@ -23,8 +25,16 @@ from starmart.llm.documents import (
     whole_row,
 )
 from starmart.llm.key_filter import KeyFilter
-from starmart.llm.kneser_ney import ClassModels, ModelSize, counts_by_class, fit_class_models
+from starmart.llm.kneser_ney import (
+    ClassModels,
+    ModelSize,
+    as_columns,
+    fit_class_models,
+    pair_probabilities,
+)
+from starmart.llm.vocabulary import OPEN_PAIRS, look_up_open_pairs, settle_pairs
 from starmart.operators.joins import lookup_join
+from starmart.storage import scratch_folder
 
 REJECT_FROM = 0.7
 
@@ -39,20 +49,27 @@ _PRIOR_WEIGHTS = (-5.0, 2.0, 2.0)
 _PRIOR_STRENGTH = 0.5
 _UNITS_PER_NAT = 1 << 30
 
+_SUMS = "length: long, ratio: long, asked: array<long>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Models of ordinary and toxic language, and the logistic weights of what they disagree on.
 
     ``uncached`` is a table in the shared folder, of what each ``pair`` that ``languages`` does not
-    cache adds to a text's ``ratio``.
+    cache adds to a text's ``ratio``. ``uncached_words`` is one of the words that it does not cache.
     """
 
     languages: ClassModels
     uncached: DataFrame
     uncached_filter: KeyFilter
+    uncached_words: DataFrame
     weights: tuple[float, ...] = _PRIOR_WEIGHTS
 
+    def is_cached(self) -> bool:
+        """True if tasks hold every word and every pair."""
+        return self.uncached_filter.is_empty() and self.languages.vocabulary.uncached.is_empty()
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, size: ModelSize = ModelSize()
@@ -63,17 +80,21 @@ def fit_toxicity(
     and null texts are empty. Without any examples every text scores below 0.01.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
-    examples = store_step(
+    labelled = (
         docs.select("doc_id", utf8().alias("text"))
         .join(broadcast_if_small(known.where("label IN (0, 1)")), "doc_id")
         .groupBy("text")
         .agg(F.max("label").alias("label"))
     )
     calibrates = F.crc32("text") % _CALIBRATE_EVERY == 0
-    languages, other_pairs = fit_class_models(examples.where(~calibrates), classes=2, size=size)
-    uncached = store_step(_corrections(languages, other_pairs))
-    model = ToxicityModel(languages, uncached, KeyFilter.of(uncached, "pair"))
-    return replace(model, weights=_calibrate(model, examples.where(calibrates)))
+    with scratch_folder(docs.sparkSession) as scratch:
+        examples = store_step(labelled, f"{scratch}/examples")
+        languages, other_words, other_pairs = fit_class_models(
+            examples.where(~calibrates), classes=2, size=size, scratch=scratch
+        )
+        uncached, words = store_step(_corrections(other_pairs)), store_step(other_words)
+        model = ToxicityModel(languages, uncached, KeyFilter.of(uncached, "pair"), words)
+        return replace(model, weights=_calibrate(model, examples.where(calibrates)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -90,45 +111,66 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows that score below ``reject_from``, unchanged."""
     is_toxic = _score(model) >= reject_from
-    if model.uncached_filter.is_empty():
+    if model.is_cached():
         return restore_row(_with_ratios(docs, model).where(~is_toxic), {})
     rejected = store_step(_ratios_by_digest(docs, model).where(is_toxic).select("digest"))
     rows = docs.select(whole_row(docs), _digest())
     return restore_row(lookup_join(rows, rejected, ["digest"], "anti"), {})
 
 
-def _log_ratios(languages: ClassModels, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _log_ratios(probabilities: np.ndarray) -> np.ndarray:
     """Each pair's toxic minus its ordinary log-likelihood, in whole units."""
-    ordinary, toxic = languages.probabilities(pairs, counts)
+    ordinary, toxic = probabilities
     nats = np.log1p(_TOXIC_SHARE * (toxic / ordinary - 1))
     return np.rint(nats * _UNITS_PER_NAT).astype(np.int64)
 
 
-def _corrections(languages: ClassModels, uncached: DataFrame) -> DataFrame:
+def _corrections(uncached: DataFrame) -> DataFrame:
     """By how much each pair's ``ratio`` exceeds the one that a task gives it as an unseen pair."""
 
-    def correct(pairs: pa.Array, counts: pa.Array) -> pa.Array:
-        pairs, counts = pairs.to_numpy(), counts_by_class(counts, classes=2)
-        as_unseen = _log_ratios(languages, pairs, np.zeros_like(counts))
-        return pa.array(_log_ratios(languages, pairs, counts) - as_unseen)
+    def correct(before: pa.Array, own: pa.Array, counts: pa.Array) -> pa.Array:
+        counts = as_columns(counts, 2)
+        before, own = (as_columns(terms, 3 * len(counts)) for terms in (before, own))
+        as_unseen = _log_ratios(pair_probabilities(before, own, np.zeros_like(counts)))
+        return pa.array(_log_ratios(pair_probabilities(before, own, counts)) - as_unseen)
+
+    ratio = evaluated_once(correct, "long")("before", "own", "counts")
+    return uncached.select("pair", ratio.alias("ratio"))
+
 
-    return uncached.select("pair", evaluated_once(correct, "long")("pair", "counts").alias("ratio"))
+def _sums(
+    languages: ClassModels, uncached: KeyFilter, pairs: np.ndarray, offsets: np.ndarray
+) -> list[tuple]:
+    """Each text's ``length`` in pairs, their ``ratio`` by the cache, and those to be ``asked``."""
+    counts = languages.counts_of(pairs)
+    ratios = sums_by_part(_log_ratios(languages.probabilities(pairs, counts)), offsets)
+    missed = np.flatnonzero(~counts.any(axis=0))
+    missed = missed[uncached.may_hold(pairs[missed])]
+    asked = np.split(pairs[missed], np.searchsorted(missed, offsets[1:-1]))
+    return list(zip(np.diff(offsets).tolist(), ratios.astype(np.int64).tolist(), asked))
 
 
 def _reading(languages: ClassModels, uncached: KeyFilter) -> Column:
-    """A text's ``length`` in pairs, its ``ratio`` by the cache, and the pairs to be ``asked``."""
+    """The sums of the pairs that a task settles by itself, and those that it leaves ``open``."""
 
     def read(texts: list[bytes]) -> list[tuple]:
-        pairs, offsets = languages.vocabulary.pairs(texts)
-        counts = languages.counts_of(pairs)
-        ratios = sums_by_part(_log_ratios(languages, pairs, counts), offsets).astype(np.int64)
-        missed = np.flatnonzero(~counts.any(axis=0))
-        missed = missed[uncached.may_hold(pairs[missed])]
-        asked = np.split(pairs[missed], np.searchsorted(missed, offsets[1:-1]))
-        return list(zip(np.diff(offsets).tolist(), ratios.tolist(), asked))
+        pairs, offsets, left_open = languages.vocabulary.pairs(texts)
+        sums = _sums(languages, uncached, pairs, offsets)
+        return [(*settled, others) for settled, others in zip(sums, left_open)]
+
+    return per_text(read, f"struct<{_SUMS}, open: {OPEN_PAIRS}>", F.col("text")).alias("read")
+
+
+def _settling(languages: ClassModels, uncached: KeyFilter) -> Column:
+    """The sums of a text's open pairs, given the ``answers`` of the table of words."""
+    returns = f"struct<{_SUMS}>"
+    kind = arrow_type(returns)
+
+    def settle(answers: pa.Array) -> pa.Array:
+        extended = languages.with_tokens(answers.field("found").flatten())
+        return pa.array(_sums(extended, uncached, *settle_pairs(answers)), kind)
 
-    returns = "struct<length: long, ratio: long, asked: array<long>>"
-    return per_text(read, returns, F.col("text")).alias("read")
+    return evaluated_once(settle, returns)("answers").alias("read")
 
 
 def _digest() -> Column:
@@ -139,19 +181,24 @@ def _ratios_by_digest(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The ``length`` and the ``ratio`` of each distinct text. Copies ask the table only once."""
     reading = _reading(model.languages, model.uncached_filter)
     texts = store_step(docs.select(_digest(), reading).select("digest", "read.*").distinct())
-    asked = texts.select("digest", F.explode("asked").alias("pair"))
+    sums = texts.drop("open")
+    if not model.languages.vocabulary.uncached.is_empty():
+        answered = look_up_open_pairs(texts, ["digest"], model.uncached_words)
+        settled = answered.select("digest", _settling(model.languages, model.uncached_filter))
+        sums = sums.unionByName(store_step(settled.select("digest", "read.*")))
+    asked = sums.select("digest", F.explode("asked").alias("pair"))
     added = lookup_join(asked, model.uncached, ["pair"], "inner").drop("pair")
     return (
-        texts.drop("asked")
+        sums.drop("asked")
         .unionByName(added, allowMissingColumns=True)
         .groupBy("digest")
-        .agg(F.max("length").alias("length"), F.sum("ratio").alias("ratio"))
+        .agg(F.sum("length").alias("length"), F.sum("ratio").alias("ratio"))
     )
 
 
 def _with_ratios(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each whole ``row`` with its text's ``length`` and ``ratio``. A cached model needs no join."""
-    if model.uncached_filter.is_empty():
+    if model.is_cached():
         reading = _reading(model.languages, model.uncached_filter)
         return docs.select(whole_row(docs), reading).select("row", "read.length", "read.ratio")
     ratios = store_step(_ratios_by_digest(docs, model))

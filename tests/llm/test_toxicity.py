@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm.key_filter import KeyFilter
 from starmart.llm.kneser_ney import ModelSize
 from starmart.llm.queries import toxicity_scores
 from starmart.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -72,6 +73,22 @@ def test_pairs_beyond_the_cache_count_in_full(spark, examples, model, cached_pai
     assert drop_toxic(docs.limit(0), split).isEmpty()
 
 
+@pytest.mark.parametrize("caches", [{"max_words": 0}, {"max_words": 50, "cached_pairs": 100}])
+def test_words_beyond_the_cache_count_in_full(spark, examples, model, caches):
+    texts = [None, "", "snarfle", "grobniks a grobniks", "unheard of and unheard again left"]
+    texts += [chatter(n, 80, n % 3, words(n + 1, 30)) for n in range(30)]
+    expected = scores_of(spark, model, texts)
+    split = fit_toxicity(*examples, replace(SIZE, **caches))
+    assert scores_of(spark, split, texts) == expected
+
+    vocabulary = split.languages.vocabulary
+    assert 0 < split.uncached_words.count() == model.languages.vocabulary.size - vocabulary.size
+    # A full filter has tasks ask for every word that they lack, listed or not.
+    vocabulary.uncached = KeyFilter(np.array([-1]))
+    with settings(spark, NO_BROADCASTS):
+        assert scores_of(spark, split, texts) == expected
+
+
 def test_an_unseen_form_of_an_insult_is_scored_by_its_stem(spark, model):
     texts = [f"{chatter(1, 60)} {word} a {word}" for word in ("grobniks", "unheard")]
     insulting, harmless = scores_of(spark, model, texts)
