@@ -36,7 +36,10 @@ class Runs(NamedTuple):
     def copies(self, text: HashedText, length: int) -> np.ndarray:
         """Mark the runs that repeat an earlier one whole, by sorting only their first suffixes."""
         shape = mix((self.lead << 32 | self.windows).view(np.uint64))
-        return later_copies(text, self.start, self.windows + length - 1, self.key + shape)
+        sizes = self.windows + length - 1
+        # With their own hash in the bucket, unequal runs hardly ever meet, so little needs merging.
+        buckets = self.key + shape + mix(text.hashes(self.start, sizes))
+        return later_copies(text, self.start, sizes, buckets)
 
     def single_windows(self, text: HashedText, length: int) -> Self:
         """Every window as a run of its own, keyed by all of its bytes."""

@@ -1,20 +1,25 @@
 """Removal of every long byte string that already occurred, by a distributed suffix sort.
 
-1. Tasks group their suffixes into anchored runs (see ``anchors``), and settle the runs that repeat
+1. A document with the SHA-256 digest of an earlier one is removed whole, and takes no further part.
+2. Tasks group their suffixes into anchored runs (see ``anchors``), and settle the runs that repeat
    within one block. Of the others only keys and places are shuffled.
-2. Runs whose key occurs once can repeat nothing. The rest fetch their bytes and meet by key.
-3. Each key's suffixes are sorted by hashed comparison, and all but the first of equal ones marked.
+3. Runs whose key occurs once can repeat nothing. The rest fetch their bytes and meet by key.
+4. Each key's suffixes are sorted by hashed comparison, and all but the first of equal ones marked.
+
+There is a run for every few dozen bytes of text, so runs travel in ``parcels``, to buckets whose
+number grows with the corpus.
 
 Copies of a passage thus reach a bucket once for each block, however many there are. An anchor that
 stands in very many different surroundings, like a licence line, has its bucket split by window.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.anchors import Block, Runs, blocks_of
@@ -26,27 +31,62 @@ from starmart.llm.arrays import (
     opens_run,
     owners_of,
     ranges,
+    slices_within,
 )
 from starmart.llm.documents import (
     BLOCK_BYTES,
+    broadcast_if_small,
     one_row_per_id,
     parts_outside,
     restore_row,
     store_step,
-    text_blocks,
     utf8,
     whole_row,
 )
+from starmart.llm.parcels import (
+    PARCELS,
+    Part,
+    as_records,
+    binary_array,
+    joined_bytes,
+    map_buckets,
+    packed,
+    unpacked,
+)
 from starmart.llm.suffix_sort import HashedText, Powers, later_copies
+from starmart.operators.joins import lookup_join
 
-_RUNS = "key long, doc_id long, start int, windows int, lead int"
-_FRAGMENTS = "key long, doc_id long, start int, lead int, fragment binary"
-_SPANS = "doc_id long, start long, end long"
+_PLACE = [("doc_id", "<i8"), ("start", "<i4")]
+_RUN = np.dtype([("key", "<u8"), *_PLACE, ("windows", "<i4"), ("lead", "<i4")])
+_SPAN = np.dtype([*_PLACE, ("end", "<i4")])
+# The lead of a run that is already known to be a repeat.
+_SETTLED = -1
+
+_RUNS_PER_BUCKET = 1 << 17
+_LEAST_BUCKETS = 1024
+# The multiplier and the modulus of a Lehmer generator, which Spark and numpy compute alike.
+_MULTIPLIER, _MODULUS = 950_706_376, (1 << 31) - 1
 
 # Crowded anchors are looked for in one document of this many. That only steers the partitioning.
 _PROBE_EVERY = 64
 _MOST_CROWDED_ANCHORS = 1 << 20
 _SUFFIXES_PER_SORT = 1 << 19
+_FRAGMENTS_PER_BATCH = 10_000
+
+
+class _Buckets(NamedTuple):
+    """Deals records into ``number`` buckets, by key or by document."""
+
+    number: int
+
+    def by_key(self, runs: np.ndarray) -> np.ndarray:
+        return (mix(runs["key"]) % self.number).view(np.int64)
+
+    def by_document(self, records: np.ndarray) -> np.ndarray:
+        return records["doc_id"] % _MODULUS * _MULTIPLIER % _MODULUS % self.number
+
+    def of_text(self) -> Column:
+        return F.pmod("doc_id", F.lit(_MODULUS)) * _MULTIPLIER % _MODULUS % self.number
 
 
 def remove_repeats(
@@ -72,22 +112,15 @@ def remove_repeats(
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     texts = docs.select(doc_id, utf8().alias("text"))
 
+    copies, distinct_bytes = _copied_documents(texts, length)
+    texts = texts.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "anti")
+    buckets = _Buckets(max(_LEAST_BUCKETS, 3 * distinct_bytes // length // _RUNS_PER_BUCKET))
+
     crowded = _crowded_anchors(texts, length, crowded_from, block_bytes)
-    is_settled = F.col("lead").isNull()
-    shared = store_step(
-        _keyed_runs(texts, length, crowded, block_bytes)
-        .withColumn("met", F.count("*").over(Window.partitionBy("key")) > 1)
-        .where(F.col("met") | is_settled)
-    )
-    end = F.col("start") + F.col("windows") + (length - 1)
-    settled = shared.where(is_settled).select("doc_id", "start", end.alias("end"))
-    found = _repeated_spans(_fragments(texts, shared.where(~is_settled), length), length)
-    merge = F.arrow_udf(_merged_spans, "array<struct<start: long, end: long>>")
-    removed = store_step(
-        found.unionByName(settled)
-        .groupBy("doc_id")
-        .agg(merge(F.collect_list("start"), F.collect_list("end")).alias("spans"))
-    )
+    runs = _keyed_runs(texts, length, crowded, block_bytes, buckets)
+    fragments = _fragments(texts, store_step(_shared_runs(runs, buckets)), length, buckets)
+    found = _merged_spans(_repeated_spans(fragments, length, buckets))
+    removed = store_step(found.unionByName(copies))
 
     rows = docs.select(doc_id, whole_row(docs)).join(removed, "doc_id", "left")
     whole = utf8("row.text")
@@ -104,6 +137,22 @@ def remove_repeats(
     )
 
 
+def _copied_documents(texts: DataFrame, length: int) -> tuple[DataFrame, int]:
+    """The ``spans`` of documents that repeat an earlier one whole, and the bytes left to sort."""
+    size = F.octet_length("text").cast("long")
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = store_step(texts.where(size >= length).select("doc_id", digest, size.alias("end")))
+    firsts = store_step(
+        digests.groupBy("digest")
+        .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    copies = lookup_join(digests, firsts, ["digest"], "inner", F.col("doc_id") > F.col("first"))
+    sizes = digests.select("end").union(copies.select(-F.col("end")))
+    spans = F.array(F.struct(F.lit(0).cast("long").alias("start"), "end"))
+    return copies.select("doc_id", spans.alias("spans")), sizes.agg(F.sum("end")).first()[0] or 0
+
+
 def _crowded_anchors(texts: DataFrame, length: int, least: int, block_bytes: int) -> np.ndarray:
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, length, block_bytes):
@@ -124,10 +173,12 @@ def _crowded_anchors(texts: DataFrame, length: int, least: int, block_bytes: int
     return np.sort(commonest.toArrow()["key"].to_numpy().view(np.uint64))
 
 
-def _keyed_runs(texts: DataFrame, length: int, crowded: np.ndarray, block_bytes: int) -> DataFrame:
-    """Every window in one run. Runs without a ``lead`` are already known to be repeats."""
+def _keyed_runs(
+    texts: DataFrame, length: int, crowded: np.ndarray, block_bytes: int, buckets: _Buckets
+) -> DataFrame:
+    """Every window in one run, in parcels by key."""
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
         for block in blocks_of(batches, length, block_bytes):
             runs = block.runs(length)
             copies, to_split = runs.copies(block.text, length), is_among(runs.key, crowded)
@@ -135,76 +186,103 @@ def _keyed_runs(texts: DataFrame, length: int, crowded: np.ndarray, block_bytes:
             single_copies = singles.copies(block.text, length)
             firsts = Runs.joined([runs.where(~to_split & ~copies), singles.where(~single_copies)])
             repeats = Runs.joined([runs.where(copies), singles.where(single_copies)])
-            yield _run_rows(firsts.key, *block.locate(firsts.start), firsts.windows, firsts.lead)
-            yield _settled_rows(block, repeats)
+            places = block.locate(firsts.start)
+            yield as_records(_RUN, firsts.key, *places, firsts.windows, firsts.lead), None
+            yield _settled_runs(block, repeats), None
 
-    return texts.mapInArrow(deal, _RUNS)
+    return texts.mapInArrow(lambda batches: packed(deal(batches), buckets.by_key), PARCELS)
 
 
-def _settled_rows(block: Block, repeats: Runs) -> pa.RecordBatch:
+def _settled_runs(block: Block, repeats: Runs) -> np.ndarray:
     doc_ids, starts = block.locate(repeats.start)
     doc_ids, starts, ends = _unite(doc_ids, starts, starts + repeats.windows)
     any_keys = mix(mix(doc_ids.view(np.uint64)) + starts.view(np.uint64))
-    return _run_rows(any_keys, doc_ids, starts, ends - starts, [None] * len(starts))
+    return as_records(_RUN, any_keys, doc_ids, starts, ends - starts, _SETTLED)
+
+
+def _shared_runs(runs: DataFrame, buckets: _Buckets) -> DataFrame:
+    """The runs that are settled or share their key with another, in parcels by document."""
+
+    def shared(bucket: pa.RecordBatch) -> Part:
+        runs = unpacked(bucket, _RUN)
+        order = np.argsort(runs["key"])
+        opens = np.append(opens_run(runs["key"][order]), True)
+        is_alone = opens[:-1] & opens[1:]
+        return runs.take(order[~is_alone | (runs["lead"][order] == _SETTLED)]), None
 
+    return map_buckets(runs, lambda met: packed(map(shared, met), buckets.by_document), PARCELS)
 
-def _run_rows(keys, doc_ids, starts, windows, leads) -> pa.RecordBatch:
-    small = [pa.array(column, pa.int32()) for column in (starts, windows, leads)]
-    names = ["key", "doc_id", "start", "windows", "lead"]
-    return pa.record_batch([keys.view(np.int64), doc_ids, *small], names)
 
+def _fragment_sizes(runs: np.ndarray, length: int) -> np.ndarray:
+    return np.where(runs["lead"] == _SETTLED, 0, runs["windows"] + (length - 1))
 
-def _fragments(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The runs with the bytes of all their windows."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, block in text_blocks(batch["text"]):
-                owners = owners_of(pc.list_value_length(batch["runs"][rows]).to_numpy())
-                key, start, windows, lead = batch["runs"][rows].flatten().flatten()
-                starts = start.to_numpy()
-                ends = starts + windows.to_numpy() + (length - 1)
-                places = zip(owners.tolist(), starts.tolist(), ends.tolist())
-                fragments = pa.array([block[text][a:b] for text, a, b in places], pa.binary())
-                yield pa.record_batch(
-                    [key, batch["doc_id"][rows].take(owners), start, lead, fragments],
-                    ["key", "doc_id", "start", "lead", "fragment"],
-                )
+def _fragments(texts: DataFrame, runs: DataFrame, length: int, buckets: _Buckets) -> DataFrame:
+    """The runs in parcels by key, those that are not settled with the bytes of their windows."""
 
-    run = F.struct("key", "start", "windows", "lead")
-    wanted = runs.groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
-    return texts.join(wanted, "doc_id").mapInArrow(cut, _FRAGMENTS)
+    def cut(met: Iterator[pa.RecordBatch]) -> Iterator[Part]:
+        for bucket in met:
+            wanted = unpacked(bucket.filter(bucket["doc_id"].is_null()), _RUN)
+            own = bucket.filter(bucket["doc_id"].is_valid()).sort_by("doc_id")
+            data = joined_bytes(own["text"]).to_pybytes()
+            origins = offsets_of(pc.binary_length(own["text"]).to_numpy())
+            owners = np.searchsorted(own["doc_id"].to_numpy(), wanted["doc_id"])
+            starts, sizes = origins[owners] + wanted["start"], _fragment_sizes(wanted, length)
+            for some in slices_within(sizes, BLOCK_BYTES):
+                places = zip(starts[some].tolist(), (starts[some] + sizes[some]).tolist())
+                yield wanted[some], pa.array([data[a:b] for a, b in places], pa.binary())
 
+    both = texts.withColumn("bucket", buckets.of_text()).unionByName(runs, allowMissingColumns=True)
+    return map_buckets(both, lambda met: packed(cut(met), buckets.by_key), PARCELS)
 
-def _repeated_spans(fragments: DataFrame, length: int) -> DataFrame:
-    """The bytes of all windows that an earlier fragment of the same key also holds."""
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated_spans(fragments: DataFrame, length: int, buckets: _Buckets) -> DataFrame:
+    """Parcels by document of settled runs, and of windows that an earlier fragment also holds."""
+
+    def sort(met: Iterator[pa.RecordBatch]) -> Iterator[Part]:
         powers, waiting = Powers(), []
-        for batch in batches:
-            copies = _whole_copies(batch, length, powers)
-            yield _whole_spans(batch.filter(copies))
-            # The last key may go on in the next batch, so its distinct fragments wait.
-            is_last = pc.equal(batch["key"], batch["key"][-1]).to_numpy(zero_copy_only=False)
-            if not is_last[0]:
-                complete = pa.concat_batches([*waiting, batch.filter(~is_last & ~copies)])
-                yield from _window_copies(complete, length, powers)
+        for bucket in met:
+            runs = unpacked(bucket, _RUN)
+            settled = runs[runs["lead"] == _SETTLED]
+            ends = settled["start"] + settled["windows"] + (length - 1)
+            yield as_records(_SPAN, settled["doc_id"], settled["start"], ends), None
+            for batch in _in_order(runs, bucket["payload"], length):
+                copies = _whole_copies(batch, length, powers)
+                yield _whole_spans(batch.filter(copies)), None
+                waiting.append(batch.filter(~copies))
+            if sum(map(len, waiting)) >= _FRAGMENTS_PER_BATCH:
+                yield from by_window(waiting, powers)
                 waiting = []
-            waiting.append(batch.filter(is_last & ~copies))
         if waiting:
-            yield from _window_copies(pa.concat_batches(waiting), length, powers)
+            yield from by_window(waiting, powers)
+
+    def by_window(distinct: list[pa.RecordBatch], powers: Powers) -> Iterator[Part]:
+        distinct = pa.concat_batches(distinct)
+        edges = np.append(np.flatnonzero(opens_run(distinct["key"].to_numpy())), len(distinct))
+        for keys in slices_within(np.diff(edges), 2 * _FRAGMENTS_PER_BATCH):
+            complete = distinct[edges[keys.start] : edges[keys.stop]]
+            yield from ((spans, None) for spans in _window_copies(complete, length, powers))
+
+    return map_buckets(fragments, lambda met: packed(sort(met), buckets.by_document), PARCELS)
 
-    in_order = fragments.repartition("key").sortWithinPartitions("key", "doc_id", "start")
-    return in_order.mapInArrow(sort, _SPANS)
+
+def _in_order(runs: np.ndarray, payload: pa.Array, length: int) -> Iterator[pa.RecordBatch]:
+    """The runs that are not settled, each with its ``fragment``, by key and place in the corpus."""
+    fragments = binary_array(joined_bytes(payload), offsets_of(_fragment_sizes(runs, length)))
+    order = np.lexsort((runs["start"], runs["doc_id"], runs["key"]))
+    order = order[runs["lead"][order] != _SETTLED]
+    for first in range(0, len(order), _FRAGMENTS_PER_BATCH):
+        some = order[first : first + _FRAGMENTS_PER_BATCH]
+        columns = {name: runs[name][some] for name in ("key", "doc_id", "start", "lead")}
+        yield pa.record_batch({**columns, "fragment": fragments.take(some)})
 
 
 def _laid_out(fragments: pa.RecordBatch, length: int, powers: Powers) -> tuple[HashedText, Runs]:
     column = fragments["fragment"]
     sizes = pc.binary_length(column).to_numpy().astype(np.int64)
-    data = pc.binary_join(list_array(column, [0, len(column)]), b"")[0].as_py()
-    keys, leads = fragments["key"].to_numpy().view(np.uint64), fragments["lead"].to_numpy()
+    keys, leads = fragments["key"].to_numpy(), fragments["lead"].to_numpy()
     runs = Runs(keys, offsets_of(sizes)[:-1], sizes - length + 1, leads.astype(np.int64))
-    return HashedText(data, powers), runs
+    return HashedText(joined_bytes(column), powers), runs
 
 
 def _whole_copies(fragments: pa.RecordBatch, length: int, powers: Powers) -> np.ndarray:
@@ -212,15 +290,13 @@ def _whole_copies(fragments: pa.RecordBatch, length: int, powers: Powers) -> np.
     return runs.copies(text, length)
 
 
-def _whole_spans(fragments: pa.RecordBatch) -> pa.RecordBatch:
-    starts = fragments["start"].to_numpy().astype(np.int64)
+def _whole_spans(fragments: pa.RecordBatch) -> np.ndarray:
+    starts = fragments["start"].to_numpy()
     ends = starts + pc.binary_length(fragments["fragment"]).to_numpy()
-    return pa.record_batch({"doc_id": fragments["doc_id"], "start": starts, "end": ends})
+    return as_records(_SPAN, fragments["doc_id"].to_numpy(), starts, ends)
 
 
-def _window_copies(
-    fragments: pa.RecordBatch, length: int, powers: Powers
-) -> Iterator[pa.RecordBatch]:
+def _window_copies(fragments: pa.RecordBatch, length: int, powers: Powers) -> Iterator[np.ndarray]:
     """Sort all suffixes of some complete keys, in one bucket for each key and anchor position."""
     opens = np.append(opens_run(fragments["key"].to_numpy()), True)
     fragments = fragments.filter(~(opens[:-1] & opens[1:]))
@@ -236,11 +312,8 @@ def _window_copies(
         buckets = key_numbers[run] * length + runs.lead[run] - shift
         copies = later_copies(text, runs.start[run] + shift, np.full(len(run), length), buckets)
         run, starts, ends = _unite(run[copies], shift[copies], shift[copies] + length)
-        origins = fragments["start"].to_numpy()[run]
-        yield pa.record_batch(
-            [fragments["doc_id"].take(run), origins + starts, origins + ends],
-            ["doc_id", "start", "end"],
-        )
+        doc_ids, origins = (fragments[name].to_numpy()[run] for name in ("doc_id", "start"))
+        yield as_records(_SPAN, doc_ids, origins + starts, origins + ends)
 
 
 def _unite(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -252,11 +325,19 @@ def _unite(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return owners[opens], starts[opens], ends[np.roll(opens, -1)]
 
 
-def _merged_spans(starts: pa.Array, ends: pa.Array) -> pa.Array:
-    rows = owners_of(pc.list_value_length(starts).to_numpy())
-    rows, *edges = _unite(rows, starts.flatten().to_numpy(), ends.flatten().to_numpy())
-    spans = pa.StructArray.from_arrays(edges, ["start", "end"])
-    return list_array(spans, np.searchsorted(rows, np.arange(len(starts) + 1)))
+def _merged_spans(spans: DataFrame) -> DataFrame:
+    """Each document that has any spans, with the maximal ranges that they cover."""
+
+    def merge(met: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in met:
+            found = unpacked(bucket, _SPAN)
+            doc_ids, *edges = _unite(*(found[name].astype(np.int64) for name in _SPAN.names))
+            firsts = np.flatnonzero(opens_run(doc_ids))
+            merged = pa.StructArray.from_arrays(edges, ["start", "end"])
+            lists = list_array(merged, np.append(firsts, len(doc_ids)))
+            yield pa.record_batch({"doc_id": doc_ids[firsts], "spans": lists})
+
+    return map_buckets(spans, merge, "doc_id long, spans array<struct<start: long, end: long>>")
 
 
 def _kept_parts(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes] | None]:

@@ -12,6 +12,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starmart.llm import repeats
 from starmart.llm.queries import repeated_passages
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.suffix_sort import HashedText, Powers, later_copies
@@ -118,6 +119,32 @@ def test_boundaries_periods_and_a_text_longer_than_a_block(spark):
     assert_exact(spark, dict(enumerate(texts)), 100)
 
 
+@pytest.fixture
+def dealt(monkeypatch):
+    """Counts the texts that are cut into runs, and the rows in which those are shuffled."""
+    counts, keyed_runs = {}, repeats._keyed_runs
+
+    def counted(texts, *options):
+        runs = keyed_runs(texts, *options)
+        counts.update(texts=texts.count(), rows=runs.count())
+        return runs
+
+    monkeypatch.setattr(repeats, "_keyed_runs", counted)
+    return counts
+
+
+def test_copies_of_a_document_are_removed_without_sorting_their_suffixes(spark, dealt):
+    texts = {n: prose(n % 3, 60) for n in range(20, -20, -1)}
+    assert_exact(spark, {**texts, 30: "short", 31: "short", 32: f"{texts[0]}!"}, 100)
+    assert dealt["texts"] == 6
+
+
+def test_runs_are_shuffled_many_to_a_row(spark, dealt):
+    text = prose(1, 100_000)
+    assert_exact(spark, {2**62: text, -(2**62): text[5000:5400]}, 100)
+    assert dealt["rows"] < len(text) / 300
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), *[(3, "abcdé")] * 2, (3, "aaa"), (None, "abcd"), (4, "abcdè!")]
     docs = documents(spark, rows).withColumns({"spans": F.lit(7), "kept_text": F.lit(0)})
