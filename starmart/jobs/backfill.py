@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from starmart.errors import BadSourceError
 from starmart.files import listing_digest
+from starmart.operators.dedup import keep_first_sifted
 from starmart.plans.star import FACT_TABLE, Star, empty_star, prepare_star
 from starmart.schema import PERIOD
+from starmart.session import write_months_unsorted
 from starmart.sinks.lease import sole_writer
 from starmart.sinks.ledger import MonthLedger
 from starmart.sinks.partitioned import PartitionedTable, partition_figures, partition_values
 from starmart.sources.landing import MonthFiles, list_months, read_months
-from starmart.storage import temporary_outputs
+from starmart.storage import temporary_outputs, tight_compression
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +54,7 @@ class StarArchive:
         """Store the prepared star of some months, in place of all that was there of them."""
         for period in self._ledger.entries().keys() & versions.keys():
             self._ledger.reopen(period)
+        write_months_unsorted(self.spark)
         for name, rows in star.items():
             self._tables[name].replace_where(F.col(PERIOD).isin(*versions), rows)
         trip_counts = partition_figures(star[FACT_TABLE], PERIOD, F.count("*"))
@@ -61,9 +64,10 @@ class StarArchive:
 
     @cached_property
     def _tables(self) -> dict[str, PartitionedTable]:
+        spark, options = self.spark, tight_compression(self.spark)
         return {
-            name: PartitionedTable(self.spark, f"{self.folder}/{name}", table.schema, [PERIOD])
-            for name, table in empty_star(self.spark).items()
+            name: PartitionedTable(spark, f"{self.folder}/{name}", table.schema, [PERIOD], options)
+            for name, table in empty_star(spark).items()
         }
 
 
@@ -92,7 +96,7 @@ def backfill(
         for months in batched(pending, months_per_step):
             versions = {month: offered[month] for month in months}
             with temporary_outputs(target.spark):
-                star = prepare_star(feed.read(months), zones)
+                star = feed.star(months, zones)
                 if feed.versions(months) != versions:
                     raise BadSourceError("Files were rewritten while they were read; run again")
                 target.put_months(versions, star)
@@ -112,8 +116,9 @@ class _Landing:
     def versions(self, months: Sequence[str]) -> dict[str, str]:
         return {month: listing_digest(self.spark, paths) for month, paths in self._files(months)}
 
-    def read(self, months: Sequence[str]) -> DataFrame:
-        return read_months(self.spark, self._files(months))
+    def star(self, months: Sequence[str], zones: DataFrame) -> Star:
+        """Several scans are safe here, because the versions tell if a file changed between them."""
+        return prepare_star(read_months(self.spark, self._files(months)), zones, keep_first_sifted)
 
     def _files(self, months: Sequence[str]) -> list[MonthFiles]:
         listed = list_months(self.spark, self.folder).values()
@@ -132,5 +137,5 @@ class _Frame:
     def versions(self, months: Sequence[str]) -> dict[str, str]:
         return dict.fromkeys(months, "")
 
-    def read(self, months: Sequence[str]) -> DataFrame:
-        return self.records.where(F.col(PERIOD).isin(*months))
+    def star(self, months: Sequence[str], zones: DataFrame) -> Star:
+        return prepare_star(self.records.where(F.col(PERIOD).isin(*months)), zones)

@@ -1,7 +1,7 @@
 """Parquet tables whose partitions are replaced one by one."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -38,6 +38,7 @@ class PartitionedTable:
     path: str
     schema: StructType
     partition_by: Sequence[str]
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """The stored rows; none if the table has not been written yet."""
@@ -84,7 +85,8 @@ class PartitionedTable:
                 nothing.write.parquet(unquote(folder), mode="overwrite")
 
     def _writer(self, frame: DataFrame) -> DataFrameWriter:
-        return frame.select(*map(quoted, self.schema.names)).write.partitionBy(*self.partition_by)
+        writer = frame.select(*map(quoted, self.schema.names)).write
+        return writer.options(**self.write_options).partitionBy(*self.partition_by)
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
