@@ -15,6 +15,7 @@ from tests.rows import frame_of, rows_of, settings
 DEDUPLICATING = [
     "cross_month_duplicates",
     "dedup_lineage",
+    "dedup_keep_first",
 ]
 
 
