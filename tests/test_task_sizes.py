@@ -16,6 +16,7 @@ DEDUPLICATING = [
     "cross_month_duplicates",
     "dedup_lineage",
     "dedup_keep_first",
+    "datetime_dim",
 ]
 
 
