@@ -17,6 +17,7 @@ DEDUPLICATING = [
     "dedup_lineage",
     "dedup_keep_first",
     "datetime_dim",
+    "dense_row_id",
 ]
 
 
