@@ -18,6 +18,7 @@ DEDUPLICATING = [
     "dedup_keep_first",
     "datetime_dim",
     "dense_row_id",
+    "fact_table",
 ]
 
 
