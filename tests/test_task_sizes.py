@@ -19,6 +19,7 @@ DEDUPLICATING = [
     "datetime_dim",
     "dense_row_id",
     "fact_table",
+    "shared_hour_dim",
 ]
 
 
