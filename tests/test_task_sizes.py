@@ -20,6 +20,7 @@ DEDUPLICATING = [
     "dense_row_id",
     "fact_table",
     "shared_hour_dim",
+    "sink_replace_table",
 ]
 
 
