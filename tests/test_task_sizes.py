@@ -21,6 +21,7 @@ DEDUPLICATING = [
     "fact_table",
     "shared_hour_dim",
     "sink_replace_table",
+    "sink_table_set",
 ]
 
 
