@@ -22,6 +22,7 @@ DEDUPLICATING = [
     "shared_hour_dim",
     "sink_replace_table",
     "sink_table_set",
+    "star_schema",
 ]
 
 
