@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.files import digest_of
-from starmart.operators.dedup import keep_first
+from starmart.operators.dedup import keep_first_sifted
 from starmart.operators.joins import join_listed
 from starmart.operators.reshape import empty_frame, literal_frame
 from starmart.schema import PERIOD, POSITION, RAW_SCHEMA
+from starmart.session import write_months_unsorted
 from starmart.sinks.lease import sole_writer
 from starmart.sinks.ledger import MonthLedger
 from starmart.sources.trip_files import ORIGIN, inspect_files, stack_records
-from starmart.storage import replace_table, store
+from starmart.storage import replace_table, store, temporary_outputs, tight_compression
 from starmart.streaming.arrivals import drain, read_deliveries
 from starmart.streaming.screening import ACCEPTED, Delivery, DeliveryLog, month_of_path
 
@@ -35,8 +36,9 @@ class ArrivedRecords:
         """Screen and store what has arrived or been rewritten since last time."""
 
         def keep(records: DataFrame, batch_id: int) -> None:
+            write_months_unsorted(records.sparkSession)
             numbered = records.withColumn(_BATCH, F.lit(batch_id))
-            store(numbered, self._batch_folder(batch_id), partition_by=PERIOD)
+            store(numbered, self._batch_folder(batch_id), PERIOD, **tight_compression(self._spark))
 
         drain(read_deliveries(self._spark, inbox, self._folder), self._folder, keep)
 
@@ -103,8 +105,7 @@ class ScreenedTrips:
             stored = self._ledger.versions()
             for period, deliveries in self._arrived.months().items():
                 if stored.get(period) != version_of(deliveries):
-                    trips = keep_first(self._arrived.read_month(period, deliveries), POSITION)
-                    kept = replace_table(trips.drop(PERIOD), self._month_folder(period))
+                    kept = self._replace_month(period, deliveries)
                     self._ledger.record(period, kept.count(), version_of(deliveries))
 
     def read_month(self, period: str) -> DataFrame:
@@ -135,5 +136,11 @@ class ScreenedTrips:
             " path STRING, reason STRING",
         )
 
+    def _replace_month(self, period: str, deliveries: list[Delivery]) -> DataFrame:
+        with temporary_outputs(self._spark):
+            trips = keep_first_sifted(self._arrived.read_month(period, deliveries), POSITION)
+            options = tight_compression(self._spark)
+            return replace_table(trips.drop(PERIOD), self._month_folder(period), **options)
+
     def _month_folder(self, period: str) -> str:
         return f"{self._folder}/trips/{period}"

@@ -12,6 +12,7 @@ from starmart.operators.joins import BROADCAST_SETTING
 from starmart.plans.star import FACT_TABLE
 from starmart.session import GROUPED_BYTES_SETTING, MOST_TASKS_SETTING
 from starmart.storage import store
+from starmart.streaming.intake import ScreenedTrips
 from tests.rows import data_files, frame_of, priced, rows_of, settings, write_month, zones_frame
 
 
@@ -54,3 +55,12 @@ def test_archiving_compares_only_repeated_records(spark, tmp_path, compared):
     facts = rows_of(archive.read()[FACT_TABLE], "trip_id", "total_amount")
     assert facts == [(0, 3.0), (1, 1.0), (2, 2.0), (3, 4.0)]
     assert (compared, codecs(tmp_path / "archive")) == ([2], {"ZSTD"})
+
+
+def test_screening_compares_only_repeated_records(spark, tmp_path, compared):
+    write_month(tmp_path / "inbox", "2024-01", priced(3, 1, 3, 2, 4))
+    screened = ScreenedTrips(spark, str(tmp_path / "screened"))
+    screened.take_in(str(tmp_path / "inbox"))
+    trips = rows_of(screened.read_month("2024-01"), "source_pos", "total_amount")
+    assert trips == [(0, 3.0), (1, 1.0), (3, 2.0), (4, 4.0)]
+    assert (compared, codecs(tmp_path / "screened" / "trips")) == ([2], {"ZSTD"})
