@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable
+from itertools import accumulate
 from math import ceil
 from typing import NamedTuple
 
@@ -18,6 +19,9 @@ log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 5_000_000
 
+# One task fetches, sorts and writes a whole file, so files aim at no more rows than this.
+ROWS_PER_TASK = 2_500_000
+
 
 class Compacted(NamedTuple):
     """The number of data files that a partition had, and has now."""
@@ -51,10 +55,12 @@ def compact_partitions(
         rows = store(table.read_partitions(wanted), _safety_copy(table))
         write_text(table.spark, f"{_safety_copy(table)}/_complete", "")
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        listed = [*zip(wanted, wanted.values(), accumulate(wanted.values(), initial=0))]
         dealt = join_listed(
-            rows.withColumn("_place", place), [*wanted.items()], f"{column} STRING, _files INT"
+            rows.withColumn("_place", place), listed, f"{column} STRING, _files INT, _first INT"
         )
-        merged = dealt.repartition(column, F.pmod("_place", "_files"))
+        task = (F.col("_first") + F.pmod("_place", "_files")).cast("int")
+        merged = dealt.repartitionById(sum(wanted.values()), task)
         table.replace_partitions(merged, maxRecordsPerFile=rows_per_file)
         _release_copy(table)
     after = before | file_counts(table, wanted)
@@ -82,21 +88,26 @@ def file_counts(table: PartitionedTable, values: Iterable[str]) -> dict[str, int
 
 
 def _files_wanted(table: PartitionedTable, files: dict[str, int], limit: int) -> dict[str, int]:
-    """For each untidy partition, the fewest files that hold it.
-
-    Hashing deals rows unevenly, so a file may overflow into a second one. Even if all but one do,
-    the partition is within its bound.
-    """
+    """For each untidy partition, the number of files to deal its rows into."""
     (column,) = table.partition_by
     by_file = table.read_partitions(files).groupBy(column, "_metadata.file_path").count()
     sizes = partition_figures(by_file, column, F.struct(F.sum("count"), F.max("count")))
     return {
-        value: ceil(rows / limit)
+        value: _file_count(rows, limit)
         for value, (rows, largest) in sizes.items()
         if largest > limit or files[value] > ceil(2 * rows / limit)
     }
 
 
+def _file_count(rows: int, limit: int) -> int:
+    """The fewest files that hold some rows, or more within the bound, to keep their tasks small.
+
+    Hashing deals rows unevenly, so a full file may overflow into a second one. Even if all but one
+    of the fewest do, the partition is within its bound.
+    """
+    return min(ceil(rows / min(limit, ROWS_PER_TASK)), ceil(2 * rows / limit))
+
+
 def _safety_copy(table: PartitionedTable) -> str:
     return f"{table.path}/_starmart/compacting"
 

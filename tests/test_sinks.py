@@ -105,6 +105,17 @@ def test_compaction_rewrites_only_untidy_months_and_changes_no_row(fragmented, t
     assert (data_files(tmp_path), rows_of(fragmented.read())) == (files, rows)
 
 
+def test_each_compacting_task_writes_one_small_file(spark, tmp_path, monkeypatch):
+    months = (in_month(period, priced(*range(100))) for period in ("2024-01", "2024-02"))
+    records = records_frame(spark, *months)
+    table = PartitionedTable(spark, str(tmp_path), records.schema, [PERIOD])
+    table.append(records.repartition(4))
+    monkeypatch.setattr("starmart.sinks.compaction.ROWS_PER_TASK", 10)
+    assert [month.files_after for month in compact(table, rows_per_file=100)] == [2, 2]
+    assert len({path.name.split("-")[1] for path in data_files(tmp_path)}) == 4
+    assert rows_of(table.read()) == rows_of(records)
+
+
 @pytest.mark.parametrize("swapped", ["false", "source_pos < 5", "true"])
 def test_a_stopped_compaction_loses_and_repeats_nothing(spark, fragmented, monkeypatch, swapped):
     late = records_frame(spark, in_month("2024-01", priced(9), start=100))
