@@ -23,6 +23,7 @@ DEDUPLICATING = [
     "sink_replace_table",
     "sink_table_set",
     "star_schema",
+    "join_surrogate_key",
 ]
 
 
