@@ -24,6 +24,7 @@ DEDUPLICATING = [
     "sink_table_set",
     "star_schema",
     "join_surrogate_key",
+    "backfill_all_months",
 ]
 
 
