@@ -35,6 +35,11 @@ class KeyFilter:
         words[found[0].to_numpy()] = found[1].to_numpy()
         return cls(words)
 
+    @classmethod
+    def empty(cls) -> Self:
+        """The filter of a table without keys."""
+        return cls(np.zeros(1, np.int64))
+
     def is_empty(self) -> bool:
         """True if the table has no keys."""
         return not self.words.any()

@@ -27,7 +27,7 @@ from starmart.llm.vocabulary import (
     settle_pairs,
     split_off_commonest,
 )
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import fits_broadcast, lookup_join
 from starmart.operators.reshape import one_row_each, stack_frames
 
 _DISCOUNT = 0.75
@@ -71,6 +71,12 @@ class ClassModels:
         terms = np.hstack([self.terms[:, : self.vocabulary.size], added])
         return replace(self, terms=terms, added_tokens=tokens)
 
+    def completed(self, uncached: pa.Table) -> Self:
+        """The cached models together with the ``token`` and ``terms`` of every other ``word``."""
+        added = as_columns(uncached.sort_by("token")["terms"], len(self.terms))
+        vocabulary = self.vocabulary.completed(uncached)
+        return replace(self, vocabulary=vocabulary, terms=np.hstack([self.terms, added]))
+
     def counts_of(self, pairs: np.ndarray) -> np.ndarray:
         """The discounted counts of cached pairs. Others get the place -1, which holds 0."""
         return self.cached_counts.take(self.cached_pairs.get_indexer(pairs), 1)
@@ -206,6 +212,8 @@ def _count_pairs(
     scratch: str,
 ) -> DataFrame:
     """For each ``pair``, one stored column for each class with the documents that have it."""
+    if not vocabulary.uncached.is_empty() and fits_broadcast(uncached):
+        vocabulary = vocabulary.completed(uncached.toArrow())
 
     def settled(texts: pa.Array) -> np.ndarray:
         return np.concatenate([vocabulary.pairs(block)[0] for _, block in text_blocks(texts)])

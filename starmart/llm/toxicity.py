@@ -2,13 +2,15 @@
 
 A text's log-likelihood ratio is a sum over its word pairs. Tasks add up the cached and the unseen
 pairs of cached words by themselves. One join adds the pairs of the other words, and a second what
-the uncached pairs change. Sums are taken in whole units, so a score depends neither on what is
-cached nor on the partitioning.
+the uncached pairs change. A table within the broadcast limit is looked up while the text is read,
+which spares its join a row for each word and the shuffle that gathers those rows again. Sums are
+taken in whole units, so a score depends neither on what is cached nor on the partitioning.
 """
 
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ from starmart.llm.kneser_ney import (
     pair_probabilities,
 )
 from starmart.llm.vocabulary import OPEN_PAIRS, look_up_open_pairs, settle_pairs
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import fits_broadcast, lookup_join
 from starmart.storage import scratch_folder
 
 REJECT_FROM = 0.7
@@ -66,9 +68,22 @@ class ToxicityModel:
     uncached_words: DataFrame
     weights: tuple[float, ...] = _PRIOR_WEIGHTS
 
-    def is_cached(self) -> bool:
+
+@dataclass(frozen=True)
+class _TaskModel:
+    """What tasks hold of a model, and a filter of the ``missing`` pairs that they must ask for.
+
+    ``corrections`` has what each of the ``corrected`` pairs adds to a ratio, and lastly a 0.
+    """
+
+    languages: ClassModels
+    missing: KeyFilter
+    corrected: pd.Index
+    corrections: np.ndarray
+
+    def is_complete(self) -> bool:
         """True if tasks hold every word and every pair."""
-        return self.uncached_filter.is_empty() and self.languages.vocabulary.uncached.is_empty()
+        return self.missing.is_empty() and self.languages.vocabulary.uncached.is_empty()
 
 
 def fit_toxicity(
@@ -103,21 +118,33 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts get the score of a text without evidence, equal texts get equal scores,
     and no documents give no rows. An input column of that name is replaced.
     """
-    return restore_row(_with_ratios(docs, model), {"toxicity": _score(model)})
+    return restore_row(_with_ratios(docs, model, _for_tasks(model)), {"toxicity": _score(model)})
 
 
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM
 ) -> DataFrame:
     """The rows that score below ``reject_from``, unchanged."""
-    is_toxic = _score(model) >= reject_from
-    if model.is_cached():
-        return restore_row(_with_ratios(docs, model).where(~is_toxic), {})
-    rejected = store_step(_ratios_by_digest(docs, model).where(is_toxic).select("digest"))
+    is_toxic, held = _score(model) >= reject_from, _for_tasks(model)
+    if held.is_complete():
+        return restore_row(_with_ratios(docs, model, held).where(~is_toxic), {})
+    rejected = store_step(_ratios_by_digest(docs, model, held).where(is_toxic).select("digest"))
     rows = docs.select(whole_row(docs), _digest())
     return restore_row(lookup_join(rows, rejected, ["digest"], "anti"), {})
 
 
+def _for_tasks(model: ToxicityModel) -> _TaskModel:
+    """The caches, and each of the two tables that is measured to be within the broadcast limit."""
+    languages, missing = model.languages, model.uncached_filter
+    pairs = ratios = np.empty(0, np.int64)
+    if not languages.vocabulary.uncached.is_empty() and fits_broadcast(model.uncached_words):
+        languages = languages.completed(model.uncached_words.toArrow())
+    if not missing.is_empty() and fits_broadcast(model.uncached):
+        table, missing = model.uncached.toArrow(), KeyFilter.empty()
+        pairs, ratios = table["pair"].to_numpy(), table["ratio"].to_numpy()
+    return _TaskModel(languages, missing, pd.Index(pairs), np.append(ratios, 0))
+
+
 def _log_ratios(probabilities: np.ndarray) -> np.ndarray:
     """Each pair's toxic minus its ordinary log-likelihood, in whole units."""
     ordinary, toxic = probabilities
@@ -138,37 +165,37 @@ def _corrections(uncached: DataFrame) -> DataFrame:
     return uncached.select("pair", ratio.alias("ratio"))
 
 
-def _sums(
-    languages: ClassModels, uncached: KeyFilter, pairs: np.ndarray, offsets: np.ndarray
-) -> list[tuple]:
-    """Each text's ``length`` in pairs, their ``ratio`` by the cache, and those to be ``asked``."""
-    counts = languages.counts_of(pairs)
-    ratios = sums_by_part(_log_ratios(languages.probabilities(pairs, counts)), offsets)
+def _sums(held: _TaskModel, pairs: np.ndarray, offsets: np.ndarray) -> list[tuple]:
+    """Each text's ``length`` in pairs, their ``ratio`` as held, and those to be ``asked``."""
+    counts = held.languages.counts_of(pairs)
+    by_pair = _log_ratios(held.languages.probabilities(pairs, counts))
     missed = np.flatnonzero(~counts.any(axis=0))
-    missed = missed[uncached.may_hold(pairs[missed])]
+    by_pair[missed] += held.corrections[held.corrected.get_indexer(pairs[missed])]
+    ratios = sums_by_part(by_pair, offsets)
+    missed = missed[held.missing.may_hold(pairs[missed])]
     asked = np.split(pairs[missed], np.searchsorted(missed, offsets[1:-1]))
     return list(zip(np.diff(offsets).tolist(), ratios.astype(np.int64).tolist(), asked))
 
 
-def _reading(languages: ClassModels, uncached: KeyFilter) -> Column:
+def _reading(held: _TaskModel) -> Column:
     """The sums of the pairs that a task settles by itself, and those that it leaves ``open``."""
 
     def read(texts: list[bytes]) -> list[tuple]:
-        pairs, offsets, left_open = languages.vocabulary.pairs(texts)
-        sums = _sums(languages, uncached, pairs, offsets)
+        pairs, offsets, left_open = held.languages.vocabulary.pairs(texts)
+        sums = _sums(held, pairs, offsets)
         return [(*settled, others) for settled, others in zip(sums, left_open)]
 
     return per_text(read, f"struct<{_SUMS}, open: {OPEN_PAIRS}>", F.col("text")).alias("read")
 
 
-def _settling(languages: ClassModels, uncached: KeyFilter) -> Column:
+def _settling(held: _TaskModel) -> Column:
     """The sums of a text's open pairs, given the ``answers`` of the table of words."""
     returns = f"struct<{_SUMS}>"
     kind = arrow_type(returns)
 
     def settle(answers: pa.Array) -> pa.Array:
-        extended = languages.with_tokens(answers.field("found").flatten())
-        return pa.array(_sums(extended, uncached, *settle_pairs(answers)), kind)
+        extended = held.languages.with_tokens(answers.field("found").flatten())
+        return pa.array(_sums(replace(held, languages=extended), *settle_pairs(answers)), kind)
 
     return evaluated_once(settle, returns)("answers").alias("read")
 
@@ -177,31 +204,32 @@ def _digest() -> Column:
     return F.unhex(F.sha2(utf8(), 256)).alias("digest")
 
 
-def _ratios_by_digest(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The ``length`` and the ``ratio`` of each distinct text. Copies ask the table only once."""
-    reading = _reading(model.languages, model.uncached_filter)
-    texts = store_step(docs.select(_digest(), reading).select("digest", "read.*").distinct())
-    sums = texts.drop("open")
-    if not model.languages.vocabulary.uncached.is_empty():
-        answered = look_up_open_pairs(texts, ["digest"], model.uncached_words)
-        settled = answered.select("digest", _settling(model.languages, model.uncached_filter))
-        sums = sums.unionByName(store_step(settled.select("digest", "read.*")))
-    asked = sums.select("digest", F.explode("asked").alias("pair"))
-    added = lookup_join(asked, model.uncached, ["pair"], "inner").drop("pair")
-    return (
-        sums.drop("asked")
-        .unionByName(added, allowMissingColumns=True)
-        .groupBy("digest")
-        .agg(F.sum("length").alias("length"), F.sum("ratio").alias("ratio"))
-    )
+def _ratios_by_digest(docs: DataFrame, model: ToxicityModel, held: _TaskModel) -> DataFrame:
+    """The ``length`` and the ``ratio`` of each distinct text.
 
-
-def _with_ratios(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each whole ``row`` with its text's ``length`` and ``ratio``. A cached model needs no join."""
-    if model.is_cached():
-        reading = _reading(model.languages, model.uncached_filter)
-        return docs.select(whole_row(docs), reading).select("row", "read.length", "read.ratio")
-    ratios = store_step(_ratios_by_digest(docs, model))
+    Texts ask the tables under a number, which is a quarter of the size of their digest.
+    """
+    number = F.monotonically_increasing_id().alias("number")
+    texts = store_step(docs.select(_digest(), _reading(held)).select(number, "digest", "read.*"))
+    sums = texts.drop("open")
+    if not held.languages.vocabulary.uncached.is_empty():
+        answered = look_up_open_pairs(texts, ["number"], model.uncached_words)
+        settled = answered.select("number", _settling(held)).select("number", "read.*")
+        sums = sums.unionByName(store_step(settled), allowMissingColumns=True)
+    if not held.missing.is_empty():
+        asked = sums.select("number", F.explode("asked").alias("pair"))
+        added = lookup_join(asked, model.uncached, ["pair"], "inner").drop("pair")
+        sums = sums.drop("asked").unionByName(added, allowMissingColumns=True)
+    totals = sums.groupBy("number").agg(*(F.sum(name).alias(name) for name in ("length", "ratio")))
+    return texts.select("number", "digest").join(totals, "number").drop("number").distinct()
+
+
+def _with_ratios(docs: DataFrame, model: ToxicityModel, held: _TaskModel) -> DataFrame:
+    """Each whole ``row`` with its text's ``length`` and ``ratio``, joined only if need be."""
+    if held.is_complete():
+        read = docs.select(whole_row(docs), _reading(held))
+        return read.select("row", "read.length", "read.ratio")
+    ratios = store_step(_ratios_by_digest(docs, model, held))
     return lookup_join(docs.select(whole_row(docs), _digest()), ratios, ["digest"], "inner")
 
 
@@ -226,7 +254,7 @@ def _score(model: ToxicityModel) -> Column:
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> tuple[float, ...]:
     """Logistic regression by Newton's method, on a histogram whose rounding bounds its size."""
     rounded = F.array(*(F.round(value, 1) for value in _evidence())).alias("evidence")
-    cells = _with_ratios(examples, model).groupBy(rounded, "row.label").count()
+    cells = _with_ratios(examples, model, _for_tasks(model)).groupBy(rounded, "row.label").count()
     cells = sorted(cells.collect())
     inputs = np.array([[1, *evidence] for evidence, _, _ in cells]).reshape(-1, 3)
     labels, counts = (np.array([cell[name] for cell in cells]) for name in ("label", "count"))

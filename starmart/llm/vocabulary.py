@@ -7,6 +7,7 @@ the other entries may list one of its words, and is settled after a join with th
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,11 @@ class Vocabulary:
         self.size = len(hashes) + _RESERVED
         self.uncached = uncached
 
+    def completed(self, uncached: pa.Table) -> Self:
+        """With the ``token`` of every uncached ``word``, so that no pair stays open."""
+        others = uncached.sort_by("token")["word"].to_numpy()
+        return Vocabulary(np.concatenate([self._index, others]), KeyFilter.empty())
+
     def pairs(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, Iterator[tuple]]:
         """Each text's distinct settled pairs, their offsets, and each text's ``OPEN_PAIRS``.
 

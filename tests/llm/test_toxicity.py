@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm import kneser_ney
 from starmart.llm.key_filter import KeyFilter
 from starmart.llm.kneser_ney import ModelSize
 from starmart.llm.queries import toxicity_scores
 from starmart.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from starmart.operators.joins import BROADCAST_SETTING, fits_broadcast
 from starmart.sources.tables import read_table
 from tests.llm.corpus import by_id, documents, table_rows, words
 from tests.rows import NO_BROADCASTS, frame_of, rows_of, settings
@@ -89,6 +91,26 @@ def test_words_beyond_the_cache_count_in_full(spark, examples, model, caches):
         assert scores_of(spark, split, texts) == expected
 
 
+def test_small_tables_cost_no_row_for_each_word(spark, examples, monkeypatch, capsys):
+    monkeypatch.delattr(kneser_ney, "look_up_open_pairs")
+    split = fit_toxicity(*examples, replace(SIZE, max_words=10, cached_pairs=10))
+    score_toxicity(documents(spark, [chatter(1, 80, 2)]), split).explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "Join" not in plan
+
+
+def test_tables_beyond_the_broadcast_limit_give_the_same_scores(spark, examples, model):
+    texts = [None, "", "grobniks a grobniks", *[chatter(n, 80, n % 3) for n in range(10)] * 2]
+    expected = scores_of(spark, model, texts)
+    with settings(spark, NO_BROADCASTS):
+        split = fit_toxicity(*examples, replace(SIZE, max_words=30, cached_pairs=100))
+        assert scores_of(spark, split, texts) == expected
+    smaller = min(16 * split.uncached.count(), 80 * split.uncached_words.count())
+    with settings(spark, {BROADCAST_SETTING: smaller}):
+        assert fits_broadcast(split.uncached) != fits_broadcast(split.uncached_words)
+        assert scores_of(spark, split, texts) == expected
+
+
 def test_an_unseen_form_of_an_insult_is_scored_by_its_stem(spark, model):
     texts = [f"{chatter(1, 60)} {word} a {word}" for word in ("grobniks", "unheard")]
     insulting, harmless = scores_of(spark, model, texts)
