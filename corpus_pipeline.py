@@ -16,6 +16,7 @@ from starmart.llm.queries import SEQUENCE_TOKENS, toxicity_model, training_piece
 from starmart.llm.secret_scan import scan_secrets
 from starmart.llm.shingles import Similarity
 from starmart.llm.toxicity import drop_toxic
+from starmart.session import limit_python_batches
 from starmart.sources.tables import read_table
 
 
@@ -26,11 +27,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked by 80% shared five-word shingles."""
+    limit_python_batches(spark)
     return drop_near_duplicates(docs, Similarity(words=5, threshold=0.8))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out, and drop the documents that consist mostly of them."""
+    limit_python_batches(spark)
     benchmark = read_table(spark, sf_dir, "benchmark")
     checked = decontaminate(docs.select("text", whole_row(docs)), benchmark)
     return _with_text(checked.where("keep"), "clean_text")
@@ -38,12 +41,14 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace live-looking credentials, and leave widely copied examples as they are."""
+    limit_python_batches(spark)
     scanned = scan_secrets(docs.select("doc_id", "text", "source", whole_row(docs)))
     return _with_text(scanned, "redacted_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document, with its token ids and its place in a sequence."""
+    limit_python_batches(spark)
     return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 

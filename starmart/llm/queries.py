@@ -20,6 +20,7 @@ from starmart.llm.tokens import tokenize_pieces, tokenizer_file
 from starmart.llm.toxicity import REJECT_FROM, ToxicityModel, fit_toxicity, score_toxicity
 from starmart.llm.url_filter import ALLOW, BLOCK, judge_urls
 from starmart.operators.reshape import literal_frame
+from starmart.session import limit_python_batches
 from starmart.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -42,6 +43,7 @@ def url_rules(spark: SparkSession) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A model of the folder's labelled documents, but for the third that is held out to test it."""
+    limit_python_batches(spark)
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
     return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 

@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -11,9 +12,10 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from starmart.llm.queries import TOKENIZER
 from starmart.llm.tokens import tokenizer_file
+from starmart.session import BATCH_BYTES, BATCH_BYTES_SETTING
 from tests.ahead import run_ahead
 from tests.llm.corpus import prose, table_rows
-from tests.rows import frame_of, rows_of
+from tests.rows import frame_of, rows_of, settings
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 STAGES = dict(corpus_pipeline.STAGES)
@@ -42,6 +44,21 @@ def test_planted_cases_are_caught_and_clean_documents_packed_whole(spark, medium
     assert 0.7 < len({n for n, _ in pieces}) / len(rows) < 0.9
 
 
+@pytest.mark.parametrize("chosen", [None, 3 * BATCH_BYTES])
+def test_long_texts_reach_python_in_batches_of_bounded_size(spark, small_data, chosen):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    docs = spark.range(0, 300, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 20000) AS text")
+    with settings(spark, {BATCH_BYTES_SETTING: chosen or 1}):
+        if not chosen:
+            spark.conf.unset(BATCH_BYTES_SETTING)
+        cleaned = STAGES["decontamination"](spark, docs, small_data)
+        (largest,) = max(rows_of(cleaned.mapInArrow(sizes, "size long")))
+    assert largest == pytest.approx(chosen or BATCH_BYTES, rel=0.05)
+
+
 @pytest.fixture(scope="module")
 def odd_runs(request, spark, small_data):
     rows = [
