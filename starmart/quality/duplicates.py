@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.values import nan_to_null, quoted
 from starmart.operators.dedup import keep_first
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import fits_broadcast, lookup_join
 from starmart.operators.running import number_rows
 from starmart.schema import PERIOD, PICKUP, POSITION
+from starmart.session import grouping_tasks
 from starmart.storage import store
 
 
@@ -24,10 +25,13 @@ def trace_records(records: DataFrame) -> DataFrame:
         "copies",
         F.when(F.col("copies") > 1, content).alias("content"),
     )
-    trips = store(number_rows(store(firsts), [PERIOD], ["first_pos"], "trip_id"))
+    # Positions alone compress too well for their files to tell how much there is to sort.
+    tasks = grouping_tasks(records)
+    trips = store(number_rows(store(firsts), [PERIOD], ["first_pos"], "trip_id", tasks))
     candidates = nan_to_null(records).select(PERIOD, POSITION, content.alias("content"))
     is_later = F.col(POSITION) != F.col("first_pos")
     repeated = trips.where(F.col("copies") > 1)
+    candidates = _possibly_among(candidates, repeated)
     dropped = lookup_join(candidates, repeated, [PERIOD, "content"], "inner", is_later)
     return (
         trips.withColumn(POSITION, F.col("first_pos"))
@@ -57,5 +61,14 @@ def find_republished_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _possibly_among(candidates: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Spare the lookup all records whose hash no repeated trip has, if it can broadcast those."""
+    own_hash = F.xxhash64(PERIOD, "content")
+    hashes = repeated.select(own_hash.alias("_hash"))
+    if not fits_broadcast(hashes):
+        return candidates
+    return candidates.join(F.broadcast(hashes), own_hash == F.col("_hash"), "semi")
+
+
 def _content_columns(records: DataFrame) -> list[str]:
     return [quoted(name) for name in records.columns if name not in (PERIOD, POSITION)]

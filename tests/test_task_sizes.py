@@ -1,4 +1,4 @@
-"""Deduplication of inputs that are too large for one task on each core."""
+"""Deduplicating, numbering and joining inputs that are too large for one task on each core."""
 
 import math
 import re
@@ -7,7 +7,10 @@ import pytest
 
 from starmart.catalog import QUERIES
 from starmart.operators import dedup
-from starmart.operators.joins import SALT_SETTING
+from starmart.operators.joins import BROADCAST_SETTING, SALT_SETTING, lookup_join
+from starmart.operators.running import number_rows
+from starmart.plans import star
+from starmart.quality import duplicates
 from starmart.session import GROUPED_BYTES_SETTING, MOST_TASKS_SETTING, grouping_tasks
 from starmart.storage import store
 from tests.rows import frame_of, rows_of, settings
@@ -27,9 +30,13 @@ DEDUPLICATING = [
     "backfill_all_months",
 ]
 
+NUMBERING = [
+    "dedup_lineage",
+]
+
 
 class Planned(Exception):
-    """Stops a query once its deduplication has been planned."""
+    """Stops a query once the step under test has been planned."""
 
 
 @pytest.fixture
@@ -79,3 +86,41 @@ def test_no_scan_task_collects_its_records(spark, small_data, tasks, monkeypatch
     _, before_shuffle = capsys.readouterr().out.split("Exchange")
     assert "Aggregate" not in before_shuffle
     assert re.match(rf" hashpartitioning\(.*, {tasks}\)", before_shuffle)
+
+
+def test_numbers_have_no_gaps_when_blocks_are_dealt_out(spark, tmp_path, tasks):
+    keys = [n * 9001 for n in range(-20, 20)]
+    rows = [(key, month) for key in keys for month in (None, "2024-03")]
+    stored = store(frame_of(spark, rows, "pos long, month string"), str(tmp_path))
+    numbered = number_rows(stored, ["month"], ["pos"], "id")
+    assert numbered.rdd.getNumPartitions() == tasks
+    assert rows_of(numbered, "id", "pos") == sorted([*enumerate(keys)] * 2)
+
+
+@pytest.mark.parametrize("name", NUMBERING)
+def test_numbering_tasks_follow_the_input(spark, awkward_data, tasks, monkeypatch, capsys, name):
+    def explain(*arguments):
+        number_rows(*arguments).explain()
+        raise Planned
+
+    for module in (star, duplicates):
+        monkeypatch.setattr(module, "number_rows", explain)
+    with pytest.raises(Planned):
+        QUERIES[name](spark, awkward_data)
+    before_window = capsys.readouterr().out.split("Exchange")[1]
+    assert re.match(rf" hashpartitioning\(_block.*, {tasks}\), REPARTITION_BY_NUM", before_window)
+
+
+@pytest.mark.parametrize("broadcast_bytes, looked_up", [(16, 4), (15, 100)])
+def test_only_possible_copies_are_looked_up(spark, monkeypatch, broadcast_bytes, looked_up):
+    def counted(candidates, *arguments):
+        assert candidates.count() == looked_up
+        return lookup_join(candidates, *arguments)
+
+    monkeypatch.setattr(duplicates, "lookup_join", counted)
+    amounts = [None, math.nan, 0.0, -0.0, *map(float, range(1, 97))]
+    rows = [("2024-03", n, amount) for n, amount in enumerate(amounts)]
+    records = frame_of(spark, rows, "source_period string, source_pos long, amount double")
+    with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        dropped = duplicates.trace_records(records).where("NOT kept")
+        assert rows_of(dropped, "source_pos", "trip_id", "copies") == [(1, 0, 2), (3, 1, 2)]
