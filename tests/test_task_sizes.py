@@ -32,6 +32,7 @@ DEDUPLICATING = [
 
 NUMBERING = [
     "dedup_lineage",
+    "datetime_dim",
 ]
 
 
