@@ -33,6 +33,7 @@ DEDUPLICATING = [
 NUMBERING = [
     "dedup_lineage",
     "datetime_dim",
+    "dense_row_id",
 ]
 
 
