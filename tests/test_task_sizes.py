@@ -34,6 +34,7 @@ NUMBERING = [
     "dedup_lineage",
     "datetime_dim",
     "dense_row_id",
+    "fact_table",
 ]
 
 
