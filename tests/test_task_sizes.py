@@ -35,6 +35,7 @@ NUMBERING = [
     "datetime_dim",
     "dense_row_id",
     "fact_table",
+    "shared_hour_dim",
 ]
 
 
