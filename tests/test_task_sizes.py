@@ -37,6 +37,7 @@ NUMBERING = [
     "fact_table",
     "shared_hour_dim",
     "sink_replace_table",
+    "sink_table_set",
 ]
 
 
