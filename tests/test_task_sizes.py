@@ -38,6 +38,7 @@ NUMBERING = [
     "shared_hour_dim",
     "sink_replace_table",
     "sink_table_set",
+    "star_schema",
 ]
 
 
