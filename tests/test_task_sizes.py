@@ -39,6 +39,7 @@ NUMBERING = [
     "sink_replace_table",
     "sink_table_set",
     "star_schema",
+    "join_surrogate_key",
 ]
 
 
@@ -131,3 +132,12 @@ def test_only_possible_copies_are_looked_up(spark, monkeypatch, broadcast_bytes,
     with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
         dropped = duplicates.trace_records(records).where("NOT kept")
         assert rows_of(dropped, "source_pos", "trip_id", "copies") == [(1, 0, 2), (3, 1, 2)]
+
+
+def test_facts_meet_their_times_in_tasks_that_follow_the_input(spark, tmp_path, tasks):
+    facts = store(spark.range(50).toDF("datetime_id"), str(tmp_path))
+    times = spark.range(1, 50).selectExpr("id AS datetime_id", "id % 24 AS hour")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        timed = star.join_datetimes(facts, times)
+        assert timed.rdd.getNumPartitions() == tasks
+        assert rows_of(timed) == [(0, None), *((n, n % 24) for n in range(1, 50))]
