@@ -4,6 +4,7 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.catalog import QUERIES
 from starmart.operators import dedup
@@ -12,8 +13,9 @@ from starmart.operators.running import number_rows
 from starmart.plans import star
 from starmart.quality import duplicates
 from starmart.session import GROUPED_BYTES_SETTING, MOST_TASKS_SETTING, grouping_tasks
+from starmart.sources.tables import write_data_folder
 from starmart.storage import store
-from tests.rows import frame_of, rows_of, settings
+from tests.rows import frame_of, in_month, priced, records_frame, rows_of, settings, zones_frame
 
 DEDUPLICATING = [
     "cross_month_duplicates",
@@ -43,6 +45,10 @@ NUMBERING = [
     "backfill_all_months",
 ]
 
+FLOODED = [
+    "datetime_dim",
+]
+
 
 class Planned(Exception):
     """Stops a query once the step under test has been planned."""
@@ -56,6 +62,15 @@ def tasks(spark):
         yield count
 
 
+@pytest.fixture(scope="module")
+def flooded(spark, tmp_path_factory):
+    """A data folder, made up for these tests, in which a stuck meter repeats one record."""
+    folder = str(tmp_path_factory.mktemp("flooded"))
+    records = records_frame(spark, in_month("2024-03", priced(1, *[2] * 50, 3)))
+    write_data_folder(records, zones_frame(spark), folder)
+    return folder
+
+
 def test_the_number_of_tasks_follows_the_size_of_the_files(spark, tmp_path):
     rows = store(spark.range(20_000), str(tmp_path / "50% off"))
     size = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
@@ -81,6 +96,49 @@ def test_a_flood_of_one_record_is_merged_before_the_shuffle(spark, tmp_path, tas
     assert kept.count() == 101
 
 
+def test_a_flood_leaves_the_other_records_in_bounded_tasks(spark, tmp_path, tasks):
+    rows = store(spark.range(3000).selectExpr("id", "least(id, 2000) AS note"), str(tmp_path))
+    with settings(spark, {SALT_SETTING: 1}):
+        kept = dedup.keep_first(rows, "id", "copies")
+    assert rows_of(kept, "id", "copies") == [*((n, 1) for n in range(2000)), (2000, 1000)]
+    by_task = rows_of(kept.groupBy(F.spark_partition_id()).count())
+    assert max(count for _, count in by_task) < 2 * 2000 / tasks
+
+
+@pytest.mark.parametrize("deduplicate", [dedup.keep_first, dedup.keep_first_sifted])
+def test_all_forms_of_a_flooding_record_meet(spark, tmp_path, tasks, deduplicate):
+    forms = [(math.nan, "a"), (-0.0, "a"), (1.0, "A"), (2.0, "a")]
+    forms += [(None, "a"), (0.0, "a"), (1.0, "a")] * 50
+    rows = frame_of(spark, list(enumerate(forms)), "pos long, f struct<amount:double,note:string>")
+    caseless = rows.select("pos", "f.amount", F.collate("f.note", "UTF8_LCASE").alias("note"))
+    with settings(spark, {SALT_SETTING: 1}):
+        kept = deduplicate(store(caseless, str(tmp_path)), "pos")
+    assert rows_of(kept, "pos", "amount") == [(0, None), (1, 0.0), (2, 1.0), (3, 2.0)]
+
+
+def test_records_that_only_share_the_hash_of_a_flood_stay_apart(spark, tmp_path, tasks):
+    rows = spark.range(100).selectExpr("id", "'a' AS note", "array(least(id, 2)) AS stops")
+    with settings(spark, {SALT_SETTING: 1}):
+        kept = dedup.keep_first(store(rows, str(tmp_path)), "id", "copies")
+    assert rows_of(kept, "id", "copies") == [(0, 1), (1, 1), (2, 98)]
+
+
+@pytest.mark.parametrize("name", FLOODED)
+def test_records_beside_a_flood_are_dealt_out(spark, flooded, tasks, monkeypatch, capsys, name):
+    merge_copies = dedup.merge_copies
+
+    def explain(*arguments):
+        merge_copies(*arguments).explain()
+        raise Planned
+
+    monkeypatch.setattr(dedup, "merge_copies", explain)
+    with settings(spark, {SALT_SETTING: 1}), pytest.raises(Planned):
+        QUERIES[name](spark, flooded)
+    others, flood = re.findall("Exchange(.*?)FileScan", capsys.readouterr().out, re.DOTALL)
+    assert re.match(rf" hashpartitioning\(.*, {tasks}\), REPARTITION_BY_NUM", others)
+    assert ("Aggregate" in others, "Aggregate" in flood) == (False, True)
+
+
 @pytest.mark.parametrize("name", DEDUPLICATING)
 def test_no_scan_task_collects_its_records(spark, small_data, tasks, monkeypatch, capsys, name):
     merge_copies = dedup.merge_copies
