@@ -47,6 +47,7 @@ NUMBERING = [
 
 FLOODED = [
     "datetime_dim",
+    "dense_row_id",
 ]
 
 
@@ -155,6 +156,21 @@ def test_no_scan_task_collects_its_records(spark, small_data, tasks, monkeypatch
     assert re.match(rf" hashpartitioning\(.*, {tasks}\)", before_shuffle)
 
 
+@pytest.mark.parametrize("chosen, scan_tasks", [(None, 4), ("1g", 1)])
+def test_large_inputs_are_scanned_in_small_shares(spark, tmp_path, chosen, scan_tasks):
+    session = spark.newSession()
+    # Each of the four files counts as 32 MiB, and idle cores are no reason to split them up.
+    large = {"spark.sql.files.openCostInBytes": "32m", "spark.sql.files.minPartitionNum": 1}
+    large[GROUPED_BYTES_SETTING] = 1
+    large[MOST_TASKS_SETTING] = spark.sparkContext.defaultParallelism + 1
+    if chosen:
+        large["spark.sql.files.maxPartitionBytes"] = chosen
+    with settings(session, large):
+        rows = store(session.range(4, numPartitions=4), str(tmp_path))
+        scanned = rows.withColumn("task", F.spark_partition_id())
+        assert dedup.keep_first(scanned, "id").count() == scan_tasks
+
+
 def test_numbers_have_no_gaps_when_blocks_are_dealt_out(spark, tmp_path, tasks):
     keys = [n * 9001 for n in range(-20, 20)]
     rows = [(key, month) for key in keys for month in (None, "2024-03")]
