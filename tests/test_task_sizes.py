@@ -48,6 +48,7 @@ NUMBERING = [
 FLOODED = [
     "datetime_dim",
     "dense_row_id",
+    "sink_table_set",
 ]
 
 
