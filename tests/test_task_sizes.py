@@ -49,6 +49,7 @@ FLOODED = [
     "datetime_dim",
     "dense_row_id",
     "sink_table_set",
+    "star_schema",
 ]
 
 
