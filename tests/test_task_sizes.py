@@ -51,6 +51,7 @@ FLOODED = [
     "sink_table_set",
     "star_schema",
     "backfill_all_months",
+    "shared_hour_dim",
 ]
 
 
