@@ -53,6 +53,7 @@ FLOODED = [
     "backfill_all_months",
     "shared_hour_dim",
     "sink_replace_table",
+    "fact_table",
 ]
 
 
