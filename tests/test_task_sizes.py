@@ -2,16 +2,18 @@
 
 import math
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.catalog import QUERIES
-from starmart.operators import dedup
+from starmart.operators import dedup, running
 from starmart.operators.joins import BROADCAST_SETTING, SALT_SETTING, lookup_join
 from starmart.operators.running import number_rows
 from starmart.plans import star
 from starmart.quality import duplicates
+from starmart.schema import POSITION
 from starmart.session import GROUPED_BYTES_SETTING, MOST_TASKS_SETTING, grouping_tasks
 from starmart.sources.tables import write_data_folder
 from starmart.storage import store
@@ -56,6 +58,10 @@ FLOODED = [
     "fact_table",
 ]
 
+SPACED = [
+    "fact_table",
+]
+
 
 class Planned(Exception):
     """Stops a query once the step under test has been planned."""
@@ -78,6 +84,16 @@ def flooded(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def spaced(spark, tmp_path_factory):
+    """A data folder, made up for these tests, with 400 records at positions that lie far apart."""
+    folder = str(tmp_path_factory.mktemp("spaced"))
+    records = records_frame(spark, in_month("2024-03", priced(*range(400))))
+    far_apart = records.withColumn(POSITION, F.shiftleft(POSITION, 29))
+    write_data_folder(far_apart, zones_frame(spark), folder)
+    return folder
+
+
 def test_the_number_of_tasks_follows_the_size_of_the_files(spark, tmp_path):
     rows = store(spark.range(20_000), str(tmp_path / "50% off"))
     size = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
@@ -186,6 +202,37 @@ def test_numbers_have_no_gaps_when_blocks_are_dealt_out(spark, tmp_path, tasks):
     assert rows_of(numbered, "id", "pos") == sorted([*enumerate(keys)] * 2)
 
 
+def test_numbers_carry_over_every_level_of_blocks(spark, tmp_path, tasks):
+    edges = {sign * 2**bit + step for sign in (-1, 1) for bit in range(63) for step in (-1, 0)}
+    keys = sorted({-(2**63), *edges, 2**63 - 1})
+    rows = [(key, month) for key in keys for month in (None, "2024-03")]
+    stored = store(frame_of(spark, rows, "pos long, month string"), str(tmp_path))
+    numbered = number_rows(stored, ["month"], ["pos"], "id")
+    assert rows_of(numbered, "id", "pos") == sorted([*enumerate(keys)] * 2)
+
+
+@pytest.mark.parametrize("name", SPACED)
+def test_no_task_numbers_a_whole_month_of_spaced_positions(spark, spaced, tasks, monkeypatch, name):
+    accumulate, largest_tasks = running.running, []
+
+    def measured(*arguments, **options):
+        level = accumulate(*arguments, **options)
+        placed = level.withColumn("task", F.spark_partition_id()).collect()
+        largest_tasks.append(max(Counter(row.task for row in placed).values()))
+        return level
+
+    def number(*arguments):
+        numbered = number_rows(*arguments)
+        assert rows_of(numbered, "trip_id", "total_amount") == [(n, n) for n in range(400)]
+        raise Planned
+
+    monkeypatch.setattr(running, "running", measured)
+    monkeypatch.setattr(star, "number_rows", number)
+    with pytest.raises(Planned):
+        QUERIES[name](spark, spaced)
+    assert max(largest_tasks) < 200
+
+
 @pytest.mark.parametrize("name", NUMBERING)
 def test_numbering_tasks_follow_the_input(spark, awkward_data, tasks, monkeypatch, capsys, name):
     def explain(*arguments):
