@@ -60,6 +60,7 @@ FLOODED = [
 
 SPACED = [
     "fact_table",
+    "shared_hour_dim",
 ]
 
 
