@@ -62,6 +62,7 @@ SPACED = [
     "fact_table",
     "shared_hour_dim",
     "sink_replace_table",
+    "sink_table_set",
 ]
 
 
