@@ -63,6 +63,7 @@ SPACED = [
     "shared_hour_dim",
     "sink_replace_table",
     "sink_table_set",
+    "star_schema",
 ]
 
 
